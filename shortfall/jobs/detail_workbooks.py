@@ -1,0 +1,54 @@
+"""Hand the netting detail to planners as workbooks, one per line."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from shortfall.operators.ordered import with_totals_before
+from shortfall.sinks.workbooks import number_cell, text_cell, write_workbooks
+from shortfall.sources.workbooks import file_name_text, read_sheets, workbook_files
+from shortfall.vocabulary import ORDER_KEYS
+
+DETAIL_SHEET = "Netting detail"
+
+
+def write_detail_workbooks(
+    detail: DataFrame, production_lines: DataFrame, folder: str, rows_per_workbook: int = 100_000
+) -> None:
+    """Write each line's detail rows, sorted by material, as ``detail_<line>.<n>.xlsx``.
+
+    A long list continues in further workbooks, which different tasks write. A line without rows
+    gets a workbook with headers only.
+    """
+
+    def name(part: str) -> dict:
+        line = file_name_text(F.col("line"))
+        return {"workbook": F.format_string("detail_%s.%d.xlsx", line, F.expr(part))}
+
+    order = [F.asc(column) for column in ("mat_number", "delivery_plant", *ORDER_KEYS)]
+    numbered = with_totals_before(detail, ["line"], order, {"place": F.lit(1)})
+    cells = {
+        field.name: (number_cell if isinstance(field.dataType, NumericType) else text_cell)(
+            F.col(field.name)
+        )
+        for field in detail.schema
+    }
+    write_workbooks(
+        numbered.withColumns(name(f"place DIV {rows_per_workbook} + 1")),
+        folder,
+        DETAIL_SHEET,
+        cells,
+        always=production_lines.withColumns(name("1")),
+    )
+
+
+def read_detail_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read detail workbooks back under the detail's ``schema``; blank text cells are empty text."""
+    files = workbook_files(spark, folder)
+    rows = read_sheets(files, DETAIL_SHEET, F.lit(schema.names), len(files.inputFiles()))
+    return rows.selectExpr(
+        *[
+            f"CAST(cells[{index}] AS {field.dataType.simpleString()}) AS {field.name}"
+            for index, field in enumerate(schema)
+        ]
+    ).fillna("")
