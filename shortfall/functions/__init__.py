@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions built from Spark's own functions, so they all run inside the JVM.
+
+They take column names or SQL expressions as text. One parsed expression costs one call into the
+JVM, whereas a chain of ``Column`` operators costs many, which adds up to seconds in a large plan.
+"""

@@ -8,14 +8,14 @@ FRIDAY = 4
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def working_day_cutoff(day: Column, horizon: int) -> Column:
-    """The ``horizon``-th Monday-to-Friday day after ``day``, without holidays.
+def working_day_cutoff(day: str, horizon: int) -> str:
+    """SQL for the ``horizon``-th Monday-to-Friday day after ``day``, without holidays.
 
     Horizon 0 is the next calendar day, even on a weekend. The distance depends only on the
     weekday, so a row pays one lookup among seven constants.
     """
     distances = ", ".join(str(_days_to_cutoff(weekday, horizon)) for weekday in range(7))
-    return F.date_add(day, F.get(F.expr(f"array({distances})"), F.weekday(day)))
+    return f"date_add({day}, array({distances})[weekday({day})])"
 
 
 def _days_to_cutoff(weekday: int, horizon: int) -> int:
@@ -26,27 +26,17 @@ def _days_to_cutoff(weekday: int, horizon: int) -> int:
     return horizon + 2 * weekends - (weekday - start)
 
 
-def days_between_weekdays(earlier: Column, later: Column) -> Column:
-    """Days from one weekday until the next occurrence of another: 0 to 6."""
-    return F.pmod(later - earlier, F.lit(7))
-
-
-def travel_days(ship_day: Column, arrival_day: Column) -> Column:
-    """Duration of a weekly transport leg: 1 to 7, since equal weekdays mean a full week."""
-    return days_between_weekdays(ship_day + 1, arrival_day) + 1
-
-
-def week_start(day: Column) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before ``day``."""
-    return F.date_sub(day, F.weekday(day))
+    return F.expr(f"date_sub({day}, weekday({day}))")
 
 
-def utc_hour(moment: Column) -> Column:
+def utc_hour(moment: str) -> Column:
     """The start of a timestamp's UTC hour, whatever the session's time zone."""
-    micros = F.unix_micros(moment)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+    micros = f"unix_micros({moment})"
+    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {_MICROS_PER_HOUR}))")
 
 
-def utc_date(moment: Column) -> Column:
+def utc_date(moment: str) -> Column:
     """A timestamp's UTC date, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))")

@@ -6,21 +6,26 @@ from pyspark.sql import functions as F
 from shortfall.vocabulary import TOTAL
 
 
-def or_zero(value: Column | str) -> Column:
+def as_total(value: str) -> str:
+    """SQL that gives a quantity the type of sums."""
+    return f"CAST({value} AS {TOTAL.simpleString()})"
+
+
+def or_zero(value: str) -> Column:
     """Zero in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return F.expr(f"coalesce({value}, 0)")
 
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the exact sum, and zero for a group without values."""
-    return or_zero(F.sum(value)).cast(TOTAL)
+def total(value: str, name: str | None = None) -> Column:
+    """Aggregate: the exact sum, zero for a group without values. It keeps the column's name."""
+    return F.expr(as_total(f"coalesce(sum({value}), 0)") + f" AS {name or value}")
 
 
-def shortage(need: Column, supply: Column) -> Column:
+def shortage(need: str, supply: str = "stock_quantity + transit_quantity") -> Column:
     """What ``supply`` leaves of ``need``; never negative. Neither side may be null."""
-    return F.greatest(need - supply, F.lit(0)).cast(TOTAL)
+    return F.expr(as_total(f"greatest(({need}) - ({supply}), 0)"))
 
 
-def first_known(value: str) -> Column:
+def first_known(column: str, name: str) -> Column:
     """Aggregate: the first non-null value in file order."""
-    return F.min_by(value, F.when(F.col(value).isNotNull(), F.col("source_row")))
+    return F.expr(f"min_by({column}, source_row) FILTER (WHERE {column} IS NOT NULL) AS {name}")

@@ -20,48 +20,49 @@ WHITE_SPACE = (
 )
 
 
-def locale_number(text: Column) -> Column:
+def locale_number(text: str) -> Column:
     """Read a quantity written like ``1.234,5``. Unreadable or oversized values give null."""
-    number = F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
-    exact = number.try_cast(QUANTITY)
+    number = f"replace(replace({text}, '.'), ',', '.')"
+    exact = f"try_cast({number} AS {QUANTITY.simpleString()})"
     # Rescaling a value such as 1e-99999999 as a decimal would keep a task busy for minutes.
-    vanishes = F.abs(number.try_cast("double")) < 1e-4
-    return F.when(number.rlike(_PLAIN_NUMBER), exact).when(
-        number.rlike(_SCIENTIFIC_NUMBER), F.when(vanishes, 0).otherwise(exact)
+    vanishes = f"abs(try_cast({number} AS DOUBLE)) < 1e-4"
+    return F.expr(
+        f"""CASE WHEN {number} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+                 WHEN {number} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN if({vanishes}, 0, {exact}) END"""
     )
 
 
-def day_first_date(text: Column) -> Column:
+def day_first_date(text: str) -> Column:
     """Read ``d.M.yyyy``, ``d/M/yyyy``, ``d-M-yyyy`` or ``yyyy-MM-dd``; anything else gives null.
 
     The parts are put in ISO order and cast once. Trying one format after another would cost a
     Java exception for every miss.
     """
-    separator = F.substring(text, -5, 1)
-
-    def part(source: Column, count: int) -> Column:
-        return F.call_function("substring_index", source, separator, F.lit(count))
-
-    reordered = F.concat_ws("-", F.substring(text, -4, 4), part(part(text, 2), -1), part(text, 1))
-    iso = F.when(text.rlike(_DAY_FIRST_DATE), reordered).when(text.rlike(_ISO_DATE), text)
-    return iso.try_cast("date")
+    separator = f"substr({text}, -5, 1)"
+    day = f"substring_index({text}, {separator}, 1)"
+    month = f"substring_index(substring_index({text}, {separator}, 2), {separator}, -1)"
+    reordered = f"concat_ws('-', substr({text}, -4), {month}, {day})"
+    return F.expr(
+        f"""try_cast(CASE WHEN {text} RLIKE r'{_DAY_FIRST_DATE}' THEN {reordered}
+                          WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text} END AS DATE)"""
+    )
 
 
-def zero_pad(text: Column, width: int) -> Column:
+def zero_pad(text: str, width: int) -> Column:
     """Left-pad with zeros. Unlike ``lpad`` it never shortens; null stays null."""
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+    return F.expr(f"lpad({text}, greatest(length({text}), {width}), '0')")
 
 
 def padded_order_keys() -> dict[str, Column]:
     """The order keys at their full width, ready for ``withColumns``."""
-    return {key: zero_pad(F.col(key), width) for key, width in ORDER_KEY_WIDTHS.items()}
+    return {key: zero_pad(key, width) for key, width in ORDER_KEY_WIDTHS.items()}
 
 
-def if_blank(text: Column, default: str) -> Column:
+def if_blank(text: str, default: str) -> Column:
     """``default`` in place of empty or missing text."""
-    return F.when(text != "", text).otherwise(default)
+    return F.coalesce(F.expr(f"nullif({text}, '')"), F.lit(default))
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(F.expr(text), F.lit(WHITE_SPACE))

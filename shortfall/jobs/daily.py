@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shortfall.operators.snapshots import snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.detail import write_detail
 from shortfall.sinks.history import as_history_rows, open_history
@@ -28,6 +29,14 @@ class Outputs:
     history: str
 
 
+@dataclass(frozen=True)
+class Run:
+    """What a run found, one row per line, and whether it wrote detail and history."""
+
+    kpis: DataFrame
+    published: bool
+
+
 class MissingRoutesError(RuntimeError):
     """Orders need routes that the timetable lacks, so their dispatch dates are unknown."""
 
@@ -54,8 +63,8 @@ def run_department(
     exports: str,
     outputs: Outputs,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
-) -> DataFrame | None:
-    """Run one department straight from the export files, and return the KPIs it published.
+) -> Run | None:
+    """Run one department straight from the export files.
 
     Orders, stock, transit, safety levels and kanban come from the files in ``exports``; the ERP
     lookups and the settings come from ``tables``. An unknown department does nothing.
@@ -90,29 +99,28 @@ def run_all_departments(
     outputs: Outputs,
     run_date: date | None = None,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
-) -> DataFrame:
+) -> Run:
     """Run every department in one pass over the landed tables, by default for the newest day.
 
     The KPIs are returned in any case. If routes are missing, they are logged, nothing is written
     and ``published`` is false.
+
+    Raises:
+        FileNotFoundError: No orders have landed for ``run_date``, or the history is missing.
     """
-    if run_date is None:
-        (run_date,) = tables.open_orders.agg(F.max("snapshot_date")).first()
-    plan = ProductionPlan(tables, horizons, [] if run_date is None else [run_date])
+    days = snapshot_dates(tables.open_orders)
+    if run_date is not None and run_date not in days:
+        raise FileNotFoundError(f"There is no order export for {run_date}")
+    plan = ProductionPlan(tables, horizons, [run_date] if run_date else days[-1:])
     try:
         check_routes(plan)
     except MissingRoutesError as refusal:
         log.error("%s", refusal)
-        kpis, published = plan.kpis_of(plan.netting), False
-    else:
-        published = run_date is not None
-        kpis = _publish(plan, outputs) if published else plan.kpis_of(plan.netting)
-    return kpis.withColumnRenamed("snapshot_date", "run_date").withColumn(
-        "published", F.lit(published)
-    )
+        return Run(plan.kpis_of(plan.netting), published=False)
+    return _publish(plan, outputs)
 
 
-def _publish(plan: ProductionPlan, outputs: Outputs) -> DataFrame:
+def _publish(plan: ProductionPlan, outputs: Outputs) -> Run:
     """Write detail and history from one netting.
 
     The history comes last: the detail can safely be written again after a failure, whereas a
@@ -123,4 +131,4 @@ def _publish(plan: ProductionPlan, outputs: Outputs) -> DataFrame:
     kpis = plan.kpis_of(netting)
     write_detail(netting, plan.tables.production_lines, outputs.detail)
     history.append(as_history_rows(kpis, history))
-    return kpis
+    return Run(kpis, published=True)

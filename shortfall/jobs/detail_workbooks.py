@@ -26,7 +26,7 @@ def write_detail_workbooks(
         return {"workbook": F.format_string("detail_%s.%d.xlsx", line, F.expr(part))}
 
     order = [F.asc(column) for column in ("mat_number", "delivery_plant", *ORDER_KEYS)]
-    numbered = with_totals_before(detail, ["line"], order, {"place": F.lit(1)})
+    numbered = with_totals_before(detail, ["line"], order, {"place": "1"})
     cells = {
         field.name: (number_cell if isinstance(field.dataType, NumericType) else text_cell)(
             F.col(field.name)
@@ -44,8 +44,7 @@ def write_detail_workbooks(
 
 def read_detail_workbooks(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read detail workbooks back under the detail's ``schema``; blank text cells are empty text."""
-    files = workbook_files(spark, folder)
-    rows = read_sheets(files, DETAIL_SHEET, F.lit(schema.names), len(files.inputFiles()))
+    rows = read_sheets(workbook_files(spark, folder), DETAIL_SHEET, F.lit(schema.names))
     return rows.selectExpr(
         *[
             f"CAST(cells[{index}] AS {field.dataType.simpleString()}) AS {field.name}"

@@ -33,7 +33,9 @@ def multi_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "daily")
     outputs = Outputs(detail=f"{folder}/detail", history=f"{folder}/history")
     create_history(spark, outputs.history, history_schema())
-    return run_all_departments(Tables(spark, data_dir), outputs)
+    run = run_all_departments(Tables(spark, data_dir), outputs)
+    kpis = run.kpis.withColumnRenamed("snapshot_date", "run_date")
+    return kpis.withColumn("published", F.lit(run.published))
 
 
 def backfill_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shortfall.operators.lines import list_lines
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.tables import Tables
-from shortfall.storage import scratch_folder
+from shortfall.storage import make_new_folder, scratch_folder
 
 COUNTED = "counted"
 
@@ -35,12 +35,11 @@ def audit_intake(tables: Tables, quarantine_path: str) -> DataFrame:
         .where(F.col("outcome").isNotNull())
     )
     quarantine = StoredTable(tables.spark, quarantine_path, flawed.schema, "outcome")
-    if quarantine.exists():
-        raise FileExistsError(f"The quarantine goes to a new folder, but {quarantine_path} exists")
+    make_new_folder(tables.spark, quarantine_path)
     quarantine.append(flawed)
 
     # What is counted is the whole export less the quarantine, which spares a second join.
-    measures = F.count("*").alias("order_rows"), total("quantity").alias("orders_quantity")
+    measures = F.expr("count(*) AS order_rows"), total("quantity", "orders_quantity")
     exported = (
         plan.orders.withColumnRenamed("orders_quantity", "quantity")
         .groupBy("snapshot_date", F.lit(COUNTED).alias("outcome"))
@@ -59,7 +58,7 @@ def audit_intake(tables: Tables, quarantine_path: str) -> DataFrame:
     return (
         exported.union(moved)
         .groupBy("snapshot_date", "outcome")
-        .agg(F.sum("order_rows").alias("order_rows"), total("orders_quantity").alias("orders_quantity"))
+        .agg(F.expr("sum(order_rows) AS order_rows"), total("orders_quantity"))
         .where("order_rows > 0")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampType
 
 from shortfall.functions.dates import utc_date
-from shortfall.operators.erp import decode_table, first_reads, is_complete_item_read
+from shortfall.operators.erp import IS_COMPLETE_ITEM_READ, decode_table, first_reads
 from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
 from shortfall.sources.schemas import SCHEMAS, SOURCE_ROW, schema_of
 from shortfall.vocabulary import ORDER_KEYS
@@ -42,14 +42,14 @@ class OrderItemStore:
         Reads without an order number, a position or a plant go to the quarantine.
         """
         reads = decode_table(erp_records, "order_items", keep=["table_name", "raw_record"])
-        rejected = reads.where(~is_complete_item_read()).withColumn(
-            "pulled_month", F.trunc(utc_date(F.col("pulled_at")), "month")
+        rejected = reads.where(f"NOT {IS_COMPLETE_ITEM_READ}").withColumn(
+            "pulled_month", F.trunc(utc_date("pulled_at"), "month")
         )
         self.quarantine.append(rejected.join(self.quarantine.read(), "source_row", "left_anti"))
 
         version = F.struct("pulled_at", "source_row")
         newest = (
-            reads.where(is_complete_item_read())
+            reads.where(IS_COMPLETE_ITEM_READ)
             .groupBy(*ORDER_KEYS)
             .agg(F.max(F.struct("pulled_at", "source_row", *_FIELDS)).alias("read"))
             .select(*ORDER_KEYS, "read.*", order_block())

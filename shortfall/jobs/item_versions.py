@@ -43,7 +43,7 @@ class ItemVersions:
             .withColumn("run", F.col("snapshot_index") - F.row_number().over(same_state))
             .groupBy(*ORDER_KEYS, *_STATE, "run")
             .agg(
-                F.min("snapshot_date").alias("valid_from"),
+                F.expr("min(snapshot_date) AS valid_from"),
                 on_last_day("next_snapshot").alias("valid_to"),
             )
             .select("*", order_block())
@@ -56,17 +56,21 @@ class ItemVersions:
         when some landed late; then the day is corrected.
 
         Raises:
+            FileNotFoundError: ``day`` has no rows; merging it would close every item.
             ValueError: The table already holds changes from a later day.
         """
+        today = F.lit(day)
+        exported = open_orders.where(F.col("snapshot_date") == today)
+        if exported.isEmpty():
+            raise FileNotFoundError(f"There is no order export for {day}")
         stored = self.table.read()
         (newest,) = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()
         if newest is not None and newest > day:
             raise ValueError(f"Cannot merge {day} into versions that reach {newest}")
 
-        today = F.lit(day)
         version = F.struct("valid_from", "valid_to", *_STATE)
         in_play = stored.where(F.col("valid_to").isNull() | (F.col("valid_to") == today))
-        snapshot = item_states(open_orders.where(F.col("snapshot_date") == today))
+        snapshot = item_states(exported)
         began_earlier, is_stored = F.col("valid_from") < today, F.col("order_block").isNotNull()
         items = (
             in_play.unionByName(

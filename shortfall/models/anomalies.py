@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import skew_join
 from shortfall.plans.production import ProductionPlan
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS
@@ -43,7 +43,7 @@ def flag_anomalies(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
     # An item that stays open is exported daily. It counts once, or an error would teach itself.
     items = checkpoint(
         rows.groupBy(*ORDER_KEYS, *habit)
-        .agg(F.max("days_away").alias("days_away"))
+        .agg(F.expr("max(days_away) AS days_away"))
         .drop(*ORDER_KEYS)
     )
     outliers = (
@@ -62,7 +62,7 @@ def flag_anomalies(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
         .when(F.col("days_away") > usual_reach.scalar(), "far_off_date")
     )
     return (
-        rows.join(outliers, habit, "left")
+        skew_join(rows, outliers, habit, "left")
         .select(
             "snapshot_date",
             *ORDER_KEYS,
@@ -97,11 +97,11 @@ def score_quantities(items: DataFrame) -> DataFrame:
     rest, orders = F.col("rest"), F.col("orders")
     quartiles = F.percentile(_coarse(rest), [0.25, 0.75])
     spread = (quartiles[1] - quartiles[0]) / _NORMAL_IQR
-    own = lookup_table(residuals, ["material"], spread.alias("spread"), F.count("*").alias("orders"))
+    own = residuals.groupBy("material").agg(spread.alias("spread"), F.expr("count(*) AS orders"))
     blended = (orders * F.col("spread") + _PRIOR_SPREAD_ORDERS * residuals.agg(spread).scalar()) / (
         orders + _PRIOR_SPREAD_ORDERS
     )
-    return residuals.join(own, "material").select(
+    return skew_join(residuals, own, ["material"]).select(
         *items.columns,
         F.exp(size - rest).alias("expected_quantity"),
         (rest / F.greatest(blended, F.lit(_LEAST_SPREAD))).alias("score"),
@@ -113,7 +113,7 @@ def _less_effect(items: DataFrame, key: str, prior_orders: int) -> DataFrame:
     orders = F.count("*")
     effect = F.median(_coarse(F.col("rest"))) * orders / (orders + prior_orders)
     return (
-        items.join(lookup_table(items, [key], effect.alias("effect")), key)
+        skew_join(items, items.groupBy(key).agg(effect.alias("effect")), [key])
         .withColumn("rest", F.col("rest") - F.col("effect"))
         .drop("effect")
     )

@@ -70,7 +70,7 @@ def _first_sightings(prepared: DataFrame) -> DataFrame:
         prepared.where(F.col("dispatch_date_original").isNotNull())
         .groupBy(*ORDER_KEYS, "snapshot_date")
         .agg(
-            F.min("dispatch_date_original").alias("requested"),
+            F.expr("min(dispatch_date_original) AS requested"),
             F.sum("orders_quantity").cast("double").alias("quantity"),
             *[F.min(name).alias(name) for name in _CATEGORIES],
         )
@@ -82,8 +82,8 @@ def _first_sightings(prepared: DataFrame) -> DataFrame:
         daily.withColumn("is_later", F.col("requested") > as_first_seen)
         .groupBy(*ORDER_KEYS)
         .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
+            F.expr("min(snapshot_date) AS first_seen"),
+            F.expr("max(snapshot_date) AS last_seen"),
             F.expr("min(snapshot_date) FILTER (WHERE is_later) AS slipped_on"),
             *[on_first_day(name).alias(name) for name in ("requested", "quantity", *_CATEGORIES)],
         )

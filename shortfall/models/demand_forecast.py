@@ -34,7 +34,7 @@ def forecast_material_demand(
     arrivals = checkpoint(
         daily_ordered(Tables(spark, data_dir).open_orders)
         .groupBy(*ORDER_KEYS, "mat_number")
-        .agg(F.min("snapshot_date").alias("day"), on_first_day("orders_quantity").alias("quantity"))
+        .agg(F.expr("min(snapshot_date) AS day"), on_first_day("orders_quantity").alias("quantity"))
         .drop(*ORDER_KEYS)
     )
     errors = [F.sum(F.abs(_forecast(gap) - F.col("actual_quantity"))) for gap in _MEDIAN_GAPS]
@@ -64,7 +64,7 @@ def _material_rates(arrivals: DataFrame, week_start: date) -> DataFrame:
     per_day = (
         arrivals.where(known)
         .groupBy(day)
-        .agg(F.count("*").alias("items"), F.sum(log_size).alias("log_sizes"))
+        .agg(F.expr("count(*) AS items"), F.sum(log_size).alias("log_sizes"))
     )
     overall = per_day.selectExpr(
         """struct(
@@ -74,8 +74,8 @@ def _material_rates(arrivals: DataFrame, week_start: date) -> DataFrame:
         )"""
     )
 
-    def week_from(start: date) -> Column:
-        return total(F.when((day >= start) & (day < start + _WEEK), quantity))
+    def week_from(start: date, name: str) -> Column:
+        return total(f"if(datediff(day, DATE '{start}') BETWEEN 0 AND 6, quantity, 0)", name)
 
     return (
         arrivals.groupBy("mat_number")
@@ -83,8 +83,8 @@ def _material_rates(arrivals: DataFrame, week_start: date) -> DataFrame:
             F.count_if(known).alias("items"),
             F.sum(F.when(known, log_size)).alias("log_sizes"),
             F.var_pop(F.when(known, log_size)).alias("log_spread"),
-            week_from(week_start - _WEEK).alias("last_week_quantity"),
-            week_from(week_start).alias("actual_quantity"),
+            week_from(week_start - _WEEK, "last_week_quantity"),
+            week_from(week_start, "actual_quantity"),
         )
         .where("items > 0")
         .withColumn("overall", overall.scalar())

@@ -5,11 +5,10 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.dates import travel_days
 from shortfall.functions.quantities import or_zero
 from shortfall.models.transit_days import trips_seen_from_start
-from shortfall.operators.joins import broadcast_if_small, lookup_table
-from shortfall.operators.routes import ROUTE
+from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.routes import ROUTE, TRAVEL_DAYS
 from shortfall.operators.timelines import on_first_day
 from shortfall.plans.production import ProductionPlan
 from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS, TOTAL, shortage_column
@@ -40,7 +39,7 @@ def recommend_levels(
     """As ``recommend_safety_levels``; urgent means within the plan's shortest horizon."""
     low, high = map(NormalDist().inv_cdf, service_levels)
     current = plan.targets.groupBy("mat_number", F.col("plant").alias("delivery_plant")).agg(
-        F.max("safety_stock").alias("current_level")
+        F.expr("max(safety_stock) AS current_level")
     )
     short = (
         plan.netting.where(F.col("special_stock_indicator") == GENERAL_STOCK)
@@ -58,7 +57,7 @@ def recommend_levels(
             F.sqrt(or_zero("daily_variance")).alias("demand_deviation"),
             (production_days + or_zero("transit_days")).alias("lead_days"),
             or_zero("transit_deviation").alias("lead_deviation"),
-            or_zero(F.try_divide("short_days", F.size(plan.calendar))).alias("short_share"),
+            (or_zero("short_days") / F.greatest(F.size(plan.calendar), F.lit(1))).alias("short_share"),
             "current_level",
         )
     )
@@ -84,7 +83,7 @@ def _daily_demand(plan: ProductionPlan) -> DataFrame:
         .groupBy("mat_number", *ROUTE, *ORDER_KEYS, "snapshot_date")
         .agg(F.sum("orders_quantity").cast("double").alias("quantity"))
         .groupBy("mat_number", *ROUTE, *ORDER_KEYS)
-        .agg(F.min("snapshot_date").alias("day"), on_first_day(quantity).alias("quantity"))
+        .agg(F.expr("min(snapshot_date) AS day"), on_first_day(quantity).alias("quantity"))
         .where(F.col("day") > F.array_min(plan.calendar))
         .groupBy(*_PLACE)
         .agg(
@@ -109,17 +108,15 @@ def _with_transit(demand: DataFrame, plan: ProductionPlan) -> DataFrame:
         .where("NOT still_open AND export_site <> plant")
         .withColumnsRenamed({"export_site": "production_site", "plant": "delivery_plant"})
     )
-    observed = lookup_table(
-        trips,
-        ROUTE,
-        F.avg("dwell_days").alias("observed_days"),
-        F.stddev_pop("dwell_days").alias("transit_deviation"),
+    observed = trips.groupBy(*ROUTE).agg(
+        F.expr("avg(dwell_days) AS observed_days"),
+        F.expr("stddev_pop(dwell_days) AS transit_deviation"),
     )
     scheduled = plan.tables.route_legs.groupBy(*ROUTE).agg(
-        F.avg(travel_days(F.col("ship_day"), F.col("arrival_day"))).alias("scheduled_days")
+        F.expr(f"avg({TRAVEL_DAYS}) AS scheduled_days")
     )
     return (
-        demand.join(observed, list(ROUTE), "left")
+        skew_join(demand, observed, ROUTE, "left")
         .join(broadcast_if_small(scheduled), list(ROUTE), "left")
         .withColumn("transit_days", F.coalesce("observed_days", "scheduled_days"))
     )

@@ -29,13 +29,13 @@ def ordering_behaviour(prepared: DataFrame) -> DataFrame:
         prepared.where("orders_quantity > 0")
         .groupBy("mat_number", *ORDER_KEYS)
         .agg(
-            F.count("*").alias("order_rows"),
-            F.sum("orders_quantity").alias("quantity"),
+            F.expr("count(*) AS order_rows"),
+            F.expr("sum(orders_quantity) AS quantity"),
             F.count_if(F.col("special_stock_indicator") != GENERAL_STOCK).alias("special_rows"),
         )
         .groupBy("mat_number")
         .agg(
-            F.count("*").alias("item_count"),
+            F.expr("count(*) AS item_count"),
             F.expr("double(sum(quantity)) / sum(order_rows) AS mean_quantity"),
             F.expr("sum(special_rows) / sum(order_rows) AS special_share"),
         )

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import skew_join
 from shortfall.operators.timelines import SHIPMENT, shipments
 from shortfall.sources.tables import Tables
 from shortfall.storage import checkpoint
@@ -37,8 +37,9 @@ def predict_transit_days(
 
 def trips_seen_from_start(in_transit: DataFrame) -> DataFrame:
     """Shipments whose start is known, unlike that of those in a site's earliest export."""
-    earliest = lookup_table(in_transit, ["export_site"], F.min("snapshot_date").alias("earliest"))
-    return shipments(in_transit).join(earliest, "export_site").where("first_seen > earliest")
+    earliest = in_transit.groupBy("export_site").agg(F.expr("min(snapshot_date) AS earliest"))
+    trips = skew_join(shipments(in_transit), earliest, ["export_site"])
+    return trips.where("first_seen > earliest")
 
 
 def learn_medians(in_transit: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def learn_medians(in_transit: DataFrame) -> DataFrame:
         .groupingSets([[*keys, "dwell_days"] for keys, _ in _PEER_GROUPS], *_FEATURES, "dwell_days")
         .agg(
             (len(_FEATURES) - F.bit_count(F.grouping_id())).alias("keys_used"),
-            F.count("*").alias("trips"),
+            F.expr("count(*) AS trips"),
             F.count_if(~F.col("still_open")).alias("ended"),
         )
     )
@@ -66,7 +67,7 @@ def learn_medians(in_transit: DataFrame) -> DataFrame:
         .withColumn("under_way", F.product("goes_on").over(by_length))
         .groupBy(*group)
         .agg(
-            F.sum("trips").alias("trips"),
+            F.expr("sum(trips) AS trips"),
             F.coalesce(
                 F.expr("min(dwell_days) FILTER (WHERE under_way <= 0.5)"), F.max("dwell_days")
             ).alias("median_days"),
@@ -82,7 +83,8 @@ def with_predicted_days(trips: DataFrame, medians: DataFrame) -> DataFrame:
         trusted = medians.where((F.col("keys_used") == len(keys)) & (F.col("trips") >= enough))
         if keys:
             name = f"median_by_{keys[-1]}"
-            scored = scored.join(trusted.selectExpr(*keys, f"median_days {name}"), list(keys), "left")
+            own = trusted.selectExpr(*keys, f"median_days AS {name}")
+            scored = skew_join(scored, own, keys, "left")
             estimates.append(F.col(name))
         else:
             estimates.append(trusted.select("median_days").scalar())

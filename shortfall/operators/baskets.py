@@ -10,7 +10,7 @@ all of its items and yields no candidate at all.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import skew_join
 from shortfall.storage import checkpoint
 
 # A basket is paired in blocks of about this many items, so that several tasks share a big one.
@@ -23,25 +23,24 @@ def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     ``entries`` holds distinct, non-null rows of ``basket`` and ``item`` and is read several
     times. The result has ``item_a`` < ``item_b``, ``baskets_both``, ``baskets_a``, ``baskets_b``.
     """
-    sizes = lookup_table(entries, ["basket"], F.count("*").alias("size"))
-    sized = checkpoint(entries.join(sizes, "basket"))
+    sizes = entries.groupBy("basket").agg(F.expr("count(*) AS size"))
+    sized = checkpoint(skew_join(entries, sizes, ["basket"]))
     profiles = checkpoint(_item_profiles(sized, min_baskets))
-
-    def profile(side: str) -> DataFrame:
-        return profiles.toDF(*[f"{column}_{side}" for column in profiles.columns])
-
-    remaining = sized.join(profiles, "item").where("size > 1 AND NOT array_contains(aside, basket)")
+    remaining = skew_join(sized, profiles, ["item"]).where(
+        "size > 1 AND NOT array_contains(aside, basket)"
+    )
     # A basket that one item set aside counts for the pair if the other item is in it too.
     lookups = """concat(
         transform(aside_a, basket -> struct(basket AS basket, item_b AS item)),
         transform(array_except(aside_b, aside_a), basket -> struct(basket AS basket, item_a AS item))
     )"""
     pair = ["item_a", "item_b", "baskets_a", "baskets_b", "seen"]
+    candidates = _candidates(remaining)
+    for side in "ab":
+        profile = profiles.toDF(*[f"{column}_{side}" for column in profiles.columns])
+        candidates = skew_join(candidates, profile, [f"item_{side}"])
     return (
-        _candidates(remaining)
-        .join(profile("a"), "item_a")
-        .join(profile("b"), "item_b")
-        .selectExpr(*pair, f"inline_outer({lookups})")
+        candidates.selectExpr(*pair, f"inline_outer({lookups})")
         .join(sized, ["basket", "item"], "left")
         .groupBy(*pair)
         .agg((F.col("seen") + F.count("size")).alias("baskets_both"))
@@ -61,7 +60,7 @@ def _item_profiles(sized: DataFrame, min_baskets: int) -> DataFrame:
     )
     return (
         sized.groupBy("item")
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.expr("count(*) AS baskets"))
         .where(F.col("baskets") >= min_baskets)
         .join(aside, "item", "left")
         .withColumn("aside", F.coalesce("aside", F.array()))
@@ -79,5 +78,5 @@ def _candidates(remaining: DataFrame) -> DataFrame:
         left.join(right, ["basket", "block"])
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("seen"))
+        .agg(F.expr("count(*) AS seen"))
     )

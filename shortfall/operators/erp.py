@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.text import strip
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import having_match
 from shortfall.vocabulary import MAKE_TO_ORDER, ORDER_KEYS, ORDER_NUMBER, PURCHASE_KEYS
 
 # The sign between the fields of a raw record, and each ERP table's fields in reply order.
@@ -17,6 +17,11 @@ RECORD_LAYOUTS = {
     "po_assignments": (*PURCHASE_KEYS, *ORDER_KEYS),
 }
 
+# Whether a transit row carries goods for one order item. Never null.
+IS_MADE_TO_ORDER = f"special_stock_indicator <=> '{MAKE_TO_ORDER}'"
+# Whether a decoded order item names its order, its position and a delivery plant.
+IS_COMPLETE_ITEM_READ = f"'' NOT IN ({', '.join(ORDER_KEYS)}, delivery_plant)"
+
 _FIELDS = tuple(dict.fromkeys(field for layout in RECORD_LAYOUTS.values() for field in layout))
 
 
@@ -34,18 +39,15 @@ def decode_records(records: DataFrame, delimiter: str = FIELD_DELIMITER) -> Data
     """
 
     def field(name: str) -> Column:
-        candidates = [
-            F.when(
-                F.col("table_name") == table,
-                F.coalesce(F.get("fields", layout.index(name)), F.lit("")),
-            )
+        by_table = " ".join(
+            f"WHEN '{table}' THEN coalesce(get(fields, {layout.index(name)}), '')"
             for table, layout in RECORD_LAYOUTS.items()
             if name in layout
-        ]
-        return strip(F.coalesce(*candidates)).alias(name)
+        )
+        return strip(f"CASE table_name {by_table} END")
 
     split = records.withColumn("fields", split_record(delimiter))
-    return split.select(*records.columns, *map(field, _FIELDS))
+    return split.withColumns({name: field(name) for name in _FIELDS}).drop("fields")
 
 
 def decode_table(records: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,35 +56,23 @@ def decode_table(records: DataFrame, table: str, keep: Sequence[str] = ()) -> Da
     return decoded.select("source_row", "pulled_at", *keep, *RECORD_LAYOUTS[table])
 
 
-def is_complete_item_read() -> Column:
-    """Whether a decoded order item names its order, its position and a delivery plant."""
-    number, position = map(F.col, ORDER_KEYS)
-    return (number != "") & (position != "") & (F.col("delivery_plant") != "")
-
-
 def first_reads(items: DataFrame, *fields: str) -> DataFrame:
     """One row per order item, with ``fields`` as the item was first read."""
-    first = F.min_by(F.struct(*fields), "source_row").alias("first_read")
-    return lookup_table(items, ORDER_KEYS, first).select(*ORDER_KEYS, "first_read.*")
+    first = F.expr(f"min_by(struct({', '.join(fields)}), source_row) AS first_read")
+    return items.groupBy(*ORDER_KEYS).agg(first).selectExpr(*ORDER_KEYS, "first_read.*")
 
 
 def items_of_orders(items: DataFrame, orders: DataFrame, *fields: str) -> DataFrame:
     """The first read of every item, open or not, of the orders that occur in ``orders``."""
-    wanted = lookup_table(orders, [ORDER_NUMBER])
-    return first_reads(items.join(wanted, ORDER_NUMBER, "left_semi"), *fields)
+    return first_reads(having_match(items, orders, [ORDER_NUMBER]), *fields)
 
 
 def order_links(po_assignments: DataFrame) -> DataFrame:
     """The distinct links from purchase order items to order items."""
-    return po_assignments.select(*PURCHASE_KEYS, *ORDER_KEYS).distinct()
-
-
-def is_made_to_order() -> Column:
-    """Whether a transit row carries goods for one order item. Never null."""
-    return F.col("special_stock_indicator").eqNullSafe(MAKE_TO_ORDER)
+    return po_assignments.selectExpr(*PURCHASE_KEYS, *ORDER_KEYS).distinct()
 
 
 def make_to_order_links(po_assignments: DataFrame, in_transit: DataFrame) -> DataFrame:
     """All links of the purchase orders that carry make-to-order goods in any position."""
-    wanted = lookup_table(in_transit.where(is_made_to_order()), ["purchase_order_number"])
-    return order_links(po_assignments.join(wanted, "purchase_order_number", "left_semi"))
+    made_to_order = in_transit.where(IS_MADE_TO_ORDER)
+    return order_links(having_match(po_assignments, made_to_order, ["purchase_order_number"]))

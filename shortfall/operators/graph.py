@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.operators.joins import skew_join
 from shortfall.storage import checkpoint
 
 
@@ -47,7 +48,7 @@ def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by what they merged into, if anything."""
     moves = merge.select(F.col("source").alias(column), F.col("target").alias("moved_to"))
     return (
-        rows.join(moves, column, "left")
+        skew_join(rows, moves, [column], "left")
         .withColumn(column, F.coalesce("moved_to", column))
         .drop("moved_to")
     )

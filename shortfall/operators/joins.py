@@ -1,16 +1,16 @@
-"""Shape the inputs of joins so that they hold up at any size."""
+"""Joins that hold up at any size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MEGABYTE = 1024 * 1024
 
 BROADCAST_LIMIT_BYTES = 16 * _MEGABYTE
 
-# File sizes that are worth several cores but usually hold only one Parquet row group.
-_UNSPLITTABLE_BYTES = range(_MEGABYTE, 64 * _MEGABYTE)
+# File sizes that are worth several cores, but that the scan leaves to one or two.
+_UNSPLIT_BYTES = range(_MEGABYTE, 32 * _MEGABYTE)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -27,25 +27,39 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     return settings.hint("broadcast") if small else settings
 
 
-def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Share ``rows`` among the cores if one task would otherwise read all of their ``source``.
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal ``keys`` in such a way that adaptive execution can split hot keys of ``rows``.
 
-    The scan splits larger tables by itself, and their rows pass unchanged.
+    Spark splits a hot key only if both sides come straight from a shuffle and nothing afterwards
+    relies on the join's partitioning. An aggregate on the same keys, before or after the join,
+    silently breaks either condition. A hash of the keys, used as a further key and then dropped,
+    gives the join a partitioning of its own. As the leading key it also makes the sort cheap.
     """
-    if source.isStreaming or _estimated_bytes(source) not in _UNSPLITTABLE_BYTES:
-        return rows
-    return rows.repartition(*keys)
+    key_hash = F.expr(f"hash({', '.join(keys)})")
+    return (
+        rows.withColumn("_key_hash", key_hash)
+        .join(lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
+        .drop("_key_hash")
+    )
+
+
+def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``others``. Either side may have hot keys."""
+    return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_semi")
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row per key, for a join whose other side may have hot keys.
+def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``others``. Either side may have hot keys."""
+    return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti")
 
-    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and
-    an aggregate on the join keys would sit between its shuffle and the join. Grouping by the
-    keys packed in a struct gives the aggregated rows a shuffle of their own.
+
+def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """Share ``rows`` among the cores if one task would otherwise read most of their ``source``.
+
+    The scan splits larger tables by itself, and their rows pass unchanged.
     """
-    packed = F.struct(*keys).alias("packed_keys")
-    if not aggregates:
-        return rows.select(packed).distinct().select("packed_keys.*")
-    grouped = rows.groupBy(packed).agg(*aggregates)
-    return grouped.select("packed_keys.*", *grouped.columns[1:])
+    if source.isStreaming or _estimated_bytes(source) not in _UNSPLIT_BYTES:
+        return rows
+    return rows.repartition(*keys)

@@ -5,29 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import or_zero
-from shortfall.operators.netting import netting_total
+from shortfall.functions.dates import working_day_cutoff
+from shortfall.operators.netting import meet_supply, netting_total, weighted
 from shortfall.operators.snapshots import on_every_snapshot
-from shortfall.vocabulary import kpi_sources
+from shortfall.operators.supply import STOCK_MATCH
+from shortfall.vocabulary import kpi_column, kpi_sources
 
 
 def line_totals(
-    rows: DataFrame, production_lines: DataFrame, calendar: Column, sums: Mapping[str, Column]
+    rows: DataFrame, production_lines: DataFrame, calendar: Column, values: Mapping[str, str]
 ) -> DataFrame:
-    """Whole-unit totals for every snapshot date and line; zeros where a line has no rows.
+    """Whole-unit totals of ``values`` for every snapshot date and line; zeros without rows.
 
-    Each of ``sums`` is rounded down once, after adding up.
+    A total is rounded down once, after adding up.
     """
     key = ["snapshot_date", "line"]
-    totals = rows.groupBy(*key).agg(*[value.alias(name) for name, value in sums.items()])
+    totals = rows.groupBy(*key).agg(
+        *[F.expr(f"sum({value}) AS {name}") for name, value in values.items()]
+    )
     return (
-        on_every_snapshot(production_lines.select("department", "line"), calendar)
+        on_every_snapshot(production_lines, calendar)
         .join(totals, key, "left")
-        .select(
+        .selectExpr(
             "snapshot_date",
             "department",
             "line",
-            *[F.floor(or_zero(name)).cast("long").alias(name) for name in sums],
+            *[f"bigint(floor(coalesce({name}, 0))) AS {name}" for name in values],
         )
     )
 
@@ -36,7 +39,56 @@ def line_kpis(
     netting: DataFrame, production_lines: DataFrame, calendar: Column, horizons: tuple[int, ...]
 ) -> DataFrame:
     """Per snapshot date and line: its number of ``netting_rows`` and the units still to make."""
-    sums = {kpi: netting_total(source) for kpi, source in kpi_sources(horizons).items()}
-    return line_totals(
-        netting, production_lines, calendar, {"netting_rows": F.sum("copies"), **sums}
+    values = {kpi: weighted(source) for kpi, source in kpi_sources(horizons).items()}
+    return line_totals(netting, production_lines, calendar, {"netting_rows": "copies", **values})
+
+
+def horizon_steps(
+    needs: DataFrame, transit: DataFrame, stock: DataFrame, horizons: tuple[int, ...]
+) -> DataFrame:
+    """Per snapshot date and line, the ``step`` that its shortage takes at each ``first_horizon``.
+
+    An order counts from the first horizon that reaches its dispatch date. Following a netting
+    row through just the horizons at which it gains orders costs about the same for any number
+    of horizons. ``base`` is what is short before any order, because supply is negative.
+    """
+    reached = " ".join(
+        f"WHEN dispatch_date <= {working_day_cutoff('snapshot_date', horizon)} THEN {horizon}"
+        for horizon in sorted(horizons)
+    )
+    dated = needs.selectExpr("*", f"CASE {reached} END AS first_horizon")
+    pool = f"PARTITION BY {', '.join(STOCK_MATCH)}, line ORDER BY first_horizon NULLS LAST"
+    so_far = f"{pool} ROWS UNBOUNDED PRECEDING"
+    whole = f"{pool} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        meet_supply(dated, transit, stock, ["orders_quantity"], split_by=["first_horizon"])
+        .selectExpr(
+            "*",
+            f"if(reserved, orders_quantity, sum(orders_quantity) OVER ({so_far})) AS due",
+            f"""stock_quantity + if(reserved, transit_quantity, sum(transit_quantity) OVER ({whole}))
+                AS supply""",
+            f"reserved OR row_number() OVER ({pool}) = 1 AS opens",
+        )
+        .selectExpr(
+            "*",
+            "greatest(due - supply, 0) - greatest(due - orders_quantity - supply, 0) AS step",
+            "if(opens, greatest(-supply, 0), 0) AS base",
+        )
+        .groupBy("snapshot_date", "line", "first_horizon")
+        .agg(netting_total("step"), netting_total("base"))
+    )
+
+
+def horizon_curve(
+    steps: DataFrame, production_lines: DataFrame, calendar: Column, horizons: tuple[int, ...]
+) -> DataFrame:
+    """Add up ``horizon_steps`` to one row per snapshot date, line and horizon."""
+    levels = {kpi_column(h): f"base + if(first_horizon <= {h}, step, 0)" for h in horizons}
+    points = ", ".join(
+        f"{h}, {working_day_cutoff('snapshot_date', h)}, {kpi_column(h)}" for h in horizons
+    )
+    return line_totals(steps, production_lines, calendar, levels).selectExpr(
+        "snapshot_date",
+        "line",
+        f"stack({len(horizons)}, {points}) AS (horizon, cutoff_date, orders_level)",
     )

@@ -1,6 +1,6 @@
 """Decide which production lines make a product."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.operators.joins import broadcast_if_small
@@ -12,17 +12,14 @@ def product_rules(production_lines: DataFrame) -> DataFrame:
     A prefix that extends another prefix of its line selects nothing new and is left out. What
     remains cannot overlap, so matching needs no deduplication afterwards.
     """
-    prefixes = F.array_distinct(F.array_compact("prefixes"))
-
-    def extends_another(prefix: Column) -> Column:
-        return F.exists(prefixes, lambda other: (other != prefix) & prefix.startswith(other))
-
-    shortest = F.filter(prefixes, lambda prefix: ~extends_another(prefix))
-    return production_lines.select(
+    return production_lines.selectExpr(
         "line",
         "department",
-        F.explode(F.array_distinct("controllers")).alias("rule_controller"),
-        F.explode(shortest).alias("rule_prefix"),
+        "explode(array_distinct(controllers)) AS rule_controller",
+        """explode(filter(
+            array_distinct(prefixes),
+            own -> NOT exists(array_compact(prefixes), other -> other <> own AND startswith(own, other))
+        )) AS rule_prefix""",
     )
 
 
@@ -32,22 +29,21 @@ def assign_lines(products: DataFrame, production_lines: DataFrame) -> DataFrame:
     A line makes a product if it lists the ``mrp_controller`` and the ``mat_description`` starts
     with one of its prefixes, literally and case-sensitively. Rows on no line are dropped.
     """
-    same_controller = F.col("mrp_controller") == F.col("rule_controller")
-    has_prefix = F.col("mat_description").startswith(F.col("rule_prefix"))
+    meets = F.expr("mrp_controller = rule_controller AND startswith(mat_description, rule_prefix)")
     rules = broadcast_if_small(product_rules(production_lines))
-    return products.join(rules, same_controller & has_prefix).drop("rule_controller", "rule_prefix")
+    return products.join(rules, meets).drop("rule_controller", "rule_prefix")
 
 
 def list_lines(products: DataFrame, production_lines: DataFrame) -> DataFrame:
     """Keep each row once and add ``lines``: the sorted, possibly empty, lines that make it."""
     rules = (
         product_rules(production_lines)
-        .groupBy(F.col("rule_controller").alias("mrp_controller"))
-        .agg(F.sort_array(F.collect_list(F.struct("line", "rule_prefix"))).alias("rules"))
+        .groupBy(F.expr("rule_controller AS mrp_controller"))
+        .agg(F.expr("sort_array(collect_list(struct(line, rule_prefix))) AS rules"))
     )
-    met = F.filter("rules", lambda rule: F.col("mat_description").startswith(rule["rule_prefix"]))
+    met = "filter(rules, rule -> startswith(mat_description, rule.rule_prefix))"
     return (
         products.join(broadcast_if_small(rules), "mrp_controller", "left")
-        .withColumn("lines", F.coalesce(met["line"], F.array()))
+        .withColumn("lines", F.expr(f"coalesce({met}.line, array())"))
         .drop("rules")
     )

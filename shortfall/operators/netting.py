@@ -6,15 +6,17 @@ combinations multiply when rows repeat, so equal rows travel as one row with a n
 ``copies``. Totals weigh by that number, and only ``spell_out`` writes the copies out.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import or_zero, shortage, total
+from shortfall.functions.quantities import as_total, shortage, total
+from shortfall.operators.joins import skew_join
 from shortfall.operators.snapshots import on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
     TRANSIT_MATCH,
-    general_position,
     with_export_site,
     with_stock_holder,
 )
@@ -23,7 +25,6 @@ from shortfall.vocabulary import (
     GENERAL_STOCK,
     GROUPED_ORDERS,
     ORDER_KEYS,
-    TOTAL,
     due_column,
     shortage_column,
 )
@@ -39,6 +40,8 @@ LABELS = (
     "special_stock_indicator",
 )
 
+IS_MADE_TO_STOCK = f"special_stock_indicator = '{GENERAL_STOCK}'"
+
 _COPIES_PER_ARRAY = 10_000
 
 
@@ -47,36 +50,27 @@ def order_quantities(horizons: tuple[int, ...]) -> list[str]:
     return ["orders_quantity", *map(due_column, horizons)]
 
 
-def netting_quantities(horizons: tuple[int, ...]) -> list[str]:
-    """Names of all quantities of a netting row, in the order that planners read them."""
-    return [
-        *order_quantities(horizons),
-        "safety_stock",
-        "transit_quantity",
-        "stock_quantity",
-        "to_be_produced_all",
-        "to_be_produced_gr_c",
-        *map(shortage_column, horizons),
-    ]
-
-
 def stack_needs(
     demand: DataFrame, targets: DataFrame, departments: DataFrame, calendar: Column
 ) -> DataFrame:
     """Everything that asks for supply: order rows, and the safety targets on every snapshot."""
-    safety = (
-        on_every_snapshot(targets.drop("uses_kanban"), calendar)
-        .withColumnRenamed("plant", "delivery_plant")
-        .withColumns(
-            {
-                **general_position(),
-                "special_stock_indicator": F.lit(GENERAL_STOCK),
-                "is_order": F.lit(False),
-            }
-        )
+    # Targets are few until they are repeated per day, so Spark would give them too few tasks.
+    tasks = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    safety = targets.repartition(tasks, "mat_number").selectExpr(
+        "department",
+        "line",
+        "mat_number",
+        "plant AS delivery_plant",
+        *[f"'{GENERAL_POSITION}' AS {key}" for key in ORDER_KEYS],
+        "mat_description",
+        f"'{GENERAL_STOCK}' AS special_stock_indicator",
+        "safety_stock",
+        "false AS is_order",
     )
-    orders = demand.withColumn("is_order", F.lit(True))
-    return with_export_site(orders.unionByName(safety, allowMissingColumns=True), departments)
+    stacked = demand.selectExpr("*", "true AS is_order").unionByName(
+        on_every_snapshot(safety, calendar), allowMissingColumns=True
+    )
+    return with_export_site(stacked, departments)
 
 
 def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
     target only, so it reaches no material that lacks one.
     """
     arriving = transit.drop("reserved").withColumnRenamed("plant", "delivery_plant")
-    return needs.join(arriving, list(TRANSIT_MATCH), "left")
+    return skew_join(needs, arriving, TRANSIT_MATCH, "left")
 
 
 def net(
@@ -97,96 +91,110 @@ def net(
     A surplus on one row never covers a shortage on another, and every horizon is netted against
     the whole supply.
     """
+    quantities = [*order_quantities(horizons), "safety_stock"]
+    to_produce = {
+        "to_be_produced_all": shortage("orders_quantity + safety_stock"),
+        "to_be_produced_gr_c": shortage("orders_quantity"),
+        **{shortage_column(horizon): shortage(due_column(horizon)) for horizon in horizons},
+    }
+    return (
+        meet_supply(needs, transit, stock, quantities)
+        .selectExpr(
+            "department", "copies", *LABELS, *quantities, "transit_quantity", "stock_quantity"
+        )
+        .withColumns(to_produce)
+    )
+
+
+def meet_supply(
+    needs: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    quantities: Sequence[str],
+    split_by: Sequence[str] = (),
+) -> DataFrame:
+    """Netting rows with the needs' ``quantities``, their transit and their stock; none is null.
+
+    With ``split_by`` a pool gives one row per value of those columns, each with the whole stock.
+    """
     transit_lots = transit.groupBy(*transit.drop("reserved").columns).agg(
-        F.count("*").alias("copies")
+        F.expr("count(*) AS copies")
     )
-    met = meet_transit(needs, transit_lots).fillna({"copies": 1})
-    stocked = (
-        with_stock_holder(_pool(met, horizons))
-        .join(_stock_lots(stock), list(STOCK_MATCH), "left")
-        .withColumns(
-            {
-                "stock_quantity": or_zero("stock_quantity"),
-                "copies": F.col("copies") * F.coalesce("stock_copies", F.lit(1)),
-            }
-        )
+    met = meet_transit(needs, transit_lots).withColumn("copies", F.expr("coalesce(copies, 1)"))
+    pooled = with_stock_holder(_pool(met, [*quantities, "transit_quantity"], split_by))
+    return pooled.join(_stock_lots(stock), list(STOCK_MATCH), "left").withColumns(
+        {
+            "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
+            "copies": F.expr("copies * coalesce(stock_copies, 1)"),
+        }
     )
-    supply = F.col("stock_quantity") + F.col("transit_quantity")
-    wanted = {
-        "to_be_produced_all": F.col("orders_quantity") + F.col("safety_stock"),
-        "to_be_produced_gr_c": F.col("orders_quantity"),
-        **{shortage_column(horizon): F.col(due_column(horizon)) for horizon in horizons},
-    }
-    return stocked.withColumns(
-        {name: shortage(need, supply) for name, need in wanted.items()}
-    ).select("department", *LABELS, *netting_quantities(horizons), "copies")
 
 
-def _pool(met: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
+def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) -> DataFrame:
     """Sum make-to-stock rows per material and plant, and count equal make-to-order rows.
 
     One aggregation does both, so the orders are read and joined once: a make-to-order row
-    brings all its own values into the grouping key, and a make-to-stock row brings none.
+    brings all its ``own`` values into the grouping key, and a make-to-stock row brings none.
     """
-    quantities = [*order_quantities(horizons), "safety_stock", "transit_quantity"]
     shared = [
+        "mat_number",
         "snapshot_date",
+        "delivery_plant",
         "department",
         "line",
-        "mat_number",
-        "delivery_plant",
         "special_stock_indicator",
+        *split_by,
     ]
-    reserved = F.col("special_stock_indicator") != GENERAL_STOCK
-    own = F.when(reserved, F.struct(*ORDER_KEYS, "mat_description", *quantities))
-    orders_first = F.struct(~F.col("is_order"), *ORDER_KEYS, "mat_description")
-    grouped = met.groupBy(*shared, own.alias("own")).agg(
-        F.sum("copies").alias("copies"),
-        F.bool_or("is_order").alias("has_orders"),
-        F.min(orders_first)["mat_description"].alias("mat_description"),
-        *[F.sum(F.when(~reserved, weighted(name))).alias(name) for name in quantities],
+    item = ", ".join([*ORDER_KEYS, "mat_description"])
+    own = F.expr(f"if({IS_MADE_TO_STOCK}, NULL, struct({item}, {', '.join(quantities)})) AS own")
+    grouped = met.groupBy(*shared, own).agg(
+        F.expr("sum(copies) AS copies"),
+        F.expr(f"if(bool_or(is_order), '{GROUPED_ORDERS}', '{GENERAL_POSITION}') AS pool_key"),
+        F.expr(f"min(struct(NOT is_order, {item})) FILTER (WHERE {IS_MADE_TO_STOCK}) AS leader"),
+        *[
+            F.expr(f"sum({weighted(name)}) FILTER (WHERE {IS_MADE_TO_STOCK} AND {name} <> 0) {name}")
+            for name in quantities
+        ],
     )
-    pool_key = F.when(F.col("has_orders"), GROUPED_ORDERS).otherwise(GENERAL_POSITION)
-    return grouped.select(
+    return grouped.selectExpr(
         *shared,
-        reserved.alias("reserved"),
-        *[F.coalesce(f"own.{key}", pool_key).alias(key) for key in ORDER_KEYS],
-        F.coalesce("own.mat_description", "mat_description").alias("mat_description"),
-        *[F.coalesce(f"own.{name}", name, F.lit(0)).cast(TOTAL).alias(name) for name in quantities],
-        F.when(reserved, F.col("copies")).otherwise(1).alias("copies"),
+        "own IS NOT NULL AS reserved",
+        *[f"coalesce(own.{key}, pool_key) AS {key}" for key in ORDER_KEYS],
+        "coalesce(own.mat_description, leader.mat_description) AS mat_description",
+        *[as_total(f"coalesce(own.{name}, {name}, 0)") + f" AS {name}" for name in quantities],
+        "if(own IS NULL, 1, copies) AS copies",
     )
 
 
 def _stock_lots(stock: DataFrame) -> DataFrame:
     """Sum unreserved stock per plant, and count the reserved rows of each quantity."""
-    own_quantity = F.when(F.col("reserved"), F.col("stock_quantity")).alias("own_quantity")
     return (
         with_stock_holder(stock)
-        .groupBy(*STOCK_MATCH, own_quantity)
-        .agg(F.sum("stock_quantity").alias("summed"), F.count("*").alias("stock_rows"))
-        .select(
+        .groupBy(*STOCK_MATCH, F.expr("if(reserved, stock_quantity, NULL) AS own_quantity"))
+        .agg(F.expr("sum(stock_quantity) AS summed"), F.expr("count(*) AS stock_rows"))
+        .selectExpr(
             *STOCK_MATCH,
-            F.coalesce("own_quantity", "summed").alias("stock_quantity"),
-            F.when(F.col("reserved"), F.col("stock_rows")).alias("stock_copies"),
+            "coalesce(own_quantity, summed) AS stock_quantity",
+            "if(reserved, stock_rows, 1) AS stock_copies",
         )
     )
 
 
-def weighted(quantity: str) -> Column:
-    """A quantity times the row's copies. Most rows have one and skip the multiplication."""
-    return F.expr(f"if(copies = 1, {quantity}, {quantity} * copies)")
+def weighted(quantity: str) -> str:
+    """SQL for a quantity times the row's copies. Most rows have one and skip multiplying."""
+    return f"if(copies = 1, {quantity}, {quantity} * copies)"
 
 
-def netting_total(quantity: str) -> Column:
+def netting_total(quantity: str, name: str | None = None) -> Column:
     """Aggregate: the exact sum of a quantity over netting rows, counting every copy."""
-    return total(weighted(quantity))
+    return total(weighted(quantity), name or quantity)
 
 
 def spell_out(netting: DataFrame) -> DataFrame:
     """One row per copy. Copies are made in blocks, so no array grows with their number."""
     block = _COPIES_PER_ARRAY
     return (
-        netting.withColumn("done", F.explode(F.expr(f"sequence(0L, copies - 1, {block}L)")))
-        .withColumn("copy", F.explode(F.expr(f"sequence(1L, least(copies - done, {block}L))")))
+        netting.selectExpr("*", f"explode(sequence(0L, copies - 1, {block}L)) AS done")
+        .selectExpr("*", f"explode(sequence(1L, least(copies - done, {block}L))) AS copy")
         .drop("copies", "done", "copy")
     )

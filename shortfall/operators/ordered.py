@@ -5,76 +5,64 @@ size, so a large group spreads over many. Each range is scanned alone, and then
 its first group carries over from the ranges before.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import or_zero
 from shortfall.storage import checkpoint
 
 
 def with_totals_before(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], sums: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], sums: Mapping[str, str]
 ) -> DataFrame:
     """Add a column per entry of ``sums``: its total over the group's earlier rows, from 0.
 
-    ``order`` must leave no ties within a group. Without ``groups`` all rows form one.
+    Rows that tie in ``order`` follow each other in any order. Without ``groups`` all rows form one.
     """
-    return _look_back(
-        rows, groups, order, sums, F.sum, lambda far, near: or_zero(far) + or_zero(near)
-    )
+    return _look_back(rows, groups, order, sums, "sum({})", "coalesce({}, 0) + coalesce({}, 0)")
 
 
 def with_previous(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], values: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], values: Mapping[str, str]
 ) -> DataFrame:
     """Add a column per entry of ``values``: its last non-null value in the group's earlier rows."""
-    return _look_back(
-        rows,
-        groups,
-        order,
-        values,
-        lambda value: F.last(value, ignorenulls=True),
-        lambda far, near: F.coalesce(near, far),
-    )
+    return _look_back(rows, groups, order, values, "last({}, true)", "coalesce({1}, {0})")
 
 
 def _look_back(
     rows: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
-    values: Mapping[str, Column],
-    fold: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
+    values: Mapping[str, str],
+    fold: str,
+    combine: str,
 ) -> DataFrame:
+    """``fold`` is the SQL aggregate; ``combine`` joins its results for an earlier and a later run."""
     earlier = (Window.unboundedPreceding, -1)
-    in_range = Window.partitionBy("_range", *groups).orderBy(*order)
-    near = {name: fold(value).over(in_range.rowsBetween(*earlier)) for name, value in values.items()}
+    in_range = Window.partitionBy(*groups, "_range").orderBy(*order)
+    rows_before = in_range.rowsBetween(*earlier)
+    near = {name: F.expr(fold.format(value)).over(rows_before) for name, value in values.items()}
     # Range bounds come from a sample. The checkpoint fixes them for both readers below.
     scanned = checkpoint(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_range", F.spark_partition_id())
-        .withColumns({**near, "_closes": F.lead(F.lit(True)).over(in_range).isNull()})
-    ).withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+        .withColumns({**near, "_goes_on": F.expr("lead(true, 1, false)").over(in_range)})
+    ).selectExpr("*", f"struct({', '.join(groups) or 0}) AS _group")
 
     # Only the first and the last group of a range can reach into another range.
-    outcome = F.struct(
-        "_group", *[combine(F.col(name), value).alias(name) for name, value in values.items()]
-    )
+    folded = ", ".join(f"{combine.format(name, value)} AS {name}" for name, value in values.items())
+    outcome = f"struct(_group, {folded})"
     ranges_before = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
     carried = (
-        scanned.where("_closes")
+        scanned.where("NOT _goes_on")
         .groupBy("_range")
-        .agg(F.array_distinct(F.array(F.min(outcome), F.max(outcome))).alias("edges"))
-        .select("_range", F.inline("edges"))
-        .select(
-            "_range",
-            "_group",
-            *[fold(F.col(name)).over(ranges_before).alias(f"_far_{name}") for name in values],
-        )
+        .agg(F.expr(f"array_distinct(array(min({outcome}), max({outcome}))) AS edges"))
+        .selectExpr("_range", "inline(edges)")
+        .withColumns({f"_{name}": F.expr(fold.format(name)).over(ranges_before) for name in values})
+        .drop(*values)
     )
     # At most two rows per shuffle partition are broadcast, whatever the size of the data.
-    return scanned.join(F.broadcast(carried), ["_range", "_group"], "left").select(
-        *rows.columns, *[combine(F.col(f"_far_{name}"), F.col(name)).alias(name) for name in values]
+    return scanned.join(F.broadcast(carried), ["_range", "_group"], "left").selectExpr(
+        *rows.columns, *[f"{combine.format(f'_{name}', name)} AS {name}" for name in values]
     )

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 from shortfall.functions.dates import working_day_cutoff
 from shortfall.functions.text import day_first_date, if_blank, locale_number
 from shortfall.operators.erp import first_reads
-from shortfall.operators.joins import broadcast_if_small
+from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.routes import schedule_dispatch
 from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS, due_column
 
@@ -21,7 +21,7 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     """
     return orders.withColumns(
         {
-            column: parse(F.col(column))
+            column: parse(column)
             for column, parse in _PARSERS.items()
             if isinstance(orders.schema[column].dataType, StringType)
         }
@@ -32,10 +32,10 @@ def resolve_orders(
     orders: DataFrame, order_items: DataFrame, controller_sites: DataFrame, route_legs: DataFrame
 ) -> DataFrame:
     """Like ``prepare_orders``, but keep the rows that it drops and name their ``drop_reason``."""
-    drop_reason = (
-        F.when(F.col("mat_number").isNull(), "no_material")
-        .when(F.col("production_site").isNull(), "no_site")
-        .when(F.col("delivery_plant").isNull(), "no_order_item")
+    drop_reason = F.expr(
+        """CASE WHEN mat_number IS NULL THEN 'no_material'
+                WHEN production_site IS NULL THEN 'no_site'
+                WHEN delivery_plant IS NULL THEN 'no_order_item' END"""
     )
     located = _locate(orders, order_items, controller_sites, "left")
     return schedule_dispatch(located, route_legs).withColumn("drop_reason", drop_reason)
@@ -48,7 +48,7 @@ def prepare_orders(
 
     Rows without a material, a production site or an ERP order item are dropped.
     """
-    with_material = orders.where(F.col("mat_number").isNotNull())
+    with_material = orders.where("mat_number IS NOT NULL")
     located = _locate(with_material, order_items, controller_sites, "inner")
     return schedule_dispatch(located, route_legs)
 
@@ -56,17 +56,12 @@ def prepare_orders(
 def _locate(
     orders: DataFrame, order_items: DataFrame, controller_sites: DataFrame, how: str
 ) -> DataFrame:
-    items = first_reads(order_items, "delivery_plant", "special_stock_indicator")
-    stock_class = if_blank(F.col("special_stock_indicator"), GENERAL_STOCK)
+    indicator = "special_stock_indicator"
+    sited = orders.join(broadcast_if_small(controller_sites), "mrp_controller", how)
     return (
-        orders.join(broadcast_if_small(controller_sites), "mrp_controller", how)
-        .join(items, list(ORDER_KEYS), how)
-        .select(
-            *orders.columns,
-            "production_site",
-            "delivery_plant",
-            stock_class.alias("special_stock_indicator"),
-        )
+        skew_join(sited, first_reads(order_items, "delivery_plant", indicator), ORDER_KEYS, how)
+        .selectExpr(*orders.columns, "production_site", "delivery_plant", indicator)
+        .withColumn(indicator, if_blank(indicator, GENERAL_STOCK))
     )
 
 
@@ -75,10 +70,8 @@ def split_by_horizon(orders: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
 
     Overdue rows count in every horizon and rows without a dispatch date in none.
     """
-    today, due, quantity = F.col("snapshot_date"), F.col("dispatch_date"), F.col("orders_quantity")
-    return orders.withColumns(
-        {
-            due_column(horizon): F.when(due <= working_day_cutoff(today, horizon), quantity)
-            for horizon in horizons
-        }
+    cutoffs = {due_column(h): working_day_cutoff("snapshot_date", h) for h in horizons}
+    return orders.selectExpr(
+        "*",
+        *[f"if(dispatch_date <= {day}, orders_quantity, NULL) {name}" for name, day in cutoffs.items()],
     )

@@ -4,13 +4,12 @@ A pool is what shares supply on one line and day. All make-to-stock demand for a
 plant forms its general pool; each make-to-order item is a pool of its own.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import or_zero, shortage, total
-from shortfall.operators.joins import lookup_table
+from shortfall.functions.quantities import as_total, or_zero, shortage, total
+from shortfall.operators.joins import skew_join
+from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.ordered import with_totals_before
 from shortfall.operators.supply import (
     STOCK_MATCH,
@@ -18,32 +17,21 @@ from shortfall.operators.supply import (
     with_export_site,
     with_stock_holder,
 )
-from shortfall.vocabulary import (
-    GENERAL_POSITION,
-    GENERAL_STOCK,
-    ORDER_KEYS,
-    ORDER_NUMBER,
-    ORDER_POSITION,
-    TOTAL,
-)
+from shortfall.vocabulary import GENERAL_POSITION, ORDER_KEYS
 
 PLACE = ("snapshot_date", "line", "mat_number", "delivery_plant")
-POOL = (*PLACE, *ORDER_KEYS)
+POOL = ("mat_number", "snapshot_date", "delivery_plant", "line", *ORDER_KEYS)
+
+IS_GENERAL_POOL = "({})".format(" AND ".join(f"{key} = '{GENERAL_POSITION}'" for key in ORDER_KEYS))
 
 
 def with_pool_keys(needs: DataFrame) -> DataFrame:
     """Replace the order keys of make-to-stock rows by those of the general pool."""
-    general = F.col("special_stock_indicator") == GENERAL_STOCK
     return needs.withColumns(
-        {key: F.when(general, GENERAL_POSITION).otherwise(F.col(key)) for key in ORDER_KEYS}
+        {key: F.expr(f"if({IS_MADE_TO_STOCK}, '{GENERAL_POSITION}', {key})") for key in ORDER_KEYS}
     )
 
 
-def is_general_pool() -> Column:
-    """Whether a row's order keys are those of a general pool."""
-    return (F.col(ORDER_NUMBER) == GENERAL_POSITION) & (F.col(ORDER_POSITION) == GENERAL_POSITION)
-
-
 def with_pool_supply(
     rows: DataFrame, transit: DataFrame, stock: DataFrame, hot_pools: bool = False
 ) -> DataFrame:
@@ -51,39 +39,31 @@ def with_pool_supply(
 
     Set ``hot_pools`` if a pool can hold any number of ``rows``, so that it can be split.
     """
-
-    def summed(supply: DataFrame, keys: Sequence[str], quantity: str) -> DataFrame:
-        amount = F.sum(quantity).alias(quantity)
-        return lookup_table(supply, keys, amount) if hot_pools else supply.groupBy(*keys).agg(amount)
-
     arriving = transit.withColumnRenamed("plant", "delivery_plant")
-    held = with_stock_holder(stock)
-    return (
-        with_stock_holder(rows.withColumn("reserved", ~is_general_pool()))
-        .join(summed(arriving, TRANSIT_MATCH, "transit_quantity"), list(TRANSIT_MATCH), "left")
-        .join(summed(held, STOCK_MATCH, "stock_quantity"), list(STOCK_MATCH), "left")
-        .withColumns(
-            {name: or_zero(name).cast(TOTAL) for name in ("transit_quantity", "stock_quantity")}
-        )
-    )
+    join = skew_join if hot_pools else DataFrame.join
+    rows = with_stock_holder(rows.selectExpr("*", f"NOT {IS_GENERAL_POOL} AS reserved"))
+    for supply, keys, quantity in (
+        (arriving, TRANSIT_MATCH, "transit_quantity"),
+        (with_stock_holder(stock), STOCK_MATCH, "stock_quantity"),
+    ):
+        summed = supply.groupBy(*keys).agg(total(quantity))
+        rows = join(rows, summed, list(keys), "left").withColumn(quantity, or_zero(quantity))
+    return rows
 
 
 def consolidate(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per pool with its demand, its supply and what is left to produce."""
-    pools = (
-        with_pool_keys(needs)
-        .groupBy(*POOL, "department", "export_site")
-        .agg(*[total(name).alias(name) for name in ("orders_quantity", "safety_stock")])
-    )
-    orders, supply = F.col("orders_quantity"), F.col("stock_quantity") + F.col("transit_quantity")
-    return with_pool_supply(pools, transit, stock).select(
-        *POOL,
-        "orders_quantity",
-        "safety_stock",
-        "transit_quantity",
-        "stock_quantity",
-        shortage(orders + F.col("safety_stock"), supply).alias("to_be_produced_all"),
-        shortage(orders, supply).alias("to_be_produced_gr_c"),
+    wanted = ["orders_quantity", "safety_stock"]
+    pools = with_pool_keys(needs).groupBy(*POOL, "department", "export_site").agg(*map(total, wanted))
+    return (
+        with_pool_supply(pools, transit, stock)
+        .selectExpr(*PLACE, *ORDER_KEYS, *wanted, "transit_quantity", "stock_quantity")
+        .withColumns(
+            {
+                "to_be_produced_all": shortage("orders_quantity + safety_stock"),
+                "to_be_produced_gr_c": shortage("orders_quantity"),
+            }
+        )
     )
 
 
@@ -95,23 +75,26 @@ def allocate(
     Undated items come last, ties go by order keys, and safety stock holds nothing back. An item
     receives what the items ``ahead`` of it leave, so the queue is a running total.
     """
-    item = {"item_number": F.col(ORDER_NUMBER), "item_position": F.col(ORDER_POSITION)}
-    quantity = F.col("orders_quantity")
+    item = dict(zip(("item_number", "item_position"), ORDER_KEYS))
+    positive = demand.where("orders_quantity > 0").selectExpr(
+        "*", *[f"{key} AS {name}" for name, key in item.items()]
+    )
     items = (
-        with_pool_keys(demand.where(quantity > 0).withColumns(item))
+        with_pool_keys(positive)
         .groupBy(*POOL, "department", *item, "dispatch_date")
-        .agg(F.sum(quantity).alias("orders_quantity"))
+        .agg(total("orders_quantity"))
     )
     order = [F.asc_nulls_last("dispatch_date"), *map(F.asc, item)]
-    queued = with_totals_before(items, POOL, order, {"ahead": quantity})
-    supply = F.col("stock_quantity") + F.col("transit_quantity")
-    unserved = F.least(quantity, shortage(F.col("ahead") + quantity, supply))
-    supplied = with_pool_supply(with_export_site(queued, departments), transit, stock, True)
-    return supplied.select(
+    queued = with_totals_before(items, POOL, order, {"ahead": "orders_quantity"})
+    left_over = "greatest(stock_quantity + transit_quantity - ahead, 0)"
+    allocated = f"least(orders_quantity, {left_over})"
+    return with_pool_supply(
+        with_export_site(queued, departments), transit, stock, hot_pools=True
+    ).selectExpr(
         *PLACE,
-        *[F.col(name).alias(key) for name, key in zip(item, ORDER_KEYS)],
+        *[f"{name} AS {key}" for name, key in item.items()],
         "dispatch_date",
         "orders_quantity",
-        (quantity - unserved).cast(TOTAL).alias("allocated_quantity"),
-        unserved.alias("open_quantity"),
+        f"{as_total(allocated)} AS allocated_quantity",
+        f"{as_total(f'orders_quantity - {allocated}')} AS open_quantity",
     )

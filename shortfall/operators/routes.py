@@ -4,12 +4,9 @@ The timetable repeats every week, so the lead time of an order depends only on i
 the weekday it is wanted on. It is worked out once per route and looked up per order.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.dates import days_between_weekdays, travel_days
 from shortfall.functions.quantities import total
 from shortfall.operators.joins import broadcast_if_small
 from shortfall.storage import checkpoint
@@ -17,42 +14,33 @@ from shortfall.vocabulary import ORDER_NUMBER
 
 ROUTE = ("production_site", "delivery_plant")
 
-
-def _leg_lead_days(wanted_weekday: Column) -> Column:
-    """How many days before ``wanted_weekday`` a leg last leaves in time."""
-    wait = days_between_weekdays(F.col("arrival_day"), wanted_weekday)
-    return wait + travel_days(F.col("ship_day"), F.col("arrival_day"))
+# How long a leg takes: 1 to 7 days, since equal weekdays mean a full week.
+TRAVEL_DAYS = "pmod(arrival_day - ship_day - 1, 7) + 1"
+# How many days before a weekday a leg last leaves in time, and how many after it it next leaves.
+_LEAD_DAYS = "pmod({weekday} - arrival_day, 7) + " + TRAVEL_DAYS
+_WAIT_DAYS = "pmod(ship_day - {weekday}, 7)"
 
 
-def _least_per_weekday(
-    route_legs: DataFrame, name: str, leg_days: Callable[[Column], Column]
-) -> DataFrame:
+def _least_per_weekday(route_legs: DataFrame, name: str, leg_days: str) -> DataFrame:
     """One row per route with an array that holds, per weekday, the least value among its legs."""
-    least = ", ".join(f"min({name}[{weekday}])" for weekday in range(7))
-    return (
-        route_legs.withColumn(name, F.transform(F.expr("sequence(0, 6)"), leg_days))
-        .groupBy(*ROUTE)
-        .agg(F.expr(f"array({least}) AS {name}"))
-    )
+    least = ", ".join(f"min({leg_days.format(weekday=weekday)})" for weekday in range(7))
+    return route_legs.groupBy(*ROUTE).agg(F.expr(f"array({least}) AS {name}"))
 
 
 def weekly_lead_days(route_legs: DataFrame) -> DataFrame:
     """Per route, ``lead_days[weekday]``: how much earlier goods wanted on that day must leave."""
-    return _least_per_weekday(route_legs, "lead_days", _leg_lead_days)
+    return _least_per_weekday(route_legs, "lead_days", _LEAD_DAYS)
 
 
 def weekly_wait_days(route_legs: DataFrame) -> DataFrame:
     """Per route, ``wait_days[weekday]``: how long goods ready on that day wait to leave."""
-    return _least_per_weekday(
-        route_legs, "wait_days", lambda ready: days_between_weekdays(ready, F.col("ship_day"))
-    )
+    return _least_per_weekday(route_legs, "wait_days", _WAIT_DAYS)
 
 
 def lead_days_by_weekday(route_legs: DataFrame) -> DataFrame:
     """One row per route and ``weekday``, with the ``lead_days`` of the best direct leg."""
-    return weekly_lead_days(route_legs).select(
-        *ROUTE, F.posexplode("lead_days").alias("weekday", "lead_days")
-    )
+    weekly = weekly_lead_days(route_legs)
+    return weekly.selectExpr(*ROUTE, "posexplode(lead_days) AS (weekday, lead_days)")
 
 
 def schedule_dispatch(orders: DataFrame, route_legs: DataFrame) -> DataFrame:
@@ -61,27 +49,26 @@ def schedule_dispatch(orders: DataFrame, route_legs: DataFrame) -> DataFrame:
     An order delivered from its own production site keeps its requested date. An order without
     a direct route gets no date.
     """
-    requested = F.col("dispatch_date_original")
-    stays = F.col("production_site") == F.col("delivery_plant")
-    lead = F.when(stays, 0).otherwise(F.get("lead_days", F.weekday(requested)))
+    stays = "production_site = delivery_plant"
+    lead = f"if({stays}, 0, lead_days[weekday(dispatch_date_original)])"
     routes = broadcast_if_small(weekly_lead_days(route_legs))
-    return orders.join(routes, list(ROUTE), "left").select(
+    return orders.join(routes, list(ROUTE), "left").selectExpr(
         *orders.columns,
-        (stays | F.col("lead_days").isNotNull()).alias("routable"),
-        F.date_sub(requested, lead).alias("dispatch_date"),
+        f"{stays} OR lead_days IS NOT NULL AS routable",
+        f"date_sub(dispatch_date_original, {lead}) AS dispatch_date",
     )
 
 
 def missing_routes(prepared: DataFrame) -> DataFrame:
     """Per snapshot, the routes that orders need but the timetable lacks."""
     return (
-        prepared.where(~F.col("routable"))
+        prepared.where("NOT routable")
         .groupBy("snapshot_date", *ROUTE)
         .agg(
-            F.count("*").alias("order_rows"),
-            F.count_distinct(ORDER_NUMBER).alias("order_count"),
-            total("orders_quantity").alias("orders_quantity"),
-            F.min(ORDER_NUMBER).alias("first_order"),
+            F.expr("count(*) AS order_rows"),
+            F.expr(f"count(DISTINCT {ORDER_NUMBER}) AS order_count"),
+            total("orders_quantity"),
+            F.expr(f"min({ORDER_NUMBER}) AS first_order"),
         )
     )
 
@@ -96,25 +83,21 @@ def best_journeys(route_legs: DataFrame) -> DataFrame:
     key = [*ROUTE, "weekday"]
     feeders = route_legs.withColumnRenamed("delivery_plant", "via")
     best = lead_days_by_weekday(route_legs).withColumn("legs", F.lit(1))
+    feeder_lead = _LEAD_DAYS.format(weekday="weekday - lead_days")
     improved, legs = best, 1
     while True:
         legs += 1
-        leaves_via_on = F.col("weekday") - F.col("lead_days")
         longer = (
             improved.withColumnRenamed("production_site", "via")
             .join(feeders, "via")
-            .where(F.col("production_site") != F.col("delivery_plant"))
-            .select(
-                *key,
-                (F.col("lead_days") + _leg_lead_days(leaves_via_on)).alias("lead_days"),
-                F.lit(legs).alias("legs"),
-            )
+            .where("production_site <> delivery_plant")
+            .selectExpr(*key, f"lead_days + {feeder_lead} AS lead_days", f"{legs} AS legs")
         )
         best = checkpoint(
             best.unionByName(longer)
             .groupBy(*key)
-            .agg(F.min(F.struct("lead_days", "legs")).alias("journey"))
-            .select(*key, "journey.*")
+            .agg(F.expr("min(struct(lead_days, legs)) AS journey"))
+            .selectExpr(*key, "journey.*")
         )
         improved = best.where(F.col("legs") == legs)
         if improved.isEmpty():

@@ -1,25 +1,19 @@
 """The stock level that each line must keep on top of its orders."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import first_known, or_zero
+from shortfall.functions.quantities import as_total, first_known
 from shortfall.operators.joins import broadcast_if_small
 from shortfall.operators.lines import assign_lines
-from shortfall.vocabulary import NOT_STOCKED_PREFIX, TOTAL
+from shortfall.vocabulary import NOT_STOCKED_PREFIX
 
-
-def kanban_quantity() -> Column:
-    """What a kanban row's containers hold together; null if a factor is missing."""
-    return (F.col("num_of_containers") * F.col("container_capacity")).cast(TOTAL)
+# What the containers of a kanban row hold together; null if a factor is missing.
+KANBAN_QUANTITY = as_total("num_of_containers * container_capacity")
 
 
 def safety_targets(
-    safety_stock: DataFrame,
-    kanban: DataFrame,
-    production_lines: DataFrame,
-    departments: DataFrame,
-    not_stocked_prefix: str = NOT_STOCKED_PREFIX,
+    safety_stock: DataFrame, kanban: DataFrame, production_lines: DataFrame, departments: DataFrame
 ) -> DataFrame:
     """One safety level per line, material and plant, from the export of the line's department.
 
@@ -27,33 +21,29 @@ def safety_targets(
     (``uses_kanban``) the material's first kanban row raises it. A missing level stays missing.
     """
     stocked = safety_stock.withColumnRenamed("department", "exported_by").where(
-        ~F.col("mat_number").startswith(not_stocked_prefix) & F.col("plant").isNotNull()
+        f"NOT startswith(mat_number, '{NOT_STOCKED_PREFIX}') AND plant IS NOT NULL"
     )
     levels = (
         assign_lines(stocked, production_lines)
-        .where(F.col("exported_by") == F.col("department"))
-        .groupBy("department", "line", "mat_number", "plant")
-        .agg(
-            F.min_by("mat_description", "source_row").alias("mat_description"),
-            first_known("safety_stock").alias("level"),
-        )
+        .where("exported_by = department")
+        .groupBy("mat_number", "plant", "department", "line")
+        .agg(first_known("mat_description", "mat_description"), first_known("safety_stock", "level"))
     )
     loops = kanban.groupBy("mat_number").agg(
-        F.min_by(kanban_quantity(), "source_row").alias("kanban_quantity")
+        F.expr(f"min_by({KANBAN_QUANTITY}, source_row) AS kanban_quantity")
     )
-    kanban_plants = broadcast_if_small(departments.select("department", "kanban_plant"))
-    uses_kanban = F.col("plant").eqNullSafe(F.col("kanban_plant"))
-    raised = F.col("level") + or_zero(F.when(uses_kanban, F.col("kanban_quantity")))
+    kanban_plants = broadcast_if_small(departments.selectExpr("department", "kanban_plant"))
+    raised = as_total("level + if(plant = kanban_plant, coalesce(kanban_quantity, 0), 0)")
     return (
         levels.join(kanban_plants, "department", "left")
         .join(loops, "mat_number", "left")
-        .select(
+        .selectExpr(
             "department",
             "line",
             "mat_number",
             "plant",
             "mat_description",
-            raised.cast(TOTAL).alias("safety_stock"),
-            uses_kanban.alias("uses_kanban"),
+            f"{raised} AS safety_stock",
+            "plant <=> kanban_plant AS uses_kanban",
         )
     )

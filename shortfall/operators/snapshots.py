@@ -15,17 +15,18 @@ from shortfall.operators.joins import broadcast_if_small
 
 def calendar_of(rows: DataFrame) -> Column:
     """The distinct snapshot dates of ``rows`` as a sorted array, evaluated with the query."""
-    return rows.agg(F.sort_array(F.collect_set("snapshot_date"))).scalar()
+    return rows.selectExpr("sort_array(collect_set(snapshot_date))").scalar()
 
 
 def fixed_calendar(days: Iterable[date]) -> Column:
     """A calendar of the given dates."""
-    return F.lit([day.isoformat() for day in sorted(set(days))]).cast("array<date>")
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
+    return F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
 
 
-def snapshot_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
+def snapshot_dates(rows: DataFrame) -> list[date]:
     """Fetch the distinct dates, oldest first, for jobs that work day by day."""
-    return sorted(day for (day,) in rows.select(column).distinct().collect())
+    return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
@@ -39,17 +40,15 @@ def on_every_snapshot(undated: DataFrame, calendar: Column) -> DataFrame:
     return with_calendar.withColumn("snapshot_date", F.explode("snapshot_date"))
 
 
-def with_calendar_place(rows: DataFrame, calendar: Column, on: str = "snapshot_date") -> DataFrame:
+def with_calendar_place(rows: DataFrame, calendar: Column) -> DataFrame:
     """Add the date's ``snapshot_index`` from 0 and its ``next_snapshot``, null for the last."""
     places = (
         rows.sparkSession.range(1, numPartitions=1)
-        .select(calendar.alias("days"))
-        .select("days", F.posexplode("days").alias("snapshot_index", on))
-        .select(
-            on, "snapshot_index", F.get("days", F.col("snapshot_index") + 1).alias("next_snapshot")
-        )
+        .withColumn("days", calendar)
+        .selectExpr("days", "posexplode(days) AS (snapshot_index, snapshot_date)")
+        .selectExpr("snapshot_date", "snapshot_index", "get(days, snapshot_index + 1) next_snapshot")
     )
-    return rows.join(broadcast_if_small(places), on)
+    return rows.join(broadcast_if_small(places), "snapshot_date")
 
 
 def beside_previous_snapshot(rows: DataFrame, calendar: Column) -> DataFrame:
@@ -59,13 +58,10 @@ def beside_previous_snapshot(rows: DataFrame, calendar: Column) -> DataFrame:
     with ``is_later`` false. One aggregation then compares the two days, without a self-join.
     The earliest date has nothing to be compared with and is left out.
     """
-    comparisons = F.array(
-        "next_snapshot", F.when(F.col("snapshot_index") > 0, F.col("snapshot_date"))
-    )
+    comparisons = "stack(2, next_snapshot, false, if(snapshot_index > 0, snapshot_date, NULL), true)"
     values = [column for column in rows.columns if column != "snapshot_date"]
     return (
         with_calendar_place(rows, calendar)
-        .select(*values, F.posexplode(comparisons).alias("side", "snapshot_date"))
-        .where(F.col("snapshot_date").isNotNull())
-        .select("snapshot_date", *values, (F.col("side") == 1).alias("is_later"))
+        .selectExpr(*values, f"{comparisons} AS (snapshot_date, is_later)")
+        .where("snapshot_date IS NOT NULL")
     )

@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.text import if_blank, padded_order_keys
-from shortfall.operators.erp import is_made_to_order, order_links
-from shortfall.operators.joins import broadcast_if_small, lookup_table
+from shortfall.operators.erp import IS_MADE_TO_ORDER, order_links
+from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.vocabulary import (
     GENERAL_POSITION,
     ORDER_KEYS,
     ORDER_NUMBER,
     ORDER_POSITION,
     PURCHASE_KEYS,
-    TOTAL,
 )
 
-# The columns on which demand meets goods in transit, and those on which it meets stock.
-TRANSIT_MATCH = ("snapshot_date", "export_site", "mat_number", "delivery_plant", *ORDER_KEYS)
-STOCK_MATCH = ("snapshot_date", "department", "mat_number", "reserved", "holder", "holder_position")
+# The columns on which demand meets goods in transit, and those on which it meets stock. Spark
+# sorts fastest when the first key has many values, so the material leads.
+TRANSIT_MATCH = ("mat_number", "snapshot_date", "export_site", "delivery_plant", *ORDER_KEYS)
+STOCK_MATCH = ("mat_number", "snapshot_date", "department", "reserved", "holder", "holder_position")
 
 
 def transit_supply(in_transit: DataFrame, po_assignments: DataFrame) -> DataFrame:
@@ -31,20 +31,16 @@ def transit_supply(in_transit: DataFrame, po_assignments: DataFrame) -> DataFram
         "transit_quantity > 0 AND mat_number IS NOT NULL AND plant IS NOT NULL"
     )
     reserved = (
-        underway.where(is_made_to_order())
+        underway.where(IS_MADE_TO_ORDER)
         .join(order_links(po_assignments), list(PURCHASE_KEYS), "left")
-        .select(
-            *place,
-            *[if_blank(F.col(key), GENERAL_POSITION).alias(key) for key in ORDER_KEYS],
-            F.lit(True).alias("reserved"),
-            F.col("transit_quantity").cast(TOTAL),
-        )
+        .withColumns({key: if_blank(key, GENERAL_POSITION) for key in ORDER_KEYS})
+        .selectExpr(*place, *ORDER_KEYS, "true AS reserved", "transit_quantity")
     )
     pooled = (
-        underway.where(~is_made_to_order())
+        underway.where(f"NOT {IS_MADE_TO_ORDER}")
         .groupBy(*place)
-        .agg(F.sum("transit_quantity").alias("transit_quantity"))
-        .withColumns({**general_position(), "reserved": F.lit(False)})
+        .agg(F.expr("false AS reserved"), F.expr("sum(transit_quantity) AS transit_quantity"))
+        .withColumns(general_position())
     )
     return reserved.unionByName(pooled)
 
@@ -56,13 +52,17 @@ def link_transit(in_transit: DataFrame, po_assignments: DataFrame) -> DataFrame:
     export. All other rows appear once, with null order keys.
     """
     number, position = PURCHASE_KEYS
-    shipment = ["snapshot_date", "export_site", number]
-    looked_up = lookup_table(in_transit.where(is_made_to_order()), shipment)
+    shipment = [number, "snapshot_date", "export_site"]
+    looked_up = (
+        in_transit.where(IS_MADE_TO_ORDER)
+        .selectExpr(*shipment, f"{number} AS looked_up_number")
+        .distinct()
+    )
     links = order_links(po_assignments).withColumnRenamed(number, "looked_up_number")
     return (
-        in_transit.join(looked_up.withColumn("looked_up_number", F.col(number)), shipment, "left")
+        skew_join(in_transit, looked_up, shipment, "left")
         .join(links, ["looked_up_number", position], "left")
-        .select(
+        .selectExpr(
             "source_row",
             "snapshot_date",
             "export_site",
@@ -79,14 +79,14 @@ def department_stock(stock: DataFrame, departments: DataFrame) -> DataFrame:
 
     The warehouse export leaves order keys unpadded, so they are padded to match the orders.
     """
-    locations = departments.select(
-        "department", F.explode(F.array_distinct("storage_locations")).alias("storage_location")
+    locations = departments.selectExpr(
+        "department", "explode(array_distinct(storage_locations)) AS storage_location"
     )
     return (
-        stock.where(F.col("mat_number").isNotNull())
+        stock.where("mat_number IS NOT NULL")
         .withColumns(padded_order_keys())
         .join(broadcast_if_small(locations), "storage_location")
-        .select(
+        .selectExpr(
             "department",
             "source_row",
             "snapshot_date",
@@ -94,7 +94,7 @@ def department_stock(stock: DataFrame, departments: DataFrame) -> DataFrame:
             "delivery_plant",
             "storage_location",
             *ORDER_KEYS,
-            F.col(ORDER_NUMBER).isNotNull().alias("reserved"),
+            f"{ORDER_NUMBER} IS NOT NULL AS reserved",
             "stock_quantity",
         )
     )
@@ -107,7 +107,7 @@ def general_position() -> dict[str, Column]:
 
 def with_export_site(demand: DataFrame, departments: DataFrame) -> DataFrame:
     """Add the ``export_site`` whose goods in transit the row's department reads."""
-    sites = departments.select("department", F.col("transit_site").alias("export_site"))
+    sites = departments.selectExpr("department", "transit_site AS export_site")
     return demand.join(broadcast_if_small(sites), "department", "left")
 
 
@@ -117,10 +117,8 @@ def with_stock_holder(rows: DataFrame) -> DataFrame:
     Reserved stock serves its order item wherever it lies. With one key for both stock classes,
     a single join brings demand and stock together.
     """
-    reserved = F.col("reserved")
-    return rows.withColumns(
-        {
-            "holder": F.when(reserved, F.col(ORDER_NUMBER)).otherwise(F.col("delivery_plant")),
-            "holder_position": F.when(reserved, F.col(ORDER_POSITION)).otherwise(""),
-        }
+    return rows.selectExpr(
+        "*",
+        f"if(reserved, {ORDER_NUMBER}, delivery_plant) AS holder",
+        f"if(reserved, {ORDER_POSITION}, '') AS holder_position",
     )

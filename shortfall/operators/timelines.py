@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.joins import lookup_table, spread
+from shortfall.operators.joins import skew_join, spread
 from shortfall.operators.orders import parse_orders
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, ORDER_POSITION, PURCHASE_KEYS
 
@@ -17,7 +17,7 @@ SHIPMENT = ("export_site", *PURCHASE_KEYS)
 
 def item_rows(open_orders: DataFrame) -> DataFrame:
     """The typed order rows that name an order item."""
-    keyed = open_orders.where(F.col(ORDER_NUMBER).isNotNull() & F.col(ORDER_POSITION).isNotNull())
+    keyed = open_orders.where(f"{ORDER_NUMBER} IS NOT NULL AND {ORDER_POSITION} IS NOT NULL")
     return parse_orders(spread(keyed, open_orders, *ORDER_KEYS))
 
 
@@ -25,11 +25,8 @@ def item_states(open_orders: DataFrame) -> DataFrame:
     """Per snapshot and order item: its whole quantity and its earliest requested date."""
     return (
         item_rows(open_orders)
-        .groupBy("snapshot_date", *ORDER_KEYS)
-        .agg(
-            total("orders_quantity").alias("orders_quantity"),
-            F.min("dispatch_date_original").alias("requested_date"),
-        )
+        .groupBy(*ORDER_KEYS, "snapshot_date")
+        .agg(total("orders_quantity"), F.expr("min(dispatch_date_original) AS requested_date"))
     )
 
 
@@ -59,21 +56,21 @@ def shipments(in_transit: DataFrame) -> DataFrame:
     number, position = PURCHASE_KEYS
     daily = (
         in_transit.where(f"transit_quantity > 0 AND {number} IS NOT NULL AND {position} IS NOT NULL")
-        .groupBy(*SHIPMENT, "snapshot_date")
+        .groupBy(*PURCHASE_KEYS, "export_site", "snapshot_date")
         .agg(
-            F.sum("transit_quantity").alias("quantity"),
+            F.expr("sum(transit_quantity) AS quantity"),
             F.min_by(F.struct("mat_number", "plant"), "source_row").alias("goods"),
         )
     )
-    trips = daily.groupBy(*SHIPMENT).agg(
+    trips = daily.groupBy(*PURCHASE_KEYS, "export_site").agg(
         on_first_day("goods").alias("goods"),
-        F.min("snapshot_date").alias("first_seen"),
-        F.max("snapshot_date").alias("last_seen"),
+        F.expr("min(snapshot_date) AS first_seen"),
+        F.expr("max(snapshot_date) AS last_seen"),
         F.count("*").cast("int").alias("snapshots"),
         on_last_day("quantity").alias("last_quantity"),
     )
-    newest = lookup_table(in_transit, ["export_site"], F.max("snapshot_date").alias("newest"))
-    return trips.join(newest, "export_site").selectExpr(
+    newest = in_transit.groupBy("export_site").agg(F.expr("max(snapshot_date) AS newest"))
+    return skew_join(trips, newest, ["export_site"]).selectExpr(
         *SHIPMENT,
         "goods.*",
         "first_seen",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.operators.joins import spread
-from shortfall.operators.kpis import line_kpis
+from shortfall.operators.kpis import horizon_curve, horizon_steps, line_kpis
 from shortfall.operators.lines import assign_lines
 from shortfall.operators.netting import net, stack_needs
 from shortfall.operators.orders import (
@@ -137,19 +137,28 @@ class ProductionPlan:
     @cached_property
     def netting(self) -> DataFrame:
         """The netting rows for totals: as ``detail``, but no description is shuffled."""
-        needs = self.needs.withColumn("mat_description", F.lit(None).cast("string"))
-        return net(needs, self.transit, self.stock, self.horizons).drop("mat_description")
+        return net(self._bare_needs, self.transit, self.stock, self.horizons).drop("mat_description")
 
     @cached_property
     def kpis(self) -> DataFrame:
         """The units that each line still has to make on each snapshot date."""
         return self.kpis_of(self.netting).drop("netting_rows")
 
+    @cached_property
+    def curve(self) -> DataFrame:
+        """The horizon KPIs as one row per horizon. It suits long lists of horizons."""
+        steps = horizon_steps(self._bare_needs, self.transit, self.stock, self.horizons)
+        return horizon_curve(steps, self.tables.production_lines, self.calendar, self.horizons)
+
     @cached_property
     def pools(self) -> DataFrame:
         """The netting that sums supply first, so that every need counts exactly once."""
         return consolidate(self.needs, self.transit, self.stock)
 
+    @cached_property
+    def _bare_needs(self) -> DataFrame:
+        return self.needs.withColumn("mat_description", F.expr("string(NULL)"))
+
     def kpis_of(self, netting: DataFrame) -> DataFrame:
         """The KPIs and row counts of netting rows that have been computed already."""
         return line_kpis(netting, self.tables.production_lines, self.calendar, self.horizons)

@@ -2,15 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shortfall.functions.dates import working_day_cutoff
-from shortfall.functions.quantities import or_zero
 from shortfall.operators.netting import LABELS, meet_transit, order_quantities, spell_out
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Tables
-from shortfall.vocabulary import DEFAULT_HORIZONS, kpi_column
+from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
 def demand_with_transit(
@@ -19,8 +16,8 @@ def demand_with_transit(
     """Each line's orders and safety targets beside the goods in transit they can draw on."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
     quantities = [*order_quantities(plan.horizons), "safety_stock", "transit_quantity"]
-    return meet_transit(plan.needs, plan.transit).select(
-        *LABELS, "is_order", *[or_zero(name).alias(name) for name in quantities]
+    return meet_transit(plan.needs, plan.transit).selectExpr(
+        *LABELS, "is_order", *[f"coalesce({name}, 0) AS {name}" for name in quantities]
     )
 
 
@@ -68,34 +65,25 @@ def adhoc_line_kpis(
     A single text counts as a list of one. ``safety_department`` names whose safety export is
     read, and ``kanban_plant=None`` turns kanban off.
     """
-    settings = spark.range(1, numPartitions=1).select(
-        F.lit("adhoc").alias("line"),
-        F.lit(safety_department).alias("department"),
-        _text_array(controllers).alias("controllers"),
-        _text_array(prefixes).alias("prefixes"),
-        _text_array(storage_locations).alias("storage_locations"),
-        F.lit(transit_site).alias("transit_site"),
-        F.lit(kanban_plant).cast("string").alias("kanban_plant"),
-    )
-    tables = Tables(spark, data_dir, production_lines=settings, departments=settings)
+    settings = {
+        "line": "adhoc",
+        "department": safety_department,
+        "controllers": _as_list(controllers),
+        "prefixes": _as_list(prefixes),
+        "storage_locations": _as_list(storage_locations),
+        "transit_site": transit_site,
+        "kanban_plant": kanban_plant,
+    }
+    tables = Tables(spark, data_dir).with_settings(production_lines=[settings], departments=[settings])
     return ProductionPlan(tables, horizons).kpis.drop("department", "line")
 
 
-def _text_array(values: str | Iterable[str]) -> Column:
-    return F.lit([values] if isinstance(values, str) else list(values)).cast("array<string>")
+def _as_list(values: str | Iterable[str]) -> list[str]:
+    return [values] if isinstance(values, str) else list(values)
 
 
 def kpi_horizon_curve(
     spark: SparkSession, data_dir: str, horizons: Iterable[int] = range(21)
 ) -> DataFrame:
     """What each line must make within each of many horizons, one row per horizon."""
-    plan = ProductionPlan.from_folder(spark, data_dir, horizons)
-    points = [
-        F.struct(
-            F.lit(horizon).alias("horizon"),
-            working_day_cutoff(F.col("snapshot_date"), horizon).alias("cutoff_date"),
-            F.col(kpi_column(horizon)).alias("orders_level"),
-        )
-        for horizon in plan.horizons
-    ]
-    return plan.kpis.select("snapshot_date", "line", F.inline(F.array(*points)))
+    return ProductionPlan.from_folder(spark, data_dir, horizons).curve

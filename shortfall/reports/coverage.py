@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shortfall.functions.quantities import total
 from shortfall.operators.joins import broadcast_if_small
 from shortfall.operators.pools import (
+    IS_GENERAL_POOL,
     PLACE,
     POOL,
     allocate,
-    is_general_pool,
     with_pool_keys,
     with_pool_supply,
 )
@@ -41,8 +41,8 @@ def order_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(blocker).alias("blocker"))
         .groupBy("snapshot_date", ORDER_NUMBER)
         .agg(
-            F.count("*").alias("item_count"),
-            F.count("blocker").alias("short_items"),
+            F.expr("count(*) AS item_count"),
+            F.expr("count(blocker) AS short_items"),
             (F.count("blocker") == 0).alias("complete"),
             F.min("blocker")["line"].alias("blocking_line"),
             F.min("blocker")["dispatch_date"].alias("blocking_date"),
@@ -59,9 +59,9 @@ def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     per_due_date = (
         with_pool_keys(plan.needs)
-        .where(is_general_pool())
+        .where(IS_GENERAL_POOL)
         .groupBy(*POOL, "department", "export_site", "dispatch_date")
-        .agg(total("orders_quantity").alias("due"), total("safety_stock").alias("safety_stock"))
+        .agg(total("orders_quantity", "due"), total("safety_stock"))
     )
     # A pool now has one row per due date, and its rows already lie together after the last join.
     pool_key = list(dict.fromkeys([*STOCK_MATCH, *PLACE]))
@@ -82,7 +82,7 @@ def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("min(dispatch_date) FILTER (WHERE balance < safety_stock) AS below_safety_date"),
             F.expr("min(dispatch_date) FILTER (WHERE balance < 0) AS stockout_date"),
-            F.min("balance").alias("lowest_balance"),
+            F.expr("min(balance) AS lowest_balance"),
         )
         .select(
             *PLACE, "supply", "safety_stock", "below_safety_date", "stockout_date", "lowest_balance"
@@ -100,7 +100,7 @@ def interplant_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = plan.tables.route_legs.selectExpr(
         "production_site AS from_plant", "delivery_plant AS to_plant", "true AS direct_route"
     ).distinct()
-    transfers = match_surpluses(plan.pools.where(is_general_pool()))
+    transfers = match_surpluses(plan.pools.where(IS_GENERAL_POOL))
     return (
         transfers.join(broadcast_if_small(routes), ["from_plant", "to_plant"], "left")
         .select(*transfers.columns, "direct_route")
@@ -124,9 +124,10 @@ def match_surpluses(pools: DataFrame) -> DataFrame:
     ).where("amount > 0")
 
     needs, plant, amount, mark = map(F.col, ("needs", "plant", "amount", "mark"))
-    in_turn = Window.partitionBy(*product).orderBy(amount.desc(), plant).rowsBetween(*_SO_FAR)
+    same_product = Window.partitionBy("mat_number", "snapshot_date", "line")
+    in_turn = same_product.orderBy(amount.desc(), plant).rowsBetween(*_SO_FAR)
     needed, offered = (F.sum(F.when(side, amount)).over(in_turn) for side in (needs, ~needs))
-    downwards = Window.partitionBy(*product).orderBy(mark.desc(), needs)
+    downwards = same_product.orderBy(mark.desc(), needs)
     at_or_above = downwards.rowsBetween(*_SO_FAR)
     return (
         positions.withColumn("mark", F.when(needs, needed).otherwise(offered))

@@ -24,15 +24,15 @@ def approx_order_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hashes = {name: F.expr(f"nvl2({key}, xxhash64({key}), NULL)") for name, key in counted.items()}
     weekly = (
         Tables(spark, data_dir)
-        .open_orders.groupBy("mrp_controller", week_start(F.col("snapshot_date")).alias("week_start"))
+        .open_orders.groupBy("mrp_controller", week_start("snapshot_date").alias("week_start"))
         .agg(
-            F.count("*").alias("order_rows"),
+            F.expr("count(*) AS order_rows"),
             *[F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in hashes.items()],
         )
     )
     per_week = ["mrp_controller", "week_start"]
     return weekly.groupingSets([per_week, ["mrp_controller"]], *per_week).agg(
-        F.sum("order_rows").alias("order_rows"),
+        F.expr("sum(order_rows) AS order_rows"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
     )
 
@@ -49,7 +49,7 @@ def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         measures.unpivot("line", ["quantity", "days_to_dispatch"], "measure", "value")
         .groupBy("line", "measure")
         .agg(
-            F.count("value").alias("value_count"),
+            F.expr("count(value) AS value_count"),
             F.percentile_approx("value", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
         )
         .where("value_count > 0")
@@ -72,7 +72,7 @@ def approx_frequent_materials(spark: SparkSession, data_dir: str, share: float =
         .groupBy("mrp_controller")
         .agg(
             F.expr(f"approx_top_k(mat_number, {reported}, {tracked}) AS leaders"),
-            F.count("*").alias("controller_rows"),
+            F.expr("count(*) AS controller_rows"),
         )
         .select(
             "mrp_controller",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.quantities import first_known, or_zero, total
 from shortfall.functions.text import padded_order_keys
 from shortfall.operators.erp import decode_table, first_reads, items_of_orders
-from shortfall.operators.joins import lookup_table, spread
+from shortfall.operators.joins import lacking_match, skew_join, spread
 from shortfall.operators.orders import parse_orders
 from shortfall.operators.snapshots import calendar_of, latest_snapshot, on_every_snapshot
 from shortfall.sources.tables import Tables
@@ -26,7 +26,7 @@ def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(tables.stock.selectExpr("snapshot_date", "'stock'"))
         .union(tables.in_transit.selectExpr("snapshot_date", "'in_transit:' || export_site"))
         .groupBy("snapshot_date", "feed")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.expr("count(*) AS row_count"))
     )
     feeds = (
         arrived.select("feed")
@@ -68,15 +68,15 @@ def duplicate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = (
         spread(named, orders, *ORDER_KEYS)
         .groupBy(*item, "orders_quantity", "dispatch_date_original")
-        .agg(F.count("*").alias("copies"))
+        .agg(F.expr("count(*) AS copies"))
     )
     return (
         parse_orders(variants)
         .groupBy(*item)
         .agg(
-            F.sum("copies").alias("order_rows"),
-            F.count("*").alias("variants"),
-            total(F.col("orders_quantity") * F.col("copies")).alias("orders_quantity"),
+            F.expr("sum(copies) AS order_rows"),
+            F.expr("count(*) AS variants"),
+            total("orders_quantity * copies", "orders_quantity"),
         )
         .where("order_rows > 1")
     )
@@ -92,21 +92,20 @@ def orphan_reserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["snapshot_date", ORDER_NUMBER]
     item = ["snapshot_date", "mat_number", *ORDER_KEYS]
     orders = tables.open_orders
-    return (
-        tables.stock.where(F.col(ORDER_NUMBER).isNotNull() & (F.col("stock_quantity") > 0))
+    reserved = (
+        tables.stock.where(f"{ORDER_NUMBER} IS NOT NULL AND stock_quantity > 0")
         .where(F.array_contains(calendar_of(orders), F.col("snapshot_date")))
         .withColumns(padded_order_keys())
-        .join(lookup_table(orders, item), item, "left_anti")
-        .join(lookup_table(orders, order).withColumn("found", F.lit(True)), order, "left")
-        .select(
-            "source_row",
-            "snapshot_date",
-            "mat_number",
-            "delivery_plant",
-            *ORDER_KEYS,
-            "stock_quantity",
-            F.col("found").isNotNull().alias("order_open"),
-        )
+    )
+    open_numbers = orders.selectExpr(*order, "true AS found").distinct()
+    return skew_join(lacking_match(reserved, orders, item), open_numbers, order, "left").selectExpr(
+        "source_row",
+        "snapshot_date",
+        "mat_number",
+        "delivery_plant",
+        *ORDER_KEYS,
+        "stock_quantity",
+        "found IS NOT NULL AS order_open",
     )
 
 
@@ -136,13 +135,13 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = (
         tables.safety_stock.dropna(subset=["mat_number", "plant", "stock_quantity"])
         .groupBy("mat_number", "plant")
-        .agg(first_known("stock_quantity").alias("reported_quantity"))
+        .agg(first_known("stock_quantity", "reported_quantity"))
     )
     counted = (
         latest_snapshot(tables.stock)
         .where(F.col(ORDER_NUMBER).isNull())
         .groupBy("mat_number", F.col("delivery_plant").alias("plant"))
-        .agg(F.sum("stock_quantity").alias("warehouse_quantity"))
+        .agg(F.expr("sum(stock_quantity) AS warehouse_quantity"))
     )
     return (
         reported.join(counted, ["mat_number", "plant"], "left")

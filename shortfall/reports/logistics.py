@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
 from shortfall.operators.graph import with_component
-from shortfall.operators.joins import broadcast_if_small, lookup_table
+from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.routes import ROUTE, best_journeys, weekly_wait_days
 from shortfall.operators.timelines import shipments
 from shortfall.plans.production import ProductionPlan
@@ -22,19 +22,18 @@ def transit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
 def departure_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load of each scheduled departure; orders that missed theirs take the next one."""
     plan = ProductionPlan.from_folder(spark, data_dir)
-    today, due = F.col("snapshot_date"), F.col("dispatch_date")
-    missed = due < today
-    next_departure = F.date_add(today, F.get("wait_days", F.weekday(today)))
+    next_departure = "date_add(snapshot_date, wait_days[weekday(snapshot_date)])"
     return (
         plan.prepared.where("production_site <> delivery_plant AND dispatch_date IS NOT NULL")
         .join(broadcast_if_small(weekly_wait_days(plan.tables.route_legs)), list(ROUTE))
-        .withColumn("departure_date", F.when(missed, next_departure).otherwise(due))
+        .withColumn("missed", F.expr("dispatch_date < snapshot_date"))
+        .withColumn("departure_date", F.expr(f"if(missed, {next_departure}, dispatch_date)"))
         .groupBy("snapshot_date", *ROUTE, "departure_date")
         .agg(
-            F.count("*").alias("order_rows"),
+            F.expr("count(*) AS order_rows"),
             F.count_distinct("receiver").alias("receivers"),
-            total("orders_quantity").alias("orders_quantity"),
-            total(F.when(missed, F.col("orders_quantity"))).alias("missed_quantity"),
+            total("orders_quantity"),
+            total("if(missed, orders_quantity, 0)", "missed_quantity"),
         )
     )
 
@@ -73,18 +72,16 @@ def order_po_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col(purchase) != "") & (F.col(ORDER_NUMBER) != "")
     )
     # Tying the orders of a purchase order to the least of them connects them without pairing.
-    anchors = lookup_table(links, [purchase], F.min(ORDER_NUMBER).alias("anchor"))
-    ties = checkpoint(links.select(purchase, ORDER_NUMBER).distinct().join(anchors, purchase))
+    anchors = links.groupBy(purchase).agg(F.min(ORDER_NUMBER).alias("anchor"))
+    ties = checkpoint(skew_join(links.select(purchase, ORDER_NUMBER).distinct(), anchors, [purchase]))
     orders = ties.groupBy(ORDER_NUMBER).agg(
         F.count_if(F.col(ORDER_NUMBER) == F.col("anchor")).alias("anchored")
     )
     edges = ties.selectExpr("anchor AS a", f"{ORDER_NUMBER} AS b")
     members = checkpoint(with_component(orders, ORDER_NUMBER, edges))
-    clusters = lookup_table(
-        members,
-        ["component"],
+    clusters = members.groupBy("component").agg(
         F.min(ORDER_NUMBER).alias("cluster_id"),
-        F.count("*").alias("cluster_orders"),
-        F.sum("anchored").alias("cluster_purchase_orders"),
+        F.expr("count(*) AS cluster_orders"),
+        F.expr("sum(anchored) AS cluster_purchase_orders"),
     )
-    return members.join(clusters, "component").drop("component", "anchored")
+    return skew_join(members, clusters, ["component"]).drop("component", "anchored")

@@ -24,7 +24,7 @@ def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.stock.where(F.col(ORDER_NUMBER).isNull())
         .where("mat_number IS NOT NULL AND delivery_plant IS NOT NULL")
         .groupBy(*place, "snapshot_date")
-        .agg(total("stock_quantity").alias("level"))
+        .agg(total("stock_quantity", "level"))
     )
     over_time = Window.partitionBy(*place).orderBy("snapshot_date")
     level, index = F.col("level"), F.col("snapshot_index")
@@ -43,12 +43,12 @@ def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.expr("max(level) FILTER (WHERE next_snapshot IS NULL) AS stock_quantity"),
             F.expr("max(snapshot_date) FILTER (WHERE moved) AS unchanged_since"),
-            F.count_if("fell").alias("falls"),
+            F.expr("count_if(fell) AS falls"),
         )
         .where("stock_quantity > 0 AND falls = 0")
     )
     ordered = tables.open_orders.groupBy("mat_number").agg(
-        F.max("snapshot_date").alias("last_ordered")
+        F.expr("max(snapshot_date) AS last_ordered")
     )
     return idle.join(ordered, "mat_number", "left").drop("falls")
 
@@ -66,11 +66,14 @@ def material_abc_classes(
         .groupBy(*ORDER_KEYS, "mat_number")
         .agg(on_last_day("orders_quantity").alias("orders_quantity"))
         .groupBy("mat_number")
-        .agg(total("orders_quantity").alias("orders_quantity"))
+        .agg(total("orders_quantity"))
     )
     quantity, ahead, whole = F.col("orders_quantity"), F.col("ahead"), F.col("whole")
     ranked = with_totals_before(
-        materials, [], [quantity.desc(), F.asc("mat_number")], {"ahead": quantity, "place": F.lit(1)}
+        materials,
+        groups=[],
+        order=[quantity.desc(), F.asc("mat_number")],
+        sums={"ahead": "orders_quantity", "place": "1"},
     )
     abc_class = (
         F.when(ahead * 100 < whole * a_percent, "A")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import skew_join
 from shortfall.operators.kpis import line_totals
 from shortfall.operators.lines import list_lines
-from shortfall.operators.pools import is_general_pool
-from shortfall.operators.safety import kanban_quantity
+from shortfall.operators.pools import IS_GENERAL_POOL
+from shortfall.operators.safety import KANBAN_QUANTITY
 from shortfall.operators.supply import TRANSIT_MATCH
 from shortfall.plans.production import ProductionPlan
 
@@ -21,16 +21,16 @@ def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     per_material = (
         plan.prepare(shared)
         .groupBy("snapshot_date", "lines", "mat_number")
-        .agg(F.count("*").alias("order_rows"), F.sum("orders_quantity").alias("orders_quantity"))
+        .agg(F.expr("count(*) AS order_rows"), F.expr("sum(orders_quantity) AS orders_quantity"))
     )
     return (
         per_material.select("*", F.posexplode("lines").alias("place", "line_a"))
         .withColumn("line_b", F.expr("explode(slice(lines, place + 2, size(lines)))"))
         .groupBy("snapshot_date", "line_a", "line_b")
         .agg(
-            F.sum("order_rows").alias("order_rows"),
+            F.expr("sum(order_rows) AS order_rows"),
             F.count_distinct("mat_number").alias("materials"),
-            total("orders_quantity").alias("orders_quantity"),
+            total("orders_quantity"),
         )
     )
 
@@ -54,20 +54,19 @@ def stranded_transit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*TRANSIT_MATCH)
         .agg(
             F.bool_or("is_order").alias("has_orders"),
-            F.count("transit_quantity").alias("supply_rows"),
-            F.sum("transit_quantity").alias("transit_quantity"),
+            F.expr("count(transit_quantity) AS supply_rows"),
+            F.expr("sum(transit_quantity) AS transit_quantity"),
         )
     )
-    unmet = F.col("has_orders").isNull()
-    reason = F.when(is_general_pool(), "no_safety_target").otherwise("no_open_order")
-    at_plant = Window.partitionBy("snapshot_date", "mat_number", "plant")
+    reason = F.expr(f"if({IS_GENERAL_POOL}, 'no_safety_target', 'no_open_order') AS reason")
+    at_plant = Window.partitionBy("mat_number", "snapshot_date", "plant")
     return (
         meetings.withColumnRenamed("delivery_plant", "plant")
-        .groupBy("snapshot_date", "export_site", "mat_number", "plant", reason.alias("reason"))
+        .groupBy("snapshot_date", "export_site", "mat_number", "plant", reason)
         .agg(
-            F.sum(F.when(unmet, F.col("supply_rows"))).alias("supply_rows"),
-            total(F.when(unmet, F.col("transit_quantity"))).alias("transit_quantity"),
-            (F.count_if("has_orders") > 0).alias("has_demand"),
+            F.expr("sum(if(has_orders IS NULL, supply_rows, 0)) AS supply_rows"),
+            total("if(has_orders IS NULL, transit_quantity, 0)", "transit_quantity"),
+            F.expr("count_if(has_orders) > 0 AS has_demand"),
         )
         .withColumn("has_demand", F.bool_or("has_demand").over(at_plant))
         .where("supply_rows > 0")
@@ -78,23 +77,25 @@ def ignored_kanban(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kanban rows that raise no safety level, each with the first reason that applies."""
     plan = ProductionPlan.from_folder(spark, data_dir)
     kanban = plan.tables.kanban
-    first_rows = lookup_table(kanban, ["mat_number"], F.min("source_row").alias("first_row"))
-    targets = lookup_table(
-        plan.targets.where("uses_kanban"), ["mat_number"], F.count("safety_stock").alias("levels")
-    )
-    reason = (
-        F.when(F.col("mat_number").isNull(), "no_material")
-        .when(F.col("source_row") > F.col("first_row"), "later_row")
-        .when(F.col("kanban_quantity").isNull(), "no_quantity")
-        .when(F.col("levels").isNull(), "no_target")
-        .when(F.col("levels") == 0, "null_level")
+    first_rows = kanban.groupBy("mat_number").agg(F.expr("min(source_row) AS first_row"))
+    targets = (
+        plan.targets.where("uses_kanban")
+        .groupBy("mat_number")
+        .agg(F.expr("count(safety_stock) AS known_levels"))
     )
     return (
-        kanban.withColumn("kanban_quantity", kanban_quantity())
-        .join(first_rows, "mat_number", "left")
-        .join(targets, "mat_number", "left")
-        .select("source_row", "mat_number", "kanban_quantity", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        skew_join(kanban, first_rows.join(targets, "mat_number", "left"), ["mat_number"], "left")
+        .selectExpr(
+            "source_row",
+            "mat_number",
+            f"{KANBAN_QUANTITY} AS kanban_quantity",
+            f"""CASE WHEN mat_number IS NULL THEN 'no_material'
+                     WHEN source_row > first_row THEN 'later_row'
+                     WHEN {KANBAN_QUANTITY} IS NULL THEN 'no_quantity'
+                     WHEN known_levels IS NULL THEN 'no_target'
+                     WHEN known_levels = 0 THEN 'null_level' END AS reason""",
+        )
+        .where("reason IS NOT NULL")
     )
 
 
@@ -102,7 +103,7 @@ def kpi_double_count_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated demand and lost transit move the KPIs from counting everything once."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     scopes = ("all", "gr_c")
-    sums = {f"consolidated_{scope}": F.sum(f"to_be_produced_{scope}") for scope in scopes}
+    sums = {f"consolidated_{scope}": f"to_be_produced_{scope}" for scope in scopes}
     consolidated = line_totals(plan.pools, plan.tables.production_lines, plan.calendar, sums)
     compared = [
         column

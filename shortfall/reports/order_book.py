@@ -51,24 +51,24 @@ def date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("mrp_controller", F.expr("nvl2(dispatch_date_original, mrp_controller, NULL)"))
         .groupBy(*ORDER_KEYS, "snapshot_date")
         .agg(
-            F.min("dispatch_date_original").alias("requested"),
-            F.min("mrp_controller").alias("mrp_controller"),
+            F.expr("min(dispatch_date_original) AS requested"),
+            F.expr("min(mrp_controller) AS mrp_controller"),
         )
         .where(requested.isNotNull())
         .withColumn("postponed", requested > F.lag(requested).over(over_time))
         .groupBy(*ORDER_KEYS)
         .agg(
             on_first_day("mrp_controller").alias("mrp_controller"),
-            F.count_if("postponed").alias("postponements"),
+            F.expr("count_if(postponed) AS postponements"),
             F.datediff(on_last_day(requested), on_first_day(requested)).alias("slip"),
         )
     )
     slip = F.when(F.col("postponements") > 0, F.col("slip"))
     # The exact median keeps one counter per distinct number of days, not one entry per item.
     return items.groupBy("mrp_controller").agg(
-        F.count("*").alias("item_count"),
+        F.expr("count(*) AS item_count"),
         F.count(slip).alias("postponed_items"),
-        F.sum("postponements").alias("postponements"),
+        F.expr("sum(postponements) AS postponements"),
         F.median(slip).alias("median_slip_days"),
         F.max(slip).alias("max_slip_days"),
     )
@@ -86,8 +86,8 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("31+")
     )
     return demand.groupBy("snapshot_date", "line", age_band.alias("age_band")).agg(
-        F.count("*").alias("order_rows"),
+        F.expr("count(*) AS order_rows"),
         F.count_distinct(ORDER_NUMBER).alias("order_count"),
         F.count_distinct("mat_number").alias("materials"),
-        total("orders_quantity").alias("orders_quantity"),
+        total("orders_quantity"),
     )

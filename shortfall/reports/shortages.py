@@ -34,7 +34,7 @@ def _urgent_shortages(plan: ProductionPlan, *keys: str) -> DataFrame:
     return (
         plan.netting.where(F.col(column) > 0)
         .groupBy("snapshot_date", *keys)
-        .agg(netting_total(column).alias("shortage"))
+        .agg(netting_total(column, "shortage"))
     )
 
 
@@ -47,7 +47,7 @@ def top_shortages(
     shortages = _urgent_shortages(plan, "line", "mat_number")
     # The line's total is a separate aggregate. As a second window function it would keep Spark
     # from cutting each task's rows down to the leaders before the shuffle.
-    whole = shortages.groupBy(*line_day).agg(F.sum("shortage").alias("line_shortage"))
+    whole = shortages.groupBy(*line_day).agg(F.expr("sum(shortage) AS line_shortage"))
     worst_first = Window.partitionBy(*line_day).orderBy(F.desc("shortage"), "mat_number")
     return (
         shortages.withColumn("shortage_rank", F.row_number().over(worst_first))
@@ -76,9 +76,9 @@ def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         netting.withColumn("stock_class", F.when(general, "general").otherwise("special"))
         .groupBy("snapshot_date", *levels)
         .agg(
-            F.sum("copies").alias("netting_rows"),
+            F.expr("sum(copies) AS netting_rows"),
             F.expr("sum(if(to_be_produced_all > 0, copies, 0)) AS short_rows"),
-            *[netting_total(name).alias(name) for name in amounts],
+            *[netting_total(name) for name in amounts],
         )
     )
     return (
@@ -86,7 +86,7 @@ def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             *[F.sum(name).alias(name) for name in counts],
-            *[total(name).alias(name) for name in amounts],
+            *[total(name) for name in amounts],
         )
         .where("depth >= 0")
         .select("snapshot_date", "depth", *levels, *counts, *amounts)
@@ -103,13 +103,15 @@ def shortage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "stock_change": "stock_quantity",
         "transit_change": "transit_quantity",
     }
-    amounts = plan.netting.select(
-        "snapshot_date", *_PRODUCT, *[weighted(column).alias(name) for name, column in changes.items()]
+    amounts = plan.netting.selectExpr(
+        "snapshot_date",
+        *_PRODUCT,
+        *[f"{weighted(column)} AS {name}" for name, column in changes.items()],
     )
     return (
         beside_previous_snapshot(amounts, plan.calendar)
         .groupBy("snapshot_date", *_PRODUCT)
-        .agg(*[total(F.expr(f"if(is_later, {name}, -{name})")).alias(name) for name in changes])
+        .agg(*[total(f"if(is_later, {name}, -{name})", name) for name in changes])
         .where("shortage_change <> 0")
     )
 
@@ -118,16 +120,16 @@ def shortage_streaks(spark: SparkSession, data_dir: str, horizon: int = 3) -> Da
     """How long a product stays urgently short: one row per unbroken run of snapshots."""
     plan = ProductionPlan.from_folder(spark, data_dir, [horizon])
     # Along a run, the calendar index and the row number rise together.
-    nth_short_day = F.row_number().over(Window.partitionBy(*_PRODUCT).orderBy("snapshot_date"))
+    over_time = Window.partitionBy("mat_number", "delivery_plant", "line").orderBy("snapshot_date")
     return (
         with_calendar_place(_urgent_shortages(plan, *_PRODUCT), plan.calendar)
-        .withColumn("run", F.col("snapshot_index") - nth_short_day)
+        .withColumn("run", F.col("snapshot_index") - F.row_number().over(over_time))
         .groupBy(*_PRODUCT, "run")
         .agg(
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
+            F.expr("min(snapshot_date) AS first_date"),
+            F.expr("max(snapshot_date) AS last_date"),
             F.count("*").cast("int").alias("snapshots"),
-            F.max("shortage").alias("peak_shortage"),
+            F.expr("max(shortage) AS peak_shortage"),
             F.bool_or(F.col("next_snapshot").isNull()).alias("ongoing"),
         )
         .drop("run")

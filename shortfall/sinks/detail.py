@@ -1,24 +1,43 @@
 """The netting detail: each line's rows from its latest run, in a partition of its own."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
 from shortfall.operators.joins import broadcast_if_small
-from shortfall.operators.netting import spell_out
+from shortfall.operators.netting import LABELS, order_quantities, spell_out
 from shortfall.sinks.table import StoredTable
+from shortfall.sources.schemas import schema_of
+from shortfall.vocabulary import DEFAULT_HORIZONS, TOTAL, kpi_sources
+
+
+def detail_schema(horizons: Iterable[int] = DEFAULT_HORIZONS) -> StructType:
+    """The columns of the detail."""
+    horizons = tuple(horizons)
+    quantities = [
+        *order_quantities(horizons),
+        "safety_stock",
+        "transit_quantity",
+        "stock_quantity",
+        *kpi_sources(horizons).values(),
+    ]
+    labels = [label for label in LABELS if label != "snapshot_date"]
+    return schema_of(
+        ("run_date", DateType()), "controller_label", *labels, *[(q, TOTAL) for q in quantities]
+    )
 
 
-def line_labels(production_lines: DataFrame) -> DataFrame:
-    """Each line with its ``controller_label``: its controllers joined by underscores."""
-    return production_lines.select(F.array_join("controllers", "_").alias("controller_label"), "line")
+def _line_labels(production_lines: DataFrame) -> DataFrame:
+    return production_lines.selectExpr("line", "array_join(controllers, '_') AS controller_label")
 
 
 def detail_rows(netting: DataFrame, production_lines: DataFrame) -> DataFrame:
-    """One day's netting as planners read it: every copy a row, with run date and label."""
-    rows = spell_out(netting).drop("department").withColumnRenamed("snapshot_date", "run_date")
-    return rows.join(broadcast_if_small(line_labels(production_lines)), "line").selectExpr(
-        "run_date", "controller_label", *rows.columns[1:]
+    """One day's netting as planners read it: every copy a row, labelled with its controllers."""
+    rows = spell_out(netting).drop("department")
+    values = [column for column in rows.columns if column != "snapshot_date"]
+    return rows.join(broadcast_if_small(_line_labels(production_lines)), "line").selectExpr(
+        "snapshot_date AS run_date", "controller_label", *values
     )
 
 
@@ -28,14 +47,14 @@ def write_detail(netting: DataFrame, production_lines: DataFrame, path: str) ->
     Spark replaces only partitions that receive a row, so a line without netting rows is given
     a blank one, which ``read_detail`` skips. ``netting`` is read twice; checkpoint it first.
     """
-    blanks = line_labels(production_lines).join(netting.select("line").distinct(), "line", "anti")
+    blanks = _line_labels(production_lines).join(netting.select("line").distinct(), "line", "anti")
     rows = detail_rows(netting, production_lines).unionByName(blanks, allowMissingColumns=True)
     StoredTable(netting.sparkSession, path, rows.schema, "line").replace_partitions(rows)
 
 
-def read_detail(spark: SparkSession, path: str) -> DataFrame:
+def read_detail(
+    spark: SparkSession, path: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+) -> DataFrame:
     """The detail held for all lines. A filter on ``line`` reads only that line's files."""
-    # Runs may differ in their horizons, so the columns are gathered from all files.
-    fields = spark.read.parquet(path, mergeSchema=True, recursiveFileLookup=True).schema.fields
-    schema = StructType([*fields[:2], StructField("line", StringType()), *fields[2:]])
-    return StoredTable(spark, path, schema, "line").read().where(F.col("run_date").isNotNull())
+    table = StoredTable(spark, path, detail_schema(horizons), "line")
+    return table.read().where("run_date IS NOT NULL")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.sources import xlsx
-from shortfall.storage import path_exists
+from shortfall.storage import make_new_folder
 
 _XML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
@@ -42,8 +42,7 @@ def write_workbooks(
         cells: Headers, each with a ``text_cell`` or ``number_cell``.
         always: Values of ``workbook`` that get a file even without rows.
     """
-    if path_exists(rows.sparkSession, folder):
-        raise FileExistsError(f"Workbooks go to a new folder, but {folder} exists")
+    folder = make_new_folder(rows.sparkSession, folder)
     content = rows.select("workbook", "place", F.array(*cells.values()).alias("cells"))
     if always is not None:
         content = content.unionByName(always.select("workbook"), allowMissingColumns=True)

@@ -55,6 +55,6 @@ def _last_of_first(keys: DataFrame, key: str, count: int) -> Column:
     if count <= TOP_K_LIMIT:
         first = keys.orderBy(key).limit(count)
     else:
-        numbered = with_totals_before(keys, [], [F.asc(key)], {"rows_before": F.lit(1)})
+        numbered = with_totals_before(keys, [], [F.asc(key)], {"rows_before": "1"})
         first = numbered.where(F.col("rows_before") < count)
     return first.agg(F.max(key)).scalar()

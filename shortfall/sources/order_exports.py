@@ -1,9 +1,11 @@
 """Read a folder of order exports: semicolon-separated UTF-8 files named with a YYYYMMDD date."""
 
 import csv
+import re
 from datetime import date
 from functools import reduce
-from urllib.parse import urlsplit
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,14 @@ ORDER_HEADERS = {
 }
 
 # Quotes are doubled inside quoted fields, backslashes are plain text, and nothing is trimmed.
+# The line separator is fixed, because a detected one would also be rewritten inside fields.
 CSV_FORMAT = {
     "sep": ";",
     "header": True,
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -36,6 +41,11 @@ _DATE_IN_NAME = r"(?<!\d)(\d{8})(?!\d)"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+class _Layout(NamedTuple):
+    headers: tuple[str, ...]
+    ends_with_crlf: bool
+
+
 def read_order_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The rows of all ``.csv`` exports in ``folder`` and below, or only of those named for ``day``.
 
@@ -44,30 +54,41 @@ def read_order_exports(spark: SparkSession, folder: str, day: date | None = None
 
     Raises:
         FileNotFoundError: There is no file for ``day``.
-        ValueError: A file lacks a required header.
+        ValueError: A file lacks a required header, or its name does not hold exactly one date.
     """
 
     def reader() -> DataFrameReader:
         pattern = "*.csv" if day is None else f"{{,*[!0-9]}}{day:%Y%m%d}{{,[!0-9]*}}.csv"
         return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
 
-    layouts = _layouts(reader().text(folder))
+    lines = reader().text(folder, lineSep="\n")
+    for file in lines.inputFiles():
+        _check_name(file)
+    layouts = _layouts(lines)
     if not layouts:
         if day is not None:
             raise FileNotFoundError(f"There is no order export for {day} in {folder}")
         return spark.read.schema(SCHEMAS["open_orders"]).parquet()
 
     parts = []
-    for headers, files in layouts.items():
-        schema = ", ".join(f"field_{index} string" for index in range(len(headers)))
+    for layout, files in layouts.items():
+        schema = ", ".join(f"field_{index} string" for index in range(len(layout.headers)))
         rows = reader().csv(folder, schema, multiLine=True, **CSV_FORMAT)
         if len(layouts) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(files))
-        parts.append(_by_header(rows, headers, day))
+        parts.append(_by_header(rows, layout, day))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _layouts(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
+def _check_name(file: str) -> None:
+    try:
+        (digits,) = set(re.findall(_DATE_IN_NAME, unquote(file.rpartition("/")[2])))
+        date.fromisoformat(digits)
+    except ValueError:
+        raise ValueError(f"The name of {file} must hold one date, as YYYYMMDD") from None
+
+
+def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
     """Group files by their headers, since Spark binds the columns of one read by position.
 
     Executors find each file's first line. Only lines that can be headers enter the grouping key,
@@ -75,10 +96,10 @@ def _layouts(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
     """
     could_be_header = F.col("value").contains("WADAT")
     first_lines = (
-        lines.where("_metadata.file_block_start = 0 AND value <> ''")
+        lines.where("_metadata.file_block_start = 0 AND value NOT IN ('', chr(13))")
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path", F.when(could_be_header, F.col("value")).alias("line"))
-        .agg(F.min("place").alias("place"))
+        .agg(F.expr("min(place) AS place"))
         .groupBy("file_path")
         .agg(F.min_by("line", "place"))
         .collect()
@@ -87,24 +108,31 @@ def _layouts(lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
     if blank := [file for file in lines.inputFiles() if urlsplit(file).path not in with_lines]:
         raise ValueError(f"Order export {blank[0]} has no header line")
 
-    layouts: dict[tuple[str, ...], list[str]] = {}
+    layouts: dict[_Layout, list[str]] = {}
     for file, line in first_lines:
         if line is None:
             raise ValueError(f"Order export {file} lacks the header 'WADAT'")
         headers = tuple(next(csv.reader([line.lstrip(_BYTE_ORDER_MARK)], delimiter=";")))
         if missing := [header for header in ORDER_HEADERS if header not in headers]:
             raise ValueError(f"Order export {file} lacks the headers {missing}")
-        layouts.setdefault(headers, []).append(file)
+        layouts.setdefault(_Layout(headers, line.endswith("\r")), []).append(file)
     return layouts
 
 
-def _by_header(rows: DataFrame, headers: tuple[str, ...], day: date | None) -> DataFrame:
-    named_day = F.to_date(F.regexp_extract("_metadata.file_name", _DATE_IN_NAME, 1), "yyyyMMdd")
+def _by_header(rows: DataFrame, layout: _Layout, day: date | None) -> DataFrame:
+    fields = [f"field_{index}" for index in range(len(layout.headers))]
+    if layout.ends_with_crlf:
+        # A carriage return that ends a record is taken for part of the line end.
+        rows = rows.where(f"NOT (field_0 <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL)")
+        fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
+    # The name comes percent-encoded, and the digits of an escape are no part of the date.
+    name = F.regexp_replace("_metadata.file_name", "%..", "_")
+    named_day = F.to_date(F.regexp_extract(name, _DATE_IN_NAME, 1), "yyyyMMdd")
     return rows.select(
         (named_day if day is None else F.lit(day)).alias("snapshot_date"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         *[
-            F.expr(f"nullif(field_{headers.index(header)}, '') AS {column}")
+            F.expr(f"nullif({fields[layout.headers.index(header)]}, '') AS {column}")
             for header, column in ORDER_HEADERS.items()
         ],
     )

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shortfall.sources.schemas import SCHEMAS
 
@@ -44,3 +48,11 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped for other DataFrames."""
         return Tables(self.spark, self.folder, **{**self._frames, **frames})
+
+    def with_settings(self, **rows: Sequence[Mapping[str, object]]) -> Tables:
+        """The same tables with some given as lists of rows, to try out lines or a timetable."""
+        frames = {}
+        for name, values in rows.items():
+            table = pa.Table.from_pylist(list(values), to_arrow_schema(SCHEMAS[name]))
+            frames[name] = self.spark.createDataFrame(table, SCHEMAS[name])
+        return self.replacing(**frames)

@@ -9,15 +9,18 @@ A long export continues in numbered workbooks such as ``stock_20260626.2.xlsx``.
 departments are percent-encoded where they hold signs other than letters, digits, ``_`` and ``-``.
 """
 
-from collections.abc import Iterable
-from datetime import date
+import re
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import skew_join
 from shortfall.sources import xlsx
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.storage import checkpoint
@@ -63,10 +66,10 @@ OWNER_COLUMNS = {"in_transit": "export_site", "safety_stock": "department"}
 
 EXPORT = ("export_kind", "snapshot_date", "export_owner")
 
-_VALID_NAME = r"/(stock_\d{8}|in_transit_\d{8}_[^./]*|safety_stock_[^./]*|kanban)(\.\d+)?\.xlsx$"
-_NAME_PARTS = (
-    r"/(stock|in_transit|safety_stock|kanban)"
-    r"(?:(?<!safety_stock)_(\d{8}))?(?:_([^./]*))?(?:\.(\d+))?\.xlsx$"
+# A file name's kind, date, owner and part.
+_NAME = (
+    r"^(stock|in_transit|safety_stock|kanban)"
+    r"(?:(?<!safety_stock)_([0-9]{8}))?(?:_([^.]*))?(?:\.([0-9]+))?\.xlsx$"
 )
 
 
@@ -100,23 +103,26 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.load(folder, pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True)
 
 
-def read_sheets(files: DataFrame, sheet: str, headers: Column, file_count: int) -> DataFrame:
-    """The rows of one sheet of each file: ``path``, ``row`` from 1 and ``cells`` under ``headers``.
+def read_sheets(files: DataFrame, sheet: str, headers: Column, *keep: str) -> DataFrame:
+    """The rows of one sheet of each file: ``row`` from 1, and the ``cells`` under ``headers``.
 
-    Parsing costs far more than reading, so the files are dealt out evenly first.
+    The file's columns to ``keep`` are repeated on its rows. Parsing costs far more than reading,
+    so the files are first dealt out evenly.
     """
-    tasks = max(1, min(file_count, files.sparkSession.sparkContext.defaultParallelism))
+    tasks = min(len(files.inputFiles()), files.sparkSession.sparkContext.defaultParallelism)
+    schema = StructType([files.schema[column] for column in keep])
     return (
-        files.select("path", "content", headers.alias("headers"))
-        .repartition(tasks)
+        files.select(*keep, "path", "content", headers.alias("headers"))
+        .repartition(max(tasks, 1))
         .mapInArrow(
-            partial(xlsx.read_batches, sheet=sheet), "path string, row long, cells array<string>"
+            partial(xlsx.read_batches, sheet=sheet, keep=keep),
+            schema.add("row", LongType()).add("cells", ArrayType(StringType())),
         )
     )
 
 
 def read_workbook_exports(
-    spark: SparkSession, folder: str, only: Iterable[Export] | None = None
+    spark: SparkSession, folder: str, only: Collection[Export] | None = None
 ) -> dict[str, DataFrame]:
     """Parse the workbooks once, and return a typed table for each kind of export.
 
@@ -126,67 +132,85 @@ def read_workbook_exports(
 
     Raises:
         FileNotFoundError: An export in ``only`` has no workbook.
-        ValueError: The whole folder is read, and a workbook's name does not say what it holds.
+        ValueError: A workbook lies in the folder twice, or its name does not say what it holds.
     """
     files = workbook_files(spark, folder)
-    named = F.col("path").rlike(_VALID_NAME)
-    if only is None:
-        file_count, stray = files.agg(F.count("*"), F.min(F.when(~named, F.col("path")))).first()
-        if stray:
-            raise ValueError(f"The name of {stray} does not say which export it holds")
-    else:
-        paths = _find(files.where(named), list(only))
-        files, file_count = files.where(F.col("_metadata.file_path").isin(paths)), len(paths)
-
-    headers = F.create_map(
-        *[F.lit(part) for kind, names in WORKBOOK_HEADERS.items() for part in (kind, list(names))]
+    names = _choose(files.inputFiles(), only)
+    if only is not None:
+        files = files.where(F.col("_metadata.file_name").isin(names))
+    headers_by_kind = " ".join(
+        f"WHEN '{kind}' THEN array{tuple(headers)}" for kind, headers in WORKBOOK_HEADERS.items()
     )
-    kind_in_name = F.regexp_extract("path", _NAME_PARTS, 1)
-    rows = checkpoint(read_sheets(files, EXPORT_SHEET, headers[kind_in_name], file_count))
-    placed = rows.join(_workbook_places(rows), "path")
+    headers = F.expr(f"CASE export_kind {headers_by_kind} END")
+    rows = checkpoint(read_sheets(_describe(files), EXPORT_SHEET, headers, *EXPORT, "export", "part"))
+
+    parts_so_far = Window.partitionBy("export").orderBy("part")
+    parts = (
+        rows.groupBy("export", "part")
+        .agg(F.expr("max(row) AS part_rows"))
+        .withColumn("rows_so_far", F.sum("part_rows").over(parts_so_far))
+    )
+    placed = skew_join(rows, checkpoint(parts), ["export", "part"])
     return {kind: _typed(placed, kind) for kind in WORKBOOK_HEADERS}
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    """Add what a workbook's name says about it."""
-    kind, day, owner, part = (F.regexp_extract("path", _NAME_PARTS, group) for group in (1, 2, 3, 4))
-    return files.withColumns(
-        {
-            "export_kind": kind,
-            "snapshot_date": F.when(day != "", F.to_date(day, "yyyyMMdd")),
-            "export_owner": F.when(kind.isin(*OWNER_COLUMNS), F.url_decode(owner)),
-            "part": F.when(part != "", part.cast("long")),
-        }
-    )
+def _choose(locations: list[str], only: Collection[Export] | None) -> list[str]:
+    """Check the folder's listing, and return the names of the wanted workbooks."""
+    chosen: dict[tuple[Export, int], str] = {}
+    for location in locations:
+        name = location.rpartition("/")[2]
+        export, part = _identify(unquote(name))
+        if only is not None and export not in only:
+            continue
+        if export is None:
+            raise ValueError(f"The name of {location} does not say which export it holds")
+        if (export, part) in chosen:
+            raise ValueError(f"Workbook {location} is there twice and would be counted twice")
+        chosen[export, part] = name
+    if missing := set(only or ()) - {export for export, _ in chosen}:
+        raise FileNotFoundError(f"No workbook for {', '.join(sorted(map(str, missing)))}")
+    return list(chosen.values())
 
 
-def _find(files: DataFrame, exports: list[Export]) -> list[str]:
-    is_wanted = F.lit(False)
-    for export in exports:
-        same = [F.col(column).eqNullSafe(value) for column, value in zip(EXPORT, export)]
-        is_wanted |= same[0] & same[1] & same[2]
-    listed = _describe(files.select("path", "_metadata.file_path"))
-    found = listed.where(is_wanted).select("file_path", *EXPORT).collect()
-    if missing := set(exports) - {Export(*file[1:]) for file in found}:
-        raise FileNotFoundError(f"No workbook for {', '.join(sorted(map(str, missing)))}")
-    return [file.file_path for file in found]
+def _identify(name: str) -> tuple[Export | None, int]:
+    """The export, if any, and the part of it that a file name stands for."""
+    match = re.match(_NAME, name)
+    if match is None:
+        return None, 0
+    kind, day, owner, part = match.groups()
+    expected = ("snapshot_date" in SCHEMAS[kind].names, kind in OWNER_COLUMNS)
+    if (day is not None, owner is not None) != expected:
+        return None, 0
+    day = day and datetime.strptime(day, "%Y%m%d").date()
+    return Export(kind, day, owner and unquote_plus(owner)), int(part or 0)
 
 
-def _workbook_places(rows: DataFrame) -> DataFrame:
-    """Per workbook: its export, and how many ``rows_before`` it the earlier parts hold."""
-    parts_so_far = Window.partitionBy(*EXPORT).orderBy("part", "path")
-    workbooks = _describe(lookup_table(rows, ["path"], F.max("row").alias("rows")))
-    return workbooks.withColumn("rows_before", F.sum("rows").over(parts_so_far) - F.col("rows"))
+def _describe(files: DataFrame) -> DataFrame:
+    """Add as columns what ``_identify`` reads from a name."""
+    name = "substring_index(path, '/', -1)"
+    kind, day, owner, part = (f"regexp_extract({name}, r'{_NAME}', {n})" for n in (1, 2, 3, 4))
+    return files.selectExpr(
+        "*",
+        f"substring_index({name}, '.', 1) AS export",
+        f"{kind} AS export_kind",
+        f"to_date(nullif({day}, ''), 'yyyyMMdd') AS snapshot_date",
+        f"if({kind} IN {tuple(OWNER_COLUMNS)}, url_decode({owner}), NULL) AS export_owner",
+        f"bigint('0' || {part}) AS part",
+    )
 
 
 def _typed(placed: DataFrame, kind: str) -> DataFrame:
     values = {
-        "source_row": "rows_before + row",
+        "source_row": "rows_so_far - part_rows + row",
         "snapshot_date": "snapshot_date",
-        OWNER_COLUMNS.get(kind): "export_owner",
-        **{name: f"cells[{index}]" for index, name in enumerate(WORKBOOK_HEADERS[kind].values())},
+        **dict.fromkeys(OWNER_COLUMNS.values(), "export_owner"),
+        # Spark may run a cast before the filter below, so it must not see other kinds' cells.
+        **{
+            column: f"if(export_kind = '{kind}', cells[{index}], NULL)"
+            for index, column in enumerate(WORKBOOK_HEADERS[kind].values())
+        },
     }
-    return placed.where(F.col("export_kind") == kind).selectExpr(
+    return placed.where(f"export_kind = '{kind}'").selectExpr(
         *[
             f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in SCHEMAS[kind]

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import quote
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -49,23 +50,25 @@ def _column_index(letters: str) -> int:
     return _COLUMN_INDEX[letters]
 
 
-def read_batches(files: Iterable[pa.RecordBatch], sheet: str) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``path``, ``content`` and ``headers`` into ``path``, ``row`` and ``cells``."""
-    for batch in files:
-        for file in batch.to_pylist():
-            try:
-                numbered = enumerate(read_sheet(file["content"], sheet, file["headers"]), start=1)
-                while chunk := list(islice(numbered, _BATCH_ROWS)):
-                    numbers, cells = zip(*chunk)
-                    yield pa.record_batch(
-                        {
-                            "path": pa.repeat(file["path"], len(chunk)),
-                            "row": pa.array(numbers, pa.int64()),
-                            "cells": pa.array(cells, pa.list_(pa.string())),
-                        }
-                    )
-            except (ValueError, KeyError, zipfile.BadZipFile, ElementTree.ParseError) as error:
-                raise ValueError(f"Cannot read workbook {file['path']}: {error}") from error
+def read_batches(
+    files: Iterable[pa.RecordBatch], sheet: str, keep: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each file's ``content`` into rows of its columns to ``keep``, ``row`` and ``cells``."""
+    for file in (batch.slice(index, 1) for batch in files for index in range(len(batch))):
+        rows = read_sheet(file["content"][0].as_py(), sheet, file["headers"][0].as_py())
+        numbered = enumerate(rows, start=1)
+        try:
+            while chunk := list(islice(numbered, _BATCH_ROWS)):
+                numbers, cells = zip(*chunk)
+                yield pa.record_batch(
+                    {
+                        **{column: pa.repeat(file[column][0], len(chunk)) for column in keep},
+                        "row": pa.array(numbers, pa.int64()),
+                        "cells": pa.array(cells, pa.list_(pa.string())),
+                    }
+                )
+        except (ValueError, KeyError, zipfile.BadZipFile, ElementTree.ParseError) as error:
+            raise ValueError(f"Cannot read workbook {file['path'][0]}: {error}") from error
 
 
 def read_sheet(content: bytes, sheet: str, headers: Sequence[str]) -> Iterator[list[str | None]]:
@@ -147,7 +150,10 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    if "_x" not in text:
+        return text
+    code_units = _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
+    return code_units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def write_batches(
@@ -157,7 +163,7 @@ def write_batches(
 
     A file gets its name only when it is complete, so a retried task leaves no half workbook.
     """
-    system, base = FileSystem.from_uri(folder)
+    system, base = FileSystem.from_uri(quote(folder, safe=":/@"))
     system.create_dir(base)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, own_rows in groupby(rows, key=itemgetter(0)):

@@ -32,9 +32,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    system, path = _locate(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    system.mkdirs(path)
+    folder = make_new_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+    system, path = _locate(spark, folder)
     system.deleteOnExit(path)
+    return folder
+
+
+def make_new_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder for output that must not mix with anything older; return its full name."""
+    system, path = _locate(spark, location)
+    if system.exists(path):
+        raise FileExistsError(f"This output needs a new folder, but {location} exists")
+    system.mkdirs(path)
     return system.makeQualified(path).toString()
 
 

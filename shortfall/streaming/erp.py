@@ -6,12 +6,12 @@ from pyspark.sql.types import TimestampType
 
 from shortfall.functions.dates import utc_date, utc_hour
 from shortfall.operators.erp import (
+    IS_COMPLETE_ITEM_READ,
     RECORD_LAYOUTS,
     decode_table,
-    is_complete_item_read,
     split_record,
 )
-from shortfall.operators.joins import lookup_table
+from shortfall.operators.joins import having_match
 from shortfall.operators.ordered import with_previous
 from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
 from shortfall.sources.schemas import SOURCE_ROW, schema_of
@@ -39,7 +39,7 @@ def item_changes_job(records: DataFrame, folder: str) -> StreamJob:
     read never leaves an item with fewer changes, so new rows always replace the old.
     """
     spark = records.sparkSession
-    reads = decode_table(records, "order_items").where(is_complete_item_read())
+    reads = decode_table(records, "order_items").where(IS_COMPLETE_ITEM_READ)
     reads = reads.select("*", order_block())
     archive = BatchLog(spark, f"{folder}/reads", reads.schema, "order_block")
     changes = StoredTable(spark, f"{folder}/changes", _CHANGES, "order_block")
@@ -47,9 +47,7 @@ def item_changes_job(records: DataFrame, folder: str) -> StreamJob:
     def take(batch: DataFrame, batch_id: int) -> None:
         archive.add(batch, batch_id)
         arrived = archive.read().where(F.col("batch_id") == batch_id)
-        timelines = archive.read_partitions_of(arrived).join(
-            lookup_table(arrived, ORDER_KEYS), list(ORDER_KEYS), "left_semi"
-        )
+        timelines = having_match(archive.read_partitions_of(arrived), arrived, ORDER_KEYS)
         changes.upsert(_changes(timelines), ORDER_KEYS)
 
     return StreamJob(reads.writeStream.foreachBatch(take), folder, changes, ("order_block",))
@@ -60,7 +58,7 @@ def _changes(reads: DataFrame) -> DataFrame:
     current = reads.withColumnsRenamed(
         {"delivery_plant": "new_plant", "special_stock_indicator": "new_indicator"}
     )
-    previous = {"old_plant": F.col("new_plant"), "old_indicator": F.col("new_indicator")}
+    previous = {"old_plant": "new_plant", "old_indicator": "new_indicator"}
     return with_previous(current, ORDER_KEYS, in_time, previous).where(
         "old_plant <> new_plant OR old_indicator <> new_indicator"
     )
@@ -78,16 +76,16 @@ def record_quality_job(records: DataFrame, folder: str) -> StreamJob:
     )
     counts = (
         records.select(
-            utc_hour(F.col("pulled_at")).alias("hour_start"), "table_name", fields.alias("fields")
+            utc_hour("pulled_at").alias("hour_start"), "table_name", fields.alias("fields")
         )
         .groupBy(*key)
         .agg(
-            F.count("*").alias("records"),
+            F.expr("count(*) AS records"),
             F.count_if(F.col("fields").isNull()).alias("empty_records"),
             F.count_if(F.col("fields") < expected).alias("short_records"),
             F.count_if(F.col("fields") > expected).alias("long_records"),
         )
-        .withColumn("month", F.trunc(utc_date(F.col("hour_start")), "month"))
+        .withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     )
     table = StoredTable(records.sparkSession, f"{folder}/record_quality", counts.schema, "month")
     writer = counts.writeStream.outputMode("update").foreachBatch(

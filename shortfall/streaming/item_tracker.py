@@ -47,8 +47,8 @@ def _summarise(orders: DataFrame) -> DataFrame:
         item_states(orders)
         .groupBy(*ORDER_KEYS)
         .agg(
-            F.min("snapshot_date").alias("first_seen"),
-            F.max("snapshot_date").alias("last_seen"),
+            F.expr("min(snapshot_date) AS first_seen"),
+            F.expr("max(snapshot_date) AS last_seen"),
             on_first_day("requested_date").alias("first_requested"),
             on_last_day("requested_date").alias("last_requested"),
             on_last_day("orders_quantity").alias("last_quantity"),

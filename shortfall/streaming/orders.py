@@ -64,9 +64,9 @@ def line_demand_job(
     totals = (
         plan.demand.groupBy(*key)
         .agg(
-            F.count("*").alias("order_rows"),
-            F.count_if(utc_date(F.col("received_at")) > F.col("snapshot_date")).alias("late_rows"),
-            *[total(name).alias(name) for name in order_quantities(plan.horizons)],
+            F.expr("count(*) AS order_rows"),
+            F.count_if(utc_date("received_at") > F.col("snapshot_date")).alias("late_rows"),
+            *[total(name) for name in order_quantities(plan.horizons)],
         )
         .withColumn("month", F.trunc("snapshot_date", "month"))
     )

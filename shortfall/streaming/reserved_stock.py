@@ -49,7 +49,7 @@ def _new_pairs(arrivals: DataFrame, batch_id: int) -> DataFrame:
     return (
         orders.join(stock, _MATCH)
         .where(F.greatest("order_batch", "stock_batch") == batch_id)
-        .select(*_MATCH, locale_number(F.col("orders_quantity")).alias("orders_quantity"), *_STOCK)
+        .select(*_MATCH, locale_number("orders_quantity").alias("orders_quantity"), *_STOCK)
     )
 
 
