@@ -15,6 +15,10 @@ from shortfall.sources.tables import table_path
 
 Rows = dict[str, list[dict]]
 
+# The worked example runs on this Friday, and its only line has these five KPIs.
+RUN_DAY = date(2026, 6, 26)
+EXAMPLE_KPIS = (1065, 1028, 6, 24, 1024)
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table. Omitted columns are null; ``source_row`` ascends with gaps."""
@@ -80,6 +84,71 @@ def rows_of(name: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns, row, strict=True)) for row in values]
 
 
+def erp_item(number: int, plant: str, indicator: str = "") -> dict:
+    return item(number) | {"delivery_plant": plant, "special_stock_indicator": indicator}
+
+
+def stock_row(material: str, plant: str, location: str, quantity, **reserved_for) -> dict:
+    (row,) = rows_of("stock", (RUN_DAY, material, quantity, None, None, plant, location))
+    return row | reserved_for
+
+
+def transit_row(material: str, plant: str, quantity, indicator: str | None, number: str) -> dict:
+    values = (RUN_DAY, "2750", material, plant, "2750", quantity, indicator, number, "00010")
+    return rows_of("in_transit", values)[0]
+
+
+def worked_example() -> Rows:
+    """One line on one day, small enough to be netted by hand."""
+    return {
+        "open_orders": [
+            order_row(RUN_DAY, 1, "10", "30.06.2026"),
+            order_row(RUN_DAY, 2, "1.000,5", "09.07.2026"),
+            order_row(RUN_DAY, 3, "30", "07.07.2026"),
+            order_row(RUN_DAY, 4, "8", "06.07.2026", mat_number="800002", mat_description="CB7"),
+            order_row(RUN_DAY, 5, "abc", "29.06.2026"),
+            order_row(RUN_DAY, 6, "4", "00.00.0000"),
+            order_row(RUN_DAY, 7, "70", "29.06.2026", mrp_controller="X99"),
+            order_row(RUN_DAY, 8, "80", "29.06.2026"),
+            order_row(RUN_DAY, 9, "90", "29.06.2026", mat_number="800004", mat_description="TD"),
+        ],
+        "order_items": [
+            *[erp_item(number, "2750") for number in (1, 2, 5, 6, 7, 9)],
+            erp_item(3, "0420"),
+            erp_item(4, "1630", "E"),
+        ],
+        "safety_stock": rows_of(
+            "safety_stock",
+            ("casework", "800001", "2750", "CB4 cabinet", "C10", 0, 20),
+            ("casework", "800001", "0420", "CB4 cabinet", "C10", 0, 5),
+            ("casework", "800003", "2750", "CB4 door", "C10", 0, 7),
+            ("casework", "990001", "2750", "CB4 sample", "C10", 0, 100),
+        ),
+        "kanban": rows_of("kanban", ("800001", 2, 6, "CB4 cabinet")),
+        "in_transit": [
+            transit_row("800001", "0420", 6, None, "4700000001"),
+            transit_row("800001", "0420", 4, None, "4700000002"),
+            transit_row("800001", "0420", -3, None, "4700000003"),
+            transit_row("800002", "1630", 3, "E", "4700000004"),
+        ],
+        "po_assignments": [purchase("4700000004") | item(4)],
+        "stock": [
+            stock_row("800001", "2750", "0011", 5),
+            stock_row("800001", "2750", "0012", 3),
+            stock_row("800001", "2750", "0001", 500),
+            stock_row("800001", "0420", "0011", 2),
+            stock_row("800003", "2750", "FGA", 50),
+            stock_row("800002", "2750", "0011", 1, **item("4", "10")),
+        ],
+        "controller_sites": rows_of("controller_sites", ("C10", "2750")),
+        "route_legs": rows_of("route_legs", ("2750", "0420", 3, 1), ("2750", "1630", 4, 3)),
+        "production_lines": rows_of(
+            "production_lines", ("CAB1", "casework", ["C10", "C11"], ["CB4", "CB7"])
+        ),
+        "departments": rows_of("departments", ("casework", ["0011", "0012", "FGA"], "2750", "0420")),
+    }
+
+
 def awkward_tables(seed: int) -> Rows:
     """Random tables over a handful of keys, so that nulls, repeats and odd text meet everywhere."""
     chance = random.Random(seed)

@@ -18,6 +18,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def write_sql_result(sql: str, path: str) -> None:
+    with duckdb.connect() as database:
+        database.execute(f"COPY ({sql}) TO '{path}' (FORMAT parquet)")
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """All rows in a fixed order, nulls last."""
     if isinstance(table, DataFrame):
