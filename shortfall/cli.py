@@ -15,8 +15,11 @@ from shortfall.jobs.daily import MissingRoutesError, Outputs, run_all_department
 from shortfall.jobs.ingest import load_order_exports, load_workbook_exports, typed_order_table
 from shortfall.jobs.item_store import OrderItemStore
 from shortfall.jobs.item_versions import ItemVersions
+from shortfall.jobs.result_workbooks import write_detail_workbooks, write_history_workbooks
 from shortfall.session import build_session, single_machine_settings
-from shortfall.sinks.history import create_history, history_schema
+from shortfall.sinks.detail import read_detail
+from shortfall.sinks.history import create_history, history_schema, open_history
+from shortfall.sources.settings import read_settings
 from shortfall.sources.tables import Tables
 from shortfall.streaming.erp import item_changes_job, record_quality_job
 from shortfall.streaming.item_tracker import item_tracker_job
@@ -43,6 +46,7 @@ _STREAMS = {
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
+    "--settings": {"help": "TOML file whose settings are used in place of their tables"},
     "--typed-orders": {"help": "table of loaded order exports, used in place of open_orders"},
     "--exports": {"required": True, "help": "folder of export files"},
     "--department": {"required": True},
@@ -52,7 +56,7 @@ _OPTIONS = {
     "--history": {"required": True, "help": "folder of the KPI history"},
     "--refusals": {"required": True, "help": "folder that records refused dates"},
     "--retry-refused": {"action": "store_true", "help": "try refused dates again"},
-    "--into": {"required": True, "help": "folder that the job keeps up to date"},
+    "--into": {"required": True, "help": "folder that the job writes to"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--set": {"nargs": 2, "action": "append", "default": [], "metavar": ("PARAMETER", "VALUE")},
     "--output": {"help": "new Parquet folder for the result; without it, rows are shown"},
@@ -61,6 +65,8 @@ _OPTIONS = {
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     tables = Tables(spark, options.tables)
+    if options.settings is not None:
+        tables = tables.with_settings(**read_settings(options.settings))
     if options.typed_orders is None:
         return tables
     orders = typed_order_table(spark, options.typed_orders)
@@ -88,7 +94,7 @@ def _run_department(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish one department's KPIs straight from export files, by default today's."""
     try:
         run_department(
-            Tables(spark, options.tables),
+            _tables(spark, options),
             options.department,
             options.date or date.today(),
             options.exports,
@@ -120,6 +126,15 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     return REFUSED if progress.refused else 0
 
 
+def _write_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the published detail and history as workbooks into a new folder."""
+    history = open_history(spark, options.history).read()
+    detail = read_detail(spark, options.detail, options.horizons)
+    lines = _tables(spark, options).production_lines
+    write_detail_workbooks(detail, lines, f"{options.into}/detail")
+    write_history_workbooks(history, f"{options.into}/history")
+
+
 def _merge_items(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a stored copy of the order items up to date with the raw ERP reads."""
     tables = Tables(spark, options.tables)
@@ -178,12 +193,19 @@ _COMMANDS = {
     "create-history": (_create_history, "--history --horizons"),
     "run-department": (
         _run_department,
-        "--department --date --exports --tables --detail --history --horizons",
+        "--department --date --exports --tables --settings --detail --history --horizons",
+    ),
+    "run-all": (
+        _run_all,
+        "--date --tables --settings --typed-orders --detail --history --horizons",
     ),
-    "run-all": (_run_all, "--date --tables --typed-orders --detail --history --horizons"),
     "backfill": (
         _backfill,
-        "--tables --typed-orders --history --refusals --retry-refused --horizons",
+        "--tables --settings --typed-orders --history --refusals --retry-refused --horizons",
+    ),
+    "write-workbooks": (
+        _write_workbooks,
+        "--tables --settings --detail --history --horizons --into",
     ),
     "merge-items": (_merge_items, "--tables --into"),
     "item-versions": (_item_versions, "--tables --typed-orders --into --date"),
@@ -199,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Name the queries and say what each is for.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler)
+        command.set_defaults(handler=handler, settings=None, typed_orders=None)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["stream"].add_argument("name", choices=_STREAMS)
@@ -216,5 +238,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return 0
     settings = single_machine_settings(options.cores) if options.cores else None
-    spark = SparkSession.getActiveSession() or build_session(f"shortfall {options.command}", settings)
+    spark = SparkSession.getActiveSession() or build_session(options.command, settings)
     return options.handler(spark, options) or 0

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from shortfall.jobs.backfill import backfill
 from shortfall.jobs.daily import Outputs, run_all_departments
-from shortfall.jobs.detail_workbooks import read_detail_workbooks, write_detail_workbooks
 from shortfall.jobs.item_store import OrderItemStore
 from shortfall.jobs.item_versions import ItemVersions
+from shortfall.jobs.result_workbooks import read_detail_workbooks, write_detail_workbooks
 from shortfall.operators.snapshots import latest_snapshot, snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.detail import detail_rows, read_detail, write_detail

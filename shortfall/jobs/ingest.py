@@ -13,6 +13,8 @@ from shortfall.sources.tables import table_path
 from shortfall.sources.workbooks import EXPORT, OWNER_COLUMNS, read_workbook_exports
 from shortfall.vocabulary import ORDER_KEYS, PURCHASE_KEYS
 
+_PARTITION_COLUMNS = ("snapshot_date", *OWNER_COLUMNS.values())
+
 
 def typed_order_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``load_order_exports`` fills. It can stand in for ``open_orders``."""
@@ -28,14 +30,16 @@ def load_order_exports(
     return table
 
 
-def load_workbook_exports(spark: SparkSession, exports: str, data_dir: str) -> dict[str, StoredTable]:
+def load_workbook_exports(
+    spark: SparkSession, exports: str, data_dir: str
+) -> dict[str, StoredTable]:
     """Load all workbooks into one table per kind, where ``Tables`` finds them.
 
     Each export is a partition, so loading it again replaces it and leaves the others.
     """
     tables = {}
     for kind, rows in read_workbook_exports(spark, exports).items():
-        export = [name for name in ("snapshot_date", OWNER_COLUMNS.get(kind)) if name in rows.columns]
+        export = [name for name in rows.columns if name in _PARTITION_COLUMNS]
         if not export:
             rows, export = rows.withColumn("export", F.lit("current")), ["export"]
         tables[kind] = StoredTable(spark, table_path(data_dir, kind), rows.schema, *export)

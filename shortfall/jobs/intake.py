@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
 from shortfall.operators.lines import list_lines
+from shortfall.operators.orders import as_exported, keep_exported_text
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.tables import Tables
@@ -21,18 +22,19 @@ def audit_intake(tables: Tables, quarantine_path: str) -> DataFrame:
     and ``bad_date``. The folder must be new, so that it holds this audit's findings alone.
     """
     plan = ProductionPlan(tables)
-    outcome = F.coalesce(
-        "drop_reason",
-        F.when(F.size("lines") == 0, "no_line")
-        .when(~F.col("routable"), "no_route")
-        .when(F.col("orders_quantity").isNull(), "bad_quantity")
-        .when(F.col("dispatch_date_original").isNull(), "bad_date"),
+    orders = list_lines(plan.parse(keep_exported_text(tables.open_orders)), tables.production_lines)
+    judged = plan.resolve(orders.selectExpr("*", "size(lines) > 0 AS on_a_line")).selectExpr(
+        "*",
+        "orders_quantity AS quantity",
+        """coalesce(drop_reason, CASE
+            WHEN NOT on_a_line THEN 'no_line'
+            WHEN NOT routable THEN 'no_route'
+            WHEN orders_quantity IS NULL THEN 'bad_quantity'
+            WHEN dispatch_date_original IS NULL THEN 'bad_date'
+        END) AS outcome""",
     )
-    orders = plan.parse(tables.open_orders.withColumn("exported", F.struct("*")))
-    flawed = (
-        list_lines(plan.resolve(orders), tables.production_lines)
-        .select("exported.*", F.col("orders_quantity").alias("quantity"), outcome.alias("outcome"))
-        .where(F.col("outcome").isNotNull())
+    flawed = as_exported(judged.where("outcome IS NOT NULL")).selectExpr(
+        *tables.open_orders.columns, "quantity", "outcome"
     )
     quarantine = StoredTable(tables.spark, quarantine_path, flawed.schema, "outcome")
     make_new_folder(tables.spark, quarantine_path)

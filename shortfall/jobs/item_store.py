@@ -8,6 +8,7 @@ from shortfall.functions.dates import utc_date
 from shortfall.operators.erp import IS_COMPLETE_ITEM_READ, decode_table, first_reads
 from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
 from shortfall.sources.schemas import SCHEMAS, SOURCE_ROW, schema_of
+from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS
 
 _FIELDS = ("delivery_plant", "special_stock_indicator")
@@ -41,22 +42,27 @@ class OrderItemStore:
 
         Reads without an order number, a position or a plant go to the quarantine.
         """
-        reads = decode_table(erp_records, "order_items", keep=["table_name", "raw_record"])
-        rejected = reads.where(f"NOT {IS_COMPLETE_ITEM_READ}").withColumn(
-            "pulled_month", F.trunc(utc_date("pulled_at"), "month")
-        )
-        self.quarantine.append(rejected.join(self.quarantine.read(), "source_row", "left_anti"))
+        reads = checkpoint(decode_table(erp_records, "order_items", ["table_name", "raw_record"]))
+        self._quarantine(reads.where(f"NOT {IS_COMPLETE_ITEM_READ}"))
 
-        version = F.struct("pulled_at", "source_row")
+        accepted = reads.where(IS_COMPLETE_ITEM_READ).select("*", order_block())
         newest = (
-            reads.where(IS_COMPLETE_ITEM_READ)
-            .groupBy(*ORDER_KEYS)
+            accepted.groupBy(*ORDER_KEYS, "order_block")
             .agg(F.max(F.struct("pulled_at", "source_row", *_FIELDS)).alias("read"))
-            .select(*ORDER_KEYS, "read.*", order_block())
+            .selectExpr(*ORDER_KEYS, "order_block", "read.*")
+        )
+        version = "struct(pulled_at, source_row)"
+        stored = self.items.read_partitions_of(accepted).selectExpr(
+            *ORDER_KEYS, f"{version} AS old"
         )
-        stored = self.items.read_partitions_of(newest).select(*ORDER_KEYS, version.alias("stored"))
-        is_news = F.col("stored.pulled_at").isNull() | (version > F.col("stored"))
-        self.items.upsert(newest.join(stored, list(ORDER_KEYS), "left").where(is_news), ORDER_KEYS)
+        compared = newest.join(stored, list(ORDER_KEYS), "left")
+        self.items.upsert(compared.where(f"old.pulled_at IS NULL OR {version} > old"), ORDER_KEYS)
+
+    def _quarantine(self, rejected: DataFrame) -> None:
+        """Keep rejected records as they came, each once however often it is offered."""
+        unseen = rejected.join(self.quarantine.read(), "source_row", "left_anti")
+        month = F.trunc(utc_date("pulled_at"), "month")
+        self.quarantine.append(unseen.withColumn("pulled_month", month))
 
     def read(self) -> DataFrame:
         """The current items. ``pulled_at`` is null for those that no update has reached."""

@@ -1,15 +1,16 @@
-"""Hand the netting detail to planners as workbooks, one per line."""
+"""Hand the netting detail and the KPI history to planners as workbooks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StructType
 
 from shortfall.operators.ordered import with_totals_before
-from shortfall.sinks.workbooks import number_cell, text_cell, write_workbooks
+from shortfall.sinks.workbooks import cells_of, write_workbooks
 from shortfall.sources.workbooks import file_name_text, read_sheets, workbook_files
-from shortfall.vocabulary import ORDER_KEYS
+from shortfall.vocabulary import ORDER_KEYS, kpi_label
 
 DETAIL_SHEET = "Netting detail"
+HISTORY_SHEET = "KPI history"
 
 
 def write_detail_workbooks(
@@ -21,24 +22,17 @@ def write_detail_workbooks(
     gets a workbook with headers only.
     """
 
-    def name(part: str) -> dict:
-        line = file_name_text(F.col("line"))
-        return {"workbook": F.format_string("detail_%s.%d.xlsx", line, F.expr(part))}
+    def name(part: str) -> Column:
+        return F.format_string("detail_%s.%d.xlsx", file_name_text(F.col("line")), F.expr(part))
 
     order = [F.asc(column) for column in ("mat_number", "delivery_plant", *ORDER_KEYS)]
     numbered = with_totals_before(detail, ["line"], order, {"place": "1"})
-    cells = {
-        field.name: (number_cell if isinstance(field.dataType, NumericType) else text_cell)(
-            F.col(field.name)
-        )
-        for field in detail.schema
-    }
     write_workbooks(
-        numbered.withColumns(name(f"place DIV {rows_per_workbook} + 1")),
+        numbered.withColumn("workbook", name(f"place DIV {rows_per_workbook} + 1")),
         folder,
         DETAIL_SHEET,
-        cells,
-        always=production_lines.withColumns(name("1")),
+        cells_of(detail),
+        always=production_lines.withColumn("workbook", name("1")),
     )
 
 
@@ -51,3 +45,15 @@ def read_detail_workbooks(spark: SparkSession, folder: str, schema: StructType)
             for index, field in enumerate(schema)
         ]
     ).fillna("")
+
+
+def write_history_workbooks(history: DataFrame, folder: str) -> None:
+    """Write the history under the planners' headings, as one ``history_<year>.xlsx`` per year."""
+    placed = history.withColumns(
+        {
+            "workbook": F.format_string("history_%d.xlsx", F.year("run_date")),
+            "place": F.struct("run_date", F.struct("*")),
+        }
+    )
+    cells = {kpi_label(name): cell for name, cell in cells_of(history).items()}
+    write_workbooks(placed, folder, HISTORY_SHEET, cells)

@@ -26,10 +26,11 @@ def predict_date_slip(
 
     ``postponed`` is what really happened within a week, and null while that week is not over.
     """
-    return score_new_items(ProductionPlan.from_folder(spark, data_dir).prepared, cutoff)
+    plan = ProductionPlan.from_folder(spark, data_dir)
+    return score_new_items(plan.prepared, plan.calendar, cutoff)
 
 
-def score_new_items(prepared: DataFrame, cutoff: date) -> DataFrame:
+def score_new_items(prepared: DataFrame, calendar: Column, cutoff: date) -> DataFrame:
     """Logistic regression on what an item's first export shows: controller, class, size, notice.
 
     Items that could be watched for less than a week before the cutoff, and the backlog of the
@@ -40,8 +41,8 @@ def score_new_items(prepared: DataFrame, cutoff: date) -> DataFrame:
     week_end = F.date_add(first_seen, WINDOW_DAYS)
     known = first_seen < cutoff
     label = (slipped_on <= F.least(week_end, F.lit(cutoff))).eqNullSafe(True)
-    earliest, latest, examples, slips = items.agg(
-        F.min(first_seen), F.max("last_seen"), F.count_if(known), F.count_if(known & label)
+    earliest, examples, slips = items.agg(
+        F.min(first_seen), F.count_if(known), F.count_if(known & label)
     ).first()
 
     new_items = items.where(first_seen > cutoff)
@@ -56,10 +57,11 @@ def score_new_items(prepared: DataFrame, cutoff: date) -> DataFrame:
     else:
         probability = F.lit((slips + 1) / (examples + 2))
 
+    week_is_over = week_end <= F.array_max(calendar)
     return new_items.select(
         *ORDER_KEYS,
         first_seen,
-        F.when(week_end <= latest, (slipped_on <= week_end).eqNullSafe(True)).alias("postponed"),
+        F.when(week_is_over, (slipped_on <= week_end).eqNullSafe(True)).alias("postponed"),
         F.round(probability, 6).alias("slip_probability"),
     )
 
@@ -67,13 +69,14 @@ def score_new_items(prepared: DataFrame, cutoff: date) -> DataFrame:
 def _first_sightings(prepared: DataFrame) -> DataFrame:
     """Per item: its values when first seen, and the first snapshot that shows a later date."""
     daily = (
-        prepared.where(F.col("dispatch_date_original").isNotNull())
-        .groupBy(*ORDER_KEYS, "snapshot_date")
+        prepared.groupBy(*ORDER_KEYS, "snapshot_date")
         .agg(
             F.expr("min(dispatch_date_original) AS requested"),
             F.sum("orders_quantity").cast("double").alias("quantity"),
-            *[F.min(name).alias(name) for name in _CATEGORIES],
+            # Numbers in place of text let Spark aggregate without sorting.
+            *[F.expr(f"min(hash({name})) AS {name}") for name in _CATEGORIES],
         )
+        .where("requested IS NOT NULL")
     )
     as_first_seen = F.first("requested").over(
         Window.partitionBy(*ORDER_KEYS).orderBy("snapshot_date")
@@ -83,7 +86,6 @@ def _first_sightings(prepared: DataFrame) -> DataFrame:
         .groupBy(*ORDER_KEYS)
         .agg(
             F.expr("min(snapshot_date) AS first_seen"),
-            F.expr("max(snapshot_date) AS last_seen"),
             F.expr("min(snapshot_date) FILTER (WHERE is_later) AS slipped_on"),
             *[on_first_day(name).alias(name) for name in ("requested", "quantity", *_CATEGORIES)],
         )
@@ -101,5 +103,10 @@ def _with_features(items: DataFrame, watched_days: Column, is_backlog: Column) -
         "watched": F.log(watched_days / WINDOW_DAYS),
     }
     # Hashing needs no vocabulary, so unseen and missing categories are scored like any other.
-    hasher = FeatureHasher(inputCols=[*_CATEGORIES, *numbers], outputCol="features")
-    return hasher.setNumFeatures(2**14).transform(items.withColumns(numbers))
+    hasher = FeatureHasher(
+        numFeatures=2**13,
+        inputCols=[*_CATEGORIES, *numbers],
+        categoricalCols=list(_CATEGORIES),
+        outputCol="features",
+    )
+    return hasher.transform(items.withColumns(numbers))

@@ -47,6 +47,7 @@ def recommend_levels(
         .groupBy(*_PLACE)
         .agg(F.count_distinct("snapshot_date").alias("short_days"))
     )
+    snapshots = F.greatest(F.size(plan.calendar), F.lit(1))
     evidence = (
         _with_transit(_daily_demand(plan), plan)
         .join(current, _PLACE, "full")
@@ -57,7 +58,7 @@ def recommend_levels(
             F.sqrt(or_zero("daily_variance")).alias("demand_deviation"),
             (production_days + or_zero("transit_days")).alias("lead_days"),
             or_zero("transit_deviation").alias("lead_deviation"),
-            (or_zero("short_days") / F.greatest(F.size(plan.calendar), F.lit(1))).alias("short_share"),
+            (or_zero("short_days") / snapshots).alias("short_share"),
             "current_level",
         )
     )

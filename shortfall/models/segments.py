@@ -1,4 +1,4 @@
-"""Cluster materials by how they are ordered, to decide which to stock and which to make to order."""
+"""Cluster materials by how they are ordered, to decide which to stock and which not to."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +24,7 @@ def segment_materials(spark: SparkSession, data_dir: str, segments: int = 5) ->
 
 
 def ordering_behaviour(prepared: DataFrame) -> DataFrame:
-    """Per material: ``item_count``, ``mean_quantity`` and ``special_share`` of its positive rows."""
+    """Per material, over its positive rows: how many items, how large, how often made to order."""
     return (
         prepared.where("orders_quantity > 0")
         .groupBy("mat_number", *ORDER_KEYS)

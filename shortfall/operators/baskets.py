@@ -32,7 +32,9 @@ def frequent_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     # A basket that one item set aside counts for the pair if the other item is in it too.
     lookups = """concat(
         transform(aside_a, basket -> struct(basket AS basket, item_b AS item)),
-        transform(array_except(aside_b, aside_a), basket -> struct(basket AS basket, item_a AS item))
+        transform(
+            array_except(aside_b, aside_a), basket -> struct(basket AS basket, item_a AS item)
+        )
     )"""
     pair = ["item_a", "item_b", "baskets_a", "baskets_b", "seen"]
     candidates = _candidates(remaining)

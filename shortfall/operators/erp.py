@@ -1,5 +1,6 @@
 """Decode replies of the business system (ERP) and look up keys in its tables."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,7 @@ _FIELDS = tuple(dict.fromkeys(field for layout in RECORD_LAYOUTS.values() for fi
 
 def split_record(delimiter: str = FIELD_DELIMITER) -> Column:
     """The fields of ``raw_record`` as they stand. There is no quoting."""
-    pattern = "".join(f"\\x{{{ord(character):x}}}" for character in delimiter)
-    return F.split("raw_record", pattern)
+    return F.split("raw_record", re.escape(delimiter))
 
 
 def decode_records(records: DataFrame, delimiter: str = FIELD_DELIMITER) -> DataFrame:

@@ -65,8 +65,8 @@ def horizon_steps(
         .selectExpr(
             "*",
             f"if(reserved, orders_quantity, sum(orders_quantity) OVER ({so_far})) AS due",
-            f"""stock_quantity + if(reserved, transit_quantity, sum(transit_quantity) OVER ({whole}))
-                AS supply""",
+            f"""if(reserved, transit_quantity, sum(transit_quantity) OVER ({whole}))
+                + stock_quantity AS supply""",
             f"reserved OR row_number() OVER ({pool}) = 1 AS opens",
         )
         .selectExpr(

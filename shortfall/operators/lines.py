@@ -18,7 +18,9 @@ def product_rules(production_lines: DataFrame) -> DataFrame:
         "explode(array_distinct(controllers)) AS rule_controller",
         """explode(filter(
             array_distinct(prefixes),
-            own -> NOT exists(array_compact(prefixes), other -> other <> own AND startswith(own, other))
+            own -> NOT exists(
+                array_compact(prefixes), other -> other <> own AND startswith(own, other)
+            )
         )) AS rule_prefix""",
     )
 

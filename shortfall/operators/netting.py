@@ -152,7 +152,7 @@ def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) ->
         F.expr(f"if(bool_or(is_order), '{GROUPED_ORDERS}', '{GENERAL_POSITION}') AS pool_key"),
         F.expr(f"min(struct(NOT is_order, {item})) FILTER (WHERE {IS_MADE_TO_STOCK}) AS leader"),
         *[
-            F.expr(f"sum({weighted(name)}) FILTER (WHERE {IS_MADE_TO_STOCK} AND {name} <> 0) {name}")
+            F.expr(f"sum({weighted(name)}) FILTER (WHERE {IS_MADE_TO_STOCK}) AS {name}")
             for name in quantities
         ],
     )

@@ -38,7 +38,10 @@ def _look_back(
     fold: str,
     combine: str,
 ) -> DataFrame:
-    """``fold`` is the SQL aggregate; ``combine`` joins its results for an earlier and a later run."""
+    """``fold`` is an SQL aggregate; ``combine`` joins its results for earlier and later rows."""
+    columns = rows.columns
+    if not groups:
+        rows, groups = rows.selectExpr("*", "true AS _whole"), ["_whole"]
     earlier = (Window.unboundedPreceding, -1)
     in_range = Window.partitionBy(*groups, "_range").orderBy(*order)
     rows_before = in_range.rowsBetween(*earlier)
@@ -48,7 +51,7 @@ def _look_back(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_range", F.spark_partition_id())
         .withColumns({**near, "_goes_on": F.expr("lead(true, 1, false)").over(in_range)})
-    ).selectExpr("*", f"struct({', '.join(groups) or 0}) AS _group")
+    ).selectExpr("*", f"struct({', '.join(groups)}) AS _group")
 
     # Only the first and the last group of a range can reach into another range.
     folded = ", ".join(f"{combine.format(name, value)} AS {name}" for name, value in values.items())
@@ -64,5 +67,5 @@ def _look_back(
     )
     # At most two rows per shuffle partition are broadcast, whatever the size of the data.
     return scanned.join(F.broadcast(carried), ["_range", "_group"], "left").selectExpr(
-        *rows.columns, *[f"{combine.format(f'_{name}', name)} AS {name}" for name in values]
+        *columns, *[f"{combine.format(f'_{name}', name)} AS {name}" for name in values]
     )

@@ -28,6 +28,16 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def keep_exported_text(orders: DataFrame) -> DataFrame:
+    """Carry the text that ``parse_orders`` replaces along in the column ``exported``."""
+    return orders.withColumn("exported", F.struct(*_PARSERS))
+
+
+def as_exported(orders: DataFrame) -> DataFrame:
+    """Put back the text that ``keep_exported_text`` saved."""
+    return orders.withColumns({name: F.col(f"exported.{name}") for name in _PARSERS})
+
+
 def resolve_orders(
     orders: DataFrame, order_items: DataFrame, controller_sites: DataFrame, route_legs: DataFrame
 ) -> DataFrame:
@@ -73,5 +83,8 @@ def split_by_horizon(orders: DataFrame, horizons: tuple[int, ...]) -> DataFrame:
     cutoffs = {due_column(h): working_day_cutoff("snapshot_date", h) for h in horizons}
     return orders.selectExpr(
         "*",
-        *[f"if(dispatch_date <= {day}, orders_quantity, NULL) {name}" for name, day in cutoffs.items()],
+        *[
+            f"if(dispatch_date <= {cutoff}, orders_quantity, NULL) AS {name}"
+            for name, cutoff in cutoffs.items()
+        ],
     )

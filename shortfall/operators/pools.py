@@ -54,7 +54,9 @@ def with_pool_supply(
 def consolidate(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
     """One row per pool with its demand, its supply and what is left to produce."""
     wanted = ["orders_quantity", "safety_stock"]
-    pools = with_pool_keys(needs).groupBy(*POOL, "department", "export_site").agg(*map(total, wanted))
+    pools = (
+        with_pool_keys(needs).groupBy(*POOL, "department", "export_site").agg(*map(total, wanted))
+    )
     return (
         with_pool_supply(pools, transit, stock)
         .selectExpr(*PLACE, *ORDER_KEYS, *wanted, "transit_quantity", "stock_quantity")

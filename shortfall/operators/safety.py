@@ -27,7 +27,9 @@ def safety_targets(
         assign_lines(stocked, production_lines)
         .where("exported_by = department")
         .groupBy("mat_number", "plant", "department", "line")
-        .agg(first_known("mat_description", "mat_description"), first_known("safety_stock", "level"))
+        .agg(
+            first_known("mat_description", "mat_description"), first_known("safety_stock", "level")
+        )
     )
     loops = kanban.groupBy("mat_number").agg(
         F.expr(f"min_by({KANBAN_QUANTITY}, source_row) AS kanban_quantity")

@@ -46,7 +46,8 @@ def with_calendar_place(rows: DataFrame, calendar: Column) -> DataFrame:
         rows.sparkSession.range(1, numPartitions=1)
         .withColumn("days", calendar)
         .selectExpr("days", "posexplode(days) AS (snapshot_index, snapshot_date)")
-        .selectExpr("snapshot_date", "snapshot_index", "get(days, snapshot_index + 1) next_snapshot")
+        .withColumn("next_snapshot", F.expr("get(days, snapshot_index + 1)"))
+        .drop("days")
     )
     return rows.join(broadcast_if_small(places), "snapshot_date")
 
@@ -58,7 +59,8 @@ def beside_previous_snapshot(rows: DataFrame, calendar: Column) -> DataFrame:
     with ``is_later`` false. One aggregation then compares the two days, without a self-join.
     The earliest date has nothing to be compared with and is left out.
     """
-    comparisons = "stack(2, next_snapshot, false, if(snapshot_index > 0, snapshot_date, NULL), true)"
+    own_date = "if(snapshot_index > 0, snapshot_date, NULL)"
+    comparisons = f"stack(2, next_snapshot, false, {own_date}, true)"
     values = [column for column in rows.columns if column != "snapshot_date"]
     return (
         with_calendar_place(rows, calendar)

@@ -55,7 +55,8 @@ def shipments(in_transit: DataFrame) -> DataFrame:
     """Per purchase order item: when it was seen on its way, and whether it still is."""
     number, position = PURCHASE_KEYS
     daily = (
-        in_transit.where(f"transit_quantity > 0 AND {number} IS NOT NULL AND {position} IS NOT NULL")
+        in_transit.where("transit_quantity > 0")
+        .where(f"{number} IS NOT NULL AND {position} IS NOT NULL")
         .groupBy(*PURCHASE_KEYS, "export_site", "snapshot_date")
         .agg(
             F.expr("sum(transit_quantity) AS quantity"),

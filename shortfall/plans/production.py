@@ -137,7 +137,8 @@ class ProductionPlan:
     @cached_property
     def netting(self) -> DataFrame:
         """The netting rows for totals: as ``detail``, but no description is shuffled."""
-        return net(self._bare_needs, self.transit, self.stock, self.horizons).drop("mat_description")
+        netting = net(self._bare_needs, self.transit, self.stock, self.horizons)
+        return netting.drop("mat_description")
 
     @cached_property
     def kpis(self) -> DataFrame:

@@ -25,7 +25,8 @@ def net_requirements(
     spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """The quantities still to produce, per pooled material or reserved order item."""
-    return spell_out(ProductionPlan.from_folder(spark, data_dir, horizons).detail).drop("department")
+    plan = ProductionPlan.from_folder(spark, data_dir, horizons)
+    return spell_out(plan.detail).drop("department")
 
 
 def order_level_kpis(
@@ -74,7 +75,9 @@ def adhoc_line_kpis(
         "transit_site": transit_site,
         "kanban_plant": kanban_plant,
     }
-    tables = Tables(spark, data_dir).with_settings(production_lines=[settings], departments=[settings])
+    tables = Tables(spark, data_dir).with_settings(
+        production_lines=[settings], departments=[settings]
+    )
     return ProductionPlan(tables, horizons).kpis.drop("department", "line")
 
 

@@ -31,6 +31,23 @@ def allocate_supply_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate(plan.demand, plan.transit, plan.stock, plan.tables.departments)
 
 
+def production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line must make by which day: the uncovered orders per material and due date.
+
+    Overdue orders are due on the snapshot date itself; ``make_by`` is null for undated ones.
+    """
+    make_by = F.expr("if(dispatch_date < snapshot_date, snapshot_date, dispatch_date) AS make_by")
+    return (
+        allocate_supply_to_orders(spark, data_dir)
+        .where("open_quantity > 0")
+        .groupBy("snapshot_date", "line", "mat_number", make_by)
+        .agg(
+            total("open_quantity", "to_be_produced"),
+            total("if(dispatch_date < snapshot_date, open_quantity, 0)", "overdue_quantity"),
+        )
+    )
+
+
 def order_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether supply covers each customer order completely, and which line holds it up."""
     due = F.col("dispatch_date")

@@ -27,7 +27,7 @@ def approx_order_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .open_orders.groupBy("mrp_controller", week_start("snapshot_date").alias("week_start"))
         .agg(
             F.expr("count(*) AS order_rows"),
-            *[F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in hashes.items()],
+            *[F.hll_sketch_agg(hashes[name], _REGISTER_BITS).alias(name) for name in counted],
         )
     )
     per_week = ["mrp_controller", "week_start"]

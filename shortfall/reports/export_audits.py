@@ -41,7 +41,9 @@ def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         )"""
     ).scalar()
     days_before = (
-        Window.partitionBy("feed").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("feed")
+        .orderBy("snapshot_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         on_every_snapshot(feeds, expected_days)

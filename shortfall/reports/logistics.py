@@ -73,7 +73,8 @@ def order_po_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Tying the orders of a purchase order to the least of them connects them without pairing.
     anchors = links.groupBy(purchase).agg(F.min(ORDER_NUMBER).alias("anchor"))
-    ties = checkpoint(skew_join(links.select(purchase, ORDER_NUMBER).distinct(), anchors, [purchase]))
+    distinct_links = links.select(purchase, ORDER_NUMBER).distinct()
+    ties = checkpoint(skew_join(distinct_links, anchors, [purchase]))
     orders = ties.groupBy(ORDER_NUMBER).agg(
         F.count_if(F.col(ORDER_NUMBER) == F.col("anchor")).alias("anchored")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.joins import skew_join
+from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.kpis import line_totals
 from shortfall.operators.lines import list_lines
 from shortfall.operators.pools import IS_GENERAL_POOL
@@ -35,6 +35,31 @@ def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on order that no line makes, so that their demand is in no KPI.
+
+    ``reason`` says what the line settings lack: the controller, or a prefix for the description.
+    ``last_quantity`` is the demand on the last day on which the product was ordered.
+    """
+    plan = ProductionPlan.from_folder(spark, data_dir)
+    lines = plan.tables.production_lines
+    product = ["mat_number", "mrp_controller", "mat_description"]
+    listed = lines.selectExpr("explode(controllers) AS mrp_controller", "'no_prefix' AS reason")
+    return (
+        plan.prepare(list_lines(plan.orders, lines).where("size(lines) = 0"))
+        .groupBy(*product, "snapshot_date")
+        .agg(total("orders_quantity"))
+        .groupBy(*product)
+        .agg(
+            F.expr("min(snapshot_date) AS first_seen"),
+            F.expr("max(snapshot_date) AS last_seen"),
+            F.expr("max_by(orders_quantity, snapshot_date) AS last_quantity"),
+        )
+        .join(broadcast_if_small(listed.distinct()), "mrp_controller", "left")
+        .fillna({"reason": "no_controller"})
+    )
+
+
 def stranded_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods in transit that no line's netting counts, which can overstate shortages.
 

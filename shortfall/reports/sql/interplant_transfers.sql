@@ -6,7 +6,7 @@ WITH offers AS (
     FROM (
         SELECT
             snapshot_date, line, mat_number, delivery_plant AS from_plant,
-            least(stock_quantity, stock_quantity + transit_quantity - orders_quantity - safety_stock)
+            stock_quantity + least(0, transit_quantity - orders_quantity - safety_stock)
                 AS offer
         FROM general_pools
         WHERE to_be_produced_gr_c = 0

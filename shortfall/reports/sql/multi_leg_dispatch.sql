@@ -20,7 +20,8 @@ WITH RECURSIVE timetable AS (
         (duration + (wanted - arrival_day + 7) % 7)::INT AS lead_days,
         (len(stops) - 1)::INT AS legs
     FROM journeys, range(7) AS week(wanted)
-    QUALIFY row_number() OVER (PARTITION BY origin, destination, wanted ORDER BY lead_days, legs) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY origin, destination, wanted ORDER BY lead_days, legs) = 1
 )
 SELECT
     snapshot_date, customer_order_number, customer_order_position, production_site,

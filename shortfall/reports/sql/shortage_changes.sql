@@ -8,7 +8,8 @@ WITH every_day AS (
         coalesce(sum(stock_quantity), 0) AS stocked,
         coalesce(sum(transit_quantity), 0) AS transit
     FROM (
-        FROM order_calendar, (SELECT DISTINCT line, mat_number, delivery_plant FROM net_requirements)
+        FROM order_calendar,
+            (SELECT DISTINCT line, mat_number, delivery_plant FROM net_requirements)
     )
     LEFT JOIN net_requirements USING (snapshot_date, line, mat_number, delivery_plant)
     GROUP BY ALL

@@ -29,17 +29,25 @@ def build_session(
 
 
 def single_machine_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
-    """Settings for running everything in one JVM, as on a workstation."""
+    """Settings for running everything in one JVM of at least 4 GB, as on a workstation.
+
+    The jobs have many short stages. Small memory pages and a young generation that is in place
+    from the start keep those stages from waiting for fresh memory.
+    """
     jvm_options = [
         "-XX:+IgnoreUnrecognizedVMOptions",
         "-XX:+UseParallelGC",
         "-XX:+UseTransparentHugePages",
+        "-XX:+AlwaysPreTouch",
+        "-XX:MetaspaceSize=512m",
         "-XX:ReservedCodeCacheSize=1g",
-        f"-Xms{max(1, memory_gb // 2)}g",
+        "-Xms3g",
+        "-Xmn1g",
     ]
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
         "spark.driver.memory": f"{memory_gb}g",
         "spark.driver.extraJavaOptions": " ".join(jvm_options),
         "spark.ui.showConsoleProgress": "false",

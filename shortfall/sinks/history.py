@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, LongType, StructType
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import schema_of
 from shortfall.storage import path_exists
-from shortfall.vocabulary import DEFAULT_HORIZONS, kpi_sources
+from shortfall.vocabulary import DEFAULT_HORIZONS, kpi_label, kpi_sources
 
 # A partitioned folder without rows has no schema, so an empty file in this subfolder keeps it.
 _COLUMNS_FOLDER = "_definition/columns"
@@ -47,12 +47,14 @@ def open_history(spark: SparkSession, path: str) -> StoredTable:
 def as_history_rows(kpis: DataFrame, history: StoredTable) -> DataFrame:
     """Fit KPI rows to the history by column name, with their snapshot date as ``run_date``.
 
-    History columns that the rows lack are null, and columns that the history lacks are dropped.
+    A history column may also bear a KPI's label, and may be text. History columns that the rows
+    lack are null, and columns that the history lacks are dropped.
     """
     dated = kpis.withColumnRenamed("snapshot_date", "run_date")
+    sources = {name: column for column in dated.columns for name in (kpi_label(column), column)}
     return dated.select(
         *[
-            (F.col(f"`{field.name}`") if field.name in dated.columns else F.lit(None))
+            (dated[sources[field.name]] if field.name in sources else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in history.schema

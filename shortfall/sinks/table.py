@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from shortfall.functions.text import padded_order_keys
+from shortfall.operators.joins import lacking_match
 from shortfall.storage import checkpoint, path_exists
 from shortfall.vocabulary import ORDER_NUMBER
 
@@ -68,8 +69,9 @@ class StoredTable:
         A key must always fall into the same partition. Other partitions are not even read.
         """
         rows = checkpoint(rows.selectExpr(*self._quoted()))
-        kept = self.read_partitions_of(rows).join(rows, list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(rows))
+        if not rows.isEmpty():
+            kept = lacking_match(self.read_partitions_of(rows), rows, keys)
+            self.replace_partitions(kept.unionByName(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.

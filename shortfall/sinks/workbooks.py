@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shortfall.sources import xlsx
 from shortfall.storage import make_new_folder
@@ -25,6 +26,15 @@ def number_cell(value: Column) -> Column:
     return F.concat(F.lit('t="n"><v>'), value.cast("string"), F.lit("</v>"))
 
 
+def cells_of(rows: DataFrame) -> dict[str, Column]:
+    """A cell for each column, under its name: numbers stay numbers and the rest becomes text."""
+    cells = {}
+    for field in rows.schema:
+        make_cell = number_cell if isinstance(field.dataType, NumericType) else text_cell
+        cells[field.name] = make_cell(F.col(f"`{field.name}`"))
+    return cells
+
+
 def write_workbooks(
     rows: DataFrame,
     folder: str,

@@ -122,8 +122,9 @@ def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
 def _by_header(rows: DataFrame, layout: _Layout, day: date | None) -> DataFrame:
     fields = [f"field_{index}" for index in range(len(layout.headers))]
     if layout.ends_with_crlf:
+        is_blank_line = f"field_0 <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL"
+        rows = rows.where(f"NOT ({is_blank_line})")
         # A carriage return that ends a record is taken for part of the line end.
-        rows = rows.where(f"NOT (field_0 <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL)")
         fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
     # The name comes percent-encoded, and the digits of an escape are no part of the date.
     name = F.regexp_replace("_metadata.file_name", "%..", "_")

@@ -142,7 +142,8 @@ def read_workbook_exports(
         f"WHEN '{kind}' THEN array{tuple(headers)}" for kind, headers in WORKBOOK_HEADERS.items()
     )
     headers = F.expr(f"CASE export_kind {headers_by_kind} END")
-    rows = checkpoint(read_sheets(_describe(files), EXPORT_SHEET, headers, *EXPORT, "export", "part"))
+    kept = (*EXPORT, "export", "part")
+    rows = checkpoint(read_sheets(_describe(files), EXPORT_SHEET, headers, *kept))
 
     parts_so_far = Window.partitionBy("export").orderBy("part")
     parts = (

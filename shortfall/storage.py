@@ -30,6 +30,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark knows the true size of the result.
+
+    Loops need this: a checkpoint inherits its plan's size estimate, and the estimates of
+    repeated joins grow until working them out takes longer than the joins.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
     folder = make_new_folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")

@@ -46,7 +46,7 @@ def item_changes_job(records: DataFrame, folder: str) -> StreamJob:
 
     def take(batch: DataFrame, batch_id: int) -> None:
         archive.add(batch, batch_id)
-        arrived = archive.read().where(F.col("batch_id") == batch_id)
+        arrived = archive.read_batch(batch_id)
         timelines = having_match(archive.read_partitions_of(arrived), arrived, ORDER_KEYS)
         changes.upsert(_changes(timelines), ORDER_KEYS)
 
@@ -72,7 +72,10 @@ def record_quality_job(records: DataFrame, folder: str) -> StreamJob:
     key = ["hour_start", "table_name"]
     fields = F.when(F.col("raw_record") != "", F.size(split_record()))
     expected = F.coalesce(
-        *[F.when(F.col("table_name") == name, len(layout)) for name, layout in RECORD_LAYOUTS.items()]
+        *[
+            F.when(F.col("table_name") == name, len(layout))
+            for name, layout in RECORD_LAYOUTS.items()
+        ]
     )
     counts = (
         records.select(

@@ -37,7 +37,9 @@ def item_tracker_job(orders: DataFrame, folder: str) -> StreamJob:
         stored = tracks.read_partitions_of(batch.select(order_block()))
         tracks.upsert(_fold(_summarise(batch), stored, batch_id), ORDER_KEYS)
 
-    needed = orders.select("snapshot_date", *ORDER_KEYS, "orders_quantity", "dispatch_date_original")
+    needed = orders.select(
+        "snapshot_date", *ORDER_KEYS, "orders_quantity", "dispatch_date_original"
+    )
     bookkeeping = ("seen_on", "batch_id", "order_block")
     return StreamJob(needed.writeStream.foreachBatch(take), folder, tracks, bookkeeping)
 

@@ -12,7 +12,7 @@ from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import table_path
 
-# Bounds the work that a failed batch repeats, and the share of a hot key in any one task.
+# Bounds the work that a failed batch has to repeat.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
@@ -43,6 +43,10 @@ class BatchLog(StoredTable):
         """Store the rows of one micro-batch."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one micro-batch stored."""
+        return self.read().where(f"batch_id = {batch_id}")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -58,7 +62,7 @@ class StreamJob:
     bookkeeping: tuple[str, ...] = ()
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the job in the background, under a trigger such as ``processingTime="5 minutes"``."""
+        """Start in the background, under a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

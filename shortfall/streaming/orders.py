@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.dates import utc_date
 from shortfall.functions.quantities import total
 from shortfall.operators.netting import order_quantities
+from shortfall.operators.orders import as_exported, keep_exported_text
 from shortfall.operators.snapshots import snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.history import as_history_rows, create_history, history_schema
@@ -28,13 +29,14 @@ def order_intake_job(orders: DataFrame, data_dir: str, folder: str) -> StreamJob
 
     def resolve(rows: DataFrame) -> DataFrame:
         plan = ProductionPlan(Tables(rows.sparkSession, data_dir, open_orders=rows))
-        return plan.resolve(plan.parse(rows.withColumn("exported", F.struct("*"))))
+        return plan.resolve(plan.parse(keep_exported_text(rows)))
 
     def accepted(resolved: DataFrame) -> DataFrame:
         return resolved.where("drop_reason IS NULL").drop("received_at", "exported", "drop_reason")
 
     def dropped(resolved: DataFrame) -> DataFrame:
-        return resolved.where("drop_reason IS NOT NULL").select("exported.*", "drop_reason")
+        unresolved = as_exported(resolved.where("drop_reason IS NOT NULL"))
+        return unresolved.selectExpr(*orders.columns, "drop_reason")
 
     shape = resolve(orders)
     prepared = BatchLog(spark, f"{folder}/prepared", accepted(shape).schema)
@@ -56,25 +58,35 @@ def line_demand_job(
 ) -> StreamJob:
     """Keep each line's gross demand per snapshot and horizon current, late rows included.
 
-    The running totals are one row per day and line, so they are kept without a watermark.
+    Each batch logs its own small totals, and the months that it touches are summed up from the log.
+    A streaming aggregation would be shorter, but it turns off adaptive execution, and with it
+    the splitting of hot order items in the join before it.
     """
-    spark = orders.sparkSession
-    plan = ProductionPlan(Tables(spark, data_dir, open_orders=orders), horizons)
-    key = ["snapshot_date", "line"]
-    totals = (
-        plan.demand.groupBy(*key)
-        .agg(
-            F.expr("count(*) AS order_rows"),
-            F.count_if(utc_date("received_at") > F.col("snapshot_date")).alias("late_rows"),
-            *[total(name) for name in order_quantities(plan.horizons)],
+    spark, horizons = orders.sparkSession, tuple(horizons)
+    key, counts = ["month", "snapshot_date", "line"], ["order_rows", "late_rows"]
+    quantities = [total(name) for name in order_quantities(horizons)]
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        plan = ProductionPlan(Tables(rows.sparkSession, data_dir, open_orders=rows), horizons)
+        is_late = utc_date("received_at") > F.col("snapshot_date")
+        return (
+            plan.demand.withColumns({"month": F.trunc("snapshot_date", "month"), "late": is_late})
+            .groupBy(*key)
+            .agg(F.expr("count(*) order_rows"), F.expr("count_if(late) late_rows"), *quantities)
         )
-        .withColumn("month", F.trunc("snapshot_date", "month"))
-    )
-    table = StoredTable(spark, f"{folder}/line_demand", totals.schema, "month")
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, key)
-    )
-    return StreamJob(writer, folder, table, ("month",))
+
+    schema = totals_of(orders).schema
+    shares = BatchLog(spark, f"{folder}/batch_totals", schema, "month")
+    demand = StoredTable(spark, f"{folder}/line_demand", schema, "month")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        shares.add(totals_of(batch), batch_id)
+        touched = shares.read_partitions_of(shares.read_batch(batch_id))
+        sums = [F.sum(name).alias(name) for name in counts]
+        demand.replace_partitions(touched.groupBy(*key).agg(*sums, *quantities))
+
+    writer = orders.drop("receiver").writeStream.foreachBatch(take)
+    return StreamJob(writer, folder, demand, ("month",))
 
 
 def kpi_history_job(
@@ -92,9 +104,9 @@ def kpi_history_job(
 
     def take(batch: DataFrame, batch_id: int) -> None:
         archive.add(batch, batch_id)
-        seen = archive.read()
-        if days := snapshot_dates(seen.where(F.col("batch_id") == batch_id)):
-            plan = ProductionPlan(Tables(spark, data_dir, open_orders=seen), horizons, days)
+        if days := snapshot_dates(archive.read_batch(batch_id)):
+            tables = Tables(spark, data_dir, open_orders=archive.read())
+            plan = ProductionPlan(tables, horizons, days)
             history.replace_partitions(as_history_rows(plan.kpis, history))
 
     return StreamJob(needed.writeStream.foreachBatch(take), folder, history)

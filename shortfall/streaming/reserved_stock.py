@@ -33,7 +33,7 @@ def reserved_stock_job(orders: DataFrame, stock: DataFrame, folder: str) -> Stre
 
     def take(batch: DataFrame, batch_id: int) -> None:
         waiting.add(batch, batch_id)
-        same_days = waiting.read_partitions_of(waiting.read().where(F.col("batch_id") == batch_id))
+        same_days = waiting.read_partitions_of(waiting.read_batch(batch_id))
         matches.add(_new_pairs(same_days, batch_id), batch_id)
 
     return StreamJob(arrivals.writeStream.foreachBatch(take), folder, matches, ("batch_id",))

@@ -44,6 +44,14 @@ def kpi_column(horizon: int) -> str:
     return f"orders_level_gr_c_{horizon}"
 
 
+def kpi_label(column: str) -> str:
+    """The heading under which planners know a column, such as ``ORDERS LEVEL (GR C - 3)``."""
+    if not column.startswith("orders_level_"):
+        return column.upper().replace("_", " ")
+    scope = column.removeprefix("orders_level_").replace("gr_c_", "gr_c - ")
+    return f"ORDERS LEVEL ({kpi_label(scope)})"
+
+
 def kpi_sources(horizons: tuple[int, ...]) -> dict[str, str]:
     """Every KPI column, with the netting column that it totals."""
     return {

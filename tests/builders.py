@@ -145,7 +145,9 @@ def worked_example() -> Rows:
         "production_lines": rows_of(
             "production_lines", ("CAB1", "casework", ["C10", "C11"], ["CB4", "CB7"])
         ),
-        "departments": rows_of("departments", ("casework", ["0011", "0012", "FGA"], "2750", "0420")),
+        "departments": rows_of(
+            "departments", ("casework", ["0011", "0012", "FGA"], "2750", "0420")
+        ),
     }
 
 
@@ -172,7 +174,8 @@ def awkward_tables(seed: int) -> Rows:
         return pick(["C10", "C10", "C11", "T10"], [None, "c10", "X99", "T95"])
 
     def description():
-        odd = [None, "", "cb4", " CB4", "SXH", 'CB4; "oak"\\', "CB4\r\nend\r", "CB4 _x0041_ <&>\x01 "]
+        odd = [None, "", "cb4", " CB4", "SXH"]
+        odd += ['CB4; "oak"\\', "CB4\r\nend\r", "CB4 _x0041_ <&>\x01 "]
         return pick(["CB4 a", "CB4 b", "CB9", "KIT_CB", "S.H 1", "ÖPN", "CB4 \n"], odd)
 
     def quantity():
@@ -180,7 +183,7 @@ def awkward_tables(seed: int) -> Rows:
         return pick(["1", "5", "5,000", "1.234,5", " 7,25\t", "+3", ",75", "2e1", "0,0005"], odd)
 
     def requested(day: date):
-        wanted = day + timedelta(days=chance.choice([-40, -8, -1, 0, 1, 3, 4, 6, 7, 13, 14, 20, 33]))
+        wanted = day + timedelta(chance.choice([-40, -8, -1, 0, 1, 3, 4, 6, 7, 13, 14, 20, 33]))
         usual = [f"{wanted:%d.%m.%Y}", f"{wanted.day}/{wanted.month}/{wanted.year}", str(wanted)]
         odd = [None, "", "31.02.2026", "03.07.26", "3.7-2026", " 03.07.2026", "03.07.2026\n"]
         return pick([*usual, "03-07-2026", "03.07.2026"], odd)
@@ -193,7 +196,8 @@ def awkward_tables(seed: int) -> Rows:
     orders = []
     for _ in range(900):
         day = chance.choice(days)
-        keys = pick([erp_keys()], [item(None), item(1, None), item("3", "10"), item("", ""), marker])
+        odd_keys = [item(None), item(1, None), item("3", "10"), item("", ""), marker]
+        keys = pick([erp_keys()], odd_keys)
         late = timedelta(hours=pick([0, 19], [20, 70]))
         row = order_row(day, None, quantity(), requested(day), **keys) | {
             "receiver": pick(["R1", "R2", "R3"], [None, ""]),
@@ -207,7 +211,8 @@ def awkward_tables(seed: int) -> Rows:
 
     def reservation():
         keys = item(str(chance.randint(1, 16)), chance.choice(["10", "20", "000030"]))
-        return pick([item(None, None), item(None, "0"), keys], [item("", ""), item("2", None), marker])
+        odd = [item("", ""), item("2", None), marker]
+        return pick([item(None, None), item(None, "0"), keys], odd)
 
     def shipment():
         return purchase(f"47{chance.randint(1, 25):08d}", chance.choice(["00010", "00020"]))
@@ -270,7 +275,11 @@ def awkward_tables(seed: int) -> Rows:
             for _ in range(120)
         ],
         "kanban": [
-            {"mat_number": material(), "num_of_containers": amount(), "container_capacity": amount()}
+            {
+                "mat_number": material(),
+                "num_of_containers": amount(),
+                "container_capacity": amount(),
+            }
             for _ in range(16)
         ]
         + [{}],
@@ -288,7 +297,7 @@ def awkward_tables(seed: int) -> Rows:
             for keys, stray in zip(strays, ["", "6210", "5140"])
         ],
         "po_assignments": [
-            {**pick([shipment()], [purchase("")]), **pick([erp_keys()], [item("", ""), item(4, "")])}
+            pick([shipment()], [purchase("")]) | pick([erp_keys()], [item("", ""), item(4, "")])
             for _ in range(70)
         ]
         * 2

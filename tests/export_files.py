@@ -20,7 +20,8 @@ def write_order_file(
     with path.open("w", encoding=encoding, newline="") as file:
         writer = csv.writer(file, delimiter=";", lineterminator=line_end)
         writer.writerow(headers)
-        writer.writerows([row.get(ORDER_HEADERS.get(name), "x") for name in headers] for row in rows)
+        for row in rows:
+            writer.writerow([row.get(ORDER_HEADERS.get(name), "x") for name in headers])
 
 
 def write_sheet(path: Path, rows: str, shared: str = "", sheet: str = EXPORT_SHEET) -> None:

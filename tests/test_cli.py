@@ -4,17 +4,19 @@ import pytest
 
 from shortfall.catalog import queries
 from shortfall.cli import REFUSED, main
+from shortfall.jobs.result_workbooks import HISTORY_SHEET
 from shortfall.sinks.history import open_history
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import table_path
 from shortfall.sources.workbooks import WORKBOOK_HEADERS
+from shortfall.sources.xlsx import read_sheet
 from tests.builders import EXAMPLE_KPIS, RUN_DAY, frame, worked_example, write_tables
 from tests.comparing import tuples
 from tests.export_files import write_example_exports
 
 
-def run(command: str, *extra: str) -> int:
-    return main([*command.split(), *extra])
+def run(command: str) -> int:
+    return main(command.split())
 
 
 def test_files_and_loaded_tables_publish_the_same_row(spark, tmp_path):
@@ -31,11 +33,18 @@ def test_files_and_loaded_tables_publish_the_same_row(spark, tmp_path):
         f"load-orders --exports {exports} --into {tmp_path}/orders",
         f"load-workbooks --exports {exports} --tables {tables}",
         f"run-all --typed-orders {tmp_path}/orders {common}",
+        f"write-workbooks --into {tmp_path}/workbooks {common}",
     ):
         assert run(command) == 0
     published = tuples(open_history(spark, f"{tmp_path}/history").read())
     assert published == [(RUN_DAY, "CAB1", *EXAMPLE_KPIS)] * 2
 
+    assert (tmp_path / "workbooks/detail/detail_CAB1.1.xlsx").exists()
+    workbook = (tmp_path / "workbooks/history/history_2026.xlsx").read_bytes()
+    headings = ["RUN DATE", "LINE", "ORDERS LEVEL (ALL)", "ORDERS LEVEL (GR C - 10)"]
+    sheet = list(read_sheet(workbook, HISTORY_SHEET, headings))
+    assert sheet == [["2026-06-26", "CAB1", "1065", "1024"]] * 2
+
 
 def test_a_refused_run_says_so_in_its_exit_status(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", worked_example() | {"route_legs": []})

@@ -134,6 +134,15 @@ def test_history_columns_bind_by_name_and_never_change(spark, tmp_path):
     assert tuples(open_history(spark, path).read()) == [(None, "007", RUN_DAY, 7)]
 
 
+def test_a_history_may_use_the_planners_headings_and_hold_text(spark, tmp_path, example_dir):
+    columns = """
+        run_date date, LINE string, `ORDERS LEVEL (GR C)` string, `ORDERS LEVEL (GR C - 5)` int
+    """
+    history = create_history(spark, str(tmp_path), StructType.fromDDL(columns))
+    append_history(ProductionPlan.from_folder(spark, example_dir).kpis, str(tmp_path))
+    assert tuples(history.read()) == [(RUN_DAY, "CAB1", "1028", 24)]
+
+
 def test_a_line_without_rows_loses_its_old_detail_and_others_keep_theirs(
     spark, tmp_path, awkward_dir
 ):
@@ -219,7 +228,11 @@ def test_item_store_keeps_the_newest_read_and_quarantines_broken_ones(spark, tmp
     other_block = data_files(tmp_path / "items" / "order_block=2")
 
     # Made-up ERP replies: a newer read, a cut-off one, and an older read that arrives late.
-    reads = [(9, "0000000001§000010§0420§ "), (9, "0000000001§0000"), (8, "0000000001§000010§1630§E")]
+    reads = [
+        (9, "0000000001§000010§0420§ "),
+        (9, "0000000001§0000"),
+        (8, "0000000001§000010§1630§E"),
+    ]
     rows = [(datetime(2026, 6, day, tzinfo=UTC), "order_items", text) for day, text in reads]
     records = frame(spark, "erp_records", rows_of("erp_records", *rows))
     store.merge(records.where("source_row < 7"))

@@ -47,7 +47,9 @@ def read_rows(data_dir: str) -> dict[str, list[dict]]:
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "example_dir"])
 @pytest.mark.parametrize(("model", "learned", "bounds", "facts"), MODELS)
-def test_facts_are_exact_and_estimates_in_range(spark, request, tables, model, learned, bounds, facts):
+def test_facts_are_exact_and_estimates_in_range(
+    spark, request, tables, model, learned, bounds, facts
+):
     data_dir = request.getfixturevalue(tables)
     result = model(spark, data_dir)
     assert_matches_sql(result.drop(learned), statement(facts), data_dir)
@@ -182,9 +184,10 @@ def test_recommended_levels_give_their_service_on_held_out_demand(spark, tmp_pat
     def service(material: int) -> float:
         row = levels[f"M{material}"]
         cover = row.daily_demand * row.lead_days + float(row.recommended_level)
-        return np.mean([sum(sum(day_sizes(material)) for _ in range(3)) <= cover for _ in range(500)])
+        demands = [sum(sum(day_sizes(material)) for _ in range(3)) for _ in range(500)]
+        return np.mean(np.array(demands) <= cover)
 
-    assert np.mean([service(each) for each in range(0, materials, 2)]) == pytest.approx(0.8, abs=0.05)
+    assert 0.75 <= np.mean([service(each) for each in range(0, materials, 2)]) <= 0.85
     assert np.mean([service(each) for each in range(1, materials, 2)]) > 0.94
     assert (levels["800003"].current_level, levels["800003"].change) == (7, -7)
 

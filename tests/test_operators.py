@@ -70,6 +70,12 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(members.values())))
 
 
+def test_a_very_long_chain_becomes_one_component(spark):
+    nodes = spark.range(100_000)
+    labelled = with_component(nodes, "id", nodes.selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(labelled.groupBy("component").count().select("count")) == [(100_000,)]
+
+
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])
 def test_frequent_pairs_equal_counting_all_pairs(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(baskets, "BLOCK_ITEMS", 7)
@@ -105,7 +111,9 @@ def test_lead_days_of_a_route_with_a_week_long_leg(spark):
 
 def test_best_journeys_equal_trying_every_chain(spark):
     chance = random.Random(8)
-    legs = [(*chance.sample("ABCDEF", 2), chance.randrange(7), chance.randrange(7)) for _ in range(16)]
+    legs = [
+        (*chance.sample("ABCDEF", 2), chance.randrange(7), chance.randrange(7)) for _ in range(16)
+    ]
     found = defaultdict(list)
 
     def walk_back(stops: str, wanted: int, day: int) -> None:

@@ -69,7 +69,7 @@ def test_only_settings_are_broadcast_on_request(spark, small_dir, as_if_large):
     assert first_keys == {"mrp_controller", "production_site", *departments}
 
 
-def test_settings_over_the_limit_are_joined_by_shuffle(spark, example_dir, as_if_large, monkeypatch):
+def test_oversized_settings_are_joined_by_shuffle(spark, example_dir, as_if_large, monkeypatch):
     usual = order_level_kpis(spark, example_dir).collect()
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     kpis = order_level_kpis(spark, example_dir)
@@ -102,7 +102,7 @@ def test_a_table_read_pushes_down_its_condition(spark, small_dir, whole_plans):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, touchy_skew_handling):
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) key", "md5(string(id)) text")
     sizes = rows.groupBy("key").count()
 
     def splits(joined: DataFrame) -> bool:

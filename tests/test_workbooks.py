@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortfall import ProductionPlan, Tables
-from shortfall.jobs.detail_workbooks import read_detail_workbooks, write_detail_workbooks
 from shortfall.jobs.ingest import load_order_exports, load_workbook_exports, loaded_rows
+from shortfall.jobs.result_workbooks import read_detail_workbooks, write_detail_workbooks
 from shortfall.sinks.detail import detail_rows
 from shortfall.sinks.workbooks import text_cell, write_workbooks
 from shortfall.sources import xlsx
@@ -157,7 +157,8 @@ def test_any_text_survives_being_written(spark, tmp_path):
 
 def test_long_detail_continues_in_further_workbooks(spark, tmp_path):
     example = worked_example()
-    example["production_lines"].append(example["production_lines"][0] | {"line": "NEW", "prefixes": []})
+    without_products = example["production_lines"][0] | {"line": "NEW", "prefixes": []}
+    example["production_lines"].append(without_products)
     tables = Tables(spark, write_tables(tmp_path / "tables", example))
     detail = detail_rows(ProductionPlan(tables).detail, tables.production_lines)
     folder = tmp_path / "workbooks"
