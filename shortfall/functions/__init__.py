@@ -1,5 +1,6 @@
-"""Column expressions built from Spark's own functions, so they all run inside the JVM.
+"""Expressions built from Spark's own functions, so they all run inside the JVM.
 
-They take column names or SQL expressions as text. One parsed expression costs one call into the
-JVM, whereas a chain of ``Column`` operators costs many, which adds up to seconds in a large plan.
+They take column names or SQL as text, and return a ``Column`` or, where they are meant to be
+nested, more SQL. One parsed expression costs one call into the JVM, whereas a chain of ``Column``
+operators costs many, which adds up to seconds in a large plan.
 """

@@ -26,6 +26,6 @@ def shortage(need: str, supply: str = "stock_quantity + transit_quantity") -> Co
     return F.expr(as_total(f"greatest(({need}) - ({supply}), 0)"))
 
 
-def first_known(column: str, name: str) -> Column:
-    """Aggregate: the first non-null value in file order."""
-    return F.expr(f"min_by({column}, source_row) FILTER (WHERE {column} IS NOT NULL) AS {name}")
+def first_known(column: str, name: str, order: str = "source_row") -> Column:
+    """Aggregate: the first non-null value in ``order``, by default that of the file."""
+    return F.expr(f"min_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL) AS {name}")

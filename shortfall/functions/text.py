@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shortfall.vocabulary import ORDER_KEY_WIDTHS, QUANTITY
 
+# Most quantities are plain digits, which can be read at half the cost.
+_WHOLE_NUMBER = r"\A\d{1,15}+\z"
 _DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _PLAIN_NUMBER = _DECIMAL + r"\s*+\z"
 _SCIENTIFIC_NUMBER = _DECIMAL + r"[eE][+-]?+\d++\s*+\z"
@@ -23,11 +25,13 @@ WHITE_SPACE = (
 def locale_number(text: str) -> Column:
     """Read a quantity written like ``1.234,5``. Unreadable or oversized values give null."""
     number = f"replace(replace({text}, '.'), ',', '.')"
-    exact = f"try_cast({number} AS {QUANTITY.simpleString()})"
+    quantity = QUANTITY.simpleString()
+    exact = f"try_cast({number} AS {quantity})"
     # Rescaling a value such as 1e-99999999 as a decimal would keep a task busy for minutes.
     vanishes = f"abs(try_cast({number} AS DOUBLE)) < 1e-4"
     return F.expr(
-        f"""CASE WHEN {number} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
+        f"""CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN CAST(bigint({text}) AS {quantity})
+                 WHEN {number} RLIKE r'{_PLAIN_NUMBER}' THEN {exact}
                  WHEN {number} RLIKE r'{_SCIENTIFIC_NUMBER}' THEN if({vanishes}, 0, {exact}) END"""
     )
 

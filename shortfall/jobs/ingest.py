@@ -18,7 +18,7 @@ _PARTITION_COLUMNS = ("snapshot_date", *OWNER_COLUMNS.values())
 
 def typed_order_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that ``load_order_exports`` fills. It can stand in for ``open_orders``."""
-    return StoredTable(spark, path, TYPED_ORDERS, "snapshot_date")
+    return StoredTable(spark, path, TYPED_ORDERS, "snapshot_date", rebalance=False)
 
 
 def load_order_exports(
@@ -42,7 +42,8 @@ def load_workbook_exports(
         export = [name for name in rows.columns if name in _PARTITION_COLUMNS]
         if not export:
             rows, export = rows.withColumn("export", F.lit("current")), ["export"]
-        tables[kind] = StoredTable(spark, table_path(data_dir, kind), rows.schema, *export)
+        path = table_path(data_dir, kind)
+        tables[kind] = StoredTable(spark, path, rows.schema, *export, rebalance=False)
         tables[kind].replace_partitions(rows)
     return tables
 

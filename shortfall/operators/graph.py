@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.operators.joins import skew_join
-from shortfall.storage import write_out
+from shortfall.storage import checkpoint, write_out
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     merges = []
     edges = _distinct_edges(edges)
     while not edges.isEmpty():
-        merges.append(write_out(_merge_targets(edges, seed=len(merges))))
+        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
         edges = _distinct_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
     labelled = rows.withColumn("component", F.col(node))

@@ -8,15 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, or_zero, shortage, total
-from shortfall.operators.joins import skew_join
+from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.ordered import with_totals_before
-from shortfall.operators.supply import (
-    STOCK_MATCH,
-    TRANSIT_MATCH,
-    with_export_site,
-    with_stock_holder,
-)
+from shortfall.operators.supply import STOCK_MATCH, with_stock_holder
 from shortfall.vocabulary import GENERAL_POSITION, ORDER_KEYS
 
 PLACE = ("snapshot_date", "line", "mat_number", "delivery_plant")
@@ -33,32 +28,53 @@ def with_pool_keys(needs: DataFrame) -> DataFrame:
 
 
 def with_pool_supply(
-    rows: DataFrame, transit: DataFrame, stock: DataFrame, hot_pools: bool = False
+    rows: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    departments: DataFrame,
+    hot_pools: bool = False,
 ) -> DataFrame:
     """Add the whole ``transit_quantity`` and ``stock_quantity`` of each row's pool.
 
     Set ``hot_pools`` if a pool can hold any number of ``rows``, so that it can be split.
     """
-    arriving = transit.withColumnRenamed("plant", "delivery_plant")
-    join = skew_join if hot_pools else DataFrame.join
-    rows = with_stock_holder(rows.selectExpr("*", f"NOT {IS_GENERAL_POOL} AS reserved"))
-    for supply, keys, quantity in (
-        (arriving, TRANSIT_MATCH, "transit_quantity"),
-        (with_stock_holder(stock), STOCK_MATCH, "stock_quantity"),
-    ):
-        summed = supply.groupBy(*keys).agg(total(quantity))
-        rows = join(rows, summed, list(keys), "left").withColumn(quantity, or_zero(quantity))
-    return rows
-
-
-def consolidate(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
+
+    def by_holder(keyed: DataFrame) -> DataFrame:
+        return with_stock_holder(keyed.withColumn("reserved", F.expr(f"NOT {IS_GENERAL_POOL}")))
+
+    # Transit is keyed like stock, so that one shuffle of the rows serves both joins. Unlike stock,
+    # it counts for an order item only at the item's plant; hence the quantity per plant.
+    readers = broadcast_if_small(departments.selectExpr("department", "transit_site export_site"))
+    arriving = (
+        by_holder(transit.withColumnRenamed("plant", "delivery_plant").join(readers, "export_site"))
+        .groupBy(*STOCK_MATCH, "delivery_plant")
+        .agg(total("transit_quantity", "amount"))
+        .groupBy(*STOCK_MATCH)
+        .agg(F.expr("map_from_entries(collect_list(struct(delivery_plant, amount))) AS per_plant"))
+    )
+    held = with_stock_holder(stock).groupBy(*STOCK_MATCH).agg(total("stock_quantity"))
+
+    keys = list(STOCK_MATCH)
+    if hot_pools:
+        supplied = skew_join(by_holder(rows), held.join(arriving, keys, "full"), keys, "left")
+    else:
+        supplied = by_holder(rows).join(arriving, keys, "left").join(held, keys, "left")
+    return supplied.withColumns(
+        {
+            "transit_quantity": or_zero("per_plant[delivery_plant]"),
+            "stock_quantity": or_zero("stock_quantity"),
+        }
+    )
+
+
+def consolidate(
+    needs: DataFrame, transit: DataFrame, stock: DataFrame, departments: DataFrame
+) -> DataFrame:
     """One row per pool with its demand, its supply and what is left to produce."""
     wanted = ["orders_quantity", "safety_stock"]
-    pools = (
-        with_pool_keys(needs).groupBy(*POOL, "department", "export_site").agg(*map(total, wanted))
-    )
+    pools = with_pool_keys(needs).groupBy(*POOL, "department").agg(*map(total, wanted))
     return (
-        with_pool_supply(pools, transit, stock)
+        with_pool_supply(pools, transit, stock, departments)
         .selectExpr(*PLACE, *ORDER_KEYS, *wanted, "transit_quantity", "stock_quantity")
         .withColumns(
             {
@@ -90,9 +106,7 @@ def allocate(
     queued = with_totals_before(items, POOL, order, {"ahead": "orders_quantity"})
     left_over = "greatest(stock_quantity + transit_quantity - ahead, 0)"
     allocated = f"least(orders_quantity, {left_over})"
-    return with_pool_supply(
-        with_export_site(queued, departments), transit, stock, hot_pools=True
-    ).selectExpr(
+    return with_pool_supply(queued, transit, stock, departments, hot_pools=True).selectExpr(
         *PLACE,
         *[f"{name} AS {key}" for name, key in item.items()],
         "dispatch_date",

@@ -13,7 +13,11 @@ KANBAN_QUANTITY = as_total("num_of_containers * container_capacity")
 
 
 def safety_targets(
-    safety_stock: DataFrame, kanban: DataFrame, production_lines: DataFrame, departments: DataFrame
+    safety_stock: DataFrame,
+    kanban: DataFrame,
+    production_lines: DataFrame,
+    departments: DataFrame,
+    not_stocked_prefix: str = NOT_STOCKED_PREFIX,
 ) -> DataFrame:
     """One safety level per line, material and plant, from the export of the line's department.
 
@@ -21,11 +25,11 @@ def safety_targets(
     (``uses_kanban``) the material's first kanban row raises it. A missing level stays missing.
     """
     stocked = safety_stock.withColumnRenamed("department", "exported_by").where(
-        f"NOT startswith(mat_number, '{NOT_STOCKED_PREFIX}') AND plant IS NOT NULL"
+        ~F.startswith("mat_number", F.lit(not_stocked_prefix))
     )
     levels = (
         assign_lines(stocked, production_lines)
-        .where("exported_by = department")
+        .where("exported_by = department AND plant IS NOT NULL")
         .groupBy("mat_number", "plant", "department", "line")
         .agg(
             first_known("mat_description", "mat_description"), first_known("safety_stock", "level")

@@ -19,7 +19,7 @@ from shortfall.operators.orders import (
     resolve_orders,
     split_by_horizon,
 )
-from shortfall.operators.pools import consolidate
+from shortfall.operators.pools import allocate, consolidate
 from shortfall.operators.routes import missing_routes
 from shortfall.operators.safety import safety_targets
 from shortfall.operators.snapshots import calendar_of, fixed_calendar
@@ -36,7 +36,7 @@ class ProductionPlan:
     more days, lines or horizons add no scans and no joins.
 
     Args:
-        tables: The inputs. Only those that a stage needs are read.
+        tables: The inputs. A stage scans only those that it needs.
         horizons: Working days ahead for which demand and shortages are reported.
         days: Snapshot dates to net. By default, all that occur in ``open_orders``.
     """
@@ -154,7 +154,12 @@ class ProductionPlan:
     @cached_property
     def pools(self) -> DataFrame:
         """The netting that sums supply first, so that every need counts exactly once."""
-        return consolidate(self.needs, self.transit, self.stock)
+        return consolidate(self.needs, self.transit, self.stock, self.tables.departments)
+
+    @cached_property
+    def allocation(self) -> DataFrame:
+        """Each pool's supply handed out to its order items. The queue is computed at once."""
+        return allocate(self.demand, self.transit, self.stock, self.tables.departments)
 
     @cached_property
     def _bare_needs(self) -> DataFrame:

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import total
-from shortfall.operators.joins import broadcast_if_small
-from shortfall.operators.pools import (
-    IS_GENERAL_POOL,
-    PLACE,
-    POOL,
-    allocate,
-    with_pool_keys,
-    with_pool_supply,
-)
+from shortfall.functions.quantities import or_zero, total
+from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.pools import IS_GENERAL_POOL, PLACE, POOL, with_pool_keys, with_pool_supply
 from shortfall.operators.supply import STOCK_MATCH
 from shortfall.plans.production import ProductionPlan
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, TOTAL
@@ -27,8 +20,7 @@ def consolidated_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_supply_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock and transit handed out to order items by due date, and what is left to produce."""
-    plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
-    return allocate(plan.demand, plan.transit, plan.stock, plan.tables.departments)
+    return ProductionPlan.from_folder(spark, data_dir, horizons=()).allocation
 
 
 def production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +42,25 @@ def production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether supply covers each customer order completely, and which line holds it up."""
-    due = F.col("dispatch_date")
-    blocker = F.when(F.col("open_quantity") > 0, F.struct(due.isNull(), due, "line"))
+    urgency = "struct(dispatch_date IS NULL, dispatch_date, line)"
     return (
         allocate_supply_to_orders(spark, data_dir)
-        .groupBy("snapshot_date", *ORDER_KEYS)
-        .agg(F.min(blocker).alias("blocker"))
-        .groupBy("snapshot_date", ORDER_NUMBER)
+        .groupBy(*ORDER_KEYS, "snapshot_date")
+        .agg(F.expr(f"min({urgency}) FILTER (WHERE open_quantity > 0) AS blocker"))
+        .groupBy(ORDER_NUMBER, "snapshot_date")
         .agg(
             F.expr("count(*) AS item_count"),
             F.expr("count(blocker) AS short_items"),
-            (F.count("blocker") == 0).alias("complete"),
-            F.min("blocker")["line"].alias("blocking_line"),
-            F.min("blocker")["dispatch_date"].alias("blocking_date"),
+            F.expr("min(blocker) AS blocker"),
+        )
+        .selectExpr(
+            "snapshot_date",
+            ORDER_NUMBER,
+            "item_count",
+            "short_items",
+            "short_items = 0 AS complete",
+            "blocker.line AS blocking_line",
+            "blocker.dispatch_date AS blocking_date",
         )
     )
 
@@ -75,26 +73,27 @@ def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     per_due_date = (
-        with_pool_keys(plan.needs)
-        .where(IS_GENERAL_POOL)
-        .groupBy(*POOL, "department", "export_site", "dispatch_date")
-        .agg(total("orders_quantity", "due"), total("safety_stock"))
+        with_pool_keys(plan.demand)
+        .where(f"{IS_GENERAL_POOL} AND dispatch_date IS NOT NULL")
+        .groupBy(*POOL, "department", "dispatch_date")
+        .agg(total("orders_quantity", "due"))
     )
-    # A pool now has one row per due date, and its rows already lie together after the last join.
+    levels = plan.targets.selectExpr("mat_number", "plant delivery_plant", "line", "safety_stock")
+    with_levels = skew_join(per_due_date, levels, ["mat_number", "delivery_plant", "line"], "left")
+
+    # A pool has one row per due date, and the join to its supply leaves those rows together.
     pool_key = list(dict.fromkeys([*STOCK_MATCH, *PLACE]))
-    pool = Window.partitionBy(*pool_key).orderBy(F.asc_nulls_last("dispatch_date"))
-    whole_pool = pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    supply = (F.col("stock_quantity") + F.col("transit_quantity")).cast(TOTAL)
+    until_then = Window.partitionBy(*pool_key).orderBy("dispatch_date").rowsBetween(*_SO_FAR)
+    supply = F.expr("stock_quantity + transit_quantity").cast(TOTAL)
     return (
-        with_pool_supply(per_due_date, plan.transit, plan.stock)
+        with_pool_supply(with_levels, plan.transit, plan.stock, plan.tables.departments)
         .withColumns(
             {
                 "supply": supply,
-                "safety_stock": F.sum("safety_stock").over(whole_pool).cast(TOTAL),
-                "balance": (supply - F.sum("due").over(pool.rowsBetween(*_SO_FAR))).cast(TOTAL),
+                "safety_stock": or_zero("safety_stock"),
+                "balance": (supply - F.sum("due").over(until_then)).cast(TOTAL),
             }
         )
-        .where(F.col("dispatch_date").isNotNull())
         .groupBy(*pool_key, "supply", "safety_stock")
         .agg(
             F.expr("min(dispatch_date) FILTER (WHERE balance < safety_stock) AS below_safety_date"),

@@ -137,7 +137,7 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     reported = (
         tables.safety_stock.dropna(subset=["mat_number", "plant", "stock_quantity"])
         .groupBy("mat_number", "plant")
-        .agg(first_known("stock_quantity", "reported_quantity"))
+        .agg(first_known("stock_quantity", "reported_quantity", "struct(source_row, department)"))
     )
     counted = (
         latest_snapshot(tables.stock)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from shortfall.sinks.table import StoredTable
-from shortfall.sources.schemas import schema_of
+from shortfall.sources.schemas import no_rows, schema_of
 from shortfall.storage import path_exists
 from shortfall.vocabulary import DEFAULT_HORIZONS, kpi_label, kpi_sources
 
@@ -27,8 +27,7 @@ def create_history(spark: SparkSession, path: str, schema: StructType) -> Stored
         raise ValueError("A history needs a run_date column")
     if path_exists(spark, f"{path}/{_COLUMNS_FOLDER}/_SUCCESS"):
         return open_history(spark, path)
-    empty = spark.read.schema(schema).parquet()
-    empty.write.mode("append").parquet(f"{path}/{_COLUMNS_FOLDER}")
+    no_rows(spark, schema).write.mode("append").parquet(f"{path}/{_COLUMNS_FOLDER}")
     return StoredTable(spark, path, schema, "run_date")
 
 

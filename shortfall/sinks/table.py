@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from shortfall.functions.text import padded_order_keys
 from shortfall.operators.joins import lacking_match
+from shortfall.sources.schemas import no_rows
 from shortfall.storage import checkpoint, path_exists
 from shortfall.vocabulary import ORDER_NUMBER
 
@@ -28,13 +29,25 @@ class StoredTable:
 
     Spark stages every write and commits it after the last task, so a lost executor or a failed
     task leaves the table as it was. A table takes one writer at a time.
+
+    Rows are rebalanced before they are written, which gives a small partition one file and splits
+    a large one over many tasks. ``rebalance=False`` spares that shuffle for rows that come grouped
+    by partition already, as they do from files of one day each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, *partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        *partition_by: str,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
@@ -42,8 +55,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows held now. The declared schema keeps a partition such as ``0420`` text."""
-        paths = [self.path] if self.exists() else []
-        rows = self.spark.read.schema(self.schema).parquet(*paths).selectExpr(*self._quoted())
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._quoted())
         # Spark files empty text under the partition for nulls.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         return rows.fillna("", texts) if texts else rows
@@ -74,9 +88,10 @@ class StoredTable:
             self.replace_partitions(kept.unionByName(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.selectExpr(*self._quoted()).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by)
+        rows = rows.selectExpr(*self._quoted())
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
 
     def _quoted(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]

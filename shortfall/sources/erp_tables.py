@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.operators.ordered import with_totals_before
+from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import Tables
 
 # Up to this rank a page bound comes from a top-k pass; beyond it the keys are numbered.
@@ -19,20 +20,23 @@ def read_table(
     condition: Column | str | None = None,
     skip: int = 0,
     take: int = 0,
+    key: str = "source_row",
 ) -> DataFrame:
-    """Read ``fields`` of the named table. Fields and condition are pushed down to the scan.
+    """Read ``fields`` of an input table, or of any table or view in Spark's catalog.
 
-    ``skip`` and ``take`` choose a page of the matching rows as in ``page_of``.
+    Fields and condition are pushed down to the scan. ``skip`` and ``take`` choose a page of the
+    matching rows as in ``page_of``.
 
     Raises:
         ValueError: The table or one of the fields does not exist.
     """
-    rows = tables[name]
+    in_catalog = name not in SCHEMAS and tables.spark.catalog.tableExists(name)
+    rows = tables.spark.table(name) if in_catalog else tables[name]
     if unknown := [field for field in fields if field not in rows.columns]:
         raise ValueError(f"Table {name} has no field {', '.join(unknown)}")
     if condition is not None:
         rows = rows.where(condition)
-    return page_of(rows, skip, take).select(*fields)
+    return page_of(rows, skip, take, key).select(*fields)
 
 
 def page_of(rows: DataFrame, skip: int, take: int, key: str = "source_row") -> DataFrame:

@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.sources.schemas import SCHEMAS
+from shortfall.sources.schemas import SCHEMAS, no_rows, schema_of
 
 # The headers of the business system's order export, with the columns that they fill.
 ORDER_HEADERS = {
@@ -42,7 +42,7 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class _Layout(NamedTuple):
-    headers: tuple[str, ...]
+    fields: tuple[str, ...]
     ends_with_crlf: bool
 
 
@@ -68,12 +68,11 @@ def read_order_exports(spark: SparkSession, folder: str, day: date | None = None
     if not layouts:
         if day is not None:
             raise FileNotFoundError(f"There is no order export for {day} in {folder}")
-        return spark.read.schema(SCHEMAS["open_orders"]).parquet()
+        return no_rows(spark, SCHEMAS["open_orders"])
 
     parts = []
     for layout, files in layouts.items():
-        schema = ", ".join(f"field_{index} string" for index in range(len(layout.headers)))
-        rows = reader().csv(folder, schema, multiLine=True, **CSV_FORMAT)
+        rows = reader().csv(folder, schema_of(*layout.fields), multiLine=True, **CSV_FORMAT)
         if len(layouts) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(files))
         parts.append(_by_header(rows, layout, day))
@@ -115,14 +114,19 @@ def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
         headers = tuple(next(csv.reader([line.lstrip(_BYTE_ORDER_MARK)], delimiter=";")))
         if missing := [header for header in ORDER_HEADERS if header not in headers]:
             raise ValueError(f"Order export {file} lacks the headers {missing}")
-        layouts.setdefault(_Layout(headers, line.endswith("\r")), []).append(file)
+        # Unknown headers may be blank or repeated, so their fields are named by position.
+        fields = tuple(
+            header if header in ORDER_HEADERS and header not in headers[:index] else f"_{index}"
+            for index, header in enumerate(headers)
+        )
+        layouts.setdefault(_Layout(fields, line.endswith("\r")), []).append(file)
     return layouts
 
 
 def _by_header(rows: DataFrame, layout: _Layout, day: date | None) -> DataFrame:
-    fields = [f"field_{index}" for index in range(len(layout.headers))]
+    fields = [f"`{name}`" for name in layout.fields]
     if layout.ends_with_crlf:
-        is_blank_line = f"field_0 <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL"
+        is_blank_line = f"{fields[0]} <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL"
         rows = rows.where(f"NOT ({is_blank_line})")
         # A carriage return that ends a record is taken for part of the line end.
         fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
@@ -133,7 +137,7 @@ def _by_header(rows: DataFrame, layout: _Layout, day: date | None) -> DataFrame:
         (named_day if day is None else F.lit(day)).alias("snapshot_date"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         *[
-            F.expr(f"nullif({fields[layout.headers.index(header)]}, '') AS {column}")
+            F.expr(f"nullif({fields[layout.fields.index(header)]}, '') AS {column}")
             for header, column in ORDER_HEADERS.items()
         ],
     )

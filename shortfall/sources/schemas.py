@@ -1,5 +1,6 @@
 """Declared schemas of the input tables. Identifiers are text: leading zeros matter."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -21,6 +22,12 @@ def schema_of(*columns: str | tuple[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in pairs])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, which Spark removes from any plan that uses it."""
+    columns = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
+
+
 SOURCE_ROW = ("source_row", LongType())
 SNAPSHOT_DATE = ("snapshot_date", DateType())
 _TEXTS = ArrayType(StringType())

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from shortfall.operators.joins import skew_join
+from shortfall.operators.joins import broadcast_if_small
 from shortfall.sources import xlsx
 from shortfall.sources.schemas import SCHEMAS
-from shortfall.storage import checkpoint
+from shortfall.storage import checkpoint, write_out
+from shortfall.vocabulary import QUANTITY
 
 # The sheet that the business system exports to, and its headers for each kind of export.
 EXPORT_SHEET = "Exported data"
@@ -135,29 +136,35 @@ def read_workbook_exports(
         ValueError: A workbook lies in the folder twice, or its name does not say what it holds.
     """
     files = workbook_files(spark, folder)
-    names = _choose(files.inputFiles(), only)
+    chosen = _choose(files.inputFiles(), only)
     if only is not None:
-        files = files.where(F.col("_metadata.file_name").isin(names))
+        files = files.where(F.col("_metadata.file_name").isin(list(chosen.values())))
     headers_by_kind = " ".join(
         f"WHEN '{kind}' THEN array{tuple(headers)}" for kind, headers in WORKBOOK_HEADERS.items()
     )
     headers = F.expr(f"CASE export_kind {headers_by_kind} END")
     kept = (*EXPORT, "export", "part")
     rows = checkpoint(read_sheets(_describe(files), EXPORT_SHEET, headers, *kept))
+    is_split = len({export for export, _ in chosen}) < len(chosen)
+    placed = _number_through_parts(rows) if is_split else rows.selectExpr("*", "row AS source_row")
+    return {kind: _typed(placed, kind) for kind in WORKBOOK_HEADERS}
+
 
+def _number_through_parts(rows: DataFrame) -> DataFrame:
+    """Add ``source_row``: the row in its workbook plus the rows of the export's earlier parts."""
     parts_so_far = Window.partitionBy("export").orderBy("part")
-    parts = (
+    parts = write_out(
         rows.groupBy("export", "part")
         .agg(F.expr("max(row) AS part_rows"))
-        .withColumn("rows_so_far", F.sum("part_rows").over(parts_so_far))
+        .withColumn("rows_before", F.sum("part_rows").over(parts_so_far) - F.col("part_rows"))
     )
-    placed = skew_join(rows, checkpoint(parts), ["export", "part"])
-    return {kind: _typed(placed, kind) for kind in WORKBOOK_HEADERS}
+    placed = rows.join(broadcast_if_small(parts), ["export", "part"])
+    return placed.selectExpr("*", "rows_before + row AS source_row")
 
 
-def _choose(locations: list[str], only: Collection[Export] | None) -> list[str]:
-    """Check the folder's listing, and return the names of the wanted workbooks."""
-    chosen: dict[tuple[Export, int], str] = {}
+def _choose(locations: list[str], only: Collection[Export] | None) -> dict[tuple[Export, int], str]:
+    """Check the folder's listing, and return the wanted workbooks' names by export and part."""
+    chosen = {}
     for location in locations:
         name = location.rpartition("/")[2]
         export, part = _identify(unquote(name))
@@ -170,7 +177,7 @@ def _choose(locations: list[str], only: Collection[Export] | None) -> list[str]:
         chosen[export, part] = name
     if missing := set(only or ()) - {export for export, _ in chosen}:
         raise FileNotFoundError(f"No workbook for {', '.join(sorted(map(str, missing)))}")
-    return list(chosen.values())
+    return chosen
 
 
 def _identify(name: str) -> tuple[Export | None, int]:
@@ -201,19 +208,17 @@ def _describe(files: DataFrame) -> DataFrame:
 
 
 def _typed(placed: DataFrame, kind: str) -> DataFrame:
+    schema, is_own = SCHEMAS[kind], f"export_kind = '{kind}'"
     values = {
-        "source_row": "rows_so_far - part_rows + row",
+        "source_row": "source_row",
         "snapshot_date": "snapshot_date",
         **dict.fromkeys(OWNER_COLUMNS.values(), "export_owner"),
-        # Spark may run a cast before the filter below, so it must not see other kinds' cells.
-        **{
-            column: f"if(export_kind = '{kind}', cells[{index}], NULL)"
-            for index, column in enumerate(WORKBOOK_HEADERS[kind].values())
-        },
     }
-    return placed.where(f"export_kind = '{kind}'").selectExpr(
-        *[
-            f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in SCHEMAS[kind]
-        ]
-    )
+    for index, column in enumerate(WORKBOOK_HEADERS[kind].values()):
+        cell = values[column] = f"cells[{index}]"
+        if schema[column].dataType == QUANTITY:
+            message = f"format_string('%s, row %d: %s is not a quantity', export, row, {cell})"
+            # Spark may evaluate this before the filter below, so it must spare other kinds.
+            complaint = f"if({is_own} AND {cell} IS NOT NULL, raise_error({message}), NULL)"
+            values[column] = f"coalesce(try_cast({cell} AS {QUANTITY.simpleString()}), {complaint})"
+    return placed.where(is_own).selectExpr(*[f"{values[name]} AS {name}" for name in schema.names])

@@ -65,6 +65,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a folder, as opposed to a file or nothing."""
+    system, path = _locate(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,5 @@
 """Read landing folders as streams and run streaming jobs."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.types import LongType, StructType
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import table_path
+from shortfall.storage import is_folder
 
 # Bounds the work that a failed batch has to repeat.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -25,8 +25,12 @@ def read_landing(
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream. A pattern is used because the table may be a single file."""
-    return read_landing(spark, re.sub(r"t$", "[t]", table_path(data_dir, table)), table)
+    """An input table as a stream of the files that it holds and gains."""
+    path = table_path(data_dir, table)
+    if not is_folder(spark, path):
+        # A stream cannot name a single file, but it can name a pattern that matches only that.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return read_landing(spark, path, table)
 
 
 class BatchLog(StoredTable):
@@ -37,7 +41,7 @@ class BatchLog(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, *partition_by: str):
         stamped = StructType(list(schema)).add("batch_id", LongType())
-        super().__init__(spark, path, stamped, *partition_by, "batch_id")
+        super().__init__(spark, path, stamped, *partition_by, "batch_id", rebalance=False)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""

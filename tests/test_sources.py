@@ -24,6 +24,12 @@ def test_unknown_or_absent_tables_are_errors(spark, example_dir):
         read_table(Tables(spark, example_dir), "order_items", ["delivery_plant", "colour"])
 
 
+def test_a_view_in_the_catalog_can_be_read_too(spark):
+    spark.range(10).createOrReplaceTempView("deliveries")
+    rows = read_table(Tables(spark), "deliveries", ["id"], "id > 5", take=2, key="id")
+    assert tuples(rows) == [(6,), (7,)]
+
+
 def test_a_page_counts_only_the_rows_that_match(spark, example_dir):
     rows = read_table(
         Tables(spark, example_dir),

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shortfall import Tables
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.tables import table_path
 from shortfall.statements import statement
 from shortfall.streaming.erp import item_changes_job, record_quality_job
 from shortfall.streaming.item_tracker import item_tracker_job
-from shortfall.streaming.landing import read_landing
+from shortfall.streaming.landing import read_landing, stream_table
 from shortfall.streaming.orders import kpi_history_job, line_demand_job, order_intake_job
 from shortfall.streaming.reserved_stock import reserved_stock_job
 from tests.builders import EXAMPLE_KPIS, arrow_table, worked_example
@@ -68,6 +69,13 @@ def test_job_reaches_the_batch_result(spark, tmp_path, awkward_dir, monkeypatch,
     assert_matches_sql(job.result(), statement(result), awkward_dir)
 
 
+def test_a_table_that_is_partitioned_by_day_can_be_streamed(spark, tmp_path, awkward_dir):
+    orders = Tables(spark, awkward_dir).open_orders
+    orders.write.partitionBy("snapshot_date").parquet(table_path(str(tmp_path), "open_orders"))
+    job = item_tracker_job(stream_table(spark, str(tmp_path), "open_orders"), str(tmp_path / "job"))
+    assert_matches_sql(job.catch_up(), statement("tracked_items"), awkward_dir)
+
+
 def test_intake_accounts_for_every_row(spark, tmp_path, example_dir):
     for number in range(DELIVERIES):
         deliver(example_dir, "open_orders", tmp_path / "landing", number)

@@ -109,7 +109,7 @@ def test_a_faulty_workbook_is_an_error(spark, tmp_path, name, options, complaint
 
 def test_text_in_place_of_a_quantity_is_an_error(spark, tmp_path):
     write_workbook(tmp_path / "kanban.xlsx", "kanban", [{"num_of_containers": "two"}])
-    with pytest.raises(Exception, match="two"):
+    with pytest.raises(Exception, match="kanban, row 1: two is not a quantity"):
         read_workbook_exports(spark, str(tmp_path))["kanban"].collect()
 
 
