@@ -68,6 +68,6 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Fit k-means, starting afresh in the rare case that a segment ends up empty."""
     for seed in _SEEDS:
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
-        if all(model.summary.clusterSizes):
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

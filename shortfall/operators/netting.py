@@ -42,7 +42,7 @@ LABELS = (
 
 IS_MADE_TO_STOCK = f"special_stock_indicator = '{GENERAL_STOCK}'"
 
-_COPIES_PER_ARRAY = 10_000
+_COPIES_PER_BLOCK = 10_000
 
 
 def order_quantities(horizons: tuple[int, ...]) -> list[str]:
@@ -191,10 +191,11 @@ def netting_total(quantity: str, name: str | None = None) -> Column:
 
 
 def spell_out(netting: DataFrame) -> DataFrame:
-    """One row per copy. Copies are made in blocks, so no array grows with their number."""
-    block = _COPIES_PER_ARRAY
+    """One row per copy. Copies are dealt out in blocks, so many tasks share a huge number."""
+    block = _COPIES_PER_BLOCK
     return (
         netting.selectExpr("*", f"explode(sequence(0L, copies - 1, {block}L)) AS done")
+        .repartition("mat_number", "snapshot_date", *ORDER_KEYS, "orders_quantity", "done")
         .selectExpr("*", f"explode(sequence(1L, least(copies - done, {block}L))) AS copy")
         .drop("copies", "done", "copy")
     )

@@ -25,9 +25,10 @@ def create_history(spark: SparkSession, path: str, schema: StructType) -> Stored
     """Start an empty history with these columns. One that exists already is left as it is."""
     if "run_date" not in schema.names:
         raise ValueError("A history needs a run_date column")
-    if path_exists(spark, f"{path}/{_COLUMNS_FOLDER}/_SUCCESS"):
+    columns = f"{path}/{_COLUMNS_FOLDER}"
+    if path_exists(spark, columns) and spark.read.schema(schema).parquet(columns).inputFiles():
         return open_history(spark, path)
-    no_rows(spark, schema).write.mode("append").parquet(f"{path}/{_COLUMNS_FOLDER}")
+    no_rows(spark, schema).write.mode("append").parquet(columns)
     return StoredTable(spark, path, schema, "run_date")
 
 

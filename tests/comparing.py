@@ -1,9 +1,9 @@
 """Compare Spark results with SQL run by DuckDB over the same Parquet files."""
 
-import math
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,8 +35,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must be equal; doubles may differ in their last digits."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
-    ours, theirs = tuples(actual), tuples(expected)
-    if len(ours) != len(theirs) or not all(map(_same_row, ours, theirs)):
+    if not all(map(_same_values, _sorted(actual).columns, _sorted(expected).columns)):
+        ours, theirs = tuples(actual), tuples(expected)
         extra, lacking = Counter(ours) - Counter(theirs), Counter(theirs) - Counter(ours)
         raise AssertionError(
             f"{len(ours)} rows for {len(theirs)} expected\n"
@@ -52,8 +52,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
-def _same_row(ours: tuple, theirs: tuple) -> bool:
-    return ours == theirs or all(
-        a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b))
-        for a, b in zip(ours, theirs)
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _same_values(ours: pa.ChunkedArray, theirs: pa.ChunkedArray) -> bool:
+    if not pa.types.is_floating(ours.type):
+        return ours.equals(theirs.cast(ours.type))
+    return ours.is_null().equals(theirs.is_null()) and np.allclose(
+        ours.drop_null(), theirs.drop_null(), rtol=1e-9, atol=0
     )

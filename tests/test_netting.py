@@ -155,11 +155,14 @@ def test_copies_on_all_sides_are_totalled_without_being_multiplied_out(spark, tm
     assert kpis_of(spark, tmp_path, tables) == (rows + more, *[kpi + 4 * more for kpi in kpis])
 
 
-def test_spelling_out_gives_one_row_per_copy(spark):
-    counts = [1, 9_999, 10_000, 10_001, 25_000]
-    rows = spark.range(1).select(F.explode(F.lit(counts)).alias("copies"))
+def test_spelling_out_gives_one_row_per_copy_and_shares_the_work(spark, example_dir, as_if_large):
+    counts = [1, 9_999, 10_000, 10_001, 250_000]
+    one_row = ProductionPlan.from_folder(spark, example_dir).netting.where("mat_number = '800002'")
+    rows = one_row.withColumn("copies", F.explode(F.lit(counts)))
     spelled = spell_out(rows.withColumn("wanted", F.col("copies")))
-    assert tuples(spelled.groupBy("wanted").count()) == [(count, count) for count in counts]
+    per_task = spelled.groupBy("wanted", F.spark_partition_id()).count().collect()
+    assert [sum(n for wanted, _, n in per_task if wanted == count) for count in counts] == counts
+    assert max(n for _, _, n in per_task) < counts[-1] / 2
 
 
 def test_a_line_alone_has_the_kpis_it_has_among_others(spark, awkward_dir):
