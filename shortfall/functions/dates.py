@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 FRIDAY = 4
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def working_day_cutoff(day: str, horizon: int) -> str:
     """SQL for the ``horizon``-th Monday-to-Friday day after ``day``, without holidays.
@@ -31,12 +29,6 @@ def week_start(day: str) -> Column:
     return F.expr(f"date_sub({day}, weekday({day}))")
 
 
-def utc_hour(moment: str) -> Column:
-    """The start of a timestamp's UTC hour, whatever the session's time zone."""
-    micros = f"unix_micros({moment})"
-    return F.expr(f"timestamp_micros({micros} - pmod({micros}, {_MICROS_PER_HOUR}))")
-
-
 def utc_date(moment: str) -> Column:
     """A timestamp's UTC date, whatever the session's time zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({moment}) / 86400)))")

@@ -90,6 +90,7 @@ def run_department(
         **read_workbook_exports(tables.spark, exports, workbooks),
     )
     plan = ProductionPlan(inputs, horizons, [run_date]).for_department(department)
+    plan = plan.with_orders_prepared_once()
     check_routes(plan)
     return _publish(plan, outputs)
 
@@ -112,6 +113,7 @@ def run_all_departments(
     if run_date is not None and run_date not in days:
         raise FileNotFoundError(f"There is no order export for {run_date}")
     plan = ProductionPlan(tables, horizons, [run_date] if run_date else days[-1:])
+    plan = plan.with_orders_prepared_once()
     try:
         check_routes(plan)
     except MissingRoutesError as refusal:

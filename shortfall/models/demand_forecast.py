@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.timelines import daily_ordered, on_first_day
+from shortfall.models.arrivals import first_arrivals, overall_pace
+from shortfall.operators.timelines import daily_ordered
 from shortfall.sources.tables import Tables
-from shortfall.storage import checkpoint
-from shortfall.vocabulary import ORDER_KEYS
 
 _WEEK = timedelta(days=7)
 
@@ -31,12 +30,7 @@ def forecast_material_demand(
 
     The forecast uses only earlier snapshots. ``last_week_quantity`` is the naive alternative.
     """
-    arrivals = checkpoint(
-        daily_ordered(Tables(spark, data_dir).open_orders)
-        .groupBy(*ORDER_KEYS, "mat_number")
-        .agg(F.expr("min(snapshot_date) AS day"), on_first_day("orders_quantity").alias("quantity"))
-        .drop(*ORDER_KEYS)
-    )
+    arrivals = first_arrivals(daily_ordered(Tables(spark, data_dir).open_orders), "mat_number")
     errors = [F.sum(F.abs(_forecast(gap) - F.col("actual_quantity"))) for gap in _MEDIAN_GAPS]
     backtest = _material_rates(arrivals, week_start - _WEEK).agg(*errors).first()
     gap, _ = min(zip(_MEDIAN_GAPS, backtest), key=lambda trial: trial[1] or 0.0)
@@ -53,26 +47,8 @@ def _forecast(median_gap: float) -> Column:
 
 
 def _material_rates(arrivals: DataFrame, week_start: date) -> DataFrame:
-    """Per material known before ``week_start``: its ``weekly_items`` and ``item_size`` until then.
-
-    The earliest snapshot is a backlog of unknown age. It helps to tell how orders divide among
-    materials, but only later snapshots tell how fast they come in.
-    """
-    day, quantity = F.col("day"), F.col("quantity")
-    known = day < week_start
-    log_size = F.log(quantity)
-    per_day = (
-        arrivals.where(known)
-        .groupBy(day)
-        .agg(F.expr("count(*) AS items"), F.sum(log_size).alias("log_sizes"))
-    )
-    overall = per_day.selectExpr(
-        """struct(
-            sum(log_sizes) / sum(items) AS log_size,
-            try_divide(7 * (1 - min_by(items, day) / sum(items)), datediff(max(day), min(day)))
-                AS weekly_share
-        )"""
-    )
+    """Per material known before ``week_start``: its ``weekly_items`` and ``item_size`` so far."""
+    known, log_size = F.col("day") < week_start, F.log("quantity")
 
     def week_from(start: date, name: str) -> Column:
         return total(f"if(datediff(day, DATE '{start}') BETWEEN 0 AND 6, quantity, 0)", name)
@@ -87,10 +63,10 @@ def _material_rates(arrivals: DataFrame, week_start: date) -> DataFrame:
             week_from(week_start, "actual_quantity"),
         )
         .where("items > 0")
-        .withColumn("overall", overall.scalar())
+        .withColumn("overall", overall_pace(arrivals.where(known)))
         .selectExpr(
             "*",
-            "items * coalesce(overall.weekly_share, 0) AS weekly_items",
+            "7 * items * overall.daily_share AS weekly_items",
             # The log-normal mean, with its spread capped so that one typing error cannot own it.
             f"""exp(
                 (log_sizes + {_PRIOR_ITEMS} * overall.log_size) / (items + {_PRIOR_ITEMS})

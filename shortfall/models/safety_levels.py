@@ -5,16 +5,23 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.functions.quantities import or_zero
+from shortfall.functions.quantities import or_zero, total
+from shortfall.models.arrivals import first_arrivals, overall_pace
 from shortfall.models.transit_days import trips_seen_from_start
 from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.routes import ROUTE, TRAVEL_DAYS
-from shortfall.operators.timelines import on_first_day
 from shortfall.plans.production import ProductionPlan
-from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS, TOTAL, shortage_column
+from shortfall.vocabulary import ORDER_KEYS, TOTAL, shortage_column
 
 _PLACE = ["mat_number", "delivery_plant"]
 
+# Weights of prior beliefs, in order items: a plant that has had no order for a material that sells
+# may still get one, and a material's size and spread resemble those of all materials.
+_PRIOR_ARRIVALS = 0.5
+_PRIOR_SIZES = 1
+_PRIOR_SPREADS = 20
+
 
 def recommend_safety_levels(
     spark: SparkSession,
@@ -27,7 +34,8 @@ def recommend_safety_levels(
     The level covers the variation of demand over a replenishment: ``z * sqrt(L * var(D) +
     mean(D)^2 * var(L))`` for daily demand ``D`` and lead time ``L``, which is ``production_days``
     plus the observed transit. ``z`` rises from the lower to the higher of ``service_levels``
-    with the share of days on which the material was urgently short there.
+    with the share of days on which the material was urgently short there. ``order_items`` tells
+    how many order items a recommendation rests on.
     """
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=[3])
     return recommend_levels(plan, service_levels, production_days)
@@ -38,24 +46,20 @@ def recommend_levels(
 ) -> DataFrame:
     """As ``recommend_safety_levels``; urgent means within the plan's shortest horizon."""
     low, high = map(NormalDist().inv_cdf, service_levels)
-    current = plan.targets.groupBy("mat_number", F.col("plant").alias("delivery_plant")).agg(
-        F.expr("max(safety_stock) AS current_level")
-    )
     short = (
-        plan.netting.where(F.col("special_stock_indicator") == GENERAL_STOCK)
-        .where(F.col(shortage_column(min(plan.horizons))) > 0)
+        plan.netting.where(f"{IS_MADE_TO_STOCK} AND {shortage_column(min(plan.horizons))} > 0")
         .groupBy(*_PLACE)
         .agg(F.count_distinct("snapshot_date").alias("short_days"))
     )
     snapshots = F.greatest(F.size(plan.calendar), F.lit(1))
     evidence = (
         _with_transit(_daily_demand(plan), plan)
-        .join(current, _PLACE, "full")
         .join(short, _PLACE, "left")
         .select(
             *_PLACE,
-            or_zero("daily_demand").alias("daily_demand"),
-            F.sqrt(or_zero("daily_variance")).alias("demand_deviation"),
+            "order_items",
+            "daily_demand",
+            "demand_deviation",
             (production_days + or_zero("transit_days")).alias("lead_days"),
             or_zero("transit_deviation").alias("lead_deviation"),
             (or_zero("short_days") / snapshots).alias("short_share"),
@@ -70,38 +74,60 @@ def recommend_levels(
 
 
 def _daily_demand(plan: ProductionPlan) -> DataFrame:
-    """Mean and variance of a day's new make-to-stock orders, and the site that makes most.
+    """Mean and deviation of a day's new orders, wherever there are orders or a ``current_level``.
 
-    Items are taken to arrive independently, so the variance per day is the sum of their squared
-    sizes over the days observed. The backlog of the earliest snapshot is not new demand.
+    Items are taken to arrive independently. A single plant sees too few of them, so their sizes
+    are learned over all plants of a material.
     """
-    calendar = F.col("calendar")
-    observed_days = F.datediff(F.array_max(calendar), F.array_min(calendar))
-    quantity = F.col("quantity")
+    daily = (
+        plan.prepared.where(f"{IS_MADE_TO_STOCK} AND orders_quantity > 0 AND delivery_plant <> ''")
+        .groupBy(*ORDER_KEYS, "mat_number", *ROUTE, "snapshot_date")
+        .agg(total("orders_quantity"))
+    )
+    arrivals = first_arrivals(daily, "mat_number", *ROUTE)
+    ordered = arrivals.groupBy(*_PLACE).agg(
+        F.expr("count(*) AS order_items"),
+        F.mode("production_site", deterministic=True).alias("production_site"),
+    )
+    sizes = arrivals.groupBy("mat_number").agg(
+        F.expr("count(*) AS items"),
+        F.expr("sum(ln(quantity)) AS log_sizes"),
+        F.expr("count(*) * var_pop(ln(quantity)) AS log_squares"),
+        *[F.expr(f"avg(pow(quantity, {power})) AS moment_{power}") for power in (1, 2)],
+    )
+    usual_spread = sizes.selectExpr("coalesce(try_divide(sum(log_squares), sum(items - 1)), 0)")
+    current = plan.targets.groupBy("mat_number", F.col("plant").alias("delivery_plant")).agg(
+        F.expr("max(safety_stock) AS current_level")
+    )
+
+    rate = f"(order_items + {_PRIOR_ARRIVALS}) * overall.daily_share"
     return (
-        plan.prepared.where(F.col("special_stock_indicator") == GENERAL_STOCK)
-        .where("orders_quantity > 0 AND delivery_plant <> ''")
-        .groupBy("mat_number", *ROUTE, *ORDER_KEYS, "snapshot_date")
-        .agg(F.sum("orders_quantity").cast("double").alias("quantity"))
-        .groupBy("mat_number", *ROUTE, *ORDER_KEYS)
-        .agg(F.expr("min(snapshot_date) AS day"), on_first_day(quantity).alias("quantity"))
-        .where(F.col("day") > F.array_min(plan.calendar))
-        .groupBy(*_PLACE)
-        .agg(
-            F.sum(quantity).alias("ordered"),
-            F.sum(quantity * quantity).alias("squares"),
-            F.mode("production_site", deterministic=True).alias("production_site"),
-        )
-        .withColumn("calendar", plan.calendar)
-        .select(
-            "mat_number",
-            *ROUTE,
-            (F.col("ordered") / observed_days).alias("daily_demand"),
-            (F.col("squares") / observed_days).alias("daily_variance"),
+        ordered.join(current, _PLACE, "full")
+        .join(sizes, "mat_number", "left")
+        .fillna({"order_items": 0})
+        .withColumns({"overall": overall_pace(arrivals), "usual_spread": usual_spread.scalar()})
+        .withColumns(
+            {
+                "daily_demand": or_zero(f"{rate} * {_size_moment(1)}"),
+                "demand_deviation": or_zero(f"sqrt({rate} * {_size_moment(2)})"),
+            }
         )
     )
 
 
+def _size_moment(power: int) -> str:
+    """SQL for the mean of a material's item size raised to ``power``.
+
+    With few items this follows a log-normal fit that leans on all materials. The observed mean
+    takes over as items add up, but never beyond the fit, so a typing error cannot inflate it.
+    """
+    log_size = f"(log_sizes + {_PRIOR_SIZES} * overall.log_size) / (items + {_PRIOR_SIZES})"
+    spread = f"(log_squares + {_PRIOR_SPREADS} * usual_spread) / (items - 1 + {_PRIOR_SPREADS})"
+    fitted = f"exp({power} * {log_size} + {power**2 / 2} * {spread})"
+    observed = f"least(moment_{power}, {fitted})"
+    return f"(items * {observed} + {_PRIOR_SPREADS} * {fitted}) / (items + {_PRIOR_SPREADS})"
+
+
 def _with_transit(demand: DataFrame, plan: ProductionPlan) -> DataFrame:
     """Add the route's observed transit time, or that of its timetable if no trip was seen."""
     trips = (

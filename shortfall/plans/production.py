@@ -26,6 +26,7 @@ from shortfall.operators.snapshots import calendar_of, fixed_calendar
 from shortfall.operators.supply import department_stock, transit_supply
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Tables
+from shortfall.storage import checkpoint
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
@@ -73,6 +74,18 @@ class ProductionPlan:
         )
         return ProductionPlan(tables, self.horizons, self.days)
 
+    def with_orders_prepared_once(self) -> ProductionPlan:
+        """The same plan with its orders prepared now, for a job that checks and then nets them.
+
+        The ERP's items include all closed ones and so outweigh a day's orders. This way they are
+        joined once instead of twice.
+        """
+        plan = ProductionPlan(self.tables, self.horizons, self.days)
+        plan.prepared = checkpoint(self.prepared)
+        on_lines = assign_lines(plan.prepared, self.tables.production_lines)
+        plan.demand = split_by_horizon(on_lines, self.horizons)
+        return plan
+
     @cached_property
     def calendar(self) -> Column:
         """The snapshot dates that are netted, as a sorted array."""

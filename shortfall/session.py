@@ -4,28 +4,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; speed and the handling of hot keys do.
-RECOMMENDED_SETTINGS = {
+# Results do not depend on any of these settings; speed and the handling of hot keys do.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.ui.enabled": "false",
+}
+QUERY_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(
     app_name: str = "shortfall", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or fetch the session. ``settings`` add to and override the recommended ones."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """Start or fetch the session.
+
+    ``settings`` override the startup settings. The query defaults apply only where neither they
+    nor the cluster's configuration say otherwise.
+    """
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
+    for key, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def single_machine_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from shortfall.functions.dates import utc_date, utc_hour
+from shortfall.functions.dates import utc_date
 from shortfall.operators.erp import (
     IS_COMPLETE_ITEM_READ,
     RECORD_LAYOUTS,
@@ -78,16 +78,15 @@ def record_quality_job(records: DataFrame, folder: str) -> StreamJob:
         ]
     )
     counts = (
-        records.select(
-            utc_hour("pulled_at").alias("hour_start"), "table_name", fields.alias("fields")
-        )
-        .groupBy(*key)
+        records.withColumn("fields", fields)
+        .groupBy(F.window("pulled_at", "1 hour"), "table_name")
         .agg(
             F.expr("count(*) AS records"),
             F.count_if(F.col("fields").isNull()).alias("empty_records"),
             F.count_if(F.col("fields") < expected).alias("short_records"),
             F.count_if(F.col("fields") > expected).alias("long_records"),
         )
+        .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
         .withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     )
     table = StoredTable(records.sparkSession, f"{folder}/record_quality", counts.schema, "month")

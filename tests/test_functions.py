@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shortfall.functions.dates import utc_date, utc_hour, week_start, working_day_cutoff
+from shortfall.functions.dates import utc_date, week_start, working_day_cutoff
 from shortfall.functions.text import day_first_date, if_blank, locale_number, strip, zero_pad
 
 
@@ -108,11 +108,8 @@ def test_weeks_start_on_monday(spark):
     assert apply(spark, week_start("value"), days, pa.date32()) == [date(2026, 6, 15), days[1]]
 
 
-def test_utc_parts_ignore_the_session_time_zone(spark, configure):
+def test_utc_dates_ignore_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     moments = [datetime(2026, 6, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 22, 1, tzinfo=UTC)]
     kind = pa.timestamp("us", "UTC")
     assert apply(spark, utc_date("value"), moments, kind) == [each.date() for each in moments]
-    assert apply(spark, utc_hour("value"), moments, kind) == [
-        each.replace(minute=0) for each in moments
-    ]

@@ -8,12 +8,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from shortfall import ProductionPlan, Tables
 from shortfall.models.anomalies import detect_order_anomalies
 from shortfall.models.date_slip import predict_date_slip
 from shortfall.models.demand_forecast import forecast_material_demand
-from shortfall.models.safety_levels import recommend_safety_levels
+from shortfall.models.safety_levels import recommend_levels, recommend_safety_levels
 from shortfall.models.segments import segment_materials
 from shortfall.models.transit_days import learn_medians, predict_transit_days
+from shortfall.operators.snapshots import snapshot_dates
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import table_path
 from shortfall.statements import statement
@@ -28,7 +30,7 @@ from tests.builders import (
     worked_example,
     write_tables,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, run_sql
 
 FIRST_DAY = date(2026, 6, 1)
 
@@ -192,6 +194,30 @@ def test_recommended_levels_give_their_service_on_held_out_demand(spark, tmp_pat
     assert (levels["800003"].current_level, levels["800003"].change) == (7, -7)
 
 
+def test_levels_learned_early_serve_later_orders_better_than_current_ones(spark, medium_dir):
+    tables, cutoff = Tables(spark, medium_dir), date(2026, 6, 15)
+    early = [day for day in snapshot_dates(tables.open_orders) if day <= cutoff]
+    levels = recommend_levels(ProductionPlan(tables, [3], early), (0.90, 0.98), 3.0).toPandas()
+    sql = f"""
+        SELECT mat_number, delivery_plant, orders_quantity::DOUBLE AS ordered,
+            snapshot_date - DATE '{cutoff}' AS days_later
+        FROM ({statement("prepare_open_orders")})
+        WHERE special_stock_indicator = 'general_stock' AND orders_quantity > 0
+        QUALIFY days_later > 0
+            AND snapshot_date = min(snapshot_date) OVER (PARTITION BY {", ".join(ORDER_KEYS)})"""
+    place = ["mat_number", "delivery_plant"]
+    later = levels.merge(run_sql(sql, medium_dir).to_pandas())
+    within_lead = later[later.days_later <= later.lead_days.round()].groupby(place).ordered.sum()
+    ordered = levels.join(within_lead, on=place).ordered.fillna(0)
+    surprise = ordered - levels.daily_demand * levels.lead_days
+
+    recommended = levels.recommended_level.astype(float)
+    current = levels.current_level.astype(float).fillna(0)
+    same_stock = current * recommended.sum() / current.sum()
+    assert 0.90 <= np.mean(surprise <= recommended) <= 0.98
+    assert (surprise - recommended).clip(0).sum() < (surprise - same_stock).clip(0).sum()
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "example_dir"])
 def test_open_ended_models_cope_with_any_tables(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

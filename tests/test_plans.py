@@ -102,7 +102,9 @@ def test_a_table_read_pushes_down_its_condition(spark, small_dir, whole_plans):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, touchy_skew_handling):
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) key", "md5(string(id)) text")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS text"
+    )
     sizes = rows.groupBy("key").count()
 
     def splits(joined: DataFrame) -> bool:
@@ -118,7 +120,7 @@ def test_an_order_item_with_most_rows_is_split_in_every_join(
     tables = Tables(spark, small_dir)
     hot = ProductionPlan(tables).demand.select(*tables.open_orders.columns).first().asDict()
     copies = (
-        spark.range(40_000)
+        spark.range(40_000, numPartitions=8)
         .withColumns({name: F.lit(value) for name, value in hot.items()})
         .withColumn("orders_quantity", F.col("id"))
         .to(tables.open_orders.schema)

@@ -9,7 +9,13 @@ import pytest
 from shortfall import Tables
 from shortfall.sources import erp_tables
 from shortfall.sources.erp_tables import page_of, read_table
-from shortfall.storage import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from shortfall.storage import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    scratch_folder,
+    shared_folder,
+    write_out,
+)
 from tests.comparing import tuples
 
 
@@ -85,3 +91,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (Path(urlsplit(scratch_folder(spark, "test")).path) for _ in range(2))
     assert first != second and first.is_dir()
     assert first.parent == Path(urlsplit(shared_folder(spark)).path)
+
+
+@pytest.mark.parametrize("cut", [checkpoint, write_out])
+def test_intermediate_results_rest_in_the_shared_folder_and_not_on_executors(spark, cut):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    folder = Path(urlsplit(shared_folder(spark)).path)
+    before = set(folder.glob("*/*"))
+
+    rows = cut(spark.range(20).selectExpr("reflect('java.util.UUID', 'randomUUID') AS token"))
+    assert tuples(rows) == tuples(rows.select("token"))
+    assert set(folder.glob("*/*")) - before
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached

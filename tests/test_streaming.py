@@ -42,7 +42,8 @@ def deliver(data_dir: str, table: str, landing: Path, number: int) -> None:
 
 
 @pytest.mark.parametrize("result", JOBS)
-def test_job_reaches_the_batch_result(spark, tmp_path, awkward_dir, monkeypatch, result):
+def test_job_reaches_the_batch_result(spark, tmp_path, awkward_dir, monkeypatch, configure, result):
+    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     make_job, streamed, looks_up = JOBS[result]
     write = StoredTable.replace_partitions
 
