@@ -1,5 +1,7 @@
 """Working days and weekly timetables. Weekdays count from Monday = 0."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def _days_to_cutoff(weekday: int, horizon: int) -> int:
     return horizon + 2 * weekends - (weekday - start)
 
 
+def working_days_between(first: date, last: date) -> list[date]:
+    """Every Monday to Friday from ``first`` through ``last``."""
+    days = map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1))
+    return [day for day in days if day.weekday() <= FRIDAY]
+
+
 def week_start(day: str) -> Column:
     """The Monday on or before ``day``."""
     return F.expr(f"date_sub({day}, weekday({day}))")

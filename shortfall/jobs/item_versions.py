@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from shortfall.operators.snapshots import calendar_of, with_calendar_place
+from shortfall.operators.snapshots import snapshot_dates, with_calendar_place
 from shortfall.operators.timelines import item_states, on_last_day
 from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
 from shortfall.sources.schemas import schema_of
@@ -39,7 +39,7 @@ class ItemVersions:
         # Along a run of one state, the calendar index and the row number rise together.
         same_state = Window.partitionBy(*ORDER_KEYS, *_STATE).orderBy("snapshot_date")
         self.table.replace_partitions(
-            with_calendar_place(item_states(open_orders), calendar_of(open_orders))
+            with_calendar_place(item_states(open_orders), snapshot_dates(open_orders))
             .withColumn("run", F.col("snapshot_index") - F.row_number().over(same_state))
             .groupBy(*ORDER_KEYS, *_STATE, "run")
             .agg(

@@ -27,14 +27,15 @@ def predict_date_slip(
     ``postponed`` is what really happened within a week, and null while that week is not over.
     """
     plan = ProductionPlan.from_folder(spark, data_dir)
-    return score_new_items(plan.prepared, plan.calendar, cutoff)
+    return score_new_items(plan.prepared, cutoff, latest=max(plan.calendar, default=cutoff))
 
 
-def score_new_items(prepared: DataFrame, calendar: Column, cutoff: date) -> DataFrame:
+def score_new_items(prepared: DataFrame, cutoff: date, latest: date) -> DataFrame:
     """Logistic regression on what an item's first export shows: controller, class, size, notice.
 
     Items that could be watched for less than a week before the cutoff, and the backlog of the
     earliest export, are learned from too; features of their own absorb their lower rates.
+    ``latest`` is the date of the newest export.
     """
     items = checkpoint(_first_sightings(prepared))
     first_seen, slipped_on = F.col("first_seen"), F.col("slipped_on")
@@ -57,11 +58,10 @@ def score_new_items(prepared: DataFrame, calendar: Column, cutoff: date) -> Data
     else:
         probability = F.lit((slips + 1) / (examples + 2))
 
-    week_is_over = week_end <= F.array_max(calendar)
     return new_items.select(
         *ORDER_KEYS,
         first_seen,
-        F.when(week_is_over, (slipped_on <= week_end).eqNullSafe(True)).alias("postponed"),
+        F.when(week_end <= latest, (slipped_on <= week_end).eqNullSafe(True)).alias("postponed"),
         F.round(probability, 6).alias("slip_probability"),
     )
 

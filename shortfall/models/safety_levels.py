@@ -51,7 +51,7 @@ def recommend_levels(
         .groupBy(*_PLACE)
         .agg(F.count_distinct("snapshot_date").alias("short_days"))
     )
-    snapshots = F.greatest(F.size(plan.calendar), F.lit(1))
+    snapshots = max(len(plan.calendar), 1)
     evidence = (
         _with_transit(_daily_demand(plan), plan)
         .join(short, _PLACE, "left")

@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.dates import working_day_cutoff
 from shortfall.operators.netting import meet_supply, netting_total, weighted
-from shortfall.operators.snapshots import on_every_snapshot
+from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import STOCK_MATCH
 from shortfall.vocabulary import kpi_column, kpi_sources
 
 
 def line_totals(
-    rows: DataFrame, production_lines: DataFrame, calendar: Column, values: Mapping[str, str]
+    rows: DataFrame, production_lines: DataFrame, calendar: Calendar, values: Mapping[str, str]
 ) -> DataFrame:
     """Whole-unit totals of ``values`` for every snapshot date and line; zeros without rows.
 
@@ -36,7 +36,7 @@ def line_totals(
 
 
 def line_kpis(
-    netting: DataFrame, production_lines: DataFrame, calendar: Column, horizons: tuple[int, ...]
+    netting: DataFrame, production_lines: DataFrame, calendar: Calendar, horizons: tuple[int, ...]
 ) -> DataFrame:
     """Per snapshot date and line: its number of ``netting_rows`` and the units still to make."""
     values = {kpi: weighted(source) for kpi, source in kpi_sources(horizons).items()}
@@ -80,7 +80,7 @@ def horizon_steps(
 
 
 def horizon_curve(
-    steps: DataFrame, production_lines: DataFrame, calendar: Column, horizons: tuple[int, ...]
+    steps: DataFrame, production_lines: DataFrame, calendar: Calendar, horizons: tuple[int, ...]
 ) -> DataFrame:
     """Add up ``horizon_steps`` to one row per snapshot date, line and horizon."""
     levels = {kpi_column(h): f"base + if(first_horizon <= {h}, step, 0)" for h in horizons}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, shortage, total
 from shortfall.operators.joins import skew_join
-from shortfall.operators.snapshots import on_every_snapshot
+from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
     TRANSIT_MATCH,
@@ -51,12 +51,14 @@ def order_quantities(horizons: tuple[int, ...]) -> list[str]:
 
 
 def stack_needs(
-    demand: DataFrame, targets: DataFrame, departments: DataFrame, calendar: Column
+    demand: DataFrame, targets: DataFrame, departments: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """Everything that asks for supply: order rows, and the safety targets on every snapshot."""
-    # Targets are few until they are repeated per day, so Spark would give them too few tasks.
-    tasks = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    safety = targets.repartition(tasks, "mat_number").selectExpr(
+    if len(calendar) > 1:
+        # Targets are few until they are repeated per day, so Spark would give them too few tasks.
+        tasks = int(demand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        targets = targets.repartition(tasks, "mat_number")
+    safety = targets.selectExpr(
         "department",
         "line",
         "mat_number",

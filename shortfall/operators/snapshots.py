@@ -1,58 +1,59 @@
 """The calendar of daily exports.
 
-A calendar has one entry per day however many rows a day holds, so it travels with a plan as a
-single array value and is never a shuffled side of a join.
+A calendar has one entry per day however many rows a day holds. So it is fetched once and enters
+plans as a constant, instead of being joined to the rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shortfall.operators.joins import broadcast_if_small
 
+# Distinct snapshot dates, oldest first.
+type Calendar = Sequence[date]
 
-def calendar_of(rows: DataFrame) -> Column:
-    """The distinct snapshot dates of ``rows`` as a sorted array, evaluated with the query."""
-    return rows.selectExpr("sort_array(collect_set(snapshot_date))").scalar()
 
+def snapshot_dates(rows: DataFrame) -> list[date]:
+    """Fetch the calendar of ``rows``."""
+    return sorted(day for (day,) in rows.selectExpr("snapshot_date").distinct().collect())
 
-def fixed_calendar(days: Iterable[date]) -> Column:
-    """A calendar of the given dates."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
-    return F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
 
+def _listed(calendar: Calendar) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in calendar)
 
-def snapshot_dates(rows: DataFrame) -> list[date]:
-    """Fetch the distinct dates, oldest first, for jobs that work day by day."""
-    return sorted(day for (day,) in rows.select("snapshot_date").distinct().collect())
+
+def _as_array(calendar: Calendar) -> str:
+    return f"CAST(array({_listed(calendar)}) AS ARRAY<DATE>)"
+
+
+def on_dates(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """The rows of these snapshot dates. The filter reaches the scan and prunes partitions."""
+    return rows.where(f"snapshot_date IN ({_listed(calendar) or 'NULL'})")
 
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the newest export."""
-    return rows.where(F.col("snapshot_date") == rows.agg(F.max("snapshot_date")).scalar())
+    return on_dates(rows, snapshot_dates(rows)[-1:])
 
 
-def on_every_snapshot(undated: DataFrame, calendar: Column) -> DataFrame:
+def on_every_snapshot(undated: DataFrame, calendar: Calendar) -> DataFrame:
     """Repeat undated rows, such as safety levels, under each snapshot date."""
-    with_calendar = undated.withColumn("snapshot_date", calendar)
-    return with_calendar.withColumn("snapshot_date", F.explode("snapshot_date"))
+    return undated.selectExpr("*", f"explode({_as_array(calendar)}) AS snapshot_date")
 
 
-def with_calendar_place(rows: DataFrame, calendar: Column) -> DataFrame:
+def with_calendar_place(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """Add the date's ``snapshot_index`` from 0 and its ``next_snapshot``, null for the last."""
     places = (
         rows.sparkSession.range(1, numPartitions=1)
-        .withColumn("days", calendar)
-        .selectExpr("days", "posexplode(days) AS (snapshot_index, snapshot_date)")
-        .withColumn("next_snapshot", F.expr("get(days, snapshot_index + 1)"))
-        .drop("days")
+        .selectExpr(f"posexplode({_as_array(calendar)}) AS (snapshot_index, snapshot_date)")
+        .selectExpr("*", f"get({_as_array(calendar[1:])}, snapshot_index) AS next_snapshot")
     )
     return rows.join(broadcast_if_small(places), "snapshot_date")
 
 
-def beside_previous_snapshot(rows: DataFrame, calendar: Column) -> DataFrame:
+def beside_previous_snapshot(rows: DataFrame, calendar: Calendar) -> DataFrame:
     """File every row under the two day-to-day comparisons that it takes part in.
 
     A row appears under its own date with ``is_later`` true, and under the next snapshot date

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.operators.joins import spread
@@ -22,7 +22,7 @@ from shortfall.operators.orders import (
 from shortfall.operators.pools import allocate, consolidate
 from shortfall.operators.routes import missing_routes
 from shortfall.operators.safety import safety_targets
-from shortfall.operators.snapshots import calendar_of, fixed_calendar
+from shortfall.operators.snapshots import Calendar, on_dates, snapshot_dates
 from shortfall.operators.supply import department_stock, transit_supply
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Tables
@@ -51,10 +51,10 @@ class ProductionPlan:
         self.horizons = tuple(dict.fromkeys(horizons))
         if any(horizon < 0 for horizon in self.horizons):
             raise ValueError(f"Horizons must not be negative: {self.horizons}")
-        self.days = None if days is None else sorted(days)
+        self.days = None if days is None else sorted(set(days))
         if self.days is not None:
-            wanted = F.col("snapshot_date").isin(self.days)
-            tables = tables.replacing(**{name: tables[name].where(wanted) for name in DAILY_TABLES})
+            wanted = {name: on_dates(tables[name], self.days) for name in DAILY_TABLES}
+            tables = tables.replacing(**wanted)
         self.tables = tables
 
     @classmethod
@@ -87,11 +87,9 @@ class ProductionPlan:
         return plan
 
     @cached_property
-    def calendar(self) -> Column:
-        """The snapshot dates that are netted, as a sorted array."""
-        if self.days is None:
-            return calendar_of(self.tables.open_orders)
-        return fixed_calendar(self.days)
+    def calendar(self) -> Calendar:
+        """The snapshot dates that are netted. Unless they were given, this scans the dates."""
+        return snapshot_dates(self.tables.open_orders) if self.days is None else self.days
 
     @cached_property
     def orders(self) -> DataFrame:

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shortfall.functions.dates import working_days_between
 from shortfall.functions.quantities import first_known, or_zero, total
 from shortfall.functions.text import padded_order_keys
 from shortfall.operators.erp import decode_table, first_reads, items_of_orders
 from shortfall.operators.joins import lacking_match, skew_join, spread
 from shortfall.operators.orders import parse_orders
-from shortfall.operators.snapshots import calendar_of, latest_snapshot, on_every_snapshot
+from shortfall.operators.snapshots import (
+    latest_snapshot,
+    on_dates,
+    on_every_snapshot,
+    snapshot_dates,
+)
 from shortfall.sources.tables import Tables
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, TOTAL
@@ -34,12 +40,8 @@ def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .union(tables.departments.selectExpr("'in_transit:' || transit_site"))
         .distinct()
     )
-    expected_days = arrived.selectExpr(
-        """array_union(
-            filter(sequence(min(snapshot_date), max(snapshot_date)), day -> weekday(day) < 5),
-            collect_set(snapshot_date)
-        )"""
-    ).scalar()
+    days = snapshot_dates(arrived)
+    expected_days = sorted({*days, *working_days_between(days[0], days[-1])}) if days else []
     days_before = (
         Window.partitionBy("feed")
         .orderBy("snapshot_date")
@@ -95,8 +97,8 @@ def orphan_reserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     item = ["snapshot_date", "mat_number", *ORDER_KEYS]
     orders = tables.open_orders
     reserved = (
-        tables.stock.where(f"{ORDER_NUMBER} IS NOT NULL AND stock_quantity > 0")
-        .where(F.array_contains(calendar_of(orders), F.col("snapshot_date")))
+        on_dates(tables.stock, snapshot_dates(orders))
+        .where(f"{ORDER_NUMBER} IS NOT NULL AND stock_quantity > 0")
         .withColumns(padded_order_keys())
     )
     open_numbers = orders.selectExpr(*order, "true AS found").distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.quantities import total
 from shortfall.operators.baskets import frequent_pairs
 from shortfall.operators.ordered import with_totals_before
-from shortfall.operators.snapshots import calendar_of, with_calendar_place
+from shortfall.operators.snapshots import snapshot_dates, with_calendar_place
 from shortfall.operators.timelines import daily_ordered, on_last_day
 from shortfall.sources.tables import Tables
 from shortfall.storage import checkpoint
@@ -32,7 +32,7 @@ def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     after_gap = index - F.lag(index, 1, -1).over(over_time) > 1
     day_before = F.when(after_gap, 0).otherwise(last_listed)
     idle = (
-        with_calendar_place(levels, calendar_of(tables.stock))
+        with_calendar_place(levels, snapshot_dates(tables.stock))
         .withColumns(
             {
                 "fell": (level < day_before) | (after_gap & (last_listed > 0)),

@@ -9,6 +9,7 @@ from shortfall.operators.kpis import line_totals
 from shortfall.operators.lines import list_lines
 from shortfall.operators.pools import IS_GENERAL_POOL
 from shortfall.operators.safety import KANBAN_QUANTITY
+from shortfall.operators.snapshots import on_dates
 from shortfall.operators.supply import TRANSIT_MATCH
 from shortfall.plans.production import ProductionPlan
 
@@ -68,7 +69,7 @@ def stranded_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     arriving = (
-        plan.transit.where(F.array_contains(plan.calendar, F.col("snapshot_date")))
+        on_dates(plan.transit, plan.calendar)
         .withColumnRenamed("plant", "delivery_plant")
         .drop("reserved")
     )

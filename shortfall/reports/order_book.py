@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.snapshots import beside_previous_snapshot, calendar_of
+from shortfall.operators.snapshots import beside_previous_snapshot, snapshot_dates
 from shortfall.operators.timelines import item_rows, item_states, on_first_day, on_last_day
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Tables
@@ -15,7 +15,7 @@ def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's order export compared with the one before: new, closed and changed items."""
     orders = Tables(spark, data_dir).open_orders
     return (
-        beside_previous_snapshot(item_states(orders), calendar_of(orders))
+        beside_previous_snapshot(item_states(orders), snapshot_dates(orders))
         .groupBy("snapshot_date", *ORDER_KEYS)
         .agg(
             F.expr("max(orders_quantity) FILTER (WHERE NOT is_later) AS old_quantity"),

@@ -28,34 +28,26 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _urgent_shortages(plan: ProductionPlan, *keys: str) -> DataFrame:
-    """Per snapshot and ``keys``, the positive ``shortage`` within the plan's only horizon."""
-    (column,) = map(shortage_column, plan.horizons)
-    return (
-        plan.netting.where(F.col(column) > 0)
-        .groupBy("snapshot_date", *keys)
-        .agg(netting_total(column, "shortage"))
-    )
-
-
 def top_shortages(
     spark: SparkSession, data_dir: str, horizon: int = 5, materials: int = 10
 ) -> DataFrame:
     """Each line's most urgent materials per day, with their share of the line's shortage."""
-    plan = ProductionPlan.from_folder(spark, data_dir, [horizon])
-    line_day = ["snapshot_date", "line"]
-    shortages = _urgent_shortages(plan, "line", "mat_number")
-    # The line's total is a separate aggregate. As a second window function it would keep Spark
-    # from cutting each task's rows down to the leaders before the shuffle.
-    whole = shortages.groupBy(*line_day).agg(F.expr("sum(shortage) AS line_shortage"))
+    netting = ProductionPlan.from_folder(spark, data_dir, [horizon]).netting
+    line_day, urgent = ["snapshot_date", "line"], shortage_column(horizon)
     worst_first = Window.partitionBy(*line_day).orderBy(F.desc("shortage"), "mat_number")
+    # The line's total comes along as a row without a material, which ranks first. As a window
+    # sum it would keep Spark from cutting each task's rows down to the leaders before the shuffle.
     return (
-        shortages.withColumn("shortage_rank", F.row_number().over(worst_first))
-        .where(F.col("shortage_rank") <= materials)
-        .join(whole, line_day)
+        netting.where(f"{urgent} > 0")
+        .groupingSets([line_day, [*line_day, "mat_number"]], *line_day, "mat_number")
+        .agg(netting_total(urgent, "shortage"))
+        .withColumn("place", F.row_number().over(worst_first))
+        .where(F.col("place") <= materials + 1)
+        .withColumn("line_shortage", F.first("shortage").over(worst_first))
+        .where("place > 1")
         .selectExpr(
             *line_day,
-            "shortage_rank",
+            "place - 1 AS shortage_rank",
             "mat_number",
             "shortage",
             "double(shortage) / double(line_shortage) AS share",
@@ -119,10 +111,16 @@ def shortage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shortage_streaks(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
     """How long a product stays urgently short: one row per unbroken run of snapshots."""
     plan = ProductionPlan.from_folder(spark, data_dir, [horizon])
+    urgent = shortage_column(horizon)
+    short_days = (
+        plan.netting.where(f"{urgent} > 0")
+        .groupBy("snapshot_date", *_PRODUCT)
+        .agg(netting_total(urgent, "shortage"))
+    )
     # Along a run, the calendar index and the row number rise together.
     over_time = Window.partitionBy("mat_number", "delivery_plant", "line").orderBy("snapshot_date")
     return (
-        with_calendar_place(_urgent_shortages(plan, *_PRODUCT), plan.calendar)
+        with_calendar_place(short_days, plan.calendar)
         .withColumn("run", F.col("snapshot_index") - F.row_number().over(over_time))
         .groupBy(*_PRODUCT, "run")
         .agg(

@@ -90,6 +90,11 @@ def test_totals_aggregate_by_hash_because_descriptions_stay_behind(spark, small_
     assert not re.search(r"(SortAggregate|Exchange).*mat_description", plan)
 
 
+def test_top_shortages_are_cut_down_before_their_shuffle(spark, small_dir):
+    plan = plan_of(READ_ONLY["top_shortages"](spark, small_dir))
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
 def test_a_single_day_is_pushed_down_to_the_daily_tables(spark, small_dir, whole_plans):
     plan = plan_of(ProductionPlan(Tables(spark, small_dir), days=[RUN_DAY]).kpis)
     scans = re.findall(r"FileScan.*/(?:open_orders|stock|in_transit)\.parquet.*", plan)

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB returns, on real and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shortfall.catalog import queries
@@ -21,14 +23,33 @@ STATEMENT_NAMES = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, name: str, data_dir: str) -> None:
     sql = statement(STATEMENT_NAMES.get(name, name))
     assert_matches_sql(QUERIES[name](spark, data_dir), sql, data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side; one small query leaves most cores idle."""
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.function is test_query_matches_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(compare, spark, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 def test_unknown_statement_is_an_error():
     with pytest.raises(ValueError, match="no_such_thing"):
         statement("no_such_thing")
