@@ -232,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shortfall").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in queries().items():

@@ -82,6 +82,7 @@ def backfill(
         if accepted := [day for day in days if day not in refused]:
             kpis = ProductionPlan(tables, horizons, accepted).kpis
             history.replace_partitions(as_history_rows(kpis, history))
+            log.info("Wrote %d dates, through %s", len(accepted), accepted[-1])
         progress.written += accepted
         progress.refused += refused
     return progress

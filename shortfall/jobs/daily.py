@@ -133,4 +133,5 @@ def _publish(plan: ProductionPlan, outputs: Outputs) -> Run:
     kpis = plan.kpis_of(netting)
     write_detail(netting, plan.tables.production_lines, outputs.detail)
     history.append(as_history_rows(kpis, history))
+    log.info("Published %s to %s", ", ".join(map(str, plan.calendar)), outputs)
     return Run(kpis, published=True)

@@ -39,7 +39,7 @@ def build_session(
 
 
 def single_machine_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
-    """Settings for running everything in one JVM of at least 4 GB, as on a workstation.
+    """Settings for running everything in one JVM of at least 2 GB, as on a workstation.
 
     The jobs have many short stages. Small memory pages and a young generation that is in place
     from the start keep those stages from waiting for fresh memory.
@@ -51,7 +51,7 @@ def single_machine_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
         "-XX:+AlwaysPreTouch",
         "-XX:MetaspaceSize=512m",
         "-XX:ReservedCodeCacheSize=1g",
-        "-Xms3g",
+        "-Xms2g",
         "-Xmn1g",
     ]
     return {

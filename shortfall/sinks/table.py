@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 from shortfall.functions.text import padded_order_keys
 from shortfall.operators.joins import lacking_match
 from shortfall.sources.schemas import no_rows
-from shortfall.storage import checkpoint, path_exists
+from shortfall.storage import checkpoint, count_entries, path_exists
 from shortfall.vocabulary import ORDER_NUMBER
 
 ORDER_BLOCK = ("order_block", IntegerType())
@@ -80,7 +80,8 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of stored rows with equal ``keys``. Safe to repeat.
 
-        A key must always fall into the same partition. Other partitions are not even read.
+        A key must always fall into the same partition. Other partitions are not even read. The
+        old files stay in place until the write commits, so a retried task can read them again.
         """
         rows = checkpoint(rows.selectExpr(*self._quoted()))
         if not rows.isEmpty():
@@ -88,10 +89,18 @@ class StoredTable:
             self.replace_partitions(kept.unionByName(rows))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._check_folder()
         rows = rows.selectExpr(*self._quoted())
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
+    def _check_folder(self) -> None:
+        """Refuse a folder that holds anything but partitions, as after a mistyped path."""
+        partitions = f"{self.partition_by[0]}=*"
+        visible = count_entries(self.spark, self.path, "[!._]*")
+        if visible > count_entries(self.spark, self.path, partitions):
+            raise FileExistsError(f"{self.path} holds more than folders named {partitions}")
+
     def _quoted(self) -> list[str]:
         return [f"`{name}`" for name in self.schema.names]

@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, so that losing an executor loses no work."""
 
+import re
 import tempfile
 import uuid
 
@@ -71,6 +72,13 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
+def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder have names that match a glob ``pattern``."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    return len(system.globStatus(path) or ())
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

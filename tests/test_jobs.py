@@ -166,6 +166,15 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_a_table_is_not_written_into_a_folder_of_something_else(spark, tmp_path):
+    folder = tmp_path / "reports [old]"
+    folder.mkdir()
+    (folder / "notes.txt").touch()
+    rows = spark.range(3).selectExpr("id", "id AS part")
+    with pytest.raises(FileExistsError, match="part="):
+        StoredTable(spark, str(folder), rows.schema, "part").replace_partitions(rows)
+
+
 def test_backfill_resumes_after_a_crash_and_then_has_nothing_left(
     spark, tmp_path, awkward_dir, monkeypatch
 ):
