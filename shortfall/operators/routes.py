@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
 from shortfall.operators.joins import broadcast_if_small
-from shortfall.storage import checkpoint
+from shortfall.storage import checkpoint, write_out
 from shortfall.vocabulary import ORDER_NUMBER
 
 ROUTE = ("production_site", "delivery_plant")
@@ -101,4 +101,4 @@ def best_journeys(route_legs: DataFrame) -> DataFrame:
         )
         improved = best.where(F.col("legs") == legs)
         if improved.isEmpty():
-            return best
+            return write_out(best)

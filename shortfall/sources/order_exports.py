@@ -1,15 +1,18 @@
 """Read a folder of order exports: semicolon-separated UTF-8 files named with a YYYYMMDD date."""
 
 import csv
+import posixpath
 import re
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from shortfall.operators.joins import broadcast_if_small
 from shortfall.sources.schemas import SCHEMAS, no_rows, schema_of
 
 # The headers of the business system's order export, with the columns that they fill.
@@ -61,30 +64,31 @@ def read_order_exports(spark: SparkSession, folder: str, day: date | None = None
         pattern = "*.csv" if day is None else f"{{,*[!0-9]}}{day:%Y%m%d}{{,[!0-9]*}}.csv"
         return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
 
-    lines = reader().text(folder, lineSep="\n")
-    for file in lines.inputFiles():
-        _check_name(file)
-    layouts = _layouts(lines)
+    layouts = _layouts(reader().text(folder, lineSep="\n"))
     if not layouts:
         if day is not None:
             raise FileNotFoundError(f"There is no order export for {day} in {folder}")
         return no_rows(spark, SCHEMAS["open_orders"])
 
-    parts = []
+    parts, days = [], {}
     for layout, files in layouts.items():
         rows = reader().csv(folder, schema_of(*layout.fields), multiLine=True, **CSV_FORMAT)
         if len(layouts) > 1:
             rows = rows.where(F.col("_metadata.file_path").isin(files))
-        parts.append(_by_header(rows, layout, day))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(_by_header(rows, layout))
+        days.update({name: _date_in(name) for name in map(posixpath.basename, files)})
+    dates = spark.createDataFrame(pa.table({"file": [*days], "snapshot_date": [*days.values()]}))
+    dated = reduce(DataFrame.unionByName, parts).join(broadcast_if_small(dates), "file")
+    return dated.selectExpr(*SCHEMAS["open_orders"].names)
 
 
-def _check_name(file: str) -> None:
+def _date_in(encoded_name: str) -> date:
+    name = unquote(encoded_name)
     try:
-        (digits,) = set(re.findall(_DATE_IN_NAME, unquote(file.rpartition("/")[2])))
-        date.fromisoformat(digits)
+        (digits,) = set(re.findall(_DATE_IN_NAME, name))
+        return date.fromisoformat(digits)
     except ValueError:
-        raise ValueError(f"The name of {file} must hold one date, as YYYYMMDD") from None
+        raise ValueError(f"The file name {name} must hold one date, as YYYYMMDD") from None
 
 
 def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
@@ -123,21 +127,18 @@ def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
     return layouts
 
 
-def _by_header(rows: DataFrame, layout: _Layout, day: date | None) -> DataFrame:
+def _by_header(rows: DataFrame, layout: _Layout) -> DataFrame:
     fields = [f"`{name}`" for name in layout.fields]
     if layout.ends_with_crlf:
         is_blank_line = f"{fields[0]} <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL"
         rows = rows.where(f"NOT ({is_blank_line})")
         # A carriage return that ends a record is taken for part of the line end.
         fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
-    # The name comes percent-encoded, and the digits of an escape are no part of the date.
-    name = F.regexp_replace("_metadata.file_name", "%..", "_")
-    named_day = F.to_date(F.regexp_extract(name, _DATE_IN_NAME, 1), "yyyyMMdd")
-    return rows.select(
-        (named_day if day is None else F.lit(day)).alias("snapshot_date"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+    return rows.selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_modification_time AS received_at",
         *[
-            F.expr(f"nullif({fields[layout.fields.index(header)]}, '') AS {column}")
+            f"nullif({fields[layout.fields.index(header)]}, '') AS {column}"
             for header, column in ORDER_HEADERS.items()
         ],
     )

@@ -34,8 +34,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def write_out(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that Spark knows the true size of the result.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, and the estimates of
-    repeated joins grow until working them out takes longer than the joins.
+    A checkpoint inherits its plan's size estimate, which multiplies with every join. That rules
+    out a broadcast, and in a long loop working out the estimate takes longer than the joins.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"

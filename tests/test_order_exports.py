@@ -52,7 +52,8 @@ def test_columns_bind_by_header_in_each_file(spark, tmp_path):
     folder = tmp_path / "order files"
     rows = [order_row(RUN_DAY, number) for number in (1, 2, 3)]
     write_order_file(folder / "a_20260626.csv", rows[:1])
-    write_order_file(folder / "b 20260626.csv", rows[1:2], ["Uwagi; inne", *HEADERS[::-1], ""])
+    reordered = ["Uwagi; inne", *HEADERS[::-1], ""]
+    write_order_file(folder / "zamówienia 100% 20260626+.csv", rows[1:2], reordered)
     write_order_file(folder / "more" / "20260626_REP1.csv", rows[2:], encoding="utf-8-sig")
     read = read_order_exports(spark, str(folder)).drop("received_at")
     assert tuples(read) == [tuple(row[column] for column in read.columns) for row in rows]

@@ -90,6 +90,11 @@ def test_totals_aggregate_by_hash_because_descriptions_stay_behind(spark, small_
     assert not re.search(r"(SortAggregate|Exchange).*mat_description", plan)
 
 
+def test_journeys_reach_the_orders_without_a_shuffle(spark, small_dir, as_if_large):
+    plan = plan_of(READ_ONLY["multi_leg_dispatch"](spark, small_dir))
+    assert re.search(r"BroadcastHashJoin \[production_site[^\]]*weekday", plan)
+
+
 def test_top_shortages_are_cut_down_before_their_shuffle(spark, small_dir):
     plan = plan_of(READ_ONLY["top_shortages"](spark, small_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
