@@ -15,7 +15,12 @@ from shortfall.jobs.daily import MissingRoutesError, Outputs, run_all_department
 from shortfall.jobs.ingest import load_order_exports, load_workbook_exports, typed_order_table
 from shortfall.jobs.item_store import OrderItemStore
 from shortfall.jobs.item_versions import ItemVersions
-from shortfall.jobs.result_workbooks import write_detail_workbooks, write_history_workbooks
+from shortfall.jobs.result_workbooks import (
+    HISTORY_SHEET,
+    import_history,
+    write_detail_workbooks,
+    write_history_workbooks,
+)
 from shortfall.session import build_session, single_machine_settings
 from shortfall.sinks.detail import read_detail
 from shortfall.sinks.history import create_history, history_schema, open_history
@@ -54,6 +59,9 @@ _OPTIONS = {
     "--horizons": {"type": int, "nargs": "+", "default": DEFAULT_HORIZONS, "metavar": "DAYS"},
     "--detail": {"required": True, "help": "folder of the netting detail"},
     "--history": {"required": True, "help": "folder of the KPI history"},
+    "--workbooks": {"required": True, "help": "workbook, or folder of workbooks"},
+    "--sheet": {"default": HISTORY_SHEET},
+    "--date-heading": {"default": "RUN DATE", "help": "heading of the column of dates"},
     "--refusals": {"required": True, "help": "folder that records refused dates"},
     "--retry-refused": {"action": "store_true", "help": "try refused dates again"},
     "--into": {"required": True, "help": "folder that the job writes to"},
@@ -90,6 +98,12 @@ def _create_history(spark: SparkSession, options: argparse.Namespace) -> None:
     create_history(spark, options.history, history_schema(options.horizons))
 
 
+def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take KPI rows that were kept in workbooks over into the history."""
+    history = open_history(spark, options.history)
+    import_history(history, options.workbooks, options.sheet, options.date_heading)
+
+
 def _run_department(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish one department's KPIs straight from export files, by default today's."""
     try:
@@ -191,6 +205,7 @@ _COMMANDS = {
     "load-orders": (_load_orders, "--exports --into --date"),
     "load-workbooks": (_load_workbooks, "--exports --tables"),
     "create-history": (_create_history, "--history --horizons"),
+    "import-history": (_import_history, "--history --workbooks --sheet --date-heading"),
     "run-department": (
         _run_department,
         "--department --date --exports --tables --settings --detail --history --horizons",

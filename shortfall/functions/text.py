@@ -1,5 +1,7 @@
 """Turn the text of exports and ERP replies into clean keys, numbers and dates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,20 +38,23 @@ def locale_number(text: str) -> Column:
     )
 
 
-def day_first_date(text: str) -> Column:
+def day_first_date(text: str, further_formats: Sequence[str] = ()) -> Column:
     """Read ``d.M.yyyy``, ``d/M/yyyy``, ``d-M-yyyy`` or ``yyyy-MM-dd``; anything else gives null.
 
     The parts are put in ISO order and cast once. Trying one format after another would cost a
-    Java exception for every miss.
+    Java exception for every miss. Only text in none of these is tried against ``further_formats``,
+    which are Spark date patterns.
     """
     separator = f"substr({text}, -5, 1)"
     day = f"substring_index({text}, {separator}, 1)"
     month = f"substring_index(substring_index({text}, {separator}, 2), {separator}, -1)"
     reordered = f"concat_ws('-', substr({text}, -4), {month}, {day})"
-    return F.expr(
+    usual = F.expr(
         f"""try_cast(CASE WHEN {text} RLIKE r'{_DAY_FIRST_DATE}' THEN {reordered}
                           WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text} END AS DATE)"""
     )
+    others = [F.try_to_date(F.expr(text), pattern) for pattern in further_formats]
+    return F.coalesce(usual, *others) if others else usual
 
 
 def zero_pad(text: str, width: int) -> Column:

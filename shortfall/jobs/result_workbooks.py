@@ -1,10 +1,12 @@
-"""Hand the netting detail and the KPI history to planners as workbooks."""
+"""Exchange the netting detail and the KPI history with planners as workbooks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortfall.operators.ordered import with_totals_before
+from shortfall.sinks.history import as_history_rows
+from shortfall.sinks.table import StoredTable
 from shortfall.sinks.workbooks import cells_of, write_workbooks
 from shortfall.sources.workbooks import file_name_text, read_sheets, workbook_files
 from shortfall.vocabulary import ORDER_KEYS, kpi_label
@@ -57,3 +59,23 @@ def write_history_workbooks(history: DataFrame, folder: str) -> None:
     )
     cells = {kpi_label(name): cell for name, cell in cells_of(history).items()}
     write_workbooks(placed, folder, HISTORY_SHEET, cells)
+
+
+def import_history(
+    history: StoredTable, folder: str, sheet: str = HISTORY_SHEET, date_heading: str = "RUN DATE"
+) -> None:
+    """Take over a history that was kept in workbooks under the planners' headings.
+
+    The imported rows replace those of their dates, so importing twice changes nothing. Dates are
+    ISO text or spreadsheet day numbers. Rows without one are skipped.
+    """
+    headings = [
+        date_heading if name == "run_date" else kpi_label(name) for name in history.schema.names
+    ]
+    rows = read_sheets(workbook_files(history.spark, folder), sheet, F.lit(headings))
+    named = rows.select(*[rows.cells[n].alias(name) for n, name in enumerate(history.schema.names)])
+    day_number = "date_add(DATE '1899-12-30', int(try_cast(run_date AS DOUBLE)))"
+    dated = named.where("run_date IS NOT NULL").withColumn(
+        "run_date", F.expr(f"coalesce({day_number}, date(run_date))")
+    )
+    history.replace_partitions(as_history_rows(dated, history))

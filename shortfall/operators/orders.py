@@ -1,5 +1,7 @@
 """From rows of the order export to dated demand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,31 +13,33 @@ from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.routes import schedule_dispatch
 from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS, due_column
 
-_PARSERS = {"orders_quantity": locale_number, "dispatch_date_original": day_first_date}
+_PARSED = ("orders_quantity", "dispatch_date_original")
 
 
-def parse_orders(orders: DataFrame) -> DataFrame:
+def parse_orders(orders: DataFrame, further_date_formats: Sequence[str] = ()) -> DataFrame:
     """Type the quantity and the requested date. A bad value becomes null and drops no row.
 
-    Columns that are typed already, as in a table of ingested exports, pass unchanged.
+    Columns that are typed already pass unchanged, so a plan also takes orders that were loaded
+    into a typed table or parsed beforehand with ``further_date_formats``.
     """
+    quantity, requested = _PARSED
+    typed = {
+        quantity: locale_number(quantity),
+        requested: day_first_date(requested, further_date_formats),
+    }
     return orders.withColumns(
-        {
-            column: parse(column)
-            for column, parse in _PARSERS.items()
-            if isinstance(orders.schema[column].dataType, StringType)
-        }
+        {name: typed[name] for name in _PARSED if orders.schema[name].dataType == StringType()}
     )
 
 
 def keep_exported_text(orders: DataFrame) -> DataFrame:
     """Carry the text that ``parse_orders`` replaces along in the column ``exported``."""
-    return orders.withColumn("exported", F.struct(*_PARSERS))
+    return orders.withColumn("exported", F.struct(*_PARSED))
 
 
 def as_exported(orders: DataFrame) -> DataFrame:
     """Put back the text that ``keep_exported_text`` saved."""
-    return orders.withColumns({name: F.col(f"exported.{name}") for name in _PARSERS})
+    return orders.withColumns({name: F.col(f"exported.{name}") for name in _PARSED})
 
 
 def resolve_orders(

@@ -51,7 +51,7 @@ def single_machine_settings(cores: int, memory_gb: int = 8) -> dict[str, str]:
         "-XX:+AlwaysPreTouch",
         "-XX:MetaspaceSize=512m",
         "-XX:ReservedCodeCacheSize=1g",
-        "-Xms2g",
+        f"-Xms{max(2, memory_gb // 3)}g",
         "-Xmn1g",
     ]
     return {

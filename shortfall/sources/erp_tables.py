@@ -1,10 +1,12 @@
-"""Read parts of a table: chosen fields, rows under a condition, or one page of rows."""
+"""Read tables of the business system (ERP): whole, by fields and condition, or page by page."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.functions.text import strip
+from shortfall.operators.erp import RECORD_LAYOUTS
 from shortfall.operators.ordered import with_totals_before
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import Tables
@@ -12,6 +14,31 @@ from shortfall.sources.tables import Tables
 # Up to this rank a page bound comes from a top-k pass; beyond it the keys are numbered.
 TOP_K_LIMIT = 10_000
 
+# The ERP's own names for the fields of its order, requirement and assignment tables.
+ERP_FIELD_NAMES = {
+    "VBELN": "customer_order_number",
+    "POSNR": "customer_order_position",
+    "WERKS": "delivery_plant",
+    "SOBKZ": "special_stock_indicator",
+    "EBELN": "purchase_order_number",
+    "EBELP": "purchase_order_position",
+    "VBELP": "customer_order_position",
+}
+
+
+def conform_erp_table(rows: DataFrame, table: str) -> DataFrame:
+    """Turn a direct copy of an ERP table into ``order_items``, ``po_assignments`` and the like.
+
+    Fields get their column names and are stripped, with empty text for blanks. If there is no
+    ``source_row`` to say which of an item's rows came first, their values decide.
+    """
+    fields = RECORD_LAYOUTS[table]
+    named = rows.withColumnsRenamed(ERP_FIELD_NAMES).withColumns(
+        {field: strip(f"coalesce(string({field}), '')") for field in fields}
+    )
+    order = F.col("source_row") if "source_row" in rows.columns else F.xxhash64(*fields)
+    return named.select(order.alias("source_row"), *fields)
+
 
 def read_table(
     tables: Tables,

@@ -45,6 +45,10 @@ def test_files_and_loaded_tables_publish_the_same_row(spark, tmp_path):
     sheet = list(read_sheet(workbook, HISTORY_SHEET, headings))
     assert sheet == [["2026-06-26", "CAB1", "1065", "1024"]] * 2
 
+    run(f"create-history --history {tmp_path}/copy")
+    run(f"import-history --history {tmp_path}/copy --workbooks {tmp_path}/workbooks/history")
+    assert tuples(open_history(spark, f"{tmp_path}/copy").read()) == published
+
 
 def test_a_refused_run_says_so_in_its_exit_status(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", worked_example() | {"route_legs": []})

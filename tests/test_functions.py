@@ -76,6 +76,12 @@ def test_day_first_dates(spark):
     assert_cases(spark, day_first_date("value"), cases | dict.fromkeys(unreadable))
 
 
+def test_further_date_formats_come_after_the_usual_ones(spark):
+    cases = dict.fromkeys(["03/07/2026", "03.07.2026 10:00"], date(2026, 7, 3))
+    parsed = day_first_date("value", ["dd.MM.yyyy HH:mm", "MM/dd/yyyy"])
+    assert_cases(spark, parsed, cases | {"07/31/2026": date(2026, 7, 31), "wk 28": None})
+
+
 def test_zero_padding_never_shortens(spark):
     cases = {"4": "000004", "": "000000", " é": "0000 é", "1234567": "1234567", None: None}
     assert_cases(spark, zero_pad("value", 6), cases)

@@ -6,9 +6,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from shortfall import Tables
+from shortfall import ProductionPlan, Tables
 from shortfall.sources import erp_tables
-from shortfall.sources.erp_tables import page_of, read_table
+from shortfall.sources.erp_tables import conform_erp_table, page_of, read_table
 from shortfall.storage import (
     CHECKPOINT_SETTING,
     checkpoint,
@@ -16,6 +16,7 @@ from shortfall.storage import (
     shared_folder,
     write_out,
 )
+from tests.builders import EXAMPLE_KPIS
 from tests.comparing import tuples
 
 
@@ -30,6 +31,23 @@ def test_unknown_or_absent_tables_are_errors(spark, example_dir):
         read_table(Tables(spark, example_dir), "order_items", ["delivery_plant", "colour"])
 
 
+def test_direct_copies_of_erp_tables_can_feed_a_plan(spark, example_dir):
+    tables = Tables(spark, example_dir)
+    items = tables.order_items.selectExpr(
+        "customer_order_number || '  ' AS VBELN",
+        "customer_order_position AS POSNR",
+        "delivery_plant AS WERKS",
+        "nullif(special_stock_indicator, '') AS SOBKZ",
+        "'ignored' AS OTHER",
+    )
+    links = tables.po_assignments.toDF("EBELN", "EBELP", "VBELN", "VBELP")
+    copied = tables.replacing(
+        order_items=conform_erp_table(items.union(items), "order_items"),
+        po_assignments=conform_erp_table(links, "po_assignments"),
+    )
+    assert ProductionPlan(copied).kpis.first()[3:] == EXAMPLE_KPIS
+
+
 def test_a_view_in_the_catalog_can_be_read_too(spark):
     spark.range(10).createOrReplaceTempView("deliveries")
     rows = read_table(Tables(spark), "deliveries", ["id"], "id > 5", take=2, key="id")

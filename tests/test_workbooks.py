@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from shortfall import ProductionPlan, Tables
 from shortfall.jobs.ingest import load_order_exports, load_workbook_exports, loaded_rows
-from shortfall.jobs.result_workbooks import read_detail_workbooks, write_detail_workbooks
+from shortfall.jobs.result_workbooks import (
+    import_history,
+    read_detail_workbooks,
+    write_detail_workbooks,
+)
 from shortfall.sinks.detail import detail_rows
+from shortfall.sinks.history import create_history, history_schema
 from shortfall.sinks.workbooks import text_cell, write_workbooks
 from shortfall.sources import xlsx
 from shortfall.sources.workbooks import EXPORT_SHEET, Export, read_workbook_exports
@@ -169,6 +174,21 @@ def test_long_detail_continues_in_further_workbooks(spark, tmp_path):
     assert tuples(read_detail_workbooks(spark, str(folder), detail.schema)) == tuples(detail)
 
 
+def test_a_history_kept_by_hand_can_be_imported_twice(spark, tmp_path):
+    rows = [
+        map(inline, ["Day", "ORDERS LEVEL (GR C)", "LINE", "ORDERS LEVEL (ALL)"]),
+        [inline("2026-06-25"), inline("7"), inline("007"), inline("9")],
+        [],
+        ["<c><v>46199</v></c>", "<c/>", inline("007"), "<c><v>12</v></c>"],
+    ]
+    path = tmp_path / "kept.xlsx"
+    write_sheet(path, "".join(f"<row>{''.join(row)}</row>" for row in rows), sheet="Plant")
+    history = create_history(spark, str(tmp_path / "history"), history_schema(horizons=()))
+    for _ in range(2):
+        import_history(history, str(path), "Plant", date_heading="Day")
+    assert tuples(history.read()) == [(date(2026, 6, 25), "007", 9, 7), (RUN_DAY, "007", 12, None)]
+
+
 def test_a_sheet_refuses_more_rows_than_it_can_hold():
     with pytest.raises(ValueError, match="at most"):
         xlsx.pack_sheet("Sheet", ["H"], ["<row/>"] * xlsx.MAX_SHEET_ROWS)
