@@ -24,6 +24,7 @@ from pyspark import cloudpickle
 
 MAX_SHEET_ROWS = 1_048_576
 _BATCH_ROWS = 10_000
+_CHUNK_BYTES = 16_384
 
 # Characters that XML cannot hold are written as _xHHHH_, and so is a literal look-alike's "_".
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -80,9 +81,9 @@ def read_sheet(content: bytes, sheet: str, headers: Sequence[str]) -> Iterator[l
             _rich_text(item)
             for link in links
             if link.get("Type").endswith("/sharedStrings")
-            for item in _elements(book, _part_name(link), "si")
+            for item in _children(book, _part_name(link), "sst")
         ]
-        rows = _rows(_elements(book, parts[_sheet_link(book, sheet)], "row"), shared)
+        rows = _rows(_children(book, parts[_sheet_link(book, sheet)], "sheetData"), shared)
         found = {text: index for index, text in reversed(next(rows, {}).items())}
         if missing := [header for header in headers if header not in found]:
             raise ValueError(f"it lacks the headers {missing}")
@@ -96,20 +97,28 @@ def _part_name(link: ElementTree.Element) -> str:
 
 
 def _sheet_link(book: zipfile.ZipFile, sheet: str) -> str:
-    for entry in _elements(book, "xl/workbook.xml", "sheet"):
+    for entry in _children(book, "xl/workbook.xml", "sheets"):
         if entry.get("name") == sheet:
             return next(value for key, value in entry.items() if key.endswith("}id"))
     raise ValueError(f"it has no sheet {sheet!r}")
 
 
-def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream a part's elements of one name, freeing each after use."""
-    suffix = "}" + name
+def _children(book: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of a part's ``parent`` element, holding only a few at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, found = builder.start("document", {}), None
+    parser = ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            if found is None:
+                found = document.find(f".//{{*}}{parent}")
+            if found is not None:
+                # The last child may still be incomplete.
+                yield from found[:-1]
+                del found[:-1]
+    parser.close()
+    yield from () if found is None else found
 
 
 def _rows(elements: Iterable[ElementTree.Element], shared: list[str]) -> Iterator[dict[int, str]]:
