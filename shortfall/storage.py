@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortfall.session import overriding
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,10 +39,12 @@ def write_out(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which multiplies with every join. That rules
     out a broadcast, and in a long loop working out the estimate takes longer than the joins.
+    Nothing needs the step's shuffles afterwards, so Spark may free their disk space at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with overriding(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
