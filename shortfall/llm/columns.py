@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 
 def words_of(text: Column | str, pattern: str = WORD) -> Column:
@@ -26,7 +27,8 @@ def hex_digits(bits: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even if their ids are null or repeat."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -38,9 +40,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant_array(numbers: Iterable[float], element_type: str) -> Column:
-    """A long array of numbers as a single constant, for lookups that need no join."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+def constant_array(values: Iterable[float | str], element_type: str) -> Column:
+    """Many numbers, or strings without spaces, as one constant for lookups that need no join."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{element_type}>")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

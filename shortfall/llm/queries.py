@@ -1,16 +1,31 @@
-"""The corpus operators applied to a folder's ``documents`` table, with production settings."""
+"""The corpus operators applied to a folder's ``documents`` table, with production settings.
 
-from pyspark.sql import DataFrame, SparkSession
+Queries report digests in place of whole texts and token lists, which makes runs easy to compare.
+Tokenizer files are looked for in ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
+"""
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm.columns import words_of
+from shortfall.llm.bpe import Vocabulary, encode, with_decoded
+from shortfall.llm.columns import hex_digits, words_of
+from shortfall.llm.identifiers import FORMAT_KINDS
+from shortfall.llm.language_model import fit_language_model, score_texts
 from shortfall.llm.licenses import scan_licenses
 from shortfall.llm.mixing import repeating_weights, with_copies
+from shortfall.llm.personal_data import with_personal_data
 from shortfall.llm.quality import fit_log_ratios, with_quality
+from shortfall.llm.simhash import near_duplicate_groups
+from shortfall.llm.substrings import remove_repeated_passages
+from shortfall.llm.token_counts import PieceCounter, count_tokens
 from shortfall.operators.joins import broadcast_if_small
 from shortfall.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BPE_FILE = "word_bpe_49k.json"
+WORD_PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +41,35 @@ def judge_quality(docs: DataFrame, data_dir: str) -> DataFrame:
     return with_quality(docs, fit_log_ratios(trusted, docs))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each row's token ``ids``, their number, and digests of them and of what they decode to."""
+    vocabulary = Vocabulary.read(_tokenizer_path(tokenizer_dir, BPE_FILE))
+    return with_decoded(encode(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is good enough to keep."""
-    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text"), data_dir).drop(
-        "text"
-    )
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return judge_quality(docs, data_dir).drop("text")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where."""
-    return scan_licenses(read_documents(spark, data_dir)).withColumn(
-        "matches", F.to_json("matches")
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("matches", F.to_json("matches"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word runs that occur earlier in the corpus."""
+    kept = F.sha2(F.concat_ws(" ", words_of("text")), 256).alias("kept_sha256")
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", kept, F.to_json("spans").alias("spans")
     )
 
 
@@ -47,3 +80,76 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = with_copies(sized, repeating_weights(docs, SOURCE_WEIGHTS), F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document into BPE tokens and decode them again."""
+    return encode_and_decode(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a model that learned from four fifths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the first document of its near-duplicate group."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", hex_digits("fingerprint"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of it is known by its format."""
+    formatted = F.filter("spans", lambda span: span["by_format"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(formatted, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    return with_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, FORMAT_KINDS),
+        F.sha2(_span_list(formatted), 256).alias("base_sha256"),
+        _span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def word_piece_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How many words, word-piece tokens and unknown words each document has."""
+    counter = PieceCounter.from_sentencepiece(_tokenizer_path(tokenizer_dir, WORD_PIECE_FILE))
+    return count_tokens(read_documents(spark, data_dir), counter, ["doc_id", "lang", "source"])
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` joined by commas, by kind and start. Kinds without a format come last."""
+
+    def sortable(span: Column) -> Column:
+        rank = -F.array_position(F.lit(list(reversed(FORMAT_KINDS))), span["kind"])
+        fields = [span[name].alias(name) for name in ("kind", "start", "end")]
+        return F.struct(rank.alias("rank"), *fields)
+
+    ordered = F.sort_array(F.transform(spans, sortable))
+    named = F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(named, ",")
