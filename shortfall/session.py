@@ -12,13 +12,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
-QUERY_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+SKEW_DEFAULTS = {
     # Skew is judged by compressed size, and the rows of one hot key compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+QUERY_DEFAULTS = {
+    **SKEW_DEFAULTS,
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,10 +39,15 @@ def build_session(
     """
     startup = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=startup).getOrCreate()
-    for key, value in QUERY_DEFAULTS.items():
+    set_defaults(spark, QUERY_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that nobody has chosen for this session."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager

@@ -9,15 +9,24 @@ Each settings table is an array of tables with that table's columns::
     prefixes = "CB4"
 
 A single text counts as a list of one. Tables that the file leaves out stay as they are stored.
+Two further sections set the site's conventions, and say where single input tables come from::
+
+    [rules]
+    further_date_formats = ["dd.MM.yy"]
+    not_stocked_prefix = "00"
+
+    [sources]
+    order_items = { table = "erp.order_items" }
+    stock = { path = "s3a://warehouse/stock" }
 """
 
 import tomllib
 from collections import Counter
 from pathlib import Path
 
-from pyspark.sql.types import ArrayType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 
-from shortfall.sources.schemas import SCHEMAS
+from shortfall.sources.schemas import SCHEMAS, schema_of
 
 # The settings tables, with the column that must be unique in each.
 _UNIQUE_COLUMNS = {
@@ -27,17 +36,22 @@ _UNIQUE_COLUMNS = {
     "departments": "department",
 }
 _OPTIONAL_COLUMNS = {"kanban_plant"}
+_RULES = schema_of(("further_date_formats", ArrayType(StringType())), "not_stocked_prefix")
 
 
-def read_settings(path: str) -> dict[str, list[dict]]:
-    """The checked rows of each table in the file, ready for ``Tables.with_settings``.
+def read_settings(path: str) -> dict[str, list[dict] | dict]:
+    """The checked content of the file, ready for ``Tables.with_settings``.
 
     Raises:
         ValueError: The file names an unknown table or column, lacks a value, holds one of the
             wrong kind, or defines something twice.
     """
-    settings = {}
-    for table, rows in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
+    sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    settings = {
+        "rules": _checked_rules(sections.pop("rules", {})),
+        "sources": _checked_sources(sections.pop("sources", {})),
+    }
+    for table, rows in sections.items():
         if table not in _UNIQUE_COLUMNS:
             raise ValueError(f"{table} is not a settings table")
         settings[table] = [_checked_row(table, row) for row in rows]
@@ -48,6 +62,19 @@ def read_settings(path: str) -> dict[str, list[dict]]:
     return settings
 
 
+def _checked_rules(rules: dict) -> dict:
+    if unknown := sorted(rules.keys() - set(_RULES.names)):
+        raise ValueError(f"There is no rule {', '.join(unknown)}")
+    return {name: _checked_value(_RULES[name], value) for name, value in rules.items()}
+
+
+def _checked_sources(sources: dict) -> dict:
+    for name, source in sources.items():
+        if not isinstance(source, dict) or list(source) not in (["path"], ["table"]):
+            raise ValueError(f"The source of {name} needs either a path or a table")
+    return sources
+
+
 def _checked_row(table: str, row: dict) -> dict:
     schema = SCHEMAS[table]
     if unknown := sorted(row.keys() - set(schema.names)):

@@ -3,12 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType
 
+from shortfall.functions.text import day_first_date
+from shortfall.session import SKEW_DEFAULTS, set_defaults
 from shortfall.sources.schemas import SCHEMAS
+from shortfall.vocabulary import NOT_STOCKED_PREFIX
+
+# Where a query or job finds its input: a folder of tables, or tables that are set up already.
+type Inputs = str | Tables
+
+_REQUESTED = "dispatch_date_original"
+
+
+@dataclass(frozen=True)
+class Rules:
+    """Conventions of the business system that differ from site to site.
+
+    Attributes:
+        further_date_formats: Spark date patterns for requested dates in none of the usual forms.
+        not_stocked_prefix: How the numbers of materials without safety stock begin.
+    """
+
+    further_date_formats: Sequence[str] = ()
+    not_stocked_prefix: str = NOT_STOCKED_PREFIX
 
 
 def table_path(folder: str, name: str) -> str:
@@ -19,16 +43,24 @@ def table_path(folder: str, name: str) -> str:
 class Tables:
     """The input tables as attributes, for example ``tables.open_orders``.
 
-    A table is read from ``folder`` on first use, under its declared schema. DataFrames passed
-    by name take the place of the files, so a table can come from any source that Spark reads.
+    A table is read from the folder ``inputs`` on first use, under its declared schema. DataFrames
+    passed by name take the place of the files, so a table can come from any source that Spark
+    reads. Other ``Tables`` as ``inputs`` hand on their setup, but stored tables are read anew.
+
+    The session is given the settings that split hot keys, unless it has its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
-        if unknown := sorted(frames.keys() - SCHEMAS.keys()):
-            raise ValueError(f"Unknown tables: {', '.join(unknown)}")
+    def __init__(self, spark: SparkSession, inputs: Inputs | None = None, **frames: DataFrame):
+        _check_names(frames)
+        set_defaults(spark, SKEW_DEFAULTS)
         self.spark = spark
-        self.folder = folder
-        self._frames = frames
+        if isinstance(inputs, Tables):
+            self.folder, self.rules, self.sources = inputs.folder, inputs.rules, inputs.sources
+            self._given = inputs._given | frames
+        else:
+            self.folder, self.rules, self.sources = inputs, Rules(), {}
+            self._given = frames
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -38,21 +70,64 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise ValueError(f"Unknown table: {name}")
-        if name not in self._frames:
-            if self.folder is None:
-                raise ValueError(f"Table {name} was not given and there is no folder to read")
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._frames[name] = reader.parquet(table_path(self.folder, name))
-        return self._frames[name]
+        if name not in self._given and name not in self._read:
+            self._read[name] = self._load(name)
+        rows = (self._read | self._given)[name]
+        return self._with_usual_dates(rows) if name == "open_orders" else rows
+
+    def path_of(self, name: str) -> str:
+        """The Parquet file or folder of a table that is not in Spark's catalog."""
+        if path := self.sources.get(name, {}).get("path"):
+            return path
+        if self.folder is None:
+            raise ValueError(f"Table {name} was not given and there is no folder to read")
+        return table_path(self.folder, name)
+
+    def catalog_name_of(self, name: str) -> str | None:
+        """The table or view of Spark's catalog that stands for a table, if any."""
+        return self.sources.get(name, {}).get("table")
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped for other DataFrames."""
-        return Tables(self.spark, self.folder, **{**self._frames, **frames})
+        tables = Tables(self.spark, self, **frames)
+        tables._read = dict(self._read)
+        return tables
 
-    def with_settings(self, **rows: Sequence[Mapping[str, object]]) -> Tables:
-        """The same tables with some given as lists of rows, to try out lines or a timetable."""
+    def with_settings(
+        self,
+        rules: Mapping[str, object] | None = None,
+        sources: Mapping[str, Mapping[str, str]] | None = None,
+        **rows: Sequence[Mapping[str, object]],
+    ) -> Tables:
+        """The same tables with some given as lists of rows, to try out lines or a timetable.
+
+        ``rules`` changes fields of ``Rules``. ``sources`` says where single tables come from
+        instead of the folder: a Parquet ``path``, or a ``table`` of Spark's catalog.
+        """
+        _check_names(sources or {})
         frames = {}
         for name, values in rows.items():
             table = pa.Table.from_pylist(list(values), to_arrow_schema(SCHEMAS[name]))
             frames[name] = self.spark.createDataFrame(table, SCHEMAS[name])
-        return self.replacing(**frames)
+        tables = Tables(self.spark, self, **frames)
+        tables.rules = replace(self.rules, **(rules or {}))
+        tables.sources = {**self.sources, **(sources or {})}
+        return tables
+
+    def _load(self, name: str) -> DataFrame:
+        if table := self.catalog_name_of(name):
+            return self.spark.table(table).to(SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+
+    def _with_usual_dates(self, orders: DataFrame) -> DataFrame:
+        """Rewrite dates that only a further format can read, so that every job understands them."""
+        formats = self.rules.further_date_formats
+        if not formats or orders.schema[_REQUESTED].dataType != StringType():
+            return orders
+        unusual = F.when(day_first_date(_REQUESTED).isNull(), day_first_date(_REQUESTED, formats))
+        return orders.withColumn(_REQUESTED, F.coalesce(unusual.cast("string"), _REQUESTED))
+
+
+def _check_names(by_table: Mapping[str, object]) -> None:
+    if unknown := sorted(by_table.keys() - SCHEMAS.keys()):
+        raise ValueError(f"Unknown tables: {', '.join(unknown)}")

@@ -34,7 +34,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that Spark knows the true size of the result.
 
     A checkpoint inherits its plan's size estimate, which multiplies with every join. That rules
@@ -44,7 +44,7 @@ def write_out(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     with overriding(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -77,11 +77,32 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    """Create a file that must not exist yet."""
+    system, path = _locate(spark, location)
+    system.create(path, False).close()
+
+
+def literal_pattern(location: str) -> str:
+    """A glob pattern that matches only this location."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def count_entries(spark: SparkSession, folder: str, pattern: str) -> int:
     """How many entries of a folder have names that match a glob ``pattern``."""
-    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    system, path = _locate(spark, f"{literal_folder}/{pattern}")
-    return len(system.globStatus(path) or ())
+    return len(_matching(spark, folder, pattern))
+
+
+def list_entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob ``pattern``, relative to the folder."""
+    depth = pattern.count("/") + 1
+    paths = [entry.getPath().toString() for entry in _matching(spark, folder, pattern)]
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    system, path = _locate(spark, f"{literal_pattern(folder)}/{pattern}")
+    return system.globStatus(path) or ()
 
 
 def _locate(spark: SparkSession, location: str):
