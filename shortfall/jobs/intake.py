@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
 from shortfall.operators.lines import list_lines
-from shortfall.operators.orders import as_exported, keep_exported_text
+from shortfall.operators.orders import as_exported, keep_exported_text, parse_orders
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.table import StoredTable
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import make_new_folder, scratch_folder
 
 COUNTED = "counted"
@@ -22,7 +22,8 @@ def audit_intake(tables: Tables, quarantine_path: str) -> DataFrame:
     and ``bad_date``. The folder must be new, so that it holds this audit's findings alone.
     """
     plan = ProductionPlan(tables)
-    orders = list_lines(plan.parse(keep_exported_text(tables.open_orders)), tables.production_lines)
+    typed = parse_orders(keep_exported_text(tables.open_orders))
+    orders = list_lines(typed, tables.production_lines)
     judged = plan.resolve(orders.selectExpr("*", "size(lines) > 0 AS on_a_line")).selectExpr(
         "*",
         "orders_quantity AS quantity",
@@ -66,7 +67,7 @@ def audit_intake(tables: Tables, quarantine_path: str) -> DataFrame:
 
 
 def order_intake_funnel(
-    spark: SparkSession, data_dir: str, quarantine_path: str | None = None
+    spark: SparkSession, data_dir: Inputs, quarantine_path: str | None = None
 ) -> DataFrame:
     """Each day's order rows by outcome: counted in the KPIs, or why not, or not fully."""
     path = quarantine_path or f"{scratch_folder(spark, 'intake')}/quarantine"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.joins import skew_join
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS
 
@@ -19,13 +20,15 @@ _NORMAL_IQR = 1.349
 _LEAST_SPREAD = 0.4
 
 
-def detect_order_anomalies(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def detect_order_anomalies(
+    spark: SparkSession, data_dir: Inputs, threshold: float = 4.0
+) -> DataFrame:
     """The suspicious rows of all exports, each with its ``reason``.
 
     ``too_large`` and ``too_small`` quantities lie more than ``threshold`` standard deviations
     (``score``) from the ``expected_quantity`` for their material and receiver, and move demand by
-    ``excess_quantity``. The other reasons are ``unreadable_quantity``, ``negative_quantity`` and
-    ``far_off_date``.
+    ``excess_quantity``. The other reasons are ``unreadable_quantity``, ``negative_quantity``,
+    ``far_off_date`` and ``unreadable_date``; a row without a date counts in no horizon.
     """
     return flag_anomalies(ProductionPlan.from_folder(spark, data_dir).orders, threshold)
 
@@ -59,6 +62,7 @@ def flag_anomalies(orders: DataFrame, threshold: float = 4.0) -> DataFrame:
         .when(quantity < 0, "negative_quantity")
         .when(score > 0, "too_large")
         .when(score < 0, "too_small")
+        .when(F.col("dispatch_date_original").isNull(), "unreadable_date")
         .when(F.col("days_away") > usual_reach.scalar(), "far_off_date")
     )
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.timelines import on_first_day
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS
 
@@ -20,7 +21,7 @@ _PRIOR_PRECISION = 2.0
 
 
 def predict_date_slip(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 6, 15)
+    spark: SparkSession, data_dir: Inputs, cutoff: date = date(2026, 6, 15)
 ) -> DataFrame:
     """Score the items first seen after ``cutoff`` with a model learned from snapshots up to it.
 

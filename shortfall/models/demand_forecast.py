@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.quantities import total
 from shortfall.models.arrivals import first_arrivals, overall_pace
 from shortfall.operators.timelines import daily_ordered
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 
 _WEEK = timedelta(days=7)
 
@@ -24,7 +24,7 @@ _MEDIAN_GAPS = (0.4, 0.2, 0.6, 0.0, 0.8, 1.0)
 
 
 def forecast_material_demand(
-    spark: SparkSession, data_dir: str, week_start: date = date(2026, 6, 22)
+    spark: SparkSession, data_dir: Inputs, week_start: date = date(2026, 6, 22)
 ) -> DataFrame:
     """Each material's forecast for the week from ``week_start``, beside what really arrived.
 

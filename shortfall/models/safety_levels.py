@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shortfall.functions.quantities import or_zero, total
 from shortfall.models.arrivals import first_arrivals, overall_pace
 from shortfall.models.transit_days import trips_seen_from_start
-from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.joins import broadcast_if_small, summary_side
 from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.routes import ROUTE, TRAVEL_DAYS
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.vocabulary import ORDER_KEYS, TOTAL, shortage_column
 
 _PLACE = ["mat_number", "delivery_plant"]
@@ -25,7 +26,7 @@ _PRIOR_SPREADS = 20
 
 def recommend_safety_levels(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     service_levels: tuple[float, float] = (0.90, 0.98),
     production_days: float = 3.0,
 ) -> DataFrame:
@@ -35,7 +36,7 @@ def recommend_safety_levels(
     mean(D)^2 * var(L))`` for daily demand ``D`` and lead time ``L``, which is ``production_days``
     plus the observed transit. ``z`` rises from the lower to the higher of ``service_levels``
     with the share of days on which the material was urgently short there. ``order_items`` tells
-    how many order items a recommendation rests on.
+    how many order items a recommendation rests on. Materials that are never stocked get no level.
     """
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=[3])
     return recommend_levels(plan, service_levels, production_days)
@@ -81,6 +82,7 @@ def _daily_demand(plan: ProductionPlan) -> DataFrame:
     """
     daily = (
         plan.prepared.where(f"{IS_MADE_TO_STOCK} AND orders_quantity > 0 AND delivery_plant <> ''")
+        .where(~F.startswith("mat_number", F.lit(plan.tables.rules.not_stocked_prefix)))
         .groupBy(*ORDER_KEYS, "mat_number", *ROUTE, "snapshot_date")
         .agg(total("orders_quantity"))
     )
@@ -143,7 +145,7 @@ def _with_transit(demand: DataFrame, plan: ProductionPlan) -> DataFrame:
         F.expr(f"avg({TRAVEL_DAYS}) AS scheduled_days")
     )
     return (
-        skew_join(demand, observed, ROUTE, "left")
+        demand.join(summary_side(observed), list(ROUTE), "left")
         .join(broadcast_if_small(scheduled), list(ROUTE), "left")
         .withColumn("transit_days", F.coalesce("observed_days", "scheduled_days"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS
 
@@ -13,7 +14,7 @@ _COORDINATES = ("log1p(item_count)", "log1p(mean_quantity)", "special_share")
 _SEEDS = range(5)
 
 
-def segment_materials(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+def segment_materials(spark: SparkSession, data_dir: Inputs, segments: int = 5) -> DataFrame:
     """Each material's ordering behaviour and the k-means ``segment`` that it falls into.
 
     Behaviour is how many items were ordered, how large they are and how often they are made to

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import skew_join
+from shortfall.operators.joins import broadcast_if_small, summary_side
 from shortfall.operators.timelines import SHIPMENT, shipments
-from shortfall.sources.tables import Tables
-from shortfall.storage import checkpoint
+from shortfall.sources.tables import Inputs, Tables
+from shortfall.storage import write_out
 
 # Groups of comparable trips, from the narrowest to the widest, and how many trips each needs
 # before it is trusted.
@@ -21,7 +21,7 @@ _FEATURES = _PEER_GROUPS[0][0]
 
 
 def predict_transit_days(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 6, 15)
+    spark: SparkSession, data_dir: Inputs, cutoff: date = date(2026, 6, 15)
 ) -> DataFrame:
     """Predicted beside real days in transit, for finished trips that began after ``cutoff``.
 
@@ -38,7 +38,7 @@ def predict_transit_days(
 def trips_seen_from_start(in_transit: DataFrame) -> DataFrame:
     """Shipments whose start is known, unlike that of those in a site's earliest export."""
     earliest = in_transit.groupBy("export_site").agg(F.expr("min(snapshot_date) AS earliest"))
-    trips = skew_join(shipments(in_transit), earliest, ["export_site"])
+    trips = shipments(in_transit).join(summary_side(earliest), "export_site")
     return trips.where("first_seen > earliest")
 
 
@@ -62,7 +62,7 @@ def learn_medians(in_transit: DataFrame) -> DataFrame:
     by_length = Window.partitionBy(*group).orderBy("dwell_days")
     longer = F.sum("trips").over(by_length.rowsBetween(1, Window.unboundedFollowing))
     hazard = F.try_divide("ended", F.col("ended") + F.coalesce(longer, F.lit(0)))
-    return checkpoint(
+    return write_out(
         lengths.withColumn("goes_on", 1 - F.coalesce(hazard, F.lit(0.0)))
         .withColumn("under_way", F.product("goes_on").over(by_length))
         .groupBy(*group)
@@ -84,7 +84,7 @@ def with_predicted_days(trips: DataFrame, medians: DataFrame) -> DataFrame:
         if keys:
             name = f"median_by_{keys[-1]}"
             own = trusted.selectExpr(*keys, f"median_days AS {name}")
-            scored = skew_join(scored, own, keys, "left")
+            scored = scored.join(broadcast_if_small(own), list(keys), "left")
             estimates.append(F.col(name))
         else:
             estimates.append(trusted.select("median_days").scalar())

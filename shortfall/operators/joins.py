@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEGABYTE = 1024 * 1024
+from shortfall.storage import write_out
 
-BROADCAST_LIMIT_BYTES = 16 * _MEGABYTE
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
-# File sizes that are worth several cores, but that the scan leaves to one or two.
-_UNSPLIT_BYTES = range(_MEGABYTE, 32 * _MEGABYTE)
+_PARTNERS_PER_BLOCK = 16
+_BLOCKS_PER_TASK = 8
+_CROWDED_KEYS = 10_000
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -27,6 +28,14 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     return settings.hint("broadcast") if small else settings
 
 
+def summary_side(rows: DataFrame) -> DataFrame:
+    """Compute a summary with few keys, such as one row per site, and broadcast it if it is small.
+
+    A shuffle on so few keys would leave most of the other side to a few tasks.
+    """
+    return broadcast_if_small(write_out(rows))
+
+
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -55,11 +64,45 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti")
 
 
-def spread(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
-    """Share ``rows`` among the cores if one task would otherwise read most of their ``source``.
+def pair_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join for keys that may have many rows on both sides.
+
+    Adaptive execution judges skew by the bytes that go into a join, and misses a few thousand rows
+    that make millions of pairs. So the ``partners`` of a crowded key, which should be distinct, are
+    dealt into blocks for different tasks, and each of its ``rows`` visits every block.
 
-    The scan splits larger tables by itself, and their rows pass unchanged.
+    Only the ten thousand most crowded keys are split, which bounds the broadcast. Any other key
+    holds less than a ten-thousandth of the partners, and is joined whole.
     """
-    if source.isStreaming or _estimated_bytes(source) not in _UNSPLIT_BYTES:
-        return rows
-    return rows.repartition(*keys)
+    keys = list(keys)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = f"int(least(ceil(count / {_PARTNERS_PER_BLOCK}), {_BLOCKS_PER_TASK * tasks}))"
+    crowded = F.broadcast(
+        partners.groupBy(*keys)
+        .count()
+        .where(f"count > {_PARTNERS_PER_BLOCK}")
+        .orderBy(F.desc("count"), *keys)
+        .limit(_CROWDED_KEYS)
+        .selectExpr(*keys, f"{blocks} AS _blocks")
+    )
+    visits = rows.join(crowded, keys, "left").selectExpr(
+        "*", "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _block"
+    )
+    block = f"pmod(hash({', '.join(partners.columns)}), coalesce(_blocks, 1))"
+    dealt = partners.join(crowded, keys, "left").selectExpr(
+        *partners.columns, f"{block} AS _block", "true AS _met"
+    )
+    # A crowded key has partners, so a row that finds one of its blocks empty is not unmatched.
+    return (
+        skew_join(visits, dealt, [*keys, "_block"], how)
+        .where("_met OR _blocks IS NULL")
+        .drop("_blocks", "_block", "_met")
+    )
+
+
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows between the lowest and highest ``column`` of ``others``; a scan skips the rest."""
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))

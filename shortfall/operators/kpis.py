@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.dates import working_day_cutoff
+from shortfall.functions.quantities import total
 from shortfall.operators.netting import meet_supply, netting_total, weighted
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import STOCK_MATCH
@@ -57,25 +58,36 @@ def horizon_steps(
         for horizon in sorted(horizons)
     )
     dated = needs.selectExpr("*", f"CASE {reached} END AS first_horizon")
-    pool = f"PARTITION BY {', '.join(STOCK_MATCH)}, line ORDER BY first_horizon NULLS LAST"
-    so_far = f"{pool} ROWS UNBOUNDED PRECEDING"
-    whole = f"{pool} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
+    pool = f"if(reserved, NULL, struct({', '.join(STOCK_MATCH)}, stock_quantity)) AS pool"
+    supply = "(transit_quantity + stock_quantity)"
+    base = f"greatest(-{supply}, 0)"
+    # A reserved row is netted alone, so all of a line's are totalled before the window over pools.
+    gains = (
         meet_supply(dated, transit, stock, ["orders_quantity"], split_by=["first_horizon"])
-        .selectExpr(
-            "*",
-            f"if(reserved, orders_quantity, sum(orders_quantity) OVER ({so_far})) AS due",
-            f"""if(reserved, transit_quantity, sum(transit_quantity) OVER ({whole}))
-                + stock_quantity AS supply""",
-            f"reserved OR row_number() OVER ({pool}) = 1 AS opens",
+        .groupBy("snapshot_date", "line", "first_horizon", F.expr(pool))
+        .agg(
+            netting_total("orders_quantity"),
+            netting_total("transit_quantity"),
+            netting_total(f"(greatest(orders_quantity - {supply}, 0) - {base})", "own_step"),
+            netting_total(base, "own_base"),
         )
-        .selectExpr(
+    )
+    in_pool = "PARTITION BY snapshot_date, line, pool ORDER BY first_horizon NULLS LAST"
+    so_far = f"{in_pool} ROWS UNBOUNDED PRECEDING"
+    whole = f"{in_pool} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    pool_step = "greatest(due - supply, 0) - greatest(due - orders_quantity - supply, 0)"
+    return (
+        gains.selectExpr(
             "*",
-            "greatest(due - supply, 0) - greatest(due - orders_quantity - supply, 0) AS step",
-            "if(opens, greatest(-supply, 0), 0) AS base",
+            f"sum(orders_quantity) OVER ({so_far}) AS due",
+            f"sum(transit_quantity) OVER ({whole}) + pool.stock_quantity AS supply",
+            f"row_number() OVER ({in_pool}) = 1 AS opens",
         )
         .groupBy("snapshot_date", "line", "first_horizon")
-        .agg(netting_total("step"), netting_total("base"))
+        .agg(
+            total(f"if(pool IS NULL, own_step, {pool_step})", "step"),
+            total("if(pool IS NULL, own_base, if(opens, greatest(-supply, 0), 0))", "base"),
+        )
     )
 
 

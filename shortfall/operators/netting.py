@@ -4,6 +4,7 @@ Make-to-stock demand is netted per material and plant. Make-to-order demand is n
 row, once against each combination of a transit row and a stock row reserved for it. Those
 combinations multiply when rows repeat, so equal rows travel as one row with a number of
 ``copies``. Totals weigh by that number, and only ``spell_out`` writes the copies out.
+The combinations of an item with many different rows are shared among tasks.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, shortage, total
-from shortfall.operators.joins import skew_join
+from shortfall.operators.joins import pair_join
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
@@ -79,10 +80,15 @@ def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
     """Repeat each need for every transit row that it can draw on, or keep it once.
 
     Reserved transit meets its order item. Pooled transit shares its order keys with the safety
-    target only, so it reaches no material that lacks one.
+    target only, so it reaches no material that lacks one. Equal transit rows count as ``copies``.
     """
-    arriving = transit.drop("reserved").withColumnRenamed("plant", "delivery_plant")
-    return skew_join(needs, arriving, TRANSIT_MATCH, "left")
+    lots = (
+        transit.withColumnRenamed("plant", "delivery_plant")
+        .groupBy(*TRANSIT_MATCH, "transit_quantity")
+        .agg(F.expr("count(*) AS copies"))
+    )
+    met = pair_join(needs, lots, TRANSIT_MATCH, "left")
+    return met.withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
 def net(
@@ -119,12 +125,9 @@ def meet_supply(
 
     With ``split_by`` a pool gives one row per value of those columns, each with the whole stock.
     """
-    transit_lots = transit.groupBy(*transit.drop("reserved").columns).agg(
-        F.expr("count(*) AS copies")
-    )
-    met = meet_transit(needs, transit_lots).withColumn("copies", F.expr("coalesce(copies, 1)"))
+    met = meet_transit(needs, transit)
     pooled = with_stock_holder(_pool(met, [*quantities, "transit_quantity"], split_by))
-    return pooled.join(_stock_lots(stock), list(STOCK_MATCH), "left").withColumns(
+    return pair_join(pooled, _stock_lots(stock), STOCK_MATCH, "left").withColumns(
         {
             "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
             "copies": F.expr("copies * coalesce(stock_copies, 1)"),
@@ -193,11 +196,20 @@ def netting_total(quantity: str, name: str | None = None) -> Column:
 
 
 def spell_out(netting: DataFrame) -> DataFrame:
-    """One row per copy. Copies are dealt out in blocks, so many tasks share a huge number."""
+    """One row per copy.
+
+    The first block of a row's copies is written where the row is. Only further blocks, which few
+    rows have, are shuffled, so that many tasks share a huge number.
+    """
     block = _COPIES_PER_BLOCK
-    return (
-        netting.selectExpr("*", f"explode(sequence(0L, copies - 1, {block}L)) AS done")
+    further = (
+        netting.where(f"copies > {block}")
+        .selectExpr("*", f"explode(sequence({block}L, copies - 1, {block}L)) AS done")
         .repartition("mat_number", "snapshot_date", *ORDER_KEYS, "orders_quantity", "done")
+    )
+    return (
+        netting.selectExpr("*", "0L AS done")
+        .union(further)
         .selectExpr("*", f"explode(sequence(1L, least(copies - done, {block}L))) AS copy")
         .drop("copies", "done", "copy")
     )

@@ -4,6 +4,7 @@ A calendar has one entry per day however many rows a day holds. So it is fetched
 plans as a constant, instead of being joined to the rows.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,6 +21,25 @@ def snapshot_dates(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.selectExpr("snapshot_date").distinct().collect())
 
 
+def oldest_date(rows: DataFrame) -> list[date]:
+    """The calendar of just the oldest export; empty without rows."""
+    return _first_held(rows, newest_first=False)
+
+
+def newest_date(rows: DataFrame) -> list[date]:
+    """The calendar of just the newest export; empty without rows."""
+    return _first_held(rows, newest_first=True)
+
+
+def _first_held(rows: DataFrame, newest_first: bool) -> list[date]:
+    """If the files lie in a folder per day, try those days in turn instead of scanning all."""
+    folders = [re.search(r"/snapshot_date=(\d{4}-\d\d-\d\d)/", file) for file in rows.inputFiles()]
+    if not folders or not all(folders):
+        return sorted(snapshot_dates(rows), reverse=newest_first)[:1]
+    days = sorted({date.fromisoformat(folder[1]) for folder in folders}, reverse=newest_first)
+    return next(([day] for day in days if not on_dates(rows, [day]).isEmpty()), [])
+
+
 def _listed(calendar: Calendar) -> str:
     return ", ".join(f"DATE '{day.isoformat()}'" for day in calendar)
 
@@ -35,7 +55,7 @@ def on_dates(rows: DataFrame, calendar: Calendar) -> DataFrame:
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the newest export."""
-    return on_dates(rows, snapshot_dates(rows)[-1:])
+    return on_dates(rows, newest_date(rows))
 
 
 def on_every_snapshot(undated: DataFrame, calendar: Calendar) -> DataFrame:

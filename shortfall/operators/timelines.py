@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.joins import skew_join, spread
+from shortfall.operators.joins import summary_side
 from shortfall.operators.orders import parse_orders
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, ORDER_POSITION, PURCHASE_KEYS
 
@@ -18,7 +18,7 @@ SHIPMENT = ("export_site", *PURCHASE_KEYS)
 def item_rows(open_orders: DataFrame) -> DataFrame:
     """The typed order rows that name an order item."""
     keyed = open_orders.where(f"{ORDER_NUMBER} IS NOT NULL AND {ORDER_POSITION} IS NOT NULL")
-    return parse_orders(spread(keyed, open_orders, *ORDER_KEYS))
+    return parse_orders(keyed)
 
 
 def item_states(open_orders: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def shipments(in_transit: DataFrame) -> DataFrame:
         on_last_day("quantity").alias("last_quantity"),
     )
     newest = in_transit.groupBy("export_site").agg(F.expr("max(snapshot_date) AS newest"))
-    return skew_join(trips, newest, ["export_site"]).selectExpr(
+    return trips.join(summary_side(newest), "export_site").selectExpr(
         *SHIPMENT,
         "goods.*",
         "first_seen",

@@ -9,32 +9,32 @@ from pyspark.sql import functions as F
 from shortfall.operators.netting import LABELS, order_quantities
 from shortfall.operators.routes import lead_days_by_weekday
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import DEFAULT_HORIZONS, ORDER_KEYS
 
 
-def parse_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_open_orders(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The order export with its locale numbers and day-first dates turned into typed values."""
     return ProductionPlan.from_folder(spark, data_dir).orders.drop("received_at")
 
 
-def route_lead_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_lead_days(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """For every route and weekday, how many days earlier goods must leave."""
     return lead_days_by_weekday(Tables(spark, data_dir).route_legs)
 
 
-def prepare_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_open_orders(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each open order with its site, delivery plant, stock class and factory dispatch date."""
     return ProductionPlan.from_folder(spark, data_dir).prepared.drop("received_at")
 
 
-def unroutable_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def unroutable_orders(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Every missing route that would stop a day's run, with the orders that need it."""
     return ProductionPlan.from_folder(spark, data_dir).missing_routes
 
 
 def demand_by_horizon(
-    spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """Each line's orders, with the quantity that must leave within each horizon."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
@@ -42,7 +42,7 @@ def demand_by_horizon(
 
 
 def list_order_items(
-    spark: SparkSession, data_dir: str, due_by: date | None = date(2026, 6, 30)
+    spark: SparkSession, data_dir: Inputs, due_by: date | None = date(2026, 6, 30)
 ) -> DataFrame:
     """Each line's order items that must leave the factory by a date, overdue ones included.
 

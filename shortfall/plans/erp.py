@@ -12,19 +12,19 @@ from shortfall.operators.erp import (
     items_of_orders,
     make_to_order_links,
 )
-from shortfall.sources.erp_tables import page_of, read_table
-from shortfall.sources.tables import Tables
+from shortfall.sources.erp_tables import pages_of, read_table
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import ORDER_KEYS
 
 
-def decode_erp_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_erp_records(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Raw delimited ERP replies, split into named and stripped fields."""
     return decode_records(Tables(spark, data_dir).erp_records).drop("raw_record")
 
 
 def extract_erp_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     table: str = "order_items",
     fields: Sequence[str] = (*ORDER_KEYS, "delivery_plant"),
     condition: Column | str | None = "special_stock_indicator = 'E' AND delivery_plant <> ''",
@@ -35,7 +35,7 @@ def extract_erp_table(
 
 def page_erp_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     table: str = "order_items",
     requests: Sequence[tuple[int, int]] = ((0, 250), (250, 250), (600, 0)),
 ) -> DataFrame:
@@ -45,13 +45,13 @@ def page_erp_table(
     """
     rows = Tables(spark, data_dir)[table]
     pages = [
-        page_of(rows, skip, take).select(F.lit(number).alias("page"), "*")
-        for number, (skip, take) in enumerate(requests, start=1)
+        page.select(F.lit(number).alias("page"), "*")
+        for number, page in enumerate(pages_of(rows, requests), start=1)
     ]
     return reduce(DataFrame.unionByName, pages)
 
 
-def lookup_delivery_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_delivery_plants(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Plant and stock class of all items of the exported orders, one row per item."""
     tables = Tables(spark, data_dir)
     return items_of_orders(
@@ -59,14 +59,14 @@ def lookup_delivery_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_stock_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_stock_indicators(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The stock class of the exported orders' items, as the requirements table states it."""
     tables = Tables(spark, data_dir)
     requirements = decode_table(tables.erp_records, "order_requirements")
     return items_of_orders(requirements, tables.open_orders, "special_stock_indicator")
 
 
-def lookup_po_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_po_assignments(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The distinct order links of purchase orders that carry make-to-order goods."""
     tables = Tables(spark, data_dir)
     return make_to_order_links(tables.po_assignments, tables.in_transit)

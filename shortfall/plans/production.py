@@ -9,9 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import spread
+from shortfall.operators.joins import summary_side
 from shortfall.operators.kpis import horizon_curve, horizon_steps, line_kpis
-from shortfall.operators.lines import assign_lines
+from shortfall.operators.lines import assign_lines, list_lines
 from shortfall.operators.netting import net, stack_needs
 from shortfall.operators.orders import (
     parse_orders,
@@ -25,9 +25,9 @@ from shortfall.operators.safety import safety_targets
 from shortfall.operators.snapshots import Calendar, on_dates, snapshot_dates
 from shortfall.operators.supply import department_stock, transit_supply
 from shortfall.sources.schemas import DAILY_TABLES
-from shortfall.sources.tables import Tables
-from shortfall.storage import checkpoint
-from shortfall.vocabulary import DEFAULT_HORIZONS
+from shortfall.sources.tables import Inputs, Tables
+from shortfall.storage import write_out
+from shortfall.vocabulary import DEFAULT_HORIZONS, ORDER_NUMBER
 
 
 class ProductionPlan:
@@ -59,7 +59,7 @@ class ProductionPlan:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+        cls, spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = DEFAULT_HORIZONS
     ) -> ProductionPlan:
         """The plan over all snapshots of the tables in ``data_dir``."""
         return cls(Tables(spark, data_dir), horizons)
@@ -77,11 +77,19 @@ class ProductionPlan:
     def with_orders_prepared_once(self) -> ProductionPlan:
         """The same plan with its orders prepared now, for a job that checks and then nets them.
 
-        The ERP's items include all closed ones and so outweigh a day's orders. This way they are
-        joined once instead of twice.
+        The ERP's items include all closed ones and so outweigh a day's orders. Only those of the
+        plan's orders are fetched, and only what the check and the plan's lines need is kept.
         """
-        plan = ProductionPlan(self.tables, self.horizons, self.days)
-        plan.prepared = checkpoint(self.prepared)
+        tables = self.tables
+        numbers = summary_side(tables.open_orders.select(ORDER_NUMBER).distinct())
+        items = tables.order_items.join(numbers, ORDER_NUMBER, "left_semi")
+        needed = (
+            list_lines(self.orders, tables.production_lines)
+            .withColumn("mat_description", F.expr("if(size(lines) > 0, mat_description, NULL)"))
+            .drop("lines", "receiver", "received_at")
+        )
+        plan = ProductionPlan(tables.replacing(order_items=items), self.horizons, self.days)
+        plan.prepared = write_out(plan.prepare(needed))
         on_lines = assign_lines(plan.prepared, self.tables.production_lines)
         plan.demand = split_by_horizon(on_lines, self.horizons)
         return plan
@@ -94,7 +102,7 @@ class ProductionPlan:
     @cached_property
     def orders(self) -> DataFrame:
         """The order export with typed quantities and dates."""
-        return self.parse(self.tables.open_orders)
+        return parse_orders(self.tables.open_orders)
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -114,14 +122,18 @@ class ProductionPlan:
         then stay out of the shuffle to the ERP's order items.
         """
         on_lines = assign_lines(self.tables.open_orders, self.tables.production_lines)
-        return split_by_horizon(self.prepare(self.parse(on_lines)), self.horizons)
+        return split_by_horizon(self.prepare(parse_orders(on_lines)), self.horizons)
 
     @cached_property
     def targets(self) -> DataFrame:
         """Safety levels per line, material and plant."""
         tables = self.tables
         return safety_targets(
-            tables.safety_stock, tables.kanban, tables.production_lines, tables.departments
+            tables.safety_stock,
+            tables.kanban,
+            tables.production_lines,
+            tables.departments,
+            tables.rules.not_stocked_prefix,
         )
 
     @cached_property
@@ -137,8 +149,7 @@ class ProductionPlan:
     @cached_property
     def stock(self) -> DataFrame:
         """Stock in each department's finished-goods locations."""
-        stock = spread(self.tables.stock, self.tables.stock, "snapshot_date", "mat_number")
-        return department_stock(stock, self.tables.departments)
+        return department_stock(self.tables.stock, self.tables.departments)
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -193,7 +204,3 @@ class ProductionPlan:
         return resolve_orders(
             orders, tables.order_items, tables.controller_sites, tables.route_legs
         )
-
-    def parse(self, orders: DataFrame) -> DataFrame:
-        """Type rows that derive from this plan's order export."""
-        return parse_orders(spread(orders, self.tables.open_orders, "snapshot_date", "mat_number"))

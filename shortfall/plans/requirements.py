@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortfall.operators.netting import LABELS, meet_transit, order_quantities, spell_out
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
 def demand_with_transit(
-    spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """Each line's orders and safety targets beside the goods in transit they can draw on."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
     quantities = [*order_quantities(plan.horizons), "safety_stock", "transit_quantity"]
-    return meet_transit(plan.needs, plan.transit).selectExpr(
+    return spell_out(meet_transit(plan.needs, plan.transit)).selectExpr(
         *LABELS, "is_order", *[f"coalesce({name}, 0) AS {name}" for name in quantities]
     )
 
 
 def net_requirements(
-    spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """The quantities still to produce, per pooled material or reserved order item."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
@@ -30,7 +30,7 @@ def net_requirements(
 
 
 def order_level_kpis(
-    spark: SparkSession, data_dir: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """How many units each line still has to make on each day: in all, for orders, and soon.
 
@@ -42,7 +42,7 @@ def order_level_kpis(
 
 def department_kpis(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     department: str = "casework",
     horizons: Iterable[int] = DEFAULT_HORIZONS,
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def department_kpis(
 
 def adhoc_line_kpis(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     controllers: str | Iterable[str] = "C10",
     prefixes: str | Iterable[str] = "CB",
     storage_locations: str | Iterable[str] = ("0011", "0012", "FGA", "0090"),
@@ -86,7 +86,7 @@ def _as_list(values: str | Iterable[str]) -> list[str]:
 
 
 def kpi_horizon_curve(
-    spark: SparkSession, data_dir: str, horizons: Iterable[int] = range(21)
+    spark: SparkSession, data_dir: Inputs, horizons: Iterable[int] = range(21)
 ) -> DataFrame:
     """What each line must make within each of many horizons, one row per horizon."""
     return ProductionPlan.from_folder(spark, data_dir, horizons).curve

@@ -5,27 +5,27 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.supply import department_stock, link_transit
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 
 
-def safety_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def safety_stock_targets(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """One safety level per line, material and plant, raised by kanban where it is used."""
     return ProductionPlan.from_folder(spark, data_dir).targets.drop("department", "uses_kanban")
 
 
-def in_transit_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_transit_supply(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Goods in transit: make-to-order rows tied to their order items, the rest pooled."""
     return ProductionPlan.from_folder(spark, data_dir).transit
 
 
-def on_hand_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_hand_stock(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Stock in each department's finished-goods locations, with padded order keys."""
     tables = Tables(spark, data_dir)
     return department_stock(tables.stock, tables.departments)
 
 
-def unreserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreserved_stock(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Stock that no customer order has reserved, in all storage locations."""
     stock = Tables(spark, data_dir).stock
     return stock.where(F.col(ORDER_NUMBER).isNull()).select(
@@ -38,14 +38,14 @@ def unreserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transit_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_with_orders(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Every transit row, unfiltered and unpooled, with the order items it is assigned to."""
     tables = Tables(spark, data_dir)
     return link_transit(tables.in_transit, tables.po_assignments)
 
 
 def preview_material_transit(
-    spark: SparkSession, data_dir: str, material: str | None = None, rows: int = 25
+    spark: SparkSession, data_dir: Inputs, material: str | None = None, rows: int = 25
 ) -> DataFrame:
     """Spot-check one material: its first transit rows with their order items.
 

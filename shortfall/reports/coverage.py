@@ -8,22 +8,23 @@ from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.pools import IS_GENERAL_POOL, PLACE, POOL, with_pool_keys, with_pool_supply
 from shortfall.operators.supply import STOCK_MATCH
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, TOTAL
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def consolidated_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidated_requirements(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """A netting that sums supply first, so each order and safety level counts once per line."""
     return ProductionPlan.from_folder(spark, data_dir, horizons=()).pools
 
 
-def allocate_supply_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_supply_to_orders(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Stock and transit handed out to order items by due date, and what is left to produce."""
     return ProductionPlan.from_folder(spark, data_dir, horizons=()).allocation
 
 
-def production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_schedule(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """What each line must make by which day: the uncovered orders per material and due date.
 
     Overdue orders are due on the snapshot date itself; ``make_by`` is null for undated ones.
@@ -40,7 +41,7 @@ def production_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_readiness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Whether supply covers each customer order completely, and which line holds it up."""
     urgency = "struct(dispatch_date IS NULL, dispatch_date, line)"
     return (
@@ -65,7 +66,7 @@ def order_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_dates(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """When each pooled material falls below its safety stock, and when it runs out.
 
     All supply counts as available at once and is drawn down by the orders on their dispatch
@@ -106,7 +107,7 @@ def stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def interplant_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def interplant_transfers(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Proposals to move one plant's surplus stock to another plant's shortage.
 
     The largest need takes from the largest offer first. A plant offers only stock on hand, and

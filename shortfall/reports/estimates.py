@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.dates import week_start
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import ORDER_NUMBER
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -14,7 +14,7 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 
 
-def approx_order_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_book_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimated distinct orders, receivers and materials per controller and week.
 
     The row with a null ``week_start`` covers the whole archive; it merges the weekly sketches.
@@ -37,7 +37,7 @@ def approx_order_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_quantiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each line's typical and extreme order sizes and days left until dispatch."""
     demand = ProductionPlan.from_folder(spark, data_dir, horizons=()).demand
     measures = demand.selectExpr(
@@ -57,7 +57,9 @@ def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_frequent_materials(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+def approx_frequent_materials(
+    spark: SparkSession, data_dir: Inputs, share: float = 0.01
+) -> DataFrame:
     """The materials that dominate each planning controller's order rows.
 
     Every material with at least ``share`` of a controller's rows is reported, and none with less

@@ -7,7 +7,7 @@ from shortfall.functions.dates import working_days_between
 from shortfall.functions.quantities import first_known, or_zero, total
 from shortfall.functions.text import padded_order_keys
 from shortfall.operators.erp import decode_table, first_reads, items_of_orders
-from shortfall.operators.joins import lacking_match, skew_join, spread
+from shortfall.operators.joins import lacking_match, skew_join
 from shortfall.operators.orders import parse_orders
 from shortfall.operators.snapshots import (
     latest_snapshot,
@@ -15,12 +15,12 @@ from shortfall.operators.snapshots import (
     on_every_snapshot,
     snapshot_dates,
 )
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER, TOTAL
 
 
-def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_completeness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Whether each daily export arrived, and how its size compares with the one before.
 
     An export is expected on every Monday to Friday of the archive, and on any weekend day for
@@ -60,7 +60,7 @@ def export_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_order_items(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Order items that a day's export lists more than once.
 
     ``variants`` counts the different ways in which quantity and date are written, so 1 means
@@ -69,10 +69,8 @@ def duplicate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Tables(spark, data_dir).open_orders
     item = ["snapshot_date", *ORDER_KEYS, "mat_number"]
     named = orders.where(" AND ".join(f"{column} IS NOT NULL" for column in item))
-    variants = (
-        spread(named, orders, *ORDER_KEYS)
-        .groupBy(*item, "orders_quantity", "dispatch_date_original")
-        .agg(F.expr("count(*) AS copies"))
+    variants = named.groupBy(*item, "orders_quantity", "dispatch_date_original").agg(
+        F.expr("count(*) AS copies")
     )
     return (
         parse_orders(variants)
@@ -86,7 +84,7 @@ def duplicate_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_reserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_reserved_stock(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Stock that stays reserved for order items that are no longer open.
 
     ``order_open`` tells whether other items of the order still are. Days without an order
@@ -113,7 +111,7 @@ def orphan_reserved_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_class_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_class_conflicts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Order items whose requirement record has no item row, or one with another stock class."""
     tables = Tables(spark, data_dir)
     indicator = "special_stock_indicator"
@@ -133,7 +131,7 @@ def stock_class_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_reconciliation(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Where the safety report's stock figure disagrees with the newest warehouse export."""
     tables = Tables(spark, data_dir)
     reported = (

@@ -9,17 +9,17 @@ from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.routes import ROUTE, best_journeys, weekly_wait_days
 from shortfall.operators.timelines import shipments
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 
 
-def transit_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+def transit_dwell(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How long each purchase order item has been in transit, to spot stuck shipments."""
     return shipments(Tables(spark, data_dir).in_transit)
 
 
-def departure_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_loads(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The load of each scheduled departure; orders that missed theirs take the next one."""
     plan = ProductionPlan.from_folder(spark, data_dir)
     next_departure = "date_add(snapshot_date, wait_days[weekday(snapshot_date)])"
@@ -38,7 +38,7 @@ def departure_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def multi_leg_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_leg_dispatch(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The latest departure of each order if its goods may change legs on the way.
 
     Chains give a date to orders without a direct route, and a later one to some that have one.
@@ -62,7 +62,7 @@ def multi_leg_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_po_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_po_clusters(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Customer orders tied together through shared purchase orders, by chains of any length.
 
     A cluster is everything that one delayed shipment can touch. Its least order number names it.

@@ -8,12 +8,12 @@ from shortfall.operators.baskets import frequent_pairs
 from shortfall.operators.ordered import with_totals_before
 from shortfall.operators.snapshots import snapshot_dates, with_calendar_place
 from shortfall.operators.timelines import daily_ordered, on_last_day
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 
 
-def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_stock(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Unreserved stock that never went down, and when its material was last on order.
 
     A material that is missing from a warehouse export stood at zero on that day.
@@ -54,7 +54,7 @@ def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def material_abc_classes(
-    spark: SparkSession, data_dir: str, a_percent: int = 80, b_percent: int = 95
+    spark: SparkSession, data_dir: Inputs, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """All materials ranked by ordered quantity and classed A, B or C.
 
@@ -90,7 +90,7 @@ def material_abc_classes(
 
 
 def materials_ordered_together(
-    spark: SparkSession, data_dir: str, min_orders: int = 3
+    spark: SparkSession, data_dir: Inputs, min_orders: int = 3
 ) -> DataFrame:
     """Materials that customers order together, so that lines can finish them for one departure.
 

@@ -12,9 +12,10 @@ from shortfall.operators.safety import KANBAN_QUANTITY
 from shortfall.operators.snapshots import on_dates
 from shortfall.operators.supply import TRANSIT_MATCH
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 
 
-def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_overlap(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The demand that two production lines both count because their definitions overlap."""
     plan = ProductionPlan.from_folder(spark, data_dir)
     shared = list_lines(plan.orders, plan.tables.production_lines).where("size(lines) > 1")
@@ -36,18 +37,20 @@ def line_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unassigned_products(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Products on order that no line makes, so that their demand is in no KPI.
 
     ``reason`` says what the line settings lack: the controller, or a prefix for the description.
-    ``last_quantity`` is the demand on the last day on which the product was ordered.
+    ``last_quantity`` is the demand on the last day on which the product was ordered. Every
+    exported row with a material counts, also if its controller has no site or its item is unknown.
     """
     plan = ProductionPlan.from_folder(spark, data_dir)
     lines = plan.tables.production_lines
     product = ["mat_number", "mrp_controller", "mat_description"]
     listed = lines.selectExpr("explode(controllers) AS mrp_controller", "'no_prefix' AS reason")
     return (
-        plan.prepare(list_lines(plan.orders, lines).where("size(lines) = 0"))
+        list_lines(plan.orders, lines)
+        .where("size(lines) = 0 AND mat_number IS NOT NULL")
         .groupBy(*product, "snapshot_date")
         .agg(total("orders_quantity"))
         .groupBy(*product)
@@ -61,7 +64,7 @@ def unassigned_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stranded_transit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stranded_transit(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Goods in transit that no line's netting counts, which can overstate shortages.
 
     Pooled goods are lost for want of a safety target, reserved ones for want of their order.
@@ -99,7 +102,7 @@ def stranded_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ignored_kanban(spark: SparkSession, data_dir: str) -> DataFrame:
+def ignored_kanban(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Kanban rows that raise no safety level, each with the first reason that applies."""
     plan = ProductionPlan.from_folder(spark, data_dir)
     kanban = plan.tables.kanban
@@ -125,7 +128,7 @@ def ignored_kanban(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kpi_double_count_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_double_count_impact(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How far repeated demand and lost transit move the KPIs from counting everything once."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     scopes = ("all", "gr_c")

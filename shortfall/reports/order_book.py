@@ -7,11 +7,11 @@ from shortfall.functions.quantities import total
 from shortfall.operators.snapshots import beside_previous_snapshot, snapshot_dates
 from shortfall.operators.timelines import item_rows, item_states, on_first_day, on_last_day
 from shortfall.plans.production import ProductionPlan
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 
 
-def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_book_changes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each day's order export compared with the one before: new, closed and changed items."""
     orders = Tables(spark, data_dir).open_orders
     return (
@@ -38,7 +38,7 @@ def order_book_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_slippage(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How often and how far requested dates are postponed, per planning controller.
 
     An item belongs to the controller under which it first appeared. Its slip is its last
@@ -74,7 +74,7 @@ def date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each line's open orders, split by how long ago they should have left the factory."""
     demand = ProductionPlan.from_folder(spark, data_dir, horizons=()).demand
     overdue = F.datediff("snapshot_date", "dispatch_date")

@@ -7,12 +7,13 @@ from shortfall.functions.quantities import total
 from shortfall.operators.netting import netting_total, weighted
 from shortfall.operators.snapshots import beside_previous_snapshot, with_calendar_place
 from shortfall.plans.production import ProductionPlan
+from shortfall.sources.tables import Inputs
 from shortfall.vocabulary import GENERAL_STOCK, shortage_column
 
 _PRODUCT = ("line", "mat_number", "delivery_plant")
 
 
-def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_trend(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each line's KPIs with their change since the last run, weekly mean and department rank."""
     kpis = ProductionPlan.from_folder(spark, data_dir, horizons=[3]).kpis
     over_time = Window.partitionBy("line").orderBy(F.unix_date("snapshot_date"))
@@ -29,7 +30,7 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_shortages(
-    spark: SparkSession, data_dir: str, horizon: int = 5, materials: int = 10
+    spark: SparkSession, data_dir: Inputs, horizon: int = 5, materials: int = 10
 ) -> DataFrame:
     """Each line's most urgent materials per day, with their share of the line's shortage."""
     netting = ProductionPlan.from_folder(spark, data_dir, [horizon]).netting
@@ -55,7 +56,7 @@ def top_shortages(
     )
 
 
-def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_rollup(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Daily quantities to produce, with subtotals by department, line, plant and stock class.
 
     ``depth`` tells how many of these four columns a row is grouped by.
@@ -85,7 +86,7 @@ def shortage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shortage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def shortage_changes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Why a line's total moved since the last run: orders, safety, stock or transit per product."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons=())
     changes = {
@@ -108,7 +109,7 @@ def shortage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shortage_streaks(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+def shortage_streaks(spark: SparkSession, data_dir: Inputs, horizon: int = 3) -> DataFrame:
     """How long a product stays urgently short: one row per unbroken run of snapshots."""
     plan = ProductionPlan.from_folder(spark, data_dir, [horizon])
     urgent = shortage_column(horizon)

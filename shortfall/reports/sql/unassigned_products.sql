@@ -1,4 +1,4 @@
--- builds on: prepare_open_orders, line_products
+-- builds on: parse_open_orders, line_products
 SELECT
     mrp_controller, mat_number, mat_description,
     min(snapshot_date) AS first_seen,
@@ -12,7 +12,8 @@ SELECT
 FROM (
     SELECT *, max(snapshot_date) OVER (PARTITION BY mrp_controller, mat_number, mat_description)
         AS last_seen
-    FROM prepare_open_orders
+    FROM parse_open_orders
     ANTI JOIN line_products USING (mrp_controller, mat_description)
+    WHERE mat_number IS NOT NULL
 )
 GROUP BY mrp_controller, mat_number, mat_description, last_seen

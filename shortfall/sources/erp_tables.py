@@ -11,9 +11,6 @@ from shortfall.operators.ordered import with_totals_before
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.sources.tables import Tables
 
-# Up to this rank a page bound comes from a top-k pass; beyond it the keys are numbered.
-TOP_K_LIMIT = 10_000
-
 # The ERP's own names for the fields of its order, requirement and assignment tables.
 ERP_FIELD_NAMES = {
     "VBELN": "customer_order_number",
@@ -67,25 +64,29 @@ def read_table(
 
 
 def page_of(rows: DataFrame, skip: int, take: int, key: str = "source_row") -> DataFrame:
-    """Skip ``skip`` rows in the order of a unique ``key`` and take ``take``; 0 takes the rest.
+    """Skip ``skip`` rows in the order of a unique ``key`` and take ``take``; 0 takes the rest."""
+    return pages_of(rows, [(skip, take)], key)[0]
+
+
+def pages_of(
+    rows: DataFrame, requests: Sequence[tuple[int, int]], key: str = "source_row"
+) -> list[DataFrame]:
+    """One page per pair of rows to skip and to take.
 
-    The page is a filter between two keys. ``offset`` and ``limit`` would instead send every
-    row of it through a single task.
+    The keys are numbered once, in ranges, and a page is a filter between two of them. ``offset``
+    and ``limit`` would instead send every row of it through a single task.
     """
-    if skip < 0 or take < 0:
+    if any(skip < 0 or take < 0 for skip, take in requests):
         raise ValueError("Rows to skip and to take must not be negative")
-    keys = rows.select(key)
-    if skip:
-        rows = rows.where(F.col(key) > _last_of_first(keys, key, skip))
-    if take:
-        rows = rows.where(F.col(key) <= _last_of_first(keys, key, skip + take))
-    return rows
-
-
-def _last_of_first(keys: DataFrame, key: str, count: int) -> Column:
-    if count <= TOP_K_LIMIT:
-        first = keys.orderBy(key).limit(count)
-    else:
-        numbered = with_totals_before(keys, [], [F.asc(key)], {"rows_before": "1"})
-        first = numbered.where(F.col("rows_before") < count)
-    return first.agg(F.max(key)).scalar()
+    if not any(skip or take for skip, take in requests):
+        return [rows] * len(requests)
+    numbered = with_totals_before(rows.select(key), [], [F.asc(key)], {"rows_before": "1"})
+    counts = sorted({count for skip, take in requests for count in (skip, skip + take)})
+    lasts = [F.max(F.when(F.col("rows_before") < count, F.col(key))) for count in counts]
+    last_of_first = dict(zip(counts, numbered.agg(*lasts).first()))
+
+    def page(skip: int, take: int) -> DataFrame:
+        rest = rows.where(F.col(key) > last_of_first[skip]) if skip else rows
+        return rest.where(F.col(key) <= last_of_first[skip + take]) if take else rest
+
+    return [page(skip, take) for skip, take in requests]

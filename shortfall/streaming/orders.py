@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from shortfall.functions.dates import utc_date
 from shortfall.functions.quantities import total
 from shortfall.operators.netting import order_quantities
-from shortfall.operators.orders import as_exported, keep_exported_text
+from shortfall.operators.orders import as_exported, keep_exported_text, parse_orders
 from shortfall.operators.snapshots import snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.history import as_history_rows, create_history, history_schema
 from shortfall.sinks.table import StoredTable
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import scratch_folder
 from shortfall.streaming.landing import BatchLog, StreamJob, stream_table
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
-def order_intake_job(orders: DataFrame, data_dir: str, folder: str) -> StreamJob:
+def order_intake_job(orders: DataFrame, data_dir: Inputs, folder: str) -> StreamJob:
     """Prepare order rows as they land, into ``prepared`` or else into ``quarantine``.
 
     The quarantine keeps a row as it was exported, with its ``drop_reason``. The lookup tables in
@@ -29,7 +29,7 @@ def order_intake_job(orders: DataFrame, data_dir: str, folder: str) -> StreamJob
 
     def resolve(rows: DataFrame) -> DataFrame:
         plan = ProductionPlan(Tables(rows.sparkSession, data_dir, open_orders=rows))
-        return plan.resolve(plan.parse(keep_exported_text(rows)))
+        return plan.resolve(parse_orders(keep_exported_text(plan.tables.open_orders)))
 
     def accepted(resolved: DataFrame) -> DataFrame:
         return resolved.where("drop_reason IS NULL").drop("received_at", "exported", "drop_reason")
@@ -54,7 +54,7 @@ def order_intake_job(orders: DataFrame, data_dir: str, folder: str) -> StreamJob
 
 
 def line_demand_job(
-    orders: DataFrame, data_dir: str, folder: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    orders: DataFrame, data_dir: Inputs, folder: str, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> StreamJob:
     """Keep each line's gross demand per snapshot and horizon current, late rows included.
 
@@ -90,7 +90,7 @@ def line_demand_job(
 
 
 def kpi_history_job(
-    orders: DataFrame, data_dir: str, folder: str, horizons: Iterable[int] = DEFAULT_HORIZONS
+    orders: DataFrame, data_dir: Inputs, folder: str, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> StreamJob:
     """Maintain the KPI history, revising a day's figures whenever more of its rows arrive.
 
@@ -112,7 +112,7 @@ def kpi_history_job(
     return StreamJob(needed.writeStream.foreachBatch(take), folder, history)
 
 
-def stream_line_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_line_demand(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each line's gross demand per day and horizon, after streaming in the order archive."""
     orders = stream_table(spark, data_dir, "open_orders")
     return line_demand_job(orders, data_dir, scratch_folder(spark, "line-demand")).catch_up()

@@ -1,9 +1,11 @@
 """Match reserved stock to its open order item as the two exports land independently."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.functions.text import locale_number, padded_order_keys
+from shortfall.operators.joins import pair_join
+from shortfall.sources.tables import Inputs
 from shortfall.storage import scratch_folder
 from shortfall.streaming.landing import BatchLog, StreamJob, stream_table
 from shortfall.vocabulary import ORDER_KEYS
@@ -40,20 +42,25 @@ def reserved_stock_job(orders: DataFrame, stock: DataFrame, folder: str) -> Stre
 
 
 def _new_pairs(arrivals: DataFrame, batch_id: int) -> DataFrame:
-    orders = arrivals.where("stock_row IS NULL").selectExpr(
-        *_MATCH, "orders_quantity", "batch_id AS order_batch"
-    )
-    stock = arrivals.where("stock_row IS NOT NULL").selectExpr(
-        *_MATCH, *_STOCK, "batch_id AS stock_batch"
-    )
+    """New orders with all stock so far, and earlier orders with new stock."""
+    orders, stock = arrivals.where("stock_row IS NULL"), arrivals.where("stock_row IS NOT NULL")
+    batch = F.col("batch_id")
+
+    def pairs(of_orders: Column, of_stock: Column) -> DataFrame:
+        return pair_join(
+            orders.where(of_orders).select(*_MATCH, "orders_quantity"),
+            stock.where(of_stock).select(*_MATCH, *_STOCK),
+            _MATCH,
+        )
+
     return (
-        orders.join(stock, _MATCH)
-        .where(F.greatest("order_batch", "stock_batch") == batch_id)
+        pairs(batch == batch_id, batch <= batch_id)
+        .union(pairs(batch < batch_id, batch == batch_id))
         .select(*_MATCH, locale_number("orders_quantity").alias("orders_quantity"), *_STOCK)
     )
 
 
-def stream_reserved_stock_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reserved_stock_match(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Order rows paired with their reserved stock, after streaming in both archives."""
     orders, stock = (stream_table(spark, data_dir, name) for name in ("open_orders", "stock"))
     return reserved_stock_job(orders, stock, scratch_folder(spark, "reserved-stock")).catch_up()

@@ -149,6 +149,8 @@ def test_planted_mistakes_are_flagged_and_ordinary_rows_are_not(spark, tmp_path)
             ("12 PC", "30.06.2026", "unreadable_quantity"),
             ("-3", "30.06.2026", "negative_quantity"),
             ("3", "31.12.2099", "far_off_date"),
+            ("3", "31.02.2026", "unreadable_date"),
+            ("3", None, "unreadable_date"),
         ],
         start=5_000,
     ):
@@ -225,3 +227,16 @@ def test_open_ended_models_cope_with_any_tables(spark, request, tables):
     assert len({row[:2] for row in levels}) == len(levels) > 0
     assert all(row.recommended_level >= 0 and 0 <= row.short_share <= 1 for row in levels)
     assert detect_order_anomalies(spark, data_dir).where("reason = 'unreadable_quantity'").count()
+
+
+def test_materials_that_are_not_stocked_get_no_level(spark, tmp_path):
+    tables = worked_example()
+    tables["open_orders"].append(order_row(RUN_DAY, 10, "50", mat_number="990001"))
+    tables["order_items"].append(erp_item(10, "2750"))
+    levels = recommend_safety_levels(spark, write_tables(tmp_path, tables)).collect()
+    assert {row[:2] for row in levels} == {
+        ("800001", "0420"),
+        ("800001", "2750"),
+        ("800003", "2750"),
+        ("800004", "2750"),
+    }

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortfall import ProductionPlan, Tables
-from shortfall.operators.netting import spell_out
+from shortfall.operators.netting import meet_transit, spell_out
 from shortfall.plans.requirements import adhoc_line_kpis, net_requirements, order_level_kpis
 from shortfall.statements import statement
 from tests.builders import (
+    EXAMPLE_KPIS,
     RUN_DAY,
     erp_item,
     item,
@@ -155,6 +156,29 @@ def test_copies_on_all_sides_are_totalled_without_being_multiplied_out(spark, tm
     assert kpis_of(spark, tmp_path, tables) == (rows + more, *[kpi + 4 * more for kpi in kpis])
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "other_supply"),
+    [("stock", "stock_quantity", 3), ("in_transit", "transit_quantity", 1)],
+)
+def test_distinct_rows_on_both_sides_of_one_item_are_shared_among_tasks(
+    spark, tmp_path, as_if_large, configure, table, column, other_supply
+):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    tables, quantities = worked_example(), range(1, 1_201)
+    order, supply = tables["open_orders"].pop(3), tables[table].pop()
+    tables["open_orders"] += [order | {"orders_quantity": str(each)} for each in quantities]
+    tables[table] += [supply | {column: each} for each in quantities]
+    plan = ProductionPlan.from_folder(spark, write_tables(tmp_path, tables))
+
+    short = sum(max(0, need - have - other_supply) for need in quantities for have in quantities)
+    expected = [kpi - 4 + short for kpi in EXAMPLE_KPIS]
+    assert list(plan.kpis.first()[3:]) == expected
+    assert [row[-1] for row in tuples(plan.curve)] == expected[2:]
+    pairs = plan.netting if table == "stock" else meet_transit(plan.needs, plan.transit)
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(quantities) ** 2 < sum(per_task) and max(per_task) < sum(per_task) / 4
+
+
 def test_spelling_out_gives_one_row_per_copy_and_shares_the_work(spark, example_dir, as_if_large):
     counts = [1, 9_999, 10_000, 10_001, 250_000]
     one_row = ProductionPlan.from_folder(spark, example_dir).netting.where("mat_number = '800002'")

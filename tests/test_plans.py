@@ -12,12 +12,17 @@ from shortfall.operators import joins
 from shortfall.plans.erp import extract_erp_table
 from shortfall.plans.requirements import order_level_kpis
 from tests.builders import RUN_DAY
+from tests.comparing import tuples
 
 READ_ONLY = {
     name: query
     for name, query in queries().items()
     if query.__module__.startswith(("shortfall.plans", "shortfall.reports"))
 }
+# The broadcast of a pair join, which a limit bounds whatever the size of the tables.
+CROWDED_KEYS = re.compile(
+    r"BroadcastExchange.*\n(?:.*- (?:Project|Filter) .*\n)*.*TakeOrderedAndProject\(limit=10000"
+)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -62,18 +67,20 @@ def test_more_horizons_add_no_scans_joins_or_shuffles(spark, small_dir):
     assert steps([3]) == steps(range(1, 11))
 
 
-def test_only_settings_are_broadcast_on_request(spark, small_dir, as_if_large):
+def test_only_settings_and_the_most_crowded_keys_are_broadcast(spark, small_dir, as_if_large):
     plan = plan_of(order_level_kpis(spark, small_dir))
     first_keys = set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan))
     departments = {"department", "exported_by", "storage_location"}
-    assert first_keys == {"mrp_controller", "production_site", *departments}
+    assert first_keys == {"mrp_controller", "production_site", "mat_number", *departments}
+    assert len(CROWDED_KEYS.findall(plan)) == plan.count("BroadcastHashJoin [mat_number")
 
 
 def test_oversized_settings_are_joined_by_shuffle(spark, example_dir, as_if_large, monkeypatch):
     usual = order_level_kpis(spark, example_dir).collect()
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     kpis = order_level_kpis(spark, example_dir)
-    assert "Broadcast" not in plan_of(kpis) and kpis.collect() == usual
+    assert "BroadcastExchange" not in CROWDED_KEYS.sub("", plan_of(kpis))
+    assert kpis.collect() == usual
 
 
 @pytest.mark.parametrize("name", ["order_level_kpis", "top_shortages", "kpi_double_count_impact"])
@@ -95,6 +102,42 @@ def test_journeys_reach_the_orders_without_a_shuffle(spark, small_dir, as_if_lar
     assert re.search(r"BroadcastHashJoin \[production_site[^\]]*weekday", plan)
 
 
+@pytest.mark.parametrize("name", ["transit_dwell", "predict_transit_days", "recommend_safety_levels"])
+def test_no_join_shuffles_by_site_or_route(spark, small_dir, as_if_large, name):
+    plan = plan_of(queries()[name](spark, small_dir))
+    assert not re.search(r"(SortMerge|ShuffledHash)Join \[(_key_hash\S* )?\w+_site#", plan)
+
+
+def test_only_further_blocks_of_copies_are_shuffled(spark, small_dir, whole_plans):
+    plan = plan_of(READ_ONLY["net_requirements"](spark, small_dir))
+    assert "Exchange" not in plan.partition("Union")[0]
+    assert re.search(r"Exchange.*done.*\n.*Generate explode\(sequence\(10000", plan)
+
+
+def test_reserved_rows_are_totalled_before_the_curves_window(spark, small_dir):
+    plan = plan_of(READ_ONLY["kpi_horizon_curve"](spark, small_dir))
+    below_window = plan.rpartition("Window")[2]
+    assert below_window.index("partial_sum") < below_window.index("Join")
+
+
+def test_a_session_without_skew_settings_is_given_them(spark, small_dir):
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "9")
+    Tables(other, small_dir)
+    assert other.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert other.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "9"
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("crowded_keys", [2, 10_000])
+def test_a_pair_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, how, crowded_keys):
+    monkeypatch.setattr(joins, "_CROWDED_KEYS", crowded_keys)
+    rows = spark.range(60).selectExpr("nullif(id % 12, 11) AS key", "id DIV 24 AS need")
+    partners = spark.range(1, 600).selectExpr("bigint(log2(id)) AS key", "id % 3 AS supply")
+    joined = joins.pair_join(rows, partners, ["key"], how)
+    assert tuples(joined) == tuples(rows.join(partners, "key", how))
+
+
 def test_top_shortages_are_cut_down_before_their_shuffle(spark, small_dir):
     plan = plan_of(READ_ONLY["top_shortages"](spark, small_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)

@@ -7,7 +7,6 @@ from urllib.parse import urlsplit
 import pytest
 
 from shortfall import ProductionPlan, Tables
-from shortfall.sources import erp_tables
 from shortfall.sources.erp_tables import conform_erp_table, page_of, read_table
 from shortfall.storage import (
     CHECKPOINT_SETTING,
@@ -66,10 +65,8 @@ def test_a_page_counts_only_the_rows_that_match(spark, example_dir):
     assert tuples(rows) == [("0000000002",), ("0000000005",)]
 
 
-@pytest.mark.parametrize("top_k_limit", [0, erp_tables.TOP_K_LIMIT])
 @pytest.mark.parametrize(("skip", "take"), [(0, 0), (0, 7), (40, 30), (90, 0), (90, 50), (100, 5)])
-def test_pages_equal_list_slices(spark, monkeypatch, as_if_large, top_k_limit, skip, take):
-    monkeypatch.setattr(erp_tables, "TOP_K_LIMIT", top_k_limit)
+def test_pages_equal_list_slices(spark, as_if_large, skip, take):
     rows = spark.range(100).selectExpr("id * id - 50 AS source_row").repartition(3)
     keys = [(number * number - 50,) for number in range(100)]
     assert tuples(page_of(rows, skip, take)) == keys[skip:][: take or None]
