@@ -5,30 +5,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import LongType
-
-from shortfall.operators.routes import ROUTE
-from shortfall.operators.snapshots import snapshot_dates
+from shortfall.operators.snapshots import on_dates, snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.history import as_history_rows, create_history, history_schema
-from shortfall.sinks.table import StoredTable
-from shortfall.sources.schemas import SNAPSHOT_DATE, schema_of
+from shortfall.sinks.refusals import record_refusals, refusal_table
 from shortfall.sources.tables import Tables
 from shortfall.storage import checkpoint
-from shortfall.vocabulary import DEFAULT_HORIZONS, TOTAL
+from shortfall.vocabulary import DEFAULT_HORIZONS
 
 log = logging.getLogger(__name__)
 
-_REFUSALS = schema_of(
-    SNAPSHOT_DATE,
-    *ROUTE,
-    ("order_rows", LongType()),
-    ("order_count", LongType()),
-    ("orders_quantity", TOTAL),
-    "first_order",
-)
-
 
 @dataclass
 class Progress:
@@ -38,11 +24,6 @@ class Progress:
     refused: list[date] = field(default_factory=list)
 
 
-def refusal_table(spark: SparkSession, path: str) -> StoredTable:
-    """The dates that a backfill refused, with the routes that each was missing."""
-    return StoredTable(spark, path, _REFUSALS, "snapshot_date")
-
-
 def backfill(
     tables: Tables,
     history_path: str,
@@ -75,13 +56,11 @@ def backfill(
     progress = Progress()
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
-        missing = checkpoint(ProductionPlan(tables, horizons, days).missing_routes)
-        if refused := snapshot_dates(missing):
-            refusals.replace_partitions(missing)
+        plan = ProductionPlan(tables, horizons, days).with_orders_prepared_once()
+        if refused := record_refusals(checkpoint(plan.missing_routes), days, refusals_path):
             log.warning("Routes are missing on %s", ", ".join(map(str, refused)))
         if accepted := [day for day in days if day not in refused]:
-            kpis = ProductionPlan(tables, horizons, accepted).kpis
-            history.replace_partitions(as_history_rows(kpis, history))
+            history.replace_partitions(as_history_rows(on_dates(plan.kpis, accepted), history))
             log.info("Wrote %d dates, through %s", len(accepted), accepted[-1])
         progress.written += accepted
         progress.refused += refused

@@ -13,11 +13,11 @@ from shortfall.jobs.daily import Outputs, run_all_departments
 from shortfall.jobs.item_store import OrderItemStore
 from shortfall.jobs.item_versions import ItemVersions
 from shortfall.jobs.result_workbooks import read_detail_workbooks, write_detail_workbooks
-from shortfall.operators.snapshots import latest_snapshot, snapshot_dates
+from shortfall.operators.snapshots import latest_snapshot, newest_date, oldest_date, snapshot_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.detail import detail_rows, read_detail, write_detail
 from shortfall.sinks.history import append_history, create_history, history_schema, open_history
-from shortfall.sources.tables import Tables
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import checkpoint, scratch_folder
 
 # A history as planners lay one out: own column order, a horizon to come, and room for remarks.
@@ -28,7 +28,7 @@ PLANNERS_HISTORY = """
 """
 
 
-def multi_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_department_kpis(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The daily run of all departments for the newest snapshot, and whether it could publish."""
     folder = scratch_folder(spark, "daily")
     outputs = Outputs(detail=f"{folder}/detail", history=f"{folder}/history")
@@ -38,7 +38,7 @@ def multi_department_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.withColumn("published", F.lit(run.published))
 
 
-def backfill_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_kpi_history(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The history after a backfill that stops halfway, resumes, and is then started once more."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "backfill")
     halfway = len(snapshot_dates(tables.open_orders)) // 2
@@ -48,7 +48,7 @@ def backfill_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_kpi_history(
-    spark: SparkSession, data_dir: str, columns: str = PLANNERS_HISTORY
+    spark: SparkSession, data_dir: Inputs, columns: str = PLANNERS_HISTORY
 ) -> DataFrame:
     """A history with its own ``columns``, after all KPIs and a rerun of the last day were added."""
     path = f"{scratch_folder(spark, 'append')}/history"
@@ -60,29 +60,28 @@ def append_kpi_history(
 
 
 def write_netting_detail(
-    spark: SparkSession, data_dir: str, department: str = "casework"
+    spark: SparkSession, data_dir: Inputs, department: str = "casework"
 ) -> DataFrame:
     """The detail after all lines ran on the first day and one department again on the last."""
     tables, path = Tables(spark, data_dir), f"{scratch_folder(spark, 'detail')}/detail"
-    days = snapshot_dates(tables.open_orders)
     for plan in (
-        ProductionPlan(tables, days=days[:1]),
-        ProductionPlan(tables, days=days[-1:]).for_department(department),
+        ProductionPlan(tables, days=oldest_date(tables.open_orders)),
+        ProductionPlan(tables, days=newest_date(tables.open_orders)).for_department(department),
     ):
         write_detail(checkpoint(plan.detail), plan.tables.production_lines, path)
     return read_detail(spark, path)
 
 
-def export_detail_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_detail_workbooks(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The newest day's netting detail, written as one workbook per line and read from them."""
     tables, folder = Tables(spark, data_dir), f"{scratch_folder(spark, 'workbooks')}/detail"
-    plan = ProductionPlan(tables, days=snapshot_dates(tables.open_orders)[-1:])
-    detail = detail_rows(plan.detail, tables.production_lines)
+    plan = ProductionPlan(tables, days=newest_date(tables.open_orders))
+    detail = detail_rows(checkpoint(plan.detail), tables.production_lines)
     write_detail_workbooks(detail, tables.production_lines, folder)
     return read_detail_workbooks(spark, folder, detail.schema)
 
 
-def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_order_items(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The stored order items after two batches of raw reads and a replay of the first."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "items")
     store = OrderItemStore(spark, f"{folder}/order_items", f"{folder}/quarantine")
@@ -95,12 +94,11 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-def order_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_history(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The item versions, built from the older snapshots, after the newest was merged twice."""
     orders = Tables(spark, data_dir).open_orders
     versions = ItemVersions(spark, f"{scratch_folder(spark, 'versions')}/versions")
-    (newest,) = orders.agg(F.max("snapshot_date")).first()
-    if newest is not None:
+    for newest in newest_date(orders):
         versions.build(orders.where(F.col("snapshot_date") < newest))
         versions.merge(orders, newest)
         versions.merge(orders, newest)

@@ -6,13 +6,14 @@ from pyspark.sql.types import DateType, StructType, TimestampType
 
 from shortfall.functions.dates import utc_date
 from shortfall.operators.erp import IS_COMPLETE_ITEM_READ, decode_table, first_reads
-from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
+from shortfall.sinks.merged import MergedTable
+from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import SCHEMAS, SOURCE_ROW, schema_of
 from shortfall.storage import checkpoint
 from shortfall.vocabulary import ORDER_KEYS
 
 _FIELDS = ("delivery_plant", "special_stock_indicator")
-_ITEMS = schema_of(*ORDER_KEYS, *_FIELDS, ("pulled_at", TimestampType()), SOURCE_ROW, ORDER_BLOCK)
+_ITEMS = schema_of(*ORDER_KEYS, *_FIELDS, ("pulled_at", TimestampType()), SOURCE_ROW)
 _REJECTS = StructType(list(SCHEMAS["erp_records"])).add("pulled_month", DateType())
 
 
@@ -24,17 +25,16 @@ class OrderItemStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str):
-        self.items = StoredTable(spark, path, _ITEMS, "order_block")
+        self.items = MergedTable(spark, path, _ITEMS, ORDER_KEYS)
         self.quarantine = StoredTable(spark, quarantine_path, _REJECTS, "pulled_month")
 
     def seed(self, order_items: DataFrame) -> None:
         """Add the items of a full table read that are not stored yet. Any update outranks them."""
         unversioned = {"pulled_at": "timestamp", "source_row": "long"}
-        self.items.append(
+        self.items.upsert(
             first_reads(order_items, *_FIELDS)
             .join(self.items.read(), list(ORDER_KEYS), "left_anti")
             .withColumns({name: F.lit(None).cast(kind) for name, kind in unversioned.items()})
-            .select("*", order_block())
         )
 
     def merge(self, erp_records: DataFrame) -> None:
@@ -45,18 +45,16 @@ class OrderItemStore:
         reads = checkpoint(decode_table(erp_records, "order_items", ["table_name", "raw_record"]))
         self._quarantine(reads.where(f"NOT {IS_COMPLETE_ITEM_READ}"))
 
-        accepted = reads.where(IS_COMPLETE_ITEM_READ).select("*", order_block())
+        accepted = reads.where(IS_COMPLETE_ITEM_READ)
         newest = (
-            accepted.groupBy(*ORDER_KEYS, "order_block")
+            accepted.groupBy(*ORDER_KEYS)
             .agg(F.max(F.struct("pulled_at", "source_row", *_FIELDS)).alias("read"))
-            .selectExpr(*ORDER_KEYS, "order_block", "read.*")
+            .selectExpr(*ORDER_KEYS, "read.*")
         )
         version = "struct(pulled_at, source_row)"
-        stored = self.items.read_partitions_of(accepted).selectExpr(
-            *ORDER_KEYS, f"{version} AS old"
-        )
+        stored = self.items.read_around(accepted).selectExpr(*ORDER_KEYS, f"{version} AS old")
         compared = newest.join(stored, list(ORDER_KEYS), "left")
-        self.items.upsert(compared.where(f"old.pulled_at IS NULL OR {version} > old"), ORDER_KEYS)
+        self.items.upsert(compared.where(f"old.pulled_at IS NULL OR {version} > old"))
 
     def _quarantine(self, rejected: DataFrame) -> None:
         """Keep rejected records as they came, each once however often it is offered."""
@@ -66,4 +64,4 @@ class OrderItemStore:
 
     def read(self) -> DataFrame:
         """The current items. ``pulled_at`` is null for those that no update has reached."""
-        return self.items.read().drop("source_row", "order_block")
+        return self.items.read().drop("source_row")

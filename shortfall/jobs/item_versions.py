@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType
 
 from shortfall.operators.snapshots import snapshot_dates, with_calendar_place
 from shortfall.operators.timelines import item_states, on_last_day
-from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
+from shortfall.sinks.merged import MergedTable
 from shortfall.sources.schemas import schema_of
 from shortfall.vocabulary import ORDER_KEYS, TOTAL
 
@@ -19,7 +19,6 @@ _VERSIONS = schema_of(
     ("valid_to", DateType()),
     ("orders_quantity", TOTAL),
     ("requested_date", DateType()),
-    ORDER_BLOCK,
 )
 
 
@@ -30,7 +29,7 @@ class ItemVersions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, _VERSIONS, "order_block")
+        self.table = MergedTable(spark, path, _VERSIONS, [*ORDER_KEYS, "valid_from"])
 
     def build(self, open_orders: DataFrame) -> None:
         """Start the table from a whole archive of snapshots, in one pass."""
@@ -38,7 +37,7 @@ class ItemVersions:
             raise FileExistsError(f"There are item versions at {self.table.path} already")
         # Along a run of one state, the calendar index and the row number rise together.
         same_state = Window.partitionBy(*ORDER_KEYS, *_STATE).orderBy("snapshot_date")
-        self.table.replace_partitions(
+        self.table.upsert(
             with_calendar_place(item_states(open_orders), snapshot_dates(open_orders))
             .withColumn("run", F.col("snapshot_index") - F.row_number().over(same_state))
             .groupBy(*ORDER_KEYS, *_STATE, "run")
@@ -46,7 +45,6 @@ class ItemVersions:
                 F.expr("min(snapshot_date) AS valid_from"),
                 on_last_day("next_snapshot").alias("valid_to"),
             )
-            .select("*", order_block())
         )
 
     def merge(self, open_orders: DataFrame, day: date) -> None:
@@ -70,8 +68,8 @@ class ItemVersions:
 
         version = F.struct("valid_from", "valid_to", *_STATE)
         in_play = stored.where(F.col("valid_to").isNull() | (F.col("valid_to") == today))
-        snapshot = item_states(exported)
-        began_earlier, is_stored = F.col("valid_from") < today, F.col("order_block").isNotNull()
+        snapshot = item_states(exported).withColumn("exported", F.lit(True))
+        began_earlier, is_stored = F.col("valid_from") < today, F.col("exported").isNull()
         items = (
             in_play.unionByName(
                 snapshot.withColumnRenamed("snapshot_date", "valid_from"), allowMissingColumns=True
@@ -94,9 +92,9 @@ class ItemVersions:
             F.when(~after.eqNullSafe(before), after)
             for before, after in ((earlier, earlier_after), (merged, merged_after))
         ]
-        changes = items.select(*ORDER_KEYS, order_block(), F.inline(F.array(*changed)))
-        self.table.upsert(changes.where("valid_from IS NOT NULL"), [*ORDER_KEYS, "valid_from"])
+        changes = items.select(*ORDER_KEYS, F.inline(F.array(*changed)))
+        self.table.upsert(changes.where("valid_from IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """All versions. An item's periods never overlap."""
-        return self.table.read().where("valid_to IS DISTINCT FROM valid_from").drop("order_block")
+        return self.table.read().where("valid_to IS DISTINCT FROM valid_from")

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from shortfall.operators.joins import broadcast_if_small
+from shortfall.operators.joins import broadcast_if_small, lacking_match
 from shortfall.operators.netting import LABELS, order_quantities, spell_out
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import schema_of
@@ -44,17 +44,18 @@ def detail_rows(netting: DataFrame, production_lines: DataFrame) -> DataFrame:
 def write_detail(netting: DataFrame, production_lines: DataFrame, path: str) -> None:
     """Replace what is held for each of ``production_lines``, and leave other lines untouched.
 
-    Spark replaces only partitions that receive a row, so a line without netting rows is given
-    a blank one, which ``read_detail`` skips. ``netting`` is read twice; checkpoint it first.
+    A line without netting rows is left with none. ``netting`` is read more than once, so
+    checkpoint it first.
     """
-    blanks = _line_labels(production_lines).join(netting.select("line").distinct(), "line", "anti")
-    rows = detail_rows(netting, production_lines).unionByName(blanks, allowMissingColumns=True)
-    StoredTable(netting.sparkSession, path, rows.schema, "line").replace_partitions(rows)
+    rows = detail_rows(netting, production_lines)
+    table = StoredTable(netting.sparkSession, path, rows.schema, "line")
+    table.replace_partitions(rows)
+    idle = lacking_match(production_lines.select("line"), netting, ["line"])
+    table.empty_partitions(idle.collect())
 
 
 def read_detail(
     spark: SparkSession, path: str, horizons: Iterable[int] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """The detail held for all lines. A filter on ``line`` reads only that line's files."""
-    table = StoredTable(spark, path, detail_schema(horizons), "line")
-    return table.read().where("run_date IS NOT NULL")
+    return StoredTable(spark, path, detail_schema(horizons), "line").read()

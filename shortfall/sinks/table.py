@@ -1,27 +1,14 @@
 """A partitioned Parquet folder that jobs can write again and again."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from shortfall.functions.text import padded_order_keys
-from shortfall.operators.joins import lacking_match
 from shortfall.sources.schemas import no_rows
-from shortfall.storage import checkpoint, count_entries, path_exists
-from shortfall.vocabulary import ORDER_NUMBER
-
-ORDER_BLOCK = ("order_block", IntegerType())
-
-
-def order_block() -> Column:
-    """The partition of a table of order items: one per million order numbers.
-
-    Orders are numbered in sequence and only recent ones change, so a merge rewrites few blocks.
-    """
-    leading_digits = F.substring(padded_order_keys()[ORDER_NUMBER], 1, 4)
-    return F.coalesce(leading_digits.try_cast("int"), F.lit(-1)).alias("order_block")
+from shortfall.storage import count_entries, path_exists
 
 
 class StoredTable:
@@ -77,16 +64,29 @@ class StoredTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in the place of stored rows with equal ``keys``. Safe to repeat.
+    def empty_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
+        """Make no rows the content of these partitions, each given by its values.
 
-        A key must always fall into the same partition. Other partitions are not even read. The
-        old files stay in place until the write commits, so a retried task can read them again.
+        This completes ``replace_partitions``, which cannot know of a partition that gets no row.
         """
-        rows = checkpoint(rows.selectExpr(*self._quoted()))
-        if not rows.isEmpty():
-            kept = lacking_match(self.read_partitions_of(rows), rows, keys)
-            self.replace_partitions(kept.unionByName(rows))
+        wanted = set(map(tuple, partitions))
+        if not wanted:
+            return
+        firsts = [values[0] for values in wanted]
+        held = self.read().where(F.col(self.partition_by[0]).isin(firsts))
+        for values in wanted & set(map(tuple, held.select(*self.partition_by).distinct().collect())):
+            self._check_folder()
+            view = f"stored_{uuid.uuid4().hex}"
+            self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)
+            partition = ", ".join(f"{name} = :{name}" for name in self.partition_by)
+            try:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT * FROM {{nothing}}",
+                    {name: str(value) or None for name, value in zip(self.partition_by, values)},
+                    nothing=no_rows(self.spark, self.schema).drop(*self.partition_by),
+                )
+            finally:
+                self.spark.catalog.dropTempView(view)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check_folder()

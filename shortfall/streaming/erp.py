@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from shortfall.functions.dates import utc_date
 from shortfall.operators.erp import (
     IS_COMPLETE_ITEM_READ,
     RECORD_LAYOUTS,
     decode_table,
     split_record,
 )
-from shortfall.operators.joins import having_match
+from shortfall.operators.joins import having_match, within_range_of
 from shortfall.operators.ordered import with_previous
-from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
+from shortfall.sinks.merged import MergedTable
 from shortfall.sources.schemas import SOURCE_ROW, schema_of
+from shortfall.sources.tables import Inputs
 from shortfall.storage import scratch_folder
 from shortfall.streaming.landing import BatchLog, StreamJob, stream_table
-from shortfall.vocabulary import ORDER_KEYS
+from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 
 _CHANGES = schema_of(
     SOURCE_ROW,
@@ -27,7 +27,6 @@ _CHANGES = schema_of(
     "new_plant",
     "old_indicator",
     "new_indicator",
-    ORDER_BLOCK,
 )
 
 
@@ -40,17 +39,16 @@ def item_changes_job(records: DataFrame, folder: str) -> StreamJob:
     """
     spark = records.sparkSession
     reads = decode_table(records, "order_items").where(IS_COMPLETE_ITEM_READ)
-    reads = reads.select("*", order_block())
-    archive = BatchLog(spark, f"{folder}/reads", reads.schema, "order_block")
-    changes = StoredTable(spark, f"{folder}/changes", _CHANGES, "order_block")
+    archive = BatchLog(spark, f"{folder}/reads", reads.schema)
+    changes = MergedTable(spark, f"{folder}/changes", _CHANGES, ORDER_KEYS)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         archive.add(batch, batch_id)
         arrived = archive.read_batch(batch_id)
-        timelines = having_match(archive.read_partitions_of(arrived), arrived, ORDER_KEYS)
-        changes.upsert(_changes(timelines), ORDER_KEYS)
+        nearby = within_range_of(archive.read(), arrived, ORDER_NUMBER)
+        changes.upsert(_changes(having_match(nearby, arrived, ORDER_KEYS)))
 
-    return StreamJob(reads.writeStream.foreachBatch(take), folder, changes, ("order_block",))
+    return StreamJob(reads.writeStream.foreachBatch(take), folder, changes)
 
 
 def _changes(reads: DataFrame) -> DataFrame:
@@ -87,16 +85,15 @@ def record_quality_job(records: DataFrame, folder: str) -> StreamJob:
             F.count_if(F.col("fields") > expected).alias("long_records"),
         )
         .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
-        .withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     )
-    table = StoredTable(records.sparkSession, f"{folder}/record_quality", counts.schema, "month")
+    table = MergedTable(records.sparkSession, f"{folder}/record_quality", counts.schema, key)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, key)
+        lambda changed, _: table.upsert(changed)
     )
-    return StreamJob(writer, folder, table, ("month",))
+    return StreamJob(writer, folder, table)
 
 
-def stream_erp_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_erp_record_quality(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The hourly quality of the raw ERP feed, after streaming in all of its records."""
     records = stream_table(spark, data_dir, "erp_records")
     return record_quality_job(records, scratch_folder(spark, "record-quality")).catch_up()

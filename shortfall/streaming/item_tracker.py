@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, IntegerType, LongType
 
 from shortfall.operators.timelines import item_states, on_first_day, on_last_day
-from shortfall.sinks.table import ORDER_BLOCK, StoredTable, order_block
+from shortfall.sinks.merged import MergedTable
 from shortfall.sources.schemas import schema_of
 from shortfall.streaming.landing import StreamJob
 from shortfall.vocabulary import ORDER_KEYS, TOTAL
@@ -20,7 +20,6 @@ _TRACKS = schema_of(
     ("last_quantity", TOTAL),
     ("seen_on", ArrayType(DateType())),
     ("batch_id", LongType()),
-    ORDER_BLOCK,
 )
 
 
@@ -31,17 +30,15 @@ def item_tracker_job(orders: DataFrame, folder: str) -> StreamJob:
     own day and never overrides a newer one. Each row remembers the last batch folded into it,
     which keeps a replayed batch from adding its quantities twice.
     """
-    tracks = StoredTable(orders.sparkSession, f"{folder}/items", _TRACKS, "order_block")
+    tracks = MergedTable(orders.sparkSession, f"{folder}/items", _TRACKS, ORDER_KEYS)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        stored = tracks.read_partitions_of(batch.select(order_block()))
-        tracks.upsert(_fold(_summarise(batch), stored, batch_id), ORDER_KEYS)
+        tracks.upsert(_fold(_summarise(batch), tracks.read_around(batch), batch_id))
 
     needed = orders.select(
         "snapshot_date", *ORDER_KEYS, "orders_quantity", "dispatch_date_original"
     )
-    bookkeeping = ("seen_on", "batch_id", "order_block")
-    return StreamJob(needed.writeStream.foreachBatch(take), folder, tracks, bookkeeping)
+    return StreamJob(needed.writeStream.foreachBatch(take), folder, tracks, ("seen_on", "batch_id"))
 
 
 def _summarise(orders: DataFrame) -> DataFrame:
@@ -87,6 +84,5 @@ def _fold(arrived: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
             (new_quantity + old_quantity).cast(TOTAL).alias("last_quantity"),
             seen_on.alias("seen_on"),
             F.lit(batch_id).cast("long").alias("batch_id"),
-            order_block(),
         )
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from shortfall.sinks.merged import MergedTable
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.schemas import SCHEMAS
-from shortfall.sources.tables import table_path
+from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import is_folder
 
 # Bounds the work that a failed batch has to repeat.
@@ -24,13 +25,17 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: Inputs, table: str) -> DataFrame:
     """An input table as a stream of the files that it holds and gains."""
-    path = table_path(data_dir, table)
-    if not is_folder(spark, path):
+    tables = Tables(spark, data_dir)
+    if name := tables.catalog_name_of(table):
+        rows = spark.readStream.table(name).to(SCHEMAS[table])
+    elif is_folder(spark, path := tables.path_of(table)):
+        rows = read_landing(spark, path, table)
+    else:
         # A stream cannot name a single file, but it can name a pattern that matches only that.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return read_landing(spark, path, table)
+        rows = read_landing(spark, f"{path[:-1]}[{path[-1]}]", table)
+    return tables.replacing(**{table: rows})[table]
 
 
 class BatchLog(StoredTable):
@@ -62,7 +67,7 @@ class StreamJob:
 
     writer: DataStreamWriter
     folder: str
-    table: StoredTable
+    table: StoredTable | MergedTable
     bookkeeping: tuple[str, ...] = ()
 
     def start(self, **trigger: str | bool) -> StreamingQuery:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shortfall import Tables
-from shortfall.sinks.table import StoredTable
+from shortfall.sinks.merged import MergedTable
 from shortfall.sources.tables import table_path
 from shortfall.statements import statement
 from shortfall.streaming.erp import item_changes_job, record_quality_job
@@ -45,7 +45,6 @@ def deliver(data_dir: str, table: str, landing: Path, number: int) -> None:
 def test_job_reaches_the_batch_result(spark, tmp_path, awkward_dir, monkeypatch, configure, result):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     make_job, streamed, looks_up = JOBS[result]
-    write = StoredTable.replace_partitions
 
     def new_job():
         streams = [read_landing(spark, str(tmp_path / table), table) for table in streamed]
@@ -57,13 +56,14 @@ def test_job_reaches_the_batch_result(spark, tmp_path, awkward_dir, monkeypatch,
         job = new_job()
         if number == 1:
             # The batch fails after its result is written, so the restart replays it.
-            def write_then_crash(table, rows, result_path=job.table.path):
-                write(table, rows)
-                if table.path == result_path:
-                    raise OSError("cluster lost")
+            method = "upsert" if isinstance(job.table, MergedTable) else "replace_partitions"
+
+            def write_then_crash(rows, write=getattr(job.table, method)):
+                write(rows)
+                raise OSError("cluster lost")
 
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(StoredTable, "replace_partitions", write_then_crash)
+                patch.setattr(job.table, method, write_then_crash)
                 job.catch_up()
         else:
             job.catch_up()
