@@ -24,8 +24,10 @@ from shortfall.jobs.result_workbooks import (
 from shortfall.session import build_session, single_machine_settings
 from shortfall.sinks.detail import read_detail
 from shortfall.sinks.history import create_history, history_schema, open_history
+from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.settings import read_settings
 from shortfall.sources.tables import Tables
+from shortfall.sources.workbooks import OWNER_COLUMNS, WORKBOOK_HEADERS, Export
 from shortfall.streaming.erp import item_changes_job, record_quality_job
 from shortfall.streaming.item_tracker import item_tracker_job
 from shortfall.streaming.landing import stream_table
@@ -51,9 +53,17 @@ _STREAMS = {
 
 _OPTIONS = {
     "--tables": {"required": True, "help": "folder of the input tables"},
-    "--settings": {"help": "TOML file whose settings are used in place of their tables"},
+    "--settings": {"help": "TOML file with settings tables, rules and other sources of tables"},
     "--typed-orders": {"help": "table of loaded order exports, used in place of open_orders"},
     "--exports": {"required": True, "help": "folder of export files"},
+    "--workbook": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("EXPORT", "FILE"),
+        "help": "take this file of the exports folder as stock, in_transit, safety_stock or "
+        "kanban; when loading, add the site or department, as in in_transit:0420",
+    },
     "--department": {"required": True},
     "--date": {"type": date.fromisoformat, "help": "snapshot date, as YYYY-MM-DD"},
     "--horizons": {"type": int, "nargs": "+", "default": DEFAULT_HORIZONS, "metavar": "DAYS"},
@@ -63,6 +73,7 @@ _OPTIONS = {
     "--sheet": {"default": HISTORY_SHEET},
     "--date-heading": {"default": "RUN DATE", "help": "heading of the column of dates"},
     "--refusals": {"required": True, "help": "folder that records refused dates"},
+    "--missing-routes": {"help": "folder for a refused run's missing routes, instead of the log"},
     "--retry-refused": {"action": "store_true", "help": "try refused dates again"},
     "--into": {"required": True, "help": "folder that the job writes to"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
@@ -85,12 +96,29 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _load_orders(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load order files, all or one day's, into a typed table."""
-    load_order_exports(spark, options.exports, options.into, options.date)
+    formats = _tables(spark, options).rules.further_date_formats
+    load_order_exports(spark, options.exports, options.into, options.date, formats)
 
 
 def _load_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load stock, transit, safety and kanban workbooks into the input tables."""
-    load_workbook_exports(spark, options.exports, options.tables)
+    """Load stock, transit, safety and kanban workbooks, all or one day's, into the input tables."""
+    named = {}
+    for label, files in _named_workbooks(options).items():
+        kind, _, owner = label.partition(":")
+        if bool(owner) != (kind in OWNER_COLUMNS):
+            raise SystemExit(f"{label}: in_transit needs a site and safety_stock a department")
+        day = (options.date or date.today()) if kind in DAILY_TABLES else None
+        named[Export(kind, day, owner or None)] = files
+    load_workbook_exports(spark, options.exports, options.tables, options.date, named)
+
+
+def _named_workbooks(options: argparse.Namespace) -> dict[str, list[str]]:
+    named: dict[str, list[str]] = {}
+    for label, file in options.workbook:
+        if label.partition(":")[0] not in WORKBOOK_HEADERS:
+            raise SystemExit(f"{label} is not one of {', '.join(WORKBOOK_HEADERS)}")
+        named.setdefault(label, []).append(file)
+    return named
 
 
 def _create_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,8 +140,9 @@ def _run_department(spark: SparkSession, options: argparse.Namespace) -> int:
             options.department,
             options.date or date.today(),
             options.exports,
-            Outputs(options.detail, options.history),
+            Outputs(options.detail, options.history, options.missing_routes),
             options.horizons,
+            {label.partition(":")[0]: files for label, files in _named_workbooks(options).items()},
         )
     except MissingRoutesError as refusal:
         log.error("%s", refusal)
@@ -123,7 +152,7 @@ def _run_department(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish all departments' KPIs from the tables, by default for the newest day."""
-    outputs = Outputs(options.detail, options.history)
+    outputs = Outputs(options.detail, options.history, options.missing_routes)
     run = run_all_departments(_tables(spark, options), outputs, options.date, options.horizons)
     return 0 if run.published else REFUSED
 
@@ -151,7 +180,7 @@ def _write_workbooks(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge_items(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a stored copy of the order items up to date with the raw ERP reads."""
-    tables = Tables(spark, options.tables)
+    tables = _tables(spark, options)
     store = OrderItemStore(spark, f"{options.into}/order_items", f"{options.into}/quarantine")
     store.seed(tables.order_items)
     store.merge(tables.erp_records)
@@ -169,8 +198,9 @@ def _item_versions(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Process the files that have landed in the input tables since the last start."""
     make_job, streamed, looks_up = _STREAMS[options.name]
-    streams = [stream_table(spark, options.tables, table) for table in streamed]
-    job = make_job(*streams, *([options.tables] if looks_up else []), options.into)
+    tables = _tables(spark, options)
+    streams = [stream_table(spark, tables, table) for table in streamed]
+    job = make_job(*streams, *([tables] if looks_up else []), options.into)
     if options.every is None:
         job.catch_up()
     else:
@@ -181,7 +211,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query by name; 'list' names them all."""
     query = queries()[options.name]
     parameters = {name: _argument(query, name, text) for name, text in options.set}
-    result = query(spark, options.tables, **parameters)
+    result = query(spark, _tables(spark, options), **parameters)
     if options.output is None:
         result.show(50)
     else:
@@ -202,17 +232,18 @@ def _argument(query: Callable, name: str, text: str) -> object:
 
 
 _COMMANDS = {
-    "load-orders": (_load_orders, "--exports --into --date"),
-    "load-workbooks": (_load_workbooks, "--exports --tables"),
+    "load-orders": (_load_orders, "--exports --into --date --settings"),
+    "load-workbooks": (_load_workbooks, "--exports --tables --date --workbook"),
     "create-history": (_create_history, "--history --horizons"),
     "import-history": (_import_history, "--history --workbooks --sheet --date-heading"),
     "run-department": (
         _run_department,
-        "--department --date --exports --tables --settings --detail --history --horizons",
+        "--department --date --exports --workbook --tables --settings --detail --history "
+        "--missing-routes --horizons",
     ),
     "run-all": (
         _run_all,
-        "--date --tables --settings --typed-orders --detail --history --horizons",
+        "--date --tables --settings --typed-orders --detail --history --missing-routes --horizons",
     ),
     "backfill": (
         _backfill,
@@ -222,10 +253,10 @@ _COMMANDS = {
         _write_workbooks,
         "--tables --settings --detail --history --horizons --into",
     ),
-    "merge-items": (_merge_items, "--tables --into"),
-    "item-versions": (_item_versions, "--tables --typed-orders --into --date"),
-    "stream": (_stream, "--tables --into --every"),
-    "query": (_query, "--tables --set --output"),
+    "merge-items": (_merge_items, "--tables --settings --into"),
+    "item-versions": (_item_versions, "--tables --settings --typed-orders --into --date"),
+    "stream": (_stream, "--tables --settings --into --every"),
+    "query": (_query, "--tables --settings --typed-orders --set --output"),
 }
 
 
@@ -236,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Name the queries and say what each is for.")
     for name, (handler, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        command.set_defaults(handler=handler, settings=None, typed_orders=None)
+        command.set_defaults(handler=handler, tables=None, settings=None, typed_orders=None)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     commands.choices["stream"].add_argument("name", choices=_STREAMS)

@@ -1,17 +1,18 @@
 """The daily run: net one day, replace each line's detail and append its KPIs to the history."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shortfall.operators.snapshots import snapshot_dates
+from shortfall.operators.snapshots import newest_date, on_dates
 from shortfall.plans.production import ProductionPlan
 from shortfall.sinks.detail import write_detail
 from shortfall.sinks.history import as_history_rows, open_history
+from shortfall.sinks.refusals import record_refusals
 from shortfall.sources.order_exports import read_order_exports
 from shortfall.sources.tables import Tables
 from shortfall.sources.workbooks import Export, read_workbook_exports
@@ -20,13 +21,19 @@ from shortfall.vocabulary import DEFAULT_HORIZONS
 
 log = logging.getLogger(__name__)
 
+_ROUTES_IN_MESSAGE = 20
+
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where a run publishes: the detail folder, and a history that must exist already."""
+    """Where a run publishes: the detail folder, and a history that must exist already.
+
+    A refused run lists all its missing routes in the table ``refusals``, or else in the log.
+    """
 
     detail: str
     history: str
+    refusals: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,20 +47,35 @@ class Run:
 class MissingRoutesError(RuntimeError):
     """Orders need routes that the timetable lacks, so their dispatch dates are unknown."""
 
-    def __init__(self, routes: list[Row]):
-        self.routes = routes
-        listed = "; ".join(
-            f"{route.production_site!r} to {route.delivery_plant!r} on {route.snapshot_date} "
-            f"({route.order_rows} rows, first order {route.first_order})"
-            for route in routes
-        )
-        super().__init__(f"Run refused, no route from {listed}")
+    def __init__(self, routes: list[Row], count: int):
+        self.routes, self.count = routes, count
+        listed = "; ".join(map(_describe, routes))
+        rest = f"; and {count - len(routes)} more" if count > len(routes) else ""
+        super().__init__(f"Run refused, no route from {listed}{rest}")
 
 
-def check_routes(plan: ProductionPlan) -> None:
-    """Raise ``MissingRoutesError`` with every route that any of the plan's orders lacks."""
-    if routes := sorted(plan.missing_routes.collect()):
-        raise MissingRoutesError(routes)
+def _describe(route: Row) -> str:
+    return (
+        f"{route.production_site!r} to {route.delivery_plant!r} on {route.snapshot_date} "
+        f"({route.order_rows} rows, first order {route.first_order})"
+    )
+
+
+def check_routes(plan: ProductionPlan, refusals: str | None = None) -> None:
+    """Raise ``MissingRoutesError``, which names the first few, if any order lacks its route.
+
+    A corrupt export can name any number of plants, so the whole list is never held in memory: it
+    goes to the table at ``refusals``, or else line by line to the log.
+    """
+    missing = plan.missing_routes
+    if refusals is not None:
+        record_refusals(missing, plan.calendar, refusals)
+    if count := missing.count():
+        in_order = missing.orderBy(*missing.columns)
+        if refusals is None:
+            for route in in_order.toLocalIterator():
+                log.warning("No route from %s", _describe(route))
+        raise MissingRoutesError(in_order.take(_ROUTES_IN_MESSAGE), count)
 
 
 def run_department(
@@ -63,15 +85,17 @@ def run_department(
     exports: str,
     outputs: Outputs,
     horizons: Iterable[int] = DEFAULT_HORIZONS,
+    names: Mapping[str, Sequence[str]] | None = None,
 ) -> Run | None:
     """Run one department straight from the export files.
 
     Orders, stock, transit, safety levels and kanban come from the files in ``exports``; the ERP
     lookups and the settings come from ``tables``. An unknown department does nothing.
+    ``names`` gives, by kind of export, the workbooks to read in place of those with the usual names.
 
     Raises:
         FileNotFoundError: One of the department's exports, or the history, is missing.
-        MissingRoutesError: Some order of the day cannot be scheduled. Nothing was written.
+        MissingRoutesError: Some order of the day cannot be scheduled. Nothing was published.
     """
     settings = tables.departments.where(F.col("department") == department).first()
     if settings is None:
@@ -85,13 +109,14 @@ def run_department(
     ]
     if settings.kanban_plant is not None:
         workbooks.append(Export("kanban"))
+    named = {each: names[each.kind] for each in workbooks if each.kind in (names or {})}
     inputs = tables.replacing(
         open_orders=read_order_exports(tables.spark, exports, run_date),
-        **read_workbook_exports(tables.spark, exports, workbooks),
+        **read_workbook_exports(tables.spark, exports, workbooks, named),
     )
     plan = ProductionPlan(inputs, horizons, [run_date]).for_department(department)
     plan = plan.with_orders_prepared_once()
-    check_routes(plan)
+    check_routes(plan, outputs.refusals)
     return _publish(plan, outputs)
 
 
@@ -103,19 +128,18 @@ def run_all_departments(
 ) -> Run:
     """Run every department in one pass over the landed tables, by default for the newest day.
 
-    The KPIs are returned in any case. If routes are missing, they are logged, nothing is written
-    and ``published`` is false.
+    The KPIs are returned in any case. If routes are missing, they are reported, detail and
+    history stay as they are, and ``published`` is false.
 
     Raises:
         FileNotFoundError: No orders have landed for ``run_date``, or the history is missing.
     """
-    days = snapshot_dates(tables.open_orders)
-    if run_date is not None and run_date not in days:
+    if run_date is not None and on_dates(tables.open_orders, [run_date]).isEmpty():
         raise FileNotFoundError(f"There is no order export for {run_date}")
-    plan = ProductionPlan(tables, horizons, [run_date] if run_date else days[-1:])
-    plan = plan.with_orders_prepared_once()
+    days = [run_date] if run_date else newest_date(tables.open_orders)
+    plan = ProductionPlan(tables, horizons, days).with_orders_prepared_once()
     try:
-        check_routes(plan)
+        check_routes(plan, outputs.refusals)
     except MissingRoutesError as refusal:
         log.error("%s", refusal)
         return Run(plan.kpis_of(plan.netting), published=False)

@@ -1,5 +1,6 @@
 """Load folders of export files into typed tables."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,20 @@ from pyspark.sql import functions as F
 
 from shortfall.operators.orders import parse_orders
 from shortfall.sinks.table import StoredTable
-from shortfall.sources.order_exports import read_order_exports
+from shortfall.sources.order_exports import export_days, read_order_exports
 from shortfall.sources.schemas import TYPED_ORDERS
 from shortfall.sources.tables import table_path
-from shortfall.sources.workbooks import EXPORT, OWNER_COLUMNS, read_workbook_exports
+from shortfall.sources.workbooks import (
+    EXPORT,
+    OWNER_COLUMNS,
+    Export,
+    find_workbooks,
+    read_workbooks,
+)
 from shortfall.vocabulary import ORDER_KEYS, PURCHASE_KEYS
 
 _PARTITION_COLUMNS = ("snapshot_date", *OWNER_COLUMNS.values())
+_ONLY_EXPORT = "current"
 
 
 def typed_order_table(spark: SparkSession, path: str) -> StoredTable:
@@ -22,32 +30,62 @@ def typed_order_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def load_order_exports(
-    spark: SparkSession, exports: str, path: str, day: date | None = None
+    spark: SparkSession,
+    exports: str,
+    path: str,
+    day: date | None = None,
+    further_date_formats: Sequence[str] = (),
 ) -> StoredTable:
-    """Load all order files, or one day's, into a table. Loading a day again replaces it."""
+    """Load all order files, or one day's, into a table.
+
+    Loading a day again replaces it, also by an export that has headers only.
+    """
     table = typed_order_table(spark, path)
-    table.replace_partitions(parse_orders(read_order_exports(spark, exports, day)))
+    orders = parse_orders(read_order_exports(spark, exports, day), further_date_formats)
+    _replace(table, orders, {(each,) for each in export_days(spark, exports, day)})
     return table
 
 
 def load_workbook_exports(
-    spark: SparkSession, exports: str, data_dir: str
+    spark: SparkSession,
+    exports: str,
+    data_dir: str,
+    day: date | None = None,
+    named: Mapping[Export, Sequence[str]] | None = None,
 ) -> dict[str, StoredTable]:
-    """Load all workbooks into one table per kind, where ``Tables`` finds them.
+    """Load workbooks into one table per kind, where ``Tables`` finds them.
 
-    Each export is a partition, so loading it again replaces it and leaves the others.
+    With ``day``, the workbooks of other days are not opened. With ``named``, only those files are
+    loaded, each as the given export. Each export is a partition, so loading it again replaces it,
+    also by one that has headers only, and leaves the others.
     """
+    found = find_workbooks(spark, exports, list(named) if named else None, named)
+    wanted = {key: file for key, file in found.items() if day is None or key[0].day in (day, None)}
     tables = {}
-    for kind, rows in read_workbook_exports(spark, exports).items():
-        export = [name for name in rows.columns if name in _PARTITION_COLUMNS]
-        if not export:
-            rows, export = rows.withColumn("export", F.lit("current")), ["export"]
+    for kind, rows in read_workbooks(spark, wanted).items():
+        columns = [name for name in rows.columns if name in _PARTITION_COLUMNS]
+        if not columns:
+            rows, columns = rows.withColumn("export", F.lit(_ONLY_EXPORT)), ["export"]
         path = table_path(data_dir, kind)
-        tables[kind] = StoredTable(spark, path, rows.schema, *export, rebalance=False)
-        tables[kind].replace_partitions(rows)
+        tables[kind] = StoredTable(spark, path, rows.schema, *columns, rebalance=False)
+        if delivered := {_partition_of(export) for export, _ in wanted if export.kind == kind}:
+            _replace(tables[kind], rows, delivered)
     return tables
 
 
+def _partition_of(export: Export) -> tuple:
+    return tuple(each for each in (export.day, export.owner) if each is not None) or (_ONLY_EXPORT,)
+
+
+def _replace(table: StoredTable, rows: DataFrame, delivered: set[tuple]) -> None:
+    """Make ``rows`` the content of the ``delivered`` partitions, also of those that get none."""
+    had_rows = table.exists()
+    table.replace_partitions(rows)
+    if had_rows:
+        filled = rows.select(*table.partition_by).distinct().collect()
+        table.empty_partitions(delivered - set(map(tuple, filled)))
+
+
 def loaded_rows(tables: dict[str, StoredTable]) -> DataFrame:
     """The rows of all four workbook tables in one list, each with its export and its place."""
     listing = None

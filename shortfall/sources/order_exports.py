@@ -1,19 +1,17 @@
 """Read a folder of order exports: semicolon-separated UTF-8 files named with a YYYYMMDD date."""
 
-import csv
 import posixpath
 import re
+from collections import Counter
 from datetime import date
-from functools import reduce
-from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import broadcast_if_small
-from shortfall.sources.schemas import SCHEMAS, no_rows, schema_of
+from shortfall.operators.joins import summary_side
+from shortfall.sources.records import file_id, read_records, split_fields, unquoted
+from shortfall.sources.schemas import SCHEMAS, no_rows
 
 # The headers of the business system's order export, with the columns that they fill.
 ORDER_HEADERS = {
@@ -27,26 +25,13 @@ ORDER_HEADERS = {
     "WADAT": "dispatch_date_original",
 }
 
-# Quotes are doubled inside quoted fields, backslashes are plain text, and nothing is trimmed.
-# The line separator is fixed, because a detected one would also be rewritten inside fields.
-CSV_FORMAT = {
-    "sep": ";",
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 _DATE_IN_NAME = r"(?<!\d)(\d{8})(?!\d)"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-class _Layout(NamedTuple):
-    fields: tuple[str, ...]
-    ends_with_crlf: bool
+def export_days(spark: SparkSession, folder: str, day: date | None = None) -> list[date]:
+    """The dates in the names of the files that ``read_order_exports`` reads."""
+    files = _reader(spark, day).text(folder).inputFiles()
+    return sorted({_date_in(posixpath.basename(file)) for file in files})
 
 
 def read_order_exports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -54,32 +39,36 @@ def read_order_exports(spark: SparkSession, folder: str, day: date | None = None
 
     The result has the columns of ``open_orders``. Columns bind by header name, file by file;
     unknown ones are ignored. Empty text is null and all other text is kept as it stands.
+    The files are read once, a large one by many tasks.
 
     Raises:
         FileNotFoundError: There is no file for ``day``.
         ValueError: A file lacks a required header, or its name does not hold exactly one date.
     """
-
-    def reader() -> DataFrameReader:
-        pattern = "*.csv" if day is None else f"{{,*[!0-9]}}{day:%Y%m%d}{{,[!0-9]*}}.csv"
-        return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-
-    layouts = _layouts(reader().text(folder, lineSep="\n"))
-    if not layouts:
+    if not export_days(spark, folder, day):
         if day is not None:
             raise FileNotFoundError(f"There is no order export for {day} in {folder}")
         return no_rows(spark, SCHEMAS["open_orders"])
 
-    parts, days = [], {}
-    for layout, files in layouts.items():
-        rows = reader().csv(folder, schema_of(*layout.fields), multiLine=True, **CSV_FORMAT)
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(files))
-        parts.append(_by_header(rows, layout))
-        days.update({name: _date_in(name) for name in map(posixpath.basename, files)})
-    dates = spark.createDataFrame(pa.table({"file": [*days], "snapshot_date": [*days.values()]}))
-    dated = reduce(DataFrame.unionByName, parts).join(broadcast_if_small(dates), "file")
-    return dated.selectExpr(*SCHEMAS["open_orders"].names)
+    headers, records = read_records(_reader(spark, day).text(folder, lineSep="\n"))
+    layouts = _layouts(_reader(spark, day).format("binaryFile").load(folder), headers)
+    # A record ends outside quotes, so a carriage return there is part of the line end.
+    text = F.when(F.col("ends_with_crlf"), _without_return(F.col("text"))).otherwise(F.col("text"))
+    split = records.join(layouts, "file").withColumn("text", text)
+    split = split.withColumn("fields", split_fields(F.col("text")))
+    columns = list(ORDER_HEADERS.values())
+    written = {name: F.get("fields", F.col("places")[n] - 1) for n, name in enumerate(columns)}
+    return (
+        split.withColumns(written)
+        .withColumns({name: unquoted(F.col(name)) for name in columns})
+        .replace("", None, columns)
+        .select(*SCHEMAS["open_orders"].names)
+    )
+
+
+def _reader(spark: SparkSession, day: date | None) -> DataFrameReader:
+    pattern = "*.csv" if day is None else f"{{,*[!0-9]}}{day:%Y%m%d}{{,[!0-9]*}}.csv"
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _date_in(encoded_name: str) -> date:
@@ -91,54 +80,32 @@ def _date_in(encoded_name: str) -> date:
         raise ValueError(f"The file name {name} must hold one date, as YYYYMMDD") from None
 
 
-def _layouts(lines: DataFrame) -> dict[_Layout, list[str]]:
-    """Group files by their headers, since Spark binds the columns of one read by position.
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
-    Executors find each file's first line. Only lines that can be headers enter the grouping key,
-    so about one row per file is shuffled.
-    """
-    could_be_header = F.col("value").contains("WADAT")
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0 AND value NOT IN ('', chr(13))")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path", F.when(could_be_header, F.col("value")).alias("line"))
-        .agg(F.expr("min(place) AS place"))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "place"))
-        .collect()
+
+def _layouts(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per ``file``: its date, when it landed, its line ends and the ``places`` of its columns."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    described = files.select(
+        file_id(),
+        "_metadata.file_name",
+        F.to_date(F.regexp_extract(name, _DATE_IN_NAME, 1), "yyyyMMdd").alias("snapshot_date"),
+        F.col("modificationTime").alias("received_at"),
     )
-    with_lines = {urlsplit(file).path for file, _ in first_lines}
-    if blank := [file for file in lines.inputFiles() if urlsplit(file).path not in with_lines]:
-        raise ValueError(f"Order export {blank[0]} has no header line")
-
-    layouts: dict[_Layout, list[str]] = {}
-    for file, line in first_lines:
-        if line is None:
-            raise ValueError(f"Order export {file} lacks the header 'WADAT'")
-        headers = tuple(next(csv.reader([line.lstrip(_BYTE_ORDER_MARK)], delimiter=";")))
-        if missing := [header for header in ORDER_HEADERS if header not in headers]:
-            raise ValueError(f"Order export {file} lacks the headers {missing}")
-        # Unknown headers may be blank or repeated, so their fields are named by position.
-        fields = tuple(
-            header if header in ORDER_HEADERS and header not in headers[:index] else f"_{index}"
-            for index, header in enumerate(headers)
-        )
-        layouts.setdefault(_Layout(fields, line.endswith("\r")), []).append(file)
-    return layouts
-
-
-def _by_header(rows: DataFrame, layout: _Layout) -> DataFrame:
-    fields = [f"`{name}`" for name in layout.fields]
-    if layout.ends_with_crlf:
-        is_blank_line = f"{fields[0]} <=> chr(13) AND coalesce({', '.join(fields[1:])}) IS NULL"
-        rows = rows.where(f"NOT ({is_blank_line})")
-        # A carriage return that ends a record is taken for part of the line end.
-        fields[-1] = rf"regexp_replace({fields[-1]}, r'\r\z', '')"
-    return rows.selectExpr(
-        "_metadata.file_name AS file",
-        "_metadata.file_modification_time AS received_at",
-        *[
-            f"nullif({fields[layout.fields.index(header)]}, '') AS {column}"
-            for header, column in ORDER_HEADERS.items()
-        ],
+    names = F.transform(split_fields(_without_return(F.col("text"))), unquoted)
+    places = [F.array_position("names", header).cast("int") for header in ORDER_HEADERS]
+    layouts = summary_side(
+        described.join(headers.withColumn("names", names), "file")
+        .withColumns({"places": F.array(*places), "ends_with_crlf": F.col("text").endswith("\r")})
+        .drop("text", "names")
     )
+    is_faulty = F.array_contains("places", 0)
+    if layouts.where(~is_faulty).count() == len(files.inputFiles()):
+        return layouts
+    if faulty := layouts.where(is_faulty).first():
+        missing = [header for header, place in zip(ORDER_HEADERS, faulty.places) if not place]
+        raise ValueError(f"Order export {unquote(faulty.file_name)} lacks the headers {missing}")
+    listed = Counter(map(posixpath.basename, files.inputFiles()))
+    blank = listed - Counter(row.file_name for row in layouts.toLocalIterator())
+    raise ValueError(f"Order export {unquote(min(blank))} has no header line")

@@ -7,23 +7,26 @@ A workbook's name says which export it holds::
 
 A long export continues in numbered workbooks such as ``stock_20260626.2.xlsx``. Sites and
 departments are percent-encoded where they hold signs other than letters, digits, ``_`` and ``-``.
+Workbooks under any other names can be read by saying which export they hold.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from shortfall.operators.joins import broadcast_if_small
+from shortfall.operators.joins import broadcast_if_small, summary_side
+from shortfall.session import overriding
 from shortfall.sources import xlsx
 from shortfall.sources.schemas import SCHEMAS
-from shortfall.storage import checkpoint, write_out
+from shortfall.storage import literal_pattern, path_exists, write_out
 from shortfall.vocabulary import QUANTITY
 
 # The sheet that the business system exports to, and its headers for each kind of export.
@@ -73,6 +76,9 @@ _NAME = (
     r"(?:(?<!safety_stock)_([0-9]{8}))?(?:_([^.]*))?(?:\.([0-9]+))?\.xlsx$"
 )
 
+# Parsing a workbook costs far more than reading it, so each should get a task of its own.
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 class Export(NamedTuple):
     """One export: its kind and, where the kind has them, its date and its site or department."""
@@ -82,6 +88,10 @@ class Export(NamedTuple):
     owner: str | None = None
 
 
+# The location of each workbook, by its export and its place among that export's parts.
+type Workbooks = dict[tuple[Export, int], str]
+
+
 def workbook_name(kind: str, part: Column) -> Column:
     """The file name for rows of the table ``kind`` that go into the numbered ``part``."""
     pieces = [F.lit(kind)]
@@ -107,63 +117,87 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_sheets(files: DataFrame, sheet: str, headers: Column, *keep: str) -> DataFrame:
     """The rows of one sheet of each file: ``row`` from 1, and the ``cells`` under ``headers``.
 
-    The file's columns to ``keep`` are repeated on its rows. Parsing costs far more than reading,
-    so the files are first dealt out evenly.
+    The file's columns to ``keep`` are repeated on its rows.
     """
-    tasks = min(len(files.inputFiles()), files.sparkSession.sparkContext.defaultParallelism)
     schema = StructType([files.schema[column] for column in keep])
-    return (
-        files.select(*keep, "path", "content", headers.alias("headers"))
-        .repartition(max(tasks, 1))
-        .mapInArrow(
-            partial(xlsx.read_batches, sheet=sheet, keep=keep),
-            schema.add("row", LongType()).add("cells", ArrayType(StringType())),
-        )
+    return files.select(*keep, "path", "content", headers.alias("headers")).mapInArrow(
+        partial(xlsx.read_batches, sheet=sheet, keep=keep),
+        schema.add("row", LongType()).add("cells", ArrayType(StringType())),
     )
 
 
-def read_workbook_exports(
-    spark: SparkSession, folder: str, only: Collection[Export] | None = None
-) -> dict[str, DataFrame]:
-    """Parse the workbooks once, and return a typed table for each kind of export.
+def find_workbooks(
+    spark: SparkSession,
+    folder: str,
+    only: Collection[Export] | None = None,
+    named: Mapping[Export, Sequence[str]] | None = None,
+) -> Workbooks:
+    """Locate the workbooks of all exports in ``folder``, or ``only`` of some, without opening any.
 
-    ``source_row`` is a row's place in its export, from 1. With ``only``, other workbooks are
-    not opened. A workbook that lacks the sheet or a header, or holds text in place of a
-    quantity, fails the job.
+    The exports in ``named`` are the given files of the folder, in that order, whatever they are
+    called. The others are known by their names.
 
     Raises:
-        FileNotFoundError: An export in ``only`` has no workbook.
+        FileNotFoundError: A named file, or the workbook of an export in ``only``, is missing.
         ValueError: A workbook lies in the folder twice, or its name does not say what it holds.
     """
-    files = workbook_files(spark, folder)
-    chosen = _choose(files.inputFiles(), only)
-    if only is not None:
-        files = files.where(F.col("_metadata.file_name").isin(list(chosen.values())))
+    named, found = named or {}, {}
+    for export, names in named.items():
+        for part, name in enumerate(names):
+            if not path_exists(spark, location := f"{folder}/{name}"):
+                raise FileNotFoundError(f"There is no workbook {location} for {export}")
+            (found[export, part],) = _binary_files(spark, [location]).inputFiles()
+    rest = None if only is None else set(only) - {export for export, _ in found}
+    if rest is None or rest:
+        listed = set(workbook_files(spark, folder).inputFiles()) - set(found.values())
+        usual = _choose(sorted(listed), rest)
+        found |= {key: location for key, location in usual.items() if key[0] not in named}
+    return found
+
+
+def read_workbooks(spark: SparkSession, workbooks: Workbooks) -> dict[str, DataFrame]:
+    """Parse the workbooks once, and return a typed table for each kind of export.
+
+    ``source_row`` is a row's place in its export, from 1. A workbook that lacks the sheet or a
+    header, or holds text in place of a quantity, fails the job.
+    """
     headers_by_kind = " ".join(
         f"WHEN '{kind}' THEN array{tuple(headers)}" for kind, headers in WORKBOOK_HEADERS.items()
     )
     headers = F.expr(f"CASE export_kind {headers_by_kind} END")
     kept = (*EXPORT, "export", "part")
-    rows = checkpoint(read_sheets(_describe(files), EXPORT_SHEET, headers, *kept))
-    is_split = len({export for export, _ in chosen}) < len(chosen)
+    sheets = read_sheets(_described_files(spark, workbooks), EXPORT_SHEET, headers, *kept)
+    with overriding(spark, _TASK_PER_FILE):
+        rows = write_out(sheets, "export_kind")
+    is_split = len({export for export, _ in workbooks}) < len(workbooks)
     placed = _number_through_parts(rows) if is_split else rows.selectExpr("*", "row AS source_row")
     return {kind: _typed(placed, kind) for kind in WORKBOOK_HEADERS}
 
 
+def read_workbook_exports(
+    spark: SparkSession,
+    folder: str,
+    only: Collection[Export] | None = None,
+    named: Mapping[Export, Sequence[str]] | None = None,
+) -> dict[str, DataFrame]:
+    """``read_workbooks`` of what ``find_workbooks`` locates."""
+    return read_workbooks(spark, find_workbooks(spark, folder, only, named))
+
+
 def _number_through_parts(rows: DataFrame) -> DataFrame:
     """Add ``source_row``: the row in its workbook plus the rows of the export's earlier parts."""
     parts_so_far = Window.partitionBy("export").orderBy("part")
-    parts = write_out(
+    parts = summary_side(
         rows.groupBy("export", "part")
         .agg(F.expr("max(row) AS part_rows"))
         .withColumn("rows_before", F.sum("part_rows").over(parts_so_far) - F.col("part_rows"))
     )
-    placed = rows.join(broadcast_if_small(parts), ["export", "part"])
+    placed = rows.join(parts, ["export", "part"])
     return placed.selectExpr("*", "rows_before + row AS source_row")
 
 
-def _choose(locations: list[str], only: Collection[Export] | None) -> dict[tuple[Export, int], str]:
-    """Check the folder's listing, and return the wanted workbooks' names by export and part."""
+def _choose(locations: list[str], only: Collection[Export] | None) -> Workbooks:
+    """Check the folder's listing, and return the wanted workbooks."""
     chosen = {}
     for location in locations:
         name = location.rpartition("/")[2]
@@ -174,7 +208,7 @@ def _choose(locations: list[str], only: Collection[Export] | None) -> dict[tuple
             raise ValueError(f"The name of {location} does not say which export it holds")
         if (export, part) in chosen:
             raise ValueError(f"Workbook {location} is there twice and would be counted twice")
-        chosen[export, part] = name
+        chosen[export, part] = location
     if missing := set(only or ()) - {export for export, _ in chosen}:
         raise FileNotFoundError(f"No workbook for {', '.join(sorted(map(str, missing)))}")
     return chosen
@@ -193,18 +227,22 @@ def _identify(name: str) -> tuple[Export | None, int]:
     return Export(kind, day, owner and unquote_plus(owner)), int(part or 0)
 
 
-def _describe(files: DataFrame) -> DataFrame:
-    """Add as columns what ``_identify`` reads from a name."""
-    name = "substring_index(path, '/', -1)"
-    kind, day, owner, part = (f"regexp_extract({name}, r'{_NAME}', {n})" for n in (1, 2, 3, 4))
-    return files.selectExpr(
-        "*",
-        f"substring_index({name}, '.', 1) AS export",
-        f"{kind} AS export_kind",
-        f"to_date(nullif({day}, ''), 'yyyyMMdd') AS snapshot_date",
-        f"if({kind} IN {tuple(OWNER_COLUMNS)}, url_decode({owner}), NULL) AS export_owner",
-        f"bigint('0' || {part}) AS part",
-    )
+def _binary_files(spark: SparkSession, locations: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(list(map(literal_pattern, locations)))
+
+
+def _described_files(spark: SparkSession, workbooks: Workbooks) -> DataFrame:
+    """The workbooks' ``path`` and ``content``, with the export and the part that each holds."""
+    # A listing gives URIs, whereas the scan reports plain paths with no empty host part.
+    paths = [unquote(location).replace(":///", ":/", 1) for location in workbooks.values()]
+    names = ("path", *EXPORT, "export", "part")
+    rows = [
+        dict(zip(names, (path, *export, "_".join(str(each) for each in export if each), part)))
+        for path, (export, part) in zip(paths, workbooks)
+    ]
+    types = dict.fromkeys(names, pa.string()) | {"snapshot_date": pa.date32(), "part": pa.int64()}
+    listing = spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(types)))
+    return _binary_files(spark, paths).join(broadcast_if_small(listing), "path", "left")
 
 
 def _typed(placed: DataFrame, kind: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shortfall.sources.workbooks import WORKBOOK_HEADERS
 from shortfall.sources.xlsx import read_sheet
 from tests.builders import EXAMPLE_KPIS, RUN_DAY, frame, worked_example, write_tables
 from tests.comparing import tuples
-from tests.export_files import write_example_exports
+from tests.export_files import write_example_exports, write_order_file, write_workbook
 
 
 def run(command: str) -> int:
@@ -50,6 +50,45 @@ def test_files_and_loaded_tables_publish_the_same_row(spark, tmp_path):
     assert tuples(open_history(spark, f"{tmp_path}/copy").read()) == published
 
 
+def test_a_department_runs_from_workbooks_under_any_names(spark, tmp_path, example_dir):
+    example, names = worked_example(), ""
+    write_order_file(tmp_path / "in" / f"{RUN_DAY:%Y%m%d}.csv", example["open_orders"])
+    for number, kind in enumerate(WORKBOOK_HEADERS):
+        write_workbook(tmp_path / "in" / str(number) / "export.xlsx", kind, example[kind])
+        names += f" --workbook {kind} {number}/export.xlsx"
+    outputs = f"--detail {tmp_path}/detail --history {tmp_path}/history"
+    inputs = f"--date {RUN_DAY} --exports {tmp_path}/in --tables {example_dir} {names}"
+    run(f"create-history --history {tmp_path}/history")
+    assert run(f"run-department --department casework {inputs} {outputs}") == 0
+    history = open_history(spark, f"{tmp_path}/history")
+    assert tuples(history.read()) == [(RUN_DAY, "CAB1", *EXAMPLE_KPIS)]
+
+
+def test_streams_and_queries_take_lines_rules_and_sources_from_a_file(spark, tmp_path):
+    example = worked_example()
+    example["open_orders"][5]["dispatch_date_original"] = "29.06.26"
+    frame(spark, "order_items", example.pop("order_items")).createOrReplaceTempView("erp_items")
+    (tmp_path / "settings.toml").write_text(
+        """
+        rules = { further_date_formats = "dd.MM.yy", not_stocked_prefix = "00" }
+        sources.order_items.table = "erp_items"
+
+        [[production_lines]]
+        line = "NEW"
+        department = "casework"
+        controllers = "C10"
+        prefixes = "CB"
+        """
+    )
+    inputs = f"--tables {write_tables(tmp_path / 'in', example)} --settings {tmp_path}/settings.toml"
+    run(f"stream kpi-history {inputs} --into {tmp_path}/job")
+    run(f"query order_level_kpis {inputs} --output {tmp_path}/kpis")
+    # The sample's safety level of 100 now counts, and 4 more units have a date.
+    kpis = ("NEW", 1165, 1028, 10, 28, 1028)
+    assert tuples(open_history(spark, f"{tmp_path}/job/history").read()) == [(RUN_DAY, *kpis)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/kpis")) == [(RUN_DAY, "casework", *kpis)]
+
+
 def test_a_refused_run_says_so_in_its_exit_status(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", worked_example() | {"route_legs": []})
     common = f"--tables {tables} --history {tmp_path}/history"
@@ -60,9 +99,9 @@ def test_a_refused_run_says_so_in_its_exit_status(spark, tmp_path):
 @pytest.mark.parametrize(
     ("command", "result", "rows"),
     [
-        ("merge-items", "order_items", 8),
-        ("item-versions", "", 9),
-        (f"item-versions --date {RUN_DAY}", "", 9),
+        ("merge-items", "order_items/*", 8),
+        ("item-versions", "*", 9),
+        (f"item-versions --date {RUN_DAY}", "*", 9),
         ("stream line-demand", "line_demand", 1),
         ("stream reserved-stock", "matches", 1),
     ],

@@ -8,15 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortfall import ProductionPlan, Tables
-from shortfall.jobs.backfill import backfill, refusal_table
-from shortfall.jobs.daily import MissingRoutesError, Outputs, run_all_departments, run_department
+from shortfall.jobs.backfill import backfill
+from shortfall.jobs.daily import (
+    MissingRoutesError,
+    Outputs,
+    check_routes,
+    run_all_departments,
+    run_department,
+)
 from shortfall.jobs.intake import audit_intake
 from shortfall.jobs.item_store import OrderItemStore
 from shortfall.jobs.item_versions import ItemVersions
 from shortfall.operators.snapshots import snapshot_dates
 from shortfall.sinks.detail import read_detail, write_detail
 from shortfall.sinks.history import append_history, create_history, history_schema, open_history
+from shortfall.sinks.refusals import refusal_table
 from shortfall.sinks.table import StoredTable
+from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.statements import statement
 from shortfall.storage import checkpoint
 from tests.builders import (
@@ -105,6 +113,30 @@ def test_missing_routes_are_all_reported_and_nothing_is_written(spark, tmp_path,
     assert data_files(tmp_path) == before
 
 
+def test_any_number_of_missing_routes_goes_to_a_table(spark, tmp_path):
+    example = worked_example()
+    for number in range(100, 150):
+        example["open_orders"].append(order_row(RUN_DAY, number))
+        example["order_items"].append(erp_item(number, f"bad {number}"))
+    tables = Tables(spark, write_tables(tmp_path / "tables", example))
+    with pytest.raises(MissingRoutesError, match="and 30 more"):
+        check_routes(ProductionPlan(tables), str(tmp_path / "refusals"))
+    assert spark.read.parquet(str(tmp_path / "refusals")).count() == 50
+
+
+@pytest.mark.parametrize("run_date", [RUN_DAY, None])
+def test_a_daily_run_opens_no_file_of_another_day(spark, tmp_path, example_dir, outputs, run_date):
+    tables, sources = Tables(spark, example_dir), {}
+    for name in DAILY_TABLES:
+        tables[name].write.partitionBy("snapshot_date").parquet(str(tmp_path / name))
+        other_day = tmp_path / name / "snapshot_date=2026-06-25"
+        other_day.mkdir()
+        (other_day / "part-0.parquet").write_text("made up, so that opening it fails the run")
+        sources[name] = {"path": str(tmp_path / name)}
+    run_all_departments(tables.with_settings(sources=sources), outputs, run_date)
+    assert tuples(open_history(spark, outputs.history).read()) == [HISTORY_ROW]
+
+
 def test_all_departments_publish_from_tables(spark, example_dir, outputs):
     assert run_all_departments(Tables(spark, example_dir), outputs).published
     assert tuples(open_history(spark, outputs.history).read()) == [HISTORY_ROW]
@@ -154,6 +186,7 @@ def test_a_line_without_rows_loses_its_old_detail_and_others_keep_theirs(
 
     write_detail(netting.limit(0), tables.production_lines.where("line = '007'"), path)
     assert tuples(read_detail(spark, path)) == others
+    assert spark.read.parquet(path).count() == len(others)
 
 
 def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
@@ -166,6 +199,15 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == tuples(rows)
 
 
+def test_emptying_partitions_spares_all_others_whatever_their_names(spark, tmp_path):
+    names = ["", "..", "a/b", "it's", "007", "7", "a", "*"]
+    rows = spark.range(1).select("id", F.explode(F.lit(names)).alias("part"))
+    table = StoredTable(spark, str(tmp_path / "table"), rows.schema, "part")
+    table.append(rows)
+    table.empty_partitions([name] for name in [*names[:5], "*", "absent"])
+    assert tuples(table.read()) == [(0, "7"), (0, "a")]
+
+
 def test_a_table_is_not_written_into_a_folder_of_something_else(spark, tmp_path):
     folder = tmp_path / "reports [old]"
     folder.mkdir()
@@ -214,6 +256,7 @@ def test_refused_dates_can_be_retried_once_the_routes_exist(spark, tmp_path):
     legs = tables.route_legs.union(frame(spark, "route_legs", new_legs))
     backfill(tables.replacing(route_legs=legs), *paths, retry_refused=True)
     assert tuples(open_history(spark, paths[0]).read()) == [HISTORY_ROW]
+    assert spark.read.schema("order_rows long").parquet(paths[1]).isEmpty()
 
 
 def test_the_intake_quarantine_keeps_raw_values(spark, tmp_path, example_dir):
@@ -234,7 +277,7 @@ def test_item_store_keeps_the_newest_read_and_quarantines_broken_ones(spark, tmp
     store = OrderItemStore(spark, str(tmp_path / "items"), str(tmp_path / "quarantine"))
     seed = [erp_item(1, "2750", "E"), erp_item(1, "9999"), erp_item(2_000_000, "2750")]
     store.seed(frame(spark, "order_items", seed))
-    other_block = data_files(tmp_path / "items" / "order_block=2")
+    seeded = data_files(tmp_path / "items")
 
     # Made-up ERP replies: a newer read, a cut-off one, and an older read that arrives late.
     reads = [
@@ -246,7 +289,7 @@ def test_item_store_keeps_the_newest_read_and_quarantines_broken_ones(spark, tmp
     records = frame(spark, "erp_records", rows_of("erp_records", *rows))
     store.merge(records.where("source_row < 7"))
     merged = data_files(tmp_path)
-    assert other_block and other_block < merged
+    assert seeded and seeded < merged
 
     store.merge(records)
     store.seed(frame(spark, "order_items", seed))

@@ -1,6 +1,7 @@
 """Reading order files written by Python's csv module. The odd text in them is made up."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -20,7 +21,9 @@ def numbers_by_day(orders) -> list[tuple]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_any_text_survives(spark, tmp_path, line_end):
+@pytest.mark.parametrize("block_bytes", ["128m", "7k"])
+def test_any_text_survives(spark, tmp_path, configure, line_end, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     chance = random.Random(4)
     pieces = [*' ;;""\\\n\r\t\x00#,\'0aé📦', "\r\n", "WADAT", "null", "\N{LINE SEPARATOR}"]
     rows = [
@@ -32,12 +35,36 @@ def test_any_text_survives(spark, tmp_path, line_end):
     ]
     rows += [dict.fromkeys(rows[0], ""), rows[0] | {"mat_description": "long " * 20_000}]
     write_order_file(tmp_path / "orders_20260626.csv", rows, line_end=line_end)
-    if line_end == "\r\n":
-        # The one known loss: a carriage return just before such a line end is taken for its start.
-        for row in rows:
-            row["dispatch_date_original"] = row["dispatch_date_original"].removesuffix("\r")
     read = read_order_exports(spark, str(tmp_path)).select(*ORDER_HEADERS.values()).collect()
-    assert read == [tuple(text or None for text in row.values()) for row in rows]
+    assert Counter(read) == Counter(tuple(text or None for text in row.values()) for row in rows)
+
+
+def test_one_large_file_is_parsed_by_many_tasks_even_without_quotes(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2m"})
+    rows = [order_row(RUN_DAY, number, mat_description="x" * 400) for number in range(20_000)]
+    write_order_file(tmp_path / "orders_20260626.csv", rows)
+    read = read_order_exports(spark, str(tmp_path))
+    assert len(read.inputFiles()) > 4
+    assert numbers_by_day(read) == [(RUN_DAY, number) for number in range(20_000)]
+
+
+def test_lines_that_look_like_records_stay_inside_their_quoted_field(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    texts = ["R1;800001;CB4;0000000009;000010;C10;1;30.06.2026\n" * 100, "plain"]
+    rows = [order_row(RUN_DAY, 1, mat_description=text) for text in texts]
+    write_order_file(tmp_path / "orders_20260626.csv", rows)
+    read = read_order_exports(spark, str(tmp_path))
+    assert tuples(read.select("mat_description")) == [(text,) for text in texts]
+
+
+def test_a_quote_inside_a_field_is_text_but_an_unclosed_one_is_an_error(spark, tmp_path):
+    path = tmp_path / "orders_20260626.csv"
+    path.write_text(";".join(HEADERS) + '\nR1;1;5" pipe\nR1;2;7" pipe', encoding="utf-8")
+    read = read_order_exports(spark, str(tmp_path))
+    assert tuples(read.select("mat_description")) == [('5" pipe',), ('7" pipe',)]
+    path.write_text(";".join(HEADERS) + '\nR1;1;"cut off\nR1;2;pipe\n', encoding="utf-8")
+    with pytest.raises(Exception, match="not closed"):
+        read_order_exports(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -105,3 +132,7 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path):
     assert numbers_by_day(loaded) == [(DAY_BEFORE, 1), (RUN_DAY, 3), (RUN_DAY, 3)]
     typed = loaded.select("orders_quantity", "dispatch_date_original")
     assert tuples(typed)[-1] == (1234.5, date(2026, 6, 30))
+
+    write_order_file(exports / "orders_20260626.csv", [])
+    load_order_exports(spark, str(exports), path, RUN_DAY)
+    assert numbers_by_day(spark.read.parquet(path)) == [(DAY_BEFORE, 1)]

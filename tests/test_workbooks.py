@@ -144,6 +144,27 @@ def test_loaded_exports_give_the_kpis_of_the_original_tables(spark, tmp_path, ex
     assert tuples(ProductionPlan(tables).kpis) == tuples(ProductionPlan(original).kpis)
 
 
+def test_a_delivery_replaces_only_its_own_exports_even_with_nothing(spark, tmp_path):
+    exports, data_dir = tmp_path / "exports", str(tmp_path / "tables")
+    for name in ("20260625_0420", "20260626_0420", "20260626_2750"):
+        write_workbook(exports / f"in_transit_{name}.xlsx", "in_transit", materials(name))
+    load_workbook_exports(spark, str(exports), data_dir)
+
+    def held() -> list[str]:
+        rows = spark.read.parquet(f"{data_dir}/in_transit.parquet").select("mat_number")
+        return [material for (material,) in tuples(rows)]
+
+    (exports / "in_transit_20260625_0420.xlsx").write_text("another day's file is not opened")
+    write_workbook(exports / "in_transit_20260626_0420.xlsx", "in_transit", [])
+    load_workbook_exports(spark, str(exports), data_dir, RUN_DAY)
+    assert held() == ["20260625_0420", "20260626_2750"]
+
+    write_workbook(exports / "w drodze [100%].XLSX", "in_transit", materials("named"))
+    named = {Export("in_transit", RUN_DAY, "2750"): ["w drodze [100%].XLSX"]}
+    load_workbook_exports(spark, str(exports), data_dir, named=named)
+    assert held() == ["20260625_0420", "named"]
+
+
 def test_any_text_survives_being_written(spark, tmp_path):
     chance = random.Random(6)
     pieces = [*" <>&\"'\n\r\t\x00\x1f_aé📦", "_x0041_", "_x000D", "&amp;", "]]>", chr(0xFFFF)]
