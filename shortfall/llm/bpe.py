@@ -10,9 +10,11 @@ along the texts. Nothing is shuffled.
 import json
 import math
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -129,21 +131,25 @@ class _Encoder:
         self._split_plain = regex.compile(vocabulary.split_pattern).findall
         specials = sorted(vocabulary.special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._merged = lru_cache(2**18)(self._merge_across)
 
     def encode_words(self, words: list[str]) -> pa.ListArray:
         """The ids of strings without ASCII white space, which may split into several pieces."""
         numbers: dict[bytes | int, int] = {}
-        pieces, counts = [], []
+        pieces, word_ends = array("i"), array("i", [0])
         for word in words:
-            found = self._pieces(word)
-            pieces += [numbers.setdefault(piece, len(numbers)) for piece in found]
-            counts.append(len(found))
-        ids = [[piece] if isinstance(piece, int) else None for piece in numbers]
-        for piece, tokens in self._walk(_trie(each for each in numbers if isinstance(each, bytes))):
-            ids[numbers[piece]] = tokens
-        word_pieces = lists_of(np.array(pieces, np.int32), offsets_of(counts))
-        return _substitute(word_pieces, pa.array(ids, pa.list_(pa.int32())))
+            for piece in self._pieces(word):
+                pieces.append(numbers.setdefault(piece, len(numbers)))
+            word_ends.append(len(pieces))
+
+        special = [(piece, [piece]) for piece in numbers if isinstance(piece, int)]
+        ordinary = self._walk(_trie(piece for piece in numbers if isinstance(piece, bytes)))
+        visited, ids, piece_ends = array("i"), array("i"), array("i", [0])
+        for piece, tokens in chain(special, ordinary):
+            visited.append(numbers[piece])
+            ids.extend(tokens)
+            piece_ends.append(len(ids))
+        word_pieces = lists_of(np.argsort(visited)[np.asarray(pieces)], np.asarray(word_ends))
+        return _substitute(word_pieces, lists_of(np.asarray(ids), np.asarray(piece_ends)))
 
     def _pieces(self, word: str) -> list[bytes | int]:
         """Normalise and split. A piece is UTF-8 text to encode, or the id of a special token."""
@@ -160,39 +166,48 @@ class _Encoder:
         return pieces
 
     def _walk(self, trie: dict) -> Iterator[tuple[bytes, list[int]]]:
-        """Visit the trie depth-first. ``last[i]`` is the last token of the path's i + 1 symbols."""
+        """Visit the trie depth-first. ``last[i]`` is the last token of the path's i + 1 symbols.
+
+        Each new symbol starts as a token, which grows leftwards for as long as a merge wins.
+        """
+        length, single = self._length, self._vocabulary.symbol_tokens
+        outcomes: dict[int, dict[int, int]] = defaultdict(dict)
         last: list[int] = []
         waiting = [(0, symbol, node) for symbol, node in trie.items()]
         while waiting:
-            depth, symbol, node = waiting.pop()
+            depth, first, node = waiting.pop()
+            is_leaf = isinstance(node, bytes)
             del last[depth:]
-            if isinstance(node, dict):
-                self._extend(last, (symbol,))
-                waiting += [(depth + 1, *branch) for branch in node.items()]
-                continue
-            self._extend(last, _symbols(node)[depth:])
-            tokens, end = [], len(last)
-            while end:
-                tokens.append(last[end - 1])
-                end -= self._length[last[end - 1]]
-            yield node, tokens[::-1]
-
-    def _extend(self, last: list[int], symbols: Iterable[int]) -> None:
-        """Each new symbol starts as a token, which grows leftwards as long as a merge wins."""
-        merged, length, single = self._merged, self._length, self._vocabulary.symbol_tokens
-        for depth, symbol in enumerate(symbols, start=len(last)):
-            token, before = single[symbol], depth - 1
-            while before >= 0 and (longer := merged(last[before], token)) is not None:
-                token, before = longer, depth - length[longer]
-            last.append(token)
-
-    def _merge_across(self, before: int, token: int) -> int | None:
+            for end, symbol in enumerate(_symbols(node)[depth:] if is_leaf else (first,), depth):
+                token = single[symbol]
+                while end >= length[token]:
+                    before = last[end - length[token]]
+                    if (longer := outcomes[token].get(before)) is None:
+                        longer = outcomes[token][before] = self._merge_across(before, token)
+                    if longer == token:
+                        break
+                    token = longer
+                last.append(token)
+            if is_leaf:
+                yield node, self._read_back(last)
+            else:
+                waiting += [(depth + 1, symbol, child) for symbol, child in node.items()]
+
+    def _read_back(self, last: list[int]) -> list[int]:
+        tokens, end = [], len(last) - 1
+        while end >= 0:
+            tokens.append(last[end])
+            end -= self._length[last[end]]
+        return tokens[::-1]
+
+    def _merge_across(self, before: int, token: int) -> int:
         """What ``token`` first merges into, if it follows a prefix whose last token is ``before``.
 
         On the way to ``before``, that prefix ended in its right part, and earlier in the right part
         of that. A merge with one of these happens if it ranks before the merge that used it up.
+        Without any, the result is ``token`` itself.
         """
-        result, used_up, part = None, math.inf, before
+        result, used_up, part = token, math.inf, before
         while part is not None:
             merged = self._vocabulary.merges.get((part, token))
             if merged is not None and self._rank[merged] < used_up:
