@@ -73,7 +73,10 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     like any other. A bit set in exactly half the shingles is 0. Repeated rows get the same
     result, and other columns are ignored.
     """
-    return _grouped(docs, settings).select(
+    signed = _signed(docs, settings)
+    members, leaders = _grouped(signed, settings)
+    led = skew_join(members, leaders, ["component"]).select("fingerprint", "leader")
+    return skew_join(signed, led, ["fingerprint"]).select(
         "document.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -84,11 +87,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     Null ids come last. Equal ids are decided by a hash of the text.
     """
     key = unused_name(docs, "document")
-    leaders = _grouped(docs, settings).where(F.col("document") == F.col("leader"))
+    _, leaders = _grouped(_signed(docs, settings), settings)
     return (
         docs.withColumn(key, document_key())
         .dropDuplicates([key])
-        .join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi")
+        .join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
         .drop(key)
     )
 
@@ -105,21 +108,23 @@ def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> Da
     return map_batches(_neighbourhoods(fingerprints, settings), link, "a long, b long")
 
 
-def _grouped(docs: DataFrame, settings: SimHash) -> DataFrame:
-    """Each row's ``document`` key and ``fingerprint``, and the key of its group's ``leader``."""
+def _signed(docs: DataFrame, settings: SimHash) -> DataFrame:
+    """Each row's ``document`` key and ``fingerprint``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(batches):
             yield [chunk["document"], _fingerprints(chunk["text"], settings.shingle_words)]
 
     texts = docs.select(document_key().alias("document"), "text")
-    signed = write_out(map_batches(texts, sign, f"document {DOCUMENT_KEY_TYPE}, fingerprint long"))
+    return write_out(map_batches(texts, sign, f"document {DOCUMENT_KEY_TYPE}, fingerprint long"))
+
+
+def _grouped(signed: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` of each distinct fingerprint, and the ``leader`` of each component."""
     rank = F.struct(F.col("document.doc_id").isNull().alias("is_anonymous"), "document")
     distinct = write_out(signed.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
     members = write_out(with_component(distinct, "fingerprint", spanning_links(distinct, settings)))
-    leaders = members.groupBy("component").agg(F.min("rank")["document"].alias("leader"))
-    led = skew_join(members, leaders, ["component"]).select("fingerprint", "leader")
-    return skew_join(signed, led, ["fingerprint"])
+    return members, members.groupBy("component").agg(F.min("rank")["document"].alias("leader"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
