@@ -7,6 +7,8 @@ input columns are dropped, whatever their names. An empty table stays empty, tex
 full, and any column may hold nulls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from shortfall.llm.mixing import mix, repeating_weights
 from shortfall.llm.personal_data import redact
 from shortfall.llm.queries import SOURCE_WEIGHTS, encode_and_decode, judge_quality, read_documents
 from shortfall.llm.simhash import SimHash, drop_near_duplicates
+from shortfall.session import build_session
 from shortfall.storage import write_out
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -77,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the training set")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
