@@ -91,7 +91,7 @@ def run_department(
 
     Orders, stock, transit, safety levels and kanban come from the files in ``exports``; the ERP
     lookups and the settings come from ``tables``. An unknown department does nothing.
-    ``names`` gives, by kind of export, the workbooks to read in place of those with the usual names.
+    ``names`` gives, by kind of export, workbooks to read in place of those with the usual names.
 
     Raises:
         FileNotFoundError: One of the department's exports, or the history, is missing.

@@ -74,7 +74,8 @@ class StoredTable:
             return
         firsts = [values[0] for values in wanted]
         held = self.read().where(F.col(self.partition_by[0]).isin(firsts))
-        for values in wanted & set(map(tuple, held.select(*self.partition_by).distinct().collect())):
+        filled = held.select(*self.partition_by).distinct().collect()
+        for values in wanted & set(map(tuple, filled)):
             self._check_folder()
             view = f"stored_{uuid.uuid4().hex}"
             self.spark.read.schema(self.schema).parquet(self.path).createTempView(view)

@@ -80,7 +80,8 @@ def test_streams_and_queries_take_lines_rules_and_sources_from_a_file(spark, tmp
         prefixes = "CB"
         """
     )
-    inputs = f"--tables {write_tables(tmp_path / 'in', example)} --settings {tmp_path}/settings.toml"
+    tables = write_tables(tmp_path / "in", example)
+    inputs = f"--tables {tables} --settings {tmp_path}/settings.toml"
     run(f"stream kpi-history {inputs} --into {tmp_path}/job")
     run(f"query order_level_kpis {inputs} --output {tmp_path}/kpis")
     # The sample's safety level of 100 now counts, and 4 more units have a date.

@@ -102,7 +102,9 @@ def test_journeys_reach_the_orders_without_a_shuffle(spark, small_dir, as_if_lar
     assert re.search(r"BroadcastHashJoin \[production_site[^\]]*weekday", plan)
 
 
-@pytest.mark.parametrize("name", ["transit_dwell", "predict_transit_days", "recommend_safety_levels"])
+@pytest.mark.parametrize(
+    "name", ["transit_dwell", "predict_transit_days", "recommend_safety_levels"]
+)
 def test_no_join_shuffles_by_site_or_route(spark, small_dir, as_if_large, name):
     plan = plan_of(queries()[name](spark, small_dir))
     assert not re.search(r"(SortMerge|ShuffledHash)Join \[(_key_hash\S* )?\w+_site#", plan)

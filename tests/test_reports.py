@@ -165,7 +165,8 @@ def test_a_streak_spans_days_without_an_export_and_ends_when_covered(tables, rep
 
 def test_slips_count_under_an_items_first_controller(tables, report):
     requested = {1: (1, 5, 3), 2: (1, 2, 8), 3: (9, None, 4), 4: (2, 2, 2)}
-    controllers = {1: ("C10", "C11", "C11"), 2: ["C10"] * 3, 3: ["C10"] * 3, 4: (None, "C10", "C10")}
+    steady = ["C10"] * 3
+    controllers = {1: ["C10", "C11", "C11"], 2: steady, 3: steady, 4: [None, "C10", "C10"]}
     tables["open_orders"] = [
         order_row(june(day), number, "1", f"{wanted}.07.2026", mrp_controller=controller)
         for number in requested
