@@ -122,7 +122,7 @@ def _places(words: Column, phrases: _Worded) -> Column:
 
 
 def _blocks(words: Column, vocabulary: list[str], stride: int) -> Column:
-    """Each block's distinct words. Those of no template cannot add to an overlap and are left out."""
+    """Each block's distinct words. Those of no template add to no overlap and are left out."""
 
     def block(start: Column) -> Column:
         inside = F.slice(words, start, 2 * stride)

@@ -54,7 +54,7 @@ def odd_documents() -> list[Document]:
         (2**40, prose(11, 30_000)),
         (12, "again " * 3_000),
         (13, "x" * 20_000 + " " + "7" * 20_000),
-        (14, "İSTANBUL ΟΔΟΣ K ǅ é no\xa0break wide \x1c \x85 \0 😀 日本語 don't ²½"),
+        (14, "İSTANBUL ΟΔΟΣ \u212a ǅ e\u0301 no\xa0break\u2003wide \x1c \x85 \0 😀 日本語 don't ²½"),
     ]
 
 

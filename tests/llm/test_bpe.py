@@ -47,7 +47,7 @@ def test_runs_shared_prefixes_and_any_unicode_encode_as_with_the_library(
     chance = random.Random(1)
     parts = [each.removesuffix("</w>") for each in vocabulary.spellings]
     letters = [chr(code) for code in [*range(0x3100), *range(0x1F300, 0x1FB00)]]
-    marks = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "!", " ", "a"]
+    marks = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", *"! a"]
     texts = [" ".join(unit * n for n in range(1, 40)) for unit in ("a", "!", "ha", ".", "😀", "lol")]
     for alphabet in (parts, letters, letters[:256], marks, "aeo", "!?."):
         texts += [

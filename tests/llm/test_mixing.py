@@ -51,7 +51,7 @@ def test_sample_sources_come_within_a_document_of_their_targets(spark, small_dir
 
 def test_a_hot_source_and_capped_ones_give_one_mix_under_any_partitioning(spark, configure):
     chance = random.Random(1)
-    sources = ["hot"] * 900 + ["Z"] * 5 + ["é"] * 60 + ["￿"] * 200 + ["😀", None] * 40
+    sources = ["hot"] * 900 + ["Z"] * 5 + ["é"] * 60 + ["\uffff"] * 200 + ["😀", None] * 40
     rows = [(i, "w " * chance.randrange(40), source) for i, source in enumerate(sources)]
     docs = table(spark, [*rows, (-1, "", "empty")], SCHEMA)
     first = with_copies(docs, repeating_weights(docs, [5, 2, 1])).collect()

@@ -54,7 +54,7 @@ def brute_force(rows):
     group = components(prints, close_pairs(prints))
 
     def first(mark):
-        return min((i for i, other in marked if other in group[mark] and i is not None), default=None)
+        return min({i for i, other in marked if other in group[mark]} - {None}, default=None)
 
     return in_order((doc_id, mark, first(mark)) for doc_id, mark in marked)
 
