@@ -1,11 +1,12 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-    P(token | history) = P(class | history) * P(slot | class, history) * P(token | slot)
+    P(token | h) = P(class | h) * P(subclass | class, h) * P(slot | subclass, h) * P(token | slot)
 
-There are 32 classes of 32 slots. The commonest tokens have a slot each; the others share slots by
-their last two bytes, which tell much about language, inflection and punctuation. The first two
-factors are softmaxes over hashed n-gram and skip features of the slots before. The last one comes
-from exact corpus counts, raised by a half, with one more outcome per shared slot for new words.
+There are ten classes of ten subclasses of ten slots. The commonest tokens have a slot each; the
+others share slots by their last two bytes, which tell much about language, inflection and
+punctuation. The first three factors are softmaxes over hashed n-gram and skip features of the
+history ``h``. The last one comes from exact corpus counts, raised by a half, with one more outcome
+per shared slot for new words.
 
 Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): tasks run minibatch gradient
 descent over their partitions from common weights, and Spark averages their updates. The weights
@@ -16,6 +17,7 @@ frequent entries, and the rest is joined.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,14 @@ from shortfall.storage import write_out
 # No word holds a space, so this spelling of the end token is nobody else's.
 END = " "
 
-_WIDTH = 32
-_SLOTS = _WIDTH * _WIDTH
+_WIDTH = 10
+_LEVELS = 3
+_SLOTS = _WIDTH**_LEVELS
 _OWN_SLOTS = _SLOTS // 2
 _BEFORE_TEXT = _SLOTS
 _MINIBATCH = 2048
-_COUNTING_BYTES = 8 * 2**20
+# Work that is done once per distinct word takes larger chunks.
+_LARGE_CHUNK_BYTES = 6 * 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Updates travel as whole multiples of this, so that their sums do not depend on the order.
 _UPDATE_UNIT = 2**-8
@@ -47,17 +51,31 @@ class Training:
 
     A feature names the distances of the earlier tokens that it joins: ``(1, 2)`` is a trigram and
     ``(3,)`` skips two tokens. Each of the ``steps`` learns from its own share of the documents, so
-    all are used once. ``table_bits`` sizes the weights (16 MiB by default). ``shipped_tokens``
+    all are used once. ``table_bits`` sizes the weights (10 MiB by default). ``shipped_tokens``
     bounds the part of the vocabulary that tasks hold, and does not change any score.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
     steps: int = 2
     learning_rate: float = 0.2
-    table_bits: int = 17
+    table_bits: int = 18
     shipped_tokens: int = 2**18
 
 
+class Softmax(NamedTuple):
+    """One softmax over a minibatch of tokens.
+
+    ``rows`` are the weight rows by feature and token. ``odds`` by token and outcome add up to
+    ``totals``, and ``observed`` are the flat indexes of the outcomes that came true.
+    """
+
+    part: slice
+    rows: np.ndarray
+    observed: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+
+
 @dataclass(frozen=True)
 class SlotModel:
     """The part of the model that has a fixed size and goes to every task."""
@@ -68,28 +86,39 @@ class SlotModel:
     slot_mass: np.ndarray
     weights: np.ndarray
 
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's slot, and its rank among the common tokens or -1."""
-        ranks = pc.index_in(tokens, self.common_tokens).fill_null(-1).to_numpy()
-        has_own = (ranks >= 0) & (ranks < _OWN_SLOTS)
-        return np.where(has_own, ranks, _shared_slots(tokens)).astype(np.uint32), ranks
-
-    def predictions(
-        self, slots: np.ndarray, positions: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per minibatch and softmax: its tokens, their weight rows, the outcomes and the odds."""
-        mass = self.slot_mass.reshape(_WIDTH, _WIDTH).astype(np.float32)
-        classes, members = np.divmod(slots, np.uint32(_WIDTH))
+    def copy(self) -> "SlotModel":
+        """A task's own weights. NumPy gives them large memory pages, which speeds up lookups."""
+        return replace(self, weights=self.weights.copy())
+
+    def slots_of(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's slot."""
+        own = pc.index_in(tokens, self.common_tokens[:_OWN_SLOTS]).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, _shared_slots(tokens)).astype(np.uint32)
+
+    def counts_of(self, distinct: pa.Array) -> np.ndarray:
+        """The training count of each of some distinct tokens, or 0 if it is not a common one."""
+        places = pc.index_in(self.common_tokens, distinct).fill_null(len(distinct)).to_numpy()
+        counts = np.zeros(len(distinct) + 1)
+        counts[places] = self.common_counts
+        return counts[:-1]
+
+    def predictions(self, slots: np.ndarray, positions: np.ndarray) -> Iterator[Softmax]:
+        """Each level's softmax for each minibatch, under the weights as they are by then."""
         features = self._features(slots, positions)
         shift = np.uint32(32 - self.training.table_bits)
-        for start in range(0, len(slots), _MINIBATCH):
-            part = slice(start, start + _MINIBATCH)
-            for given, prior, outcomes in (
-                (np.uint32(_WIDTH), mass.sum(axis=1), classes[part]),
-                (classes[part], mass.take(classes[part], axis=0), members[part]),
-            ):
-                rows = (_mixed(features[:, part], given) >> shift).astype(np.intp)
-                yield part, rows, outcomes, self._softmax(rows, prior)
+        row_starts = np.resize(np.arange(_MINIBATCH) * _WIDTH, len(slots))
+        ones = np.ones(_WIDTH, np.float32)
+        for level in range(_LEVELS):
+            prior = self.slot_mass.reshape(_WIDTH**level, _WIDTH, -1).sum(axis=2, dtype=np.float32)
+            path = slots // _WIDTH ** (_LEVELS - 1 - level)
+            given = path // _WIDTH
+            nodes = (given + _WIDTH**level) * _MULTIPLIER
+            observed = row_starts + (path - given * _WIDTH)
+            for start in range(0, len(slots), _MINIBATCH):
+                part = slice(start, start + _MINIBATCH)
+                rows = ((features[:, part] + nodes[part]) >> shift).astype(np.intp)
+                odds = self._odds(rows, prior.take(given[part], axis=0))
+                yield Softmax(part, rows, observed[part], odds, odds @ ones)
 
     def _features(self, slots: np.ndarray, positions: np.ndarray) -> np.ndarray:
         hashes = np.empty((len(self.training.features), len(slots)), np.uint32)
@@ -100,14 +129,13 @@ class SlotModel:
                 hashes[number] = _mixed(hashes[number], earlier)
         return hashes
 
-    def _softmax(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
         """Scores are added to the log of the unigram ``prior``, so zero weights give just that."""
         odds = self.weights.take(rows[0], axis=0)
         for further in rows[1:]:
             odds += self.weights.take(further, axis=0)
         np.exp(np.clip(odds, -30, 30, out=odds), out=odds)
         odds *= prior
-        odds /= np.einsum("ij->i", odds)[:, None]
         return odds
 
 
@@ -162,8 +190,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     slot_model = model.slots
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in text_chunks(batches):
-            yield [chunk["doc_id"], *_score_chunk(_tokens(chunk["text"]), slot_model)]
+        local = slot_model.copy()
+        for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
+            yield [chunk["doc_id"], *_score_chunk(_tokens(chunk["text"]), local)]
 
     partly = write_out(
         map_batches(
@@ -213,7 +242,7 @@ def _shared_slots(tokens: pa.Array) -> np.ndarray:
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for chunk in text_chunks(batches, _COUNTING_BYTES):
+        for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
             tokens = _tokens(chunk["text"])
             yield [tokens.distinct, _shared_slots(tokens.distinct), np.bincount(tokens.codes)]
 
@@ -236,8 +265,8 @@ def _mean_update(texts: DataFrame, model: SlotModel) -> np.ndarray:
     """Each weight row's change, averaged over the tasks by how often they used the row."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        local = replace(model, weights=model.weights.copy())
-        uses = np.zeros(len(local.weights), np.int64)
+        local = model.copy()
+        uses = np.zeros(len(local.weights), np.uint32)
         for chunk in text_chunks(batches):
             _learn_chunk(_tokens(chunk["text"]), local, uses)
         rows = np.flatnonzero(uses)
@@ -247,7 +276,9 @@ def _mean_update(texts: DataFrame, model: SlotModel) -> np.ndarray:
     outputs = [f"change_{output}" for output in range(_WIDTH)]
     schema = ", ".join(["row int", "uses long", *(f"{name} int" for name in outputs)])
     means = [F.expr(f"float(sum({name} * uses) / sum(uses)) AS {name}") for name in outputs]
-    averaged = map_batches(texts, descend, schema).groupBy("row").agg(*means).toArrow()
+    # A task has each row once, so summing before the shuffle would only cost time.
+    updates = map_batches(texts, descend, schema).repartition("row")
+    averaged = updates.groupBy("row").agg(*means).toArrow()
     update = np.zeros_like(model.weights)
     update[averaged["row"].to_numpy()] = np.column_stack([averaged[name] for name in outputs])
     return update * np.float32(_UPDATE_UNIT)
@@ -259,27 +290,33 @@ def _learn_chunk(tokens: Words, model: SlotModel, uses: np.ndarray) -> None:
     A row's step shrinks with the root of its uses so far. It also shrinks with its uses in the
     minibatch, so that a text of one repeated word cannot throw it far.
     """
-    slots = model.look_up(tokens.distinct)[0][tokens.codes]
-    weights, outputs = model.weights.reshape(-1), np.arange(_WIDTH)
-    for _, rows, outcomes, gradient in model.predictions(slots, tokens.positions()):
-        gradient[np.arange(len(outcomes)), outcomes] -= 1
-        earlier = uses[rows]
-        np.add.at(uses, rows.ravel(), 1)
-        total = uses[rows]
-        steps = -1 / (np.sqrt(total) / model.training.learning_rate + (total - earlier) / 2)
-        for row, step in zip(rows, steps.astype(np.float32)):
-            cells = (row * _WIDTH)[:, None] + outputs
-            np.add.at(weights, cells.ravel(), (gradient * step[:, None]).ravel())
+    slots = model.slots_of(tokens.distinct)[tokens.codes]
+    # Scattering costs by the element. Read as complex numbers, two weights are added at once.
+    columns = model.weights.view(np.complex64).T
+    for _, rows, observed, odds, totals in model.predictions(slots, tokens.positions()):
+        gradient = np.einsum("ij,i->ij", odds, 1 / totals)
+        gradient.ravel()[observed] -= 1
+        used = rows.ravel()
+        earlier = uses.take(used)
+        np.add.at(uses, used, np.uint32(1))
+        total = uses.take(used)
+        damping = np.sqrt(total, dtype=np.float32) / model.training.learning_rate
+        damping += (total - earlier).astype(np.float32) / 2
+        # Each step stands twice, for the two weights of a pair.
+        steps = (np.complex64(-1 - 1j) * (1 / damping)).view(np.float32).reshape(len(rows), -1)
+        slopes = np.ascontiguousarray(gradient.view(np.complex64).T).view(np.float32)
+        for column, slope in zip(columns, slopes):
+            np.add.at(column, used, (steps * slope).ravel().view(np.complex64))
 
 
 def _score_chunk(tokens: Words, model: SlotModel) -> list:
     """Per text: its tokens, the two sums of logarithms, and the tokens whose counts are lacking."""
-    slots, ranks = (each[tokens.codes] for each in model.look_up(tokens.distinct))
-    log_slots = -np.log10(model.slot_mass[slots])
-    for part, _, outcomes, odds in model.predictions(slots, tokens.positions()):
-        log_slots[part] += np.log10(odds[np.arange(len(outcomes)), outcomes])
-    is_rare = ranks < 0
-    log_counts = np.log10(np.append(model.common_counts + 0.5, 1))[ranks]
+    slots, counts = model.slots_of(tokens.distinct), model.counts_of(tokens.distinct)
+    log_slots = -np.log10(model.slot_mass[slots])[tokens.codes]
+    for softmax in model.predictions(slots[tokens.codes], tokens.positions()):
+        log_slots[softmax.part] += np.log10(softmax.odds.take(softmax.observed) / softmax.totals)
+    is_rare = (counts == 0)[tokens.codes]
+    log_counts = np.where(counts > 0, np.log10(counts + 0.5), 0)[tokens.codes]
     rare = tokens.distinct.take(tokens.codes[is_rare])
     lacking = lists_of(rare, offsets_of(tokens.totals(is_rare)))
     return [tokens.lengths, tokens.totals(log_slots), tokens.totals(log_counts), lacking]

@@ -58,13 +58,13 @@ def test_skip_features_learn_what_the_last_two_words_do_not_tell(spark):
 
 def test_the_outcomes_after_a_history_add_up_to_one(spark, sample_rows):
     model = fit_language_model(documents(spark, sample_rows), SMALL)
-    texts = np.array([[3, 700, slot] for slot in range(1024)], np.uint32)
+    texts = np.array([[3, 700, slot] for slot in range(1000)], np.uint32)
     chances = np.ones(texts.size)
     positions = np.tile(np.arange(3), len(texts))
-    for part, _, outcomes, odds in model.slots.predictions(texts.ravel(), positions):
-        chances[part] *= odds[np.arange(len(outcomes)), outcomes]
+    for softmax in model.slots.predictions(texts.ravel(), positions):
+        chances[softmax.part] *= softmax.odds.take(softmax.observed) / softmax.totals
     assert chances[2::3].sum() == pytest.approx(1, abs=1e-4)
-    assert model.slots.slot_mass.sum() == model.n_tokens + 0.5 * (model.n_distinct + 512)
+    assert model.slots.slot_mass.sum() == model.n_tokens + 0.5 * (model.n_distinct + 500)
 
 
 def test_odd_rows_are_learned_and_scored(odd_docs):
