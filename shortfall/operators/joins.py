@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.sources.schemas import no_rows
 from shortfall.storage import write_out
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -64,29 +65,43 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti")
 
 
-def pair_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join for keys that may have many rows on both sides.
+def crowded_keys(partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the keys with many ``partners`` now, and how many blocks each is to be cut into.
 
-    Adaptive execution judges skew by the bytes that go into a join, and misses a few thousand rows
-    that make millions of pairs. So the ``partners`` of a crowded key, which should be distinct, are
-    dealt into blocks for different tasks, and each of its ``rows`` visits every block.
-
-    Only the ten thousand most crowded keys are split, which bounds the broadcast. Any other key
-    holds less than a ten-thousandth of the partners, and is joined whole.
+    Only the ten thousand most crowded are taken, which bounds what is fetched and broadcast. Any
+    other key holds less than a ten-thousandth of the partners.
     """
-    keys = list(keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = partners.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = f"int(least(ceil(count / {_PARTNERS_PER_BLOCK}), {_BLOCKS_PER_TASK * tasks}))"
-    crowded = F.broadcast(
+    crowded = (
         partners.groupBy(*keys)
         .count()
         .where(f"count > {_PARTNERS_PER_BLOCK}")
-        .orderBy(F.desc("count"), *keys)
+        .orderBy(F.desc("count"))
         .limit(_CROWDED_KEYS)
         .selectExpr(*keys, f"{blocks} AS _blocks")
     )
+    found = crowded.collect()
+    return spark.createDataFrame(found, crowded.schema) if found else no_rows(spark, crowded.schema)
+
+
+def pair_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    crowded: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join for keys that may have many rows on both sides.
+
+    Adaptive execution judges skew by the bytes that go into a join, and misses a few thousand rows
+    that make millions of pairs. So the ``partners`` of a crowded key, which should be distinct, are
+    dealt into blocks for different tasks, and each of its ``rows`` visits every block. Other keys
+    are joined whole. ``crowded`` is ``crowded_keys`` of the partners, or of those that can crowd.
+    """
+    keys = list(keys)
+    crowded = F.broadcast(crowded_keys(partners, keys) if crowded is None else crowded)
     visits = rows.join(crowded, keys, "left").selectExpr(
         "*", "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _block"
     )

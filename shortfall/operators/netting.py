@@ -8,12 +8,13 @@ The combinations of an item with many different rows are shared among tasks.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, shortage, total
-from shortfall.operators.joins import pair_join
+from shortfall.operators.joins import crowded_keys, pair_join
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
@@ -82,12 +83,8 @@ def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
     Reserved transit meets its order item. Pooled transit shares its order keys with the safety
     target only, so it reaches no material that lacks one. Equal transit rows count as ``copies``.
     """
-    lots = (
-        transit.withColumnRenamed("plant", "delivery_plant")
-        .groupBy(*TRANSIT_MATCH, "transit_quantity")
-        .agg(F.expr("count(*) AS copies"))
-    )
-    met = pair_join(needs, lots, TRANSIT_MATCH, "left")
+    crowded = crowded_keys(_transit_lots(transit.where("reserved")), TRANSIT_MATCH)
+    met = pair_join(needs, _transit_lots(transit), TRANSIT_MATCH, "left", crowded)
     return met.withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
@@ -125,9 +122,12 @@ def meet_supply(
 
     With ``split_by`` a pool gives one row per value of those columns, each with the whole stock.
     """
-    met = meet_transit(needs, transit)
-    pooled = with_stock_holder(_pool(met, [*quantities, "transit_quantity"], split_by))
-    return pair_join(pooled, _stock_lots(stock), STOCK_MATCH, "left").withColumns(
+    lots = _stock_lots(stock)
+    with ThreadPoolExecutor() as meanwhile:
+        crowded = meanwhile.submit(crowded_keys, lots.where("reserved"), STOCK_MATCH)
+        met = meet_transit(needs, transit)
+        pooled = with_stock_holder(_pool(met, [*quantities, "transit_quantity"], split_by))
+    return pair_join(pooled, lots, STOCK_MATCH, "left", crowded.result()).withColumns(
         {
             "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
             "copies": F.expr("copies * coalesce(stock_copies, 1)"),
@@ -171,6 +171,14 @@ def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) ->
     )
 
 
+def _transit_lots(transit: DataFrame) -> DataFrame:
+    return (
+        transit.withColumnRenamed("plant", "delivery_plant")
+        .groupBy(*TRANSIT_MATCH, "transit_quantity")
+        .agg(F.expr("count(*) AS copies"))
+    )
+
+
 def _stock_lots(stock: DataFrame) -> DataFrame:
     """Sum unreserved stock per plant, and count the reserved rows of each quantity."""
     return (
@@ -196,7 +204,7 @@ def netting_total(quantity: str, name: str | None = None) -> Column:
 
 
 def spell_out(netting: DataFrame) -> DataFrame:
-    """One row per copy.
+    """One row per copy. ``netting`` is read twice, so write it out first.
 
     The first block of a row's copies is written where the row is. Only further blocks, which few
     rows have, are shuffled, so that many tasks share a huge number.

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.operators.joins import summary_side
+from shortfall.operators.joins import having_match
 from shortfall.operators.kpis import horizon_curve, horizon_steps, line_kpis
 from shortfall.operators.lines import assign_lines, list_lines
 from shortfall.operators.netting import net, stack_needs
@@ -81,8 +81,7 @@ class ProductionPlan:
         plan's orders are fetched, and only what the check and the plan's lines need is kept.
         """
         tables = self.tables
-        numbers = summary_side(tables.open_orders.select(ORDER_NUMBER).distinct())
-        items = tables.order_items.join(numbers, ORDER_NUMBER, "left_semi")
+        items = having_match(tables.order_items, tables.open_orders, [ORDER_NUMBER])
         needed = (
             list_lines(self.orders, tables.production_lines)
             .withColumn("mat_description", F.expr("if(size(lines) > 0, mat_description, NULL)"))

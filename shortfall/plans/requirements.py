@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.operators.netting import LABELS, meet_transit, order_quantities, spell_out
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Inputs, Tables
+from shortfall.storage import write_out
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
@@ -16,7 +17,7 @@ def demand_with_transit(
     """Each line's orders and safety targets beside the goods in transit they can draw on."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
     quantities = [*order_quantities(plan.horizons), "safety_stock", "transit_quantity"]
-    return spell_out(meet_transit(plan.needs, plan.transit)).selectExpr(
+    return spell_out(write_out(meet_transit(plan.needs, plan.transit))).selectExpr(
         *LABELS, "is_order", *[f"coalesce({name}, 0) AS {name}" for name in quantities]
     )
 
@@ -26,7 +27,7 @@ def net_requirements(
 ) -> DataFrame:
     """The quantities still to produce, per pooled material or reserved order item."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
-    return spell_out(plan.detail).drop("department")
+    return spell_out(write_out(plan.detail)).drop("department")
 
 
 def order_level_kpis(

@@ -41,12 +41,13 @@ def read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     placed = lines.select(file_id(), F.col("_metadata.file_block_start").alias("block"), "value")
     pieces = write_out(placed.mapInArrow(_cut_blocks, from_arrow_schema(_PIECES)))
-    # A tail starts a seam. It goes on through the head of the next block that has a tail itself.
-    so_far = Window.partitionBy("file").orderBy("block", "kind")
+    # A seam is a block's tail, any blocks that settle nothing, and the head of the next one.
+    earlier = (Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file").orderBy("block", "kind").rowsBetween(*earlier)
     in_order = F.sort_array(F.collect_list(F.struct("block", "text")))["text"]
     seams = (
-        pieces.where(F.col("kind").isin("head", "tail"))
-        .withColumn("seam", F.count_if(F.col("kind") == "tail").over(so_far))
+        pieces.where(F.col("kind").isin("head", "middle", "tail"))
+        .withColumn("seam", F.count_if(F.col("kind") == "head").over(before))
         .groupBy("file", "seam")
         .agg(F.array_join(in_order, "").alias("text"))
         .mapInArrow(_mend_seams, from_arrow_schema(_PIECES))
@@ -116,7 +117,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, block), own in groupby(runs(), key=lambda run: run[0]):
         lines = (line for _, some in own for line in some)
         head, is_settled = _take_head(lines) if block else ("", True)
-        yield from _as_batches(file, block, [("head", head)])
+        yield from _as_batches(file, block, [("head" if is_settled else "middle", head)])
         if is_settled:
             yield from _as_batches(file, block, _records(lines, "record" if block else "header"))
 
@@ -130,7 +131,7 @@ def _mend_seams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_batches(file: int, block: int, pieces: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-    for some in batched(pieces, _ROWS_PER_BATCH):
+    for some in batched((piece for piece in pieces if piece[1]), _ROWS_PER_BATCH):
         place = [pa.repeat(file, len(some)), pa.repeat(block, len(some))]
         yield pa.record_batch([*place, *zip(*some)], schema=_PIECES)
 
