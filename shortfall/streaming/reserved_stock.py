@@ -31,7 +31,7 @@ def reserved_stock_job(orders: DataFrame, stock: DataFrame, folder: str) -> Stre
         .where(" AND ".join(f"{column} IS NOT NULL" for column in _MATCH))
     )
     waiting = BatchLog(spark, f"{folder}/arrivals", arrivals.schema, "snapshot_date")
-    matches = BatchLog(spark, f"{folder}/matches", _new_pairs(waiting.read(), 0).schema)
+    matches = BatchLog(spark, f"{folder}/matches", _new_pairs(waiting.read().limit(0), 0).schema)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         waiting.add(batch, batch_id)

@@ -1,6 +1,7 @@
 """Streaming jobs end at the batch result, through late rows, restarts and replayed batches."""
 
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from shortfall.sources.tables import table_path
 from shortfall.statements import statement
 from shortfall.streaming.erp import item_changes_job, record_quality_job
 from shortfall.streaming.item_tracker import item_tracker_job
-from shortfall.streaming.landing import read_landing, stream_table
+from shortfall.streaming.landing import BatchLog, read_landing, stream_table
 from shortfall.streaming.orders import kpi_history_job, line_demand_job, order_intake_job
 from shortfall.streaming.reserved_stock import reserved_stock_job
 from tests.builders import EXAMPLE_KPIS, arrow_table, worked_example
@@ -77,6 +78,24 @@ def test_a_table_that_is_partitioned_by_day_can_be_streamed(spark, tmp_path, awk
     assert_matches_sql(job.catch_up(), statement("tracked_items"), awkward_dir)
 
 
+def test_a_batch_of_reserved_stock_pairs_only_with_what_is_new(spark, tmp_path, monkeypatch):
+    example, plans, add = worked_example(), [], BatchLog.add
+    for table in ("open_orders", "stock"):
+        (tmp_path / table).mkdir()
+    streams = [read_landing(spark, str(tmp_path / name), name) for name in ("open_orders", "stock")]
+    job = reserved_stock_job(*streams, str(tmp_path / "job"))
+
+    def watch(rows, batch_id):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        add(job.table, rows, batch_id)
+
+    monkeypatch.setattr(job.table, "add", watch)
+    for table, pairs in (("open_orders", 0), ("stock", 1)):
+        pq.write_table(arrow_table(table, example[table]), tmp_path / table / "0.parquet")
+        assert job.catch_up().count() == pairs
+    assert len(re.findall(r"Filter.*batch_id#\d+L = 1\).*\n.*Relation", plans[-1])) == 2
+
+
 def test_intake_accounts_for_every_row(spark, tmp_path, example_dir):
     for number in range(DELIVERIES):
         deliver(example_dir, "open_orders", tmp_path / "landing", number)

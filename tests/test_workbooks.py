@@ -165,6 +165,10 @@ def test_a_delivery_replaces_only_its_own_exports_even_with_nothing(spark, tmp_p
     assert held() == ["20260625_0420", "named"]
 
 
+def test_a_folder_without_workbooks_loads_nothing(spark, tmp_path):
+    assert loaded_rows(load_workbook_exports(spark, str(tmp_path), f"{tmp_path}/tables")).isEmpty()
+
+
 def test_any_text_survives_being_written(spark, tmp_path):
     chance = random.Random(6)
     pieces = [*" <>&\"'\n\r\t\x00\x1f_aé📦", "_x0041_", "_x000D", "&amp;", "]]>", chr(0xFFFF)]
