@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.batches import Words, lists_of, map_batches, offsets_of, text_chunks
-from shortfall.llm.columns import DOCUMENT_KEY_TYPE, document_key
+from shortfall.llm.columns import DOCUMENT_KEY_TYPE, document_key, words_of
 from shortfall.operators.joins import skew_join
 from shortfall.storage import write_out
 
@@ -59,17 +59,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_size: int
             merged = [_merge(each or ()) for each in chunk["spans"].to_pylist()]
             removed = [sum(end - start for start, end in each) for each in merged]
             kept = list(map(_without, chunk["text"].to_pylist(), merged))
-            yield [chunk["doc_id"], Words.split(chunk["text"]).lengths, removed, merged, kept]
+            yield [chunk["doc_id"], removed, merged, kept]
 
+    n_words = F.size(words_of("text")) + F.col("n_removed")
     return map_batches(
         skew_join(texts, spans, ["document"], "left").select("doc_id", "text", "spans"),
         cut,
-        "doc_id long, n_words long, n_removed long, "
-        "spans array<struct<start: int, end: int>>, text string",
-    )
+        "doc_id long, n_removed long, spans array<struct<start: int, end: int>>, text string",
+    ).select("doc_id", n_words.alias("n_words"), "n_removed", "spans", "text")
 
 
-def parse_block(block: Sequence[str], references: Iterable[Sequence[str]], window: int) -> list[Span]:
+def parse_block(
+    block: Sequence[str], references: Iterable[Sequence[str]], window: int
+) -> list[Span]:
     """The spans of ``block`` that windows of a reference, or earlier ones of its own, cover."""
     # With one character per word, the substring search of ``str`` finds the matches.
     letters = {word: chr(code) for code, word in enumerate(dict.fromkeys(block), start=1)}
@@ -103,30 +105,34 @@ def parse_block(block: Sequence[str], references: Iterable[Sequence[str]], windo
 
 def _suspect_blocks(texts: DataFrame, window: int, block_size: int) -> DataFrame:
     """The ``document``, ``start`` and ``text`` of the stretches whose minimizers repeat."""
-    # A short stand-in for the document. Texts that share one only get more suspects than needed.
-    owned = texts.withColumn("owner", F.coalesce("doc_id", "document.text_hash"))
+    owned = texts.withColumn("owner", F.col("document.text_hash"))
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(batches):
             rows, *runs = _minimizer_runs(Words.split(chunk["text"]), window)
-            yield [chunk["owner"].take(rows), *runs]
+            yield [chunk["owner"].take(rows), np.bincount(rows)[rows], *runs]
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(batches):
-            rows, *blocks = _cut(Words.split(chunk["text"]), chunk["runs"], window, block_size)
+            rows, *blocks = _cut(Words.split(chunk["text"]), chunk["cleared"], window, block_size)
             yield [chunk["document"].take(rows), *blocks]
 
     runs = map_batches(
-        owned.select("owner", "text"), list_runs, "owner long, minimizer long, run long"
+        owned.select("owner", "text"), list_runs, "owner long, n_runs int, minimizer long, run long"
     )
-    repeated = runs.groupBy("minimizer").count().where(F.col("count") > 1)
-    suspects = write_out(
-        skew_join(runs, repeated, ["minimizer"], "left_semi")
+    # A minimizer that occurs once knows its own place, so common ones need not be joined back.
+    wholly = F.count("*") == F.max("n_runs")
+    cleared = write_out(
+        runs.groupBy("minimizer")
+        .agg(F.count("*").alias("count"), *[F.max(n).alias(n) for n in ("owner", "n_runs", "run")])
+        .where(F.col("count") == 1)
+        .repartition("owner")
         .groupBy("owner")
-        .agg(F.collect_set("run").alias("runs"))
+        .agg(wholly.alias("wholly"), F.when(~wholly, F.collect_list("run")).alias("cleared"))
     )
+    suspects = skew_join(owned, cleared, ["owner"], "left").where("wholly IS NOT TRUE")
     return map_batches(
-        skew_join(owned, suspects, ["owner"]).select("document", "text", "runs"),
+        suspects.select("document", "text", "cleared"),
         cut_blocks,
         f"{_DOCUMENT}, start int, text string",
     )
@@ -149,13 +155,22 @@ def _references(blocks: DataFrame, window: int) -> DataFrame:
             hashes = _sequence_hashes(words, window)[starts]
             yield [chunk["block"].take(words.rows()[starts]), hashes.view(np.int64)]
 
-    windows = map_batches(blocks.select("block", "text"), list_windows, "block long, hash long")
+    # Only the first of equal blocks is indexed. It is the one reference of the others.
+    firsts = write_out(blocks.groupBy("text").agg(F.min("block").alias("block")))
+    digest = F.xxhash64("text").alias("hash")
+    copies = skew_join(
+        blocks.select("block", digest),
+        firsts.select(F.col("block").alias("reference"), digest),
+        ["hash"],
+    ).where(F.col("reference") < F.col("block"))
+    windows = map_batches(firsts, list_windows, "block long, hash long")
     index = (
         windows.groupBy("hash")
         .agg(F.min("block").alias("reference"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    return skew_join(windows, index, ["hash"]).select("block", "reference").distinct()
+    sharing = skew_join(windows, index, ["hash"]).select("block", "reference").distinct()
+    return sharing.union(copies.select("block", "reference"))
 
 
 def _duplicate_spans(blocks: DataFrame, references: DataFrame, window: int) -> DataFrame:
@@ -218,13 +233,13 @@ def _minimizer_runs(words: Words, window: int) -> list[np.ndarray]:
     return [words.rows()[starts[firsts]], lowest[starts[firsts]].view(np.int64), codes]
 
 
-def _cut(words: Words, runs: pa.ListArray, window: int, block_size: int) -> list:
-    """The text, start and wording of blocks that hold exactly the windows of ``runs``."""
-    rows = pc.list_parent_indices(runs).to_numpy()
-    firsts, further = np.divmod(runs.flatten().to_numpy(), window)
-    counts = np.clip(words.lengths[rows] - window + 1 - firsts, 0, further + 1)
+def _cut(words: Words, cleared: pa.ListArray, window: int, block_size: int) -> list:
+    """The text, start and wording of blocks that hold all windows but those of ``cleared`` runs."""
+    rows = pc.list_parent_indices(cleared).to_numpy()
+    firsts, further = np.divmod(cleared.flatten().to_numpy(), window)
     suspect = np.zeros(len(words.codes), bool)
-    suspect[_ranges(words.offsets[rows] + firsts, counts)] = True
+    suspect[words.window_starts(window)] = True
+    suspect[_ranges(words.offsets[rows] + firsts, further + 1)] = False
 
     starts = np.flatnonzero(suspect)
     positions = words.positions()[starts]
