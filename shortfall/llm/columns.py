@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Spark's regular expressions, white space is the space and U+0009 to U+000D.
+WORD = r"\S+"
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 

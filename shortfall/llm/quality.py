@@ -8,7 +8,7 @@ as a constant, so judging a corpus is one scan without a shuffle.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,29 +86,39 @@ def with_quality(
     return with_fields(measured, verdict)
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    def of(tokens: Column) -> Column:
-        followers = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(
-            F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), buckets)),
-            F.transform(followers, lambda token, i: F.pmod(F.xxhash64(tokens[i], token), buckets)),
-        )
+def _with_followers(tokens: Column) -> Column:
+    """Each ``token`` with its ``follower``, which is null for the last."""
+    followers = F.slice(tokens, 2, F.size(tokens))
+    return F.arrays_zip(tokens.alias("token"), followers.alias("follower"))
+
 
-    return let(words_of(text, TOKEN), of)
+def _buckets(pair: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of the unigram and the bigram that start at a token; one extra for no bigram."""
+    token, follower = pair["token"], pair["follower"]
+    bigram = F.pmod(F.xxhash64(token, follower), buckets)
+    return F.pmod(F.xxhash64(token), buckets), F.when(follower.isNull(), buckets).otherwise(bigram)
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    ngrams = docs.select(F.explode(_ngram_buckets(F.col("text"), buckets)).alias("bucket"))
-    return dict(ngrams.groupBy("bucket").count().collect())
+    tokens = docs.select(words_of("text", TOKEN).alias("tokens"))
+    # Unlike a plain explode, this one adds no filter that would split every text a second time.
+    pairs = tokens.select(F.explode_outer(_with_followers(F.col("tokens"))).alias("pair")).dropna()
+    ngrams = pairs.select(F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
+    return dict(ngrams.where(F.col("bucket") < buckets).groupBy("bucket").count().collect())
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
-    table = constant_array(log_ratios, "double")
-    return let(
-        _ngram_buckets(text, len(log_ratios)),
-        lambda ngrams: F.aggregate(ngrams, F.lit(0.0), lambda total, bucket: total + table[bucket])
-        / F.greatest(F.size(ngrams), F.lit(1)),
-    )
+    table = constant_array([*log_ratios, 0], "double")
+
+    def add(total: Column, pair: Column) -> Column:
+        unigram, bigram = _buckets(pair, len(log_ratios))
+        return total + table[unigram] + table[bigram]
+
+    def mean(tokens: Column) -> Column:
+        total = F.aggregate(_with_followers(tokens), F.lit(0.0), add)
+        return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1))
+
+    return let(words_of(text, TOKEN), mean)
 
 
 def _measures(text: Column, words: Column) -> Column:
@@ -124,21 +134,35 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side, which keeps long texts from quadratic time."""
-    windows = F.transform(
+    """Sorting puts equal windows side by side, which keeps long texts from quadratic time.
+
+    All windows are first sorted as plain numbers, a hash above the start. Only the few that share
+    their hash are then sorted by their words.
+    """
+    numbers = F.transform(
         F.slice(words, 3, F.size(words)),
-        lambda third, i: F.struct(
-            F.xxhash64(words[i], words[i + 1], third).alias("hash"), i.alias("start")
-        ),
+        lambda third, i: F.shiftleft(F.xxhash64(words[i], words[i + 1], third), 31).bitwiseOR(i),
     )
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 31))
 
-    def repeated(ordered: Column) -> Column:
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        window = F.array_join(F.slice(words, start + 1, 3), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    starts = _with_twins(F.transform(suspects, spelled), lambda each: each["window"])["start"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.size(F.array_distinct(covered))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` occurs twice or more. Items must sort by their key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda window, i: (window["hash"] == F.get(ordered, i - 1)["hash"])
-            | (window["hash"] == F.get(ordered, i + 1)["hash"]),
+            lambda item, i: (key(item) == key(F.get(ordered, i - 1)))
+            | (key(item) == key(F.get(ordered, i + 1))),
         )
 
-    starts = let(F.sort_array(windows), repeated)["start"]
-    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
-    return F.size(F.array_distinct(covered))
+    return let(F.sort_array(items), beside_an_equal)
