@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shortfall.llm.batches import Words, lists_of, map_batches, offsets_of, slices, text_chunks
+from shortfall.llm.batches import Words, lists_of, map_batches, slices, text_chunks
 from shortfall.llm.columns import constant_array
 
 # Larger chunks repeat fewer words; results leave in smaller parts.
@@ -47,6 +47,8 @@ _STOOD_FOR = {letter: byte for byte, letter in _STAND_INS.items()}
 
 # A symbol is a byte, plus this if it ends its word.
 _AT_END = 256
+# No UTF-8 text holds this byte, so it can mark the pieces that are special tokens.
+_SPECIAL = b"\xff"
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = _Encoder(vocabulary)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             words = Words.split(chunk["text"])
-            word_ids = encoder.encode_words(words.distinct.to_pylist())
+            word_ids = encoder.encode_words(words.distinct)
             texts = lists_of(words.codes, words.offsets)
             for part in slices(words.lengths, _ITEMS_AT_ONCE):
                 yield [chunk["doc_id"][part], _substitute(texts[part], word_ids)]
@@ -128,37 +130,47 @@ class _Encoder:
         for (left, right), token in vocabulary.merges.items():
             self._length[token] = self._length[left] + self._length[right]
         self._rules = Tokenizer.from_str(vocabulary.text_rules)
-        self._split_plain = regex.compile(vocabulary.split_pattern).findall
+        self._piece_or_line_end = regex.compile(f"\\n|{vocabulary.split_pattern}")
         specials = sorted(vocabulary.special_tokens, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self._special = f"({'|'.join(map(re.escape, specials)) or ' '})"
 
-    def encode_words(self, words: list[str]) -> pa.ListArray:
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of strings without ASCII white space, which may split into several pieces."""
-        numbers: dict[bytes | int, int] = {}
-        pieces, word_ends = array("i"), array("i", [0])
-        for word in words:
-            for piece in self._pieces(word):
-                pieces.append(numbers.setdefault(piece, len(numbers)))
-            word_ends.append(len(pieces))
-
-        special = [(piece, [piece]) for piece in numbers if isinstance(piece, int)]
-        ordinary = self._walk(_trie(piece for piece in numbers if isinstance(piece, bytes)))
-        visited, ids, piece_ends = array("i"), array("i"), array("i", [0])
-        for piece, tokens in chain(special, ordinary):
-            visited.append(numbers[piece])
-            ids.extend(tokens)
-            piece_ends.append(len(ids))
-        word_pieces = lists_of(np.argsort(visited)[np.asarray(pieces)], np.asarray(word_ends))
-        return _substitute(word_pieces, lists_of(np.asarray(ids), np.asarray(piece_ends)))
-
-    def _pieces(self, word: str) -> list[bytes | int]:
-        """Normalise and split. A piece is UTF-8 text to encode, or the id of a special token."""
-        pieces: list[bytes | int] = []
-        for i, part in enumerate(self._special.split(word)):
+        split = self._split(words)
+        distinct = split.flatten().unique().sort().to_numpy(zero_copy_only=False)
+        trie = _trie(piece for piece in distinct if not piece.startswith(_SPECIAL))
+        special = self._vocabulary.special_tokens.items()
+        marked = [(_SPECIAL + text.encode(), [token]) for text, token in special]
+        visited, ids, ends = [], array("i"), array("i", [0])
+        for piece, tokens in chain(marked, self._walk(trie)):
+            visited.append(piece)
+            ids.fromlist(tokens)
+            ends.append(len(ids))
+        places = pc.index_in(split.flatten(), pa.array(visited, pa.binary()))
+        encodings = lists_of(np.asarray(ids), np.asarray(ends))
+        return _substitute(lists_of(places, split.offsets.to_numpy()), encodings)
+
+    def _split(self, words: pa.Array) -> pa.ListArray:
+        """Normalise each word and split it into pieces of UTF-8; plain words all at once."""
+        is_plain = pc.and_not(
+            pc.match_substring_regex(words, f"^{_PLAIN.pattern}$"),
+            pc.match_substring_regex(words, self._special),
+        ).to_numpy(zero_copy_only=False)
+        lines = "\n".join([*words.filter(is_plain).to_numpy(zero_copy_only=False), ""]).lower()
+        found = pa.array(self._piece_or_line_end.findall(lines), pa.binary())
+        is_end = pc.equal(found, b"\n").to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(is_end)
+        plain = lists_of(found.filter(~is_end), np.append(0, ends - np.arange(len(ends))))
+        others = pa.array(map(self._split_any, words.filter(~is_plain).to_pylist()), plain.type)
+        plain_first = np.argsort(~is_plain, stable=True)
+        return pa.concat_arrays([plain, others]).take(np.argsort(plain_first))
+
+    def _split_any(self, word: str) -> list[bytes]:
+        """Split one word by the tokenizer file's own rules, which know all of Unicode."""
+        pieces = []
+        for i, part in enumerate(re.split(self._special, word)):
             if i % 2:
-                pieces.append(self._vocabulary.special_tokens[part])
-            elif _PLAIN.fullmatch(part):
-                pieces += map(str.encode, self._split_plain(part.lower()))
+                pieces.append(_SPECIAL + part.encode())
             else:
                 normal = self._rules.normalizer.normalize_str(part)
                 spelled = self._rules.pre_tokenizer.pre_tokenize_str(normal)
