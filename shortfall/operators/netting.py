@@ -88,6 +88,16 @@ def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
     return met.withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
+def beside_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
+    """The rows of ``meet_transit`` with every copy written out, straight from the join.
+
+    Equal transit rows differ in their ``source_row``, so they too are shared among tasks.
+    """
+    supply = transit.withColumnRenamed("plant", "delivery_plant")
+    crowded = crowded_keys(supply.where("reserved"), TRANSIT_MATCH)
+    return pair_join(needs, supply.drop("reserved"), TRANSIT_MATCH, "left", crowded)
+
+
 def net(
     needs: DataFrame, transit: DataFrame, stock: DataFrame, horizons: tuple[int, ...]
 ) -> DataFrame:

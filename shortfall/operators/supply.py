@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.text import if_blank, padded_order_keys
 from shortfall.operators.erp import IS_MADE_TO_ORDER, order_links
-from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.joins import broadcast_if_small, pair_join, skew_join
 from shortfall.vocabulary import (
     GENERAL_POSITION,
     ORDER_KEYS,
@@ -25,16 +25,17 @@ def transit_supply(in_transit: DataFrame, po_assignments: DataFrame) -> DataFram
 
     A reserved row gives its full quantity to every order item that it is linked to. Pooled
     rows, and reserved rows without a link, carry the general position as their order keys.
+    Only reserved rows keep their ``source_row``.
     """
     place = ["snapshot_date", "export_site", "mat_number", "plant"]
     underway = in_transit.where(
         "transit_quantity > 0 AND mat_number IS NOT NULL AND plant IS NOT NULL"
     )
+    links = order_links(po_assignments)
     reserved = (
-        underway.where(IS_MADE_TO_ORDER)
-        .join(order_links(po_assignments), list(PURCHASE_KEYS), "left")
+        pair_join(underway.where(IS_MADE_TO_ORDER), links, PURCHASE_KEYS, "left")
         .withColumns({key: if_blank(key, GENERAL_POSITION) for key in ORDER_KEYS})
-        .selectExpr(*place, *ORDER_KEYS, "true AS reserved", "transit_quantity")
+        .selectExpr(*place, *ORDER_KEYS, "true AS reserved", "transit_quantity", "source_row")
     )
     pooled = (
         underway.where(f"NOT {IS_MADE_TO_ORDER}")
@@ -42,7 +43,7 @@ def transit_supply(in_transit: DataFrame, po_assignments: DataFrame) -> DataFram
         .agg(F.expr("false AS reserved"), F.expr("sum(transit_quantity) AS transit_quantity"))
         .withColumns(general_position())
     )
-    return reserved.unionByName(pooled)
+    return reserved.unionByName(pooled, allowMissingColumns=True)
 
 
 def link_transit(in_transit: DataFrame, po_assignments: DataFrame) -> DataFrame:
@@ -59,18 +60,15 @@ def link_transit(in_transit: DataFrame, po_assignments: DataFrame) -> DataFrame:
         .distinct()
     )
     links = order_links(po_assignments).withColumnRenamed(number, "looked_up_number")
-    return (
-        skew_join(in_transit, looked_up, shipment, "left")
-        .join(links, ["looked_up_number", position], "left")
-        .selectExpr(
-            "source_row",
-            "snapshot_date",
-            "export_site",
-            "mat_number",
-            "plant",
-            "transit_quantity",
-            *ORDER_KEYS,
-        )
+    marked = skew_join(in_transit, looked_up, shipment, "left")
+    return pair_join(marked, links, ["looked_up_number", position], "left").selectExpr(
+        "source_row",
+        "snapshot_date",
+        "export_site",
+        "mat_number",
+        "plant",
+        "transit_quantity",
+        *ORDER_KEYS,
     )
 
 

@@ -35,7 +35,7 @@ class ProductionPlan:
 
     Each snapshot date is netted alone and each line independently, but all in one Spark plan:
     more days, lines or horizons add no scans and no joins. Asking for a netting first looks up the
-    calendar and the order items with very many supply rows.
+    calendar, and the items that have very many links or supply rows.
 
     Args:
         tables: The inputs. A stage scans only those that it needs.

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortfall.operators.netting import LABELS, meet_transit, order_quantities, spell_out
+from shortfall.operators.netting import LABELS, beside_transit, order_quantities, spell_out
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import write_out
@@ -17,7 +17,7 @@ def demand_with_transit(
     """Each line's orders and safety targets beside the goods in transit they can draw on."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
     quantities = [*order_quantities(plan.horizons), "safety_stock", "transit_quantity"]
-    return spell_out(write_out(meet_transit(plan.needs, plan.transit))).selectExpr(
+    return beside_transit(plan.needs, plan.transit).selectExpr(
         *LABELS, "is_order", *[f"coalesce({name}, 0) AS {name}" for name in quantities]
     )
 

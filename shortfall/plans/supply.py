@@ -16,7 +16,7 @@ def safety_stock_targets(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 
 def in_transit_supply(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Goods in transit: make-to-order rows tied to their order items, the rest pooled."""
-    return ProductionPlan.from_folder(spark, data_dir).transit
+    return ProductionPlan.from_folder(spark, data_dir).transit.drop("source_row")
 
 
 def on_hand_stock(spark: SparkSession, data_dir: Inputs) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortfall import ProductionPlan, Tables
-from shortfall.operators.netting import meet_transit, spell_out
+from shortfall.operators.netting import beside_transit, meet_transit, spell_out
+from shortfall.operators.supply import link_transit, transit_supply
 from shortfall.plans.requirements import adhoc_line_kpis, net_requirements, order_level_kpis
 from shortfall.statements import statement
+from shortfall.vocabulary import ORDER_NUMBER, PURCHASE_KEYS
 from tests.builders import (
     EXAMPLE_KPIS,
     RUN_DAY,
@@ -175,10 +177,38 @@ def test_distinct_rows_on_both_sides_of_one_item_are_shared_among_tasks(
     assert list(plan.kpis.first()[3:]) == expected
     assert [row[-1] for row in tuples(plan.curve)] == expected[2:]
     pairs = plan.netting if table == "stock" else meet_transit(plan.needs, plan.transit)
-    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = rows_per_task(pairs)
     assert len(quantities) ** 2 < sum(per_task) and max(per_task) < sum(per_task) / 4
 
 
+def rows_per_task(rows) -> list[int]:
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_equal_orders_beside_equal_transit_are_shared_among_tasks(spark, tmp_path, as_if_large):
+    tables, copies = worked_example(), 800
+    tables["open_orders"] = [tables["open_orders"][3]] * copies
+    shipped = tables["in_transit"][-1]
+    tables["in_transit"] = [shipped | {"source_row": row} for row in range(copies)]
+    plan = ProductionPlan.from_folder(spark, write_tables(tmp_path, tables))
+    per_task = rows_per_task(beside_transit(plan.needs, plan.transit).where("is_order"))
+    assert sum(per_task) == copies**2 and max(per_task) < sum(per_task) / 3
+
+
+@pytest.mark.parametrize("operator", [transit_supply, link_transit])
+def test_the_links_of_one_purchase_item_are_shared_among_tasks(
+    spark, tmp_path, as_if_large, operator
+):
+    tables, many = worked_example(), 800
+    shipped = tables["in_transit"][-1]
+    link = tables["po_assignments"][0] | {key: shipped[key] for key in PURCHASE_KEYS}
+    tables["in_transit"] = [shipped] * many
+    tables["po_assignments"] = [link | {ORDER_NUMBER: f"{order:010}"} for order in range(many)]
+    inputs = ProductionPlan.from_folder(spark, write_tables(tmp_path, tables)).tables
+    per_task = rows_per_task(operator(inputs.in_transit, inputs.po_assignments))
+    assert sum(per_task) == many**2 and max(per_task) < sum(per_task) / 3
+
+
 def test_spelling_out_gives_one_row_per_copy_and_shares_the_work(spark, example_dir, as_if_large):
     counts = [1, 9_999, 10_000, 10_001, 250_000]
     one_row = ProductionPlan.from_folder(spark, example_dir).netting.where("mat_number = '800002'")
