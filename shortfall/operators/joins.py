@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shortfall.sources.schemas import no_rows
 from shortfall.storage import write_out
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -65,25 +64,23 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_anti")
 
 
-def crowded_keys(partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the keys with many ``partners`` now, and how many blocks each is to be cut into.
+def crowded_keys(partners: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Fetch the keys with many ``partners``, and how many blocks each is to be cut into.
 
     Only the ten thousand most crowded are taken, which bounds what is fetched and broadcast. Any
     other key holds less than a ten-thousandth of the partners.
     """
-    spark = partners.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(partners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = f"int(least(ceil(count / {_PARTNERS_PER_BLOCK}), {_BLOCKS_PER_TASK * tasks}))"
-    crowded = (
+    return (
         partners.groupBy(*keys)
         .count()
         .where(f"count > {_PARTNERS_PER_BLOCK}")
         .orderBy(F.desc("count"))
         .limit(_CROWDED_KEYS)
         .selectExpr(*keys, f"{blocks} AS _blocks")
+        .collect()
     )
-    found = crowded.collect()
-    return spark.createDataFrame(found, crowded.schema) if found else no_rows(spark, crowded.schema)
 
 
 def pair_join(
@@ -91,7 +88,7 @@ def pair_join(
     partners: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    crowded: DataFrame | None = None,
+    crowded: list[Row] | None = None,
 ) -> DataFrame:
     """An inner or left join for keys that may have many rows on both sides.
 
@@ -101,12 +98,16 @@ def pair_join(
     are joined whole. ``crowded`` is ``crowded_keys`` of the partners, or of those that can crowd.
     """
     keys = list(keys)
-    crowded = F.broadcast(crowded_keys(partners, keys) if crowded is None else crowded)
-    visits = rows.join(crowded, keys, "left").selectExpr(
+    crowded = crowded_keys(partners, keys) if crowded is None else crowded
+    if not crowded:
+        return skew_join(rows, partners, keys, how)
+    schema = partners.selectExpr(*keys, "1 AS _blocks").schema
+    blocks = F.broadcast(partners.sparkSession.createDataFrame(crowded, schema))
+    visits = rows.join(blocks, keys, "left").selectExpr(
         "*", "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _block"
     )
     block = f"pmod(hash({', '.join(partners.columns)}), coalesce(_blocks, 1))"
-    dealt = partners.join(crowded, keys, "left").selectExpr(
+    dealt = partners.join(blocks, keys, "left").selectExpr(
         *partners.columns, f"{block} AS _block", "true AS _met"
     )
     # A crowded key has partners, so a row that finds one of its blocks empty is not unmatched.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 
@@ -154,13 +155,12 @@ class ProductionPlan:
     @cached_property
     def detail(self) -> DataFrame:
         """The netting rows with their descriptions; equal rows are counted in ``copies``."""
-        return net(self.needs, self.transit, self.stock, self.horizons)
+        return net(*self._sides(with_descriptions=True), self.horizons)
 
     @cached_property
     def netting(self) -> DataFrame:
         """The netting rows for totals: as ``detail``, but no description is shuffled."""
-        netting = net(self._bare_needs, self.transit, self.stock, self.horizons)
-        return netting.drop("mat_description")
+        return net(*self._sides(with_descriptions=False), self.horizons).drop("mat_description")
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -170,7 +170,7 @@ class ProductionPlan:
     @cached_property
     def curve(self) -> DataFrame:
         """The horizon KPIs as one row per horizon. It suits long lists of horizons."""
-        steps = horizon_steps(self._bare_needs, self.transit, self.stock, self.horizons)
+        steps = horizon_steps(*self._sides(with_descriptions=False), self.horizons)
         return horizon_curve(steps, self.tables.production_lines, self.calendar, self.horizons)
 
     @cached_property
@@ -183,9 +183,14 @@ class ProductionPlan:
         """Each pool's supply handed out to its order items. The queue is computed at once."""
         return allocate(self.demand, self.transit, self.stock, self.tables.departments)
 
-    @cached_property
-    def _bare_needs(self) -> DataFrame:
-        return self.needs.withColumn("mat_description", F.expr("string(NULL)"))
+    def _sides(self, with_descriptions: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Needs, transit and stock. The first two each wait for a lookup, so these overlap."""
+        with ThreadPoolExecutor() as meanwhile:
+            transit = meanwhile.submit(lambda: self.transit)
+            needs, stock = self.needs, self.stock
+        if not with_descriptions:
+            needs = needs.withColumn("mat_description", F.expr("string(NULL)"))
+        return needs, transit.result(), stock
 
     def kpis_of(self, netting: DataFrame) -> DataFrame:
         """The KPIs and row counts of netting rows that have been computed already."""
