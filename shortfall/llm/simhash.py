@@ -88,8 +88,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     key = unused_name(docs, "document")
     _, leaders = _grouped(_signed(docs, settings), settings)
+    # With the type of the stored keys, the join needs no cast and reuses the shuffle of the texts.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(DOCUMENT_KEY_TYPE))
         .dropDuplicates([key])
         .join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
         .drop(key)

@@ -111,6 +111,12 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     assert ids == [-3, 1, 4, 5, 6, 7, 7, 12, 13, 14, 2**40, None]
 
 
+def test_texts_are_shuffled_once(odd_docs, as_if_large):
+    plan = drop_near_duplicates(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle by document is that of the groups' leaders.
+    assert sum("Exchange" in line and "(document" in line for line in plan.splitlines()) == 2
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 
