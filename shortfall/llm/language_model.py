@@ -1,17 +1,22 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Mikolov et al., 2011).
 
-    P(token | h) = P(class | h) * P(subclass | class, h) * P(slot | subclass, h) * P(token | slot)
+    P(token | h) = P(class | h) * P(subclass | class, h) * P(slot | subclass, h)
+                   * P(token | slot, h)
 
 There are ten classes of ten subclasses of ten slots. The commonest tokens have a slot each; the
 others share slots by their last two bytes, which tell much about language, inflection and
-punctuation. The first three factors are softmaxes over hashed n-gram and skip features of the
-history ``h``. The last one comes from exact corpus counts, raised by a half, with one more outcome
-per shared slot for new words.
-
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): tasks run minibatch gradient
-descent over their partitions from common weights, and Spark averages their updates. The weights
-have a fixed size. The vocabulary grows with the corpus and stays a table: tasks are given its most
-frequent entries, and the rest is joined.
+punctuation. Below a shared slot, Huffman trees lead on to a leaf for each training token. Every
+choice on the way is a softmax over hashed n-gram and skip features of the words in the history
+``h``, on top of corpus counts raised by a half. The first three also see the same features of the
+history's slots, which still tell something after a word that was seldom or never seen.
+
+Tasks are given the most frequent tokens and weights of a fixed size. These are trained by iterative
+parameter mixing (McDonald, Hall and Mann, 2010): tasks run minibatch gradient descent over their
+partitions from common weights, and Spark averages their updates.
+
+The rest of the vocabulary grows with the corpus and stays a table. In the tasks, the path of such a
+rare token ends at a bucket. Each bucket has its own tree and weights, with one more leaf for new
+words, and rare tokens travel to it with their features to be learned or scored.
 """
 
 import math
@@ -22,11 +27,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.batches import Words, lists_of, map_batches, offsets_of, text_chunks
-from shortfall.operators.joins import skew_join
+from shortfall.llm.huffman import Forest
 from shortfall.storage import write_out
 
 # No word holds a space, so this spelling of the end token is nobody else's.
@@ -43,6 +49,8 @@ _LARGE_CHUNK_BYTES = 6 * 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Updates travel as whole multiples of this, so that their sums do not depend on the order.
 _UPDATE_UNIT = 2**-8
+# The rare tokens of one chunk and bucket travel as one row.
+_PARCEL = "bucket int, tokens array<string>, features binary"
 
 
 @dataclass(frozen=True)
@@ -51,8 +59,9 @@ class Training:
 
     A feature names the distances of the earlier tokens that it joins: ``(1, 2)`` is a trigram and
     ``(3,)`` skips two tokens. Each of the ``steps`` learns from its own share of the documents, so
-    all are used once. ``table_bits`` sizes the weights (10 MiB by default). ``shipped_tokens``
-    bounds the part of the vocabulary that tasks hold, and does not change any score.
+    all are used once. ``table_bits`` sizes the tasks' weights (10 MiB by default).
+    ``shipped_tokens`` bounds the part of the vocabulary that tasks hold, and the rest is dealt into
+    buckets of about ``bucket_tokens`` occurrences. Both shape the trees, but leave no token out.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
@@ -60,6 +69,7 @@ class Training:
     learning_rate: float = 0.2
     table_bits: int = 18
     shipped_tokens: int = 2**18
+    bucket_tokens: int = 2**18
 
 
 class Softmax(NamedTuple):
@@ -69,7 +79,7 @@ class Softmax(NamedTuple):
     ``totals``, and ``observed`` are the flat indexes of the outcomes that came true.
     """
 
-    part: slice
+    part: slice | np.ndarray
     rows: np.ndarray
     observed: np.ndarray
     odds: np.ndarray
@@ -78,72 +88,81 @@ class Softmax(NamedTuple):
 
 @dataclass(frozen=True)
 class SlotModel:
-    """The part of the model that has a fixed size and goes to every task."""
+    """The part of the model that goes to every task.
+
+    The leaves of ``forest`` are the common tokens, followed by the ``n_buckets`` of each slot.
+    """
 
     training: Training
     common_tokens: pa.Array
     common_counts: np.ndarray
     slot_mass: np.ndarray
+    n_buckets: np.ndarray
+    forest: Forest
     weights: np.ndarray
 
     def copy(self) -> "SlotModel":
         """A task's own weights. NumPy gives them large memory pages, which speeds up lookups."""
         return replace(self, weights=self.weights.copy())
 
-    def slots_of(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's slot."""
-        own = pc.index_in(tokens, self.common_tokens[:_OWN_SLOTS]).fill_null(-1).to_numpy()
-        return np.where(own >= 0, own, _shared_slots(tokens)).astype(np.uint32)
-
-    def counts_of(self, distinct: pa.Array) -> np.ndarray:
-        """The training count of each of some distinct tokens, or 0 if it is not a common one."""
+    def identify(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's id and leaf. An id hashes the whole word and ends in the slot's digits."""
+        distinct = tokens.distinct
         places = pc.index_in(self.common_tokens, distinct).fill_null(len(distinct)).to_numpy()
-        counts = np.zeros(len(distinct) + 1)
-        counts[places] = self.common_counts
-        return counts[:-1]
-
-    def predictions(self, slots: np.ndarray, positions: np.ndarray) -> Iterator[Softmax]:
-        """Each level's softmax for each minibatch, under the weights as they are by then."""
-        features = self._features(slots, positions)
-        shift = np.uint32(32 - self.training.table_bits)
-        row_starts = np.resize(np.arange(_MINIBATCH) * _WIDTH, len(slots))
-        ones = np.ones(_WIDTH, np.float32)
+        ranks = np.full(len(distinct) + 1, -1)
+        ranks[places] = np.arange(len(places))
+        ranks = ranks[:-1]
+        spellings = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(distinct))
+        hashes = (hashes >> np.uint64(11)).astype(np.int64)
+        slots = np.where((ranks >= 0) & (ranks < _OWN_SLOTS), ranks, _shared_slots(distinct))
+        buckets = offsets_of(self.n_buckets)[slots] + hashes % np.maximum(self.n_buckets, 1)[slots]
+        leaves = np.where(ranks >= 0, ranks, len(places) + buckets)
+        return (hashes * _SLOTS + slots).take(tokens.codes), leaves.take(tokens.codes)
+
+    def predictions(
+        self, ids: np.ndarray, positions: np.ndarray, leaves: np.ndarray | None = None
+    ) -> Iterator[Softmax]:
+        """Each level's softmax for each minibatch, under the weights as they are by then.
+
+        The levels lead to the tokens' slots, and on to their ``leaves`` if those are given.
+        """
+        features = self.features(ids, positions)
+        slots = (ids % _SLOTS).astype(np.uint32)
+        with_slots = np.concatenate([features, self.features(slots, positions)])
         for level in range(_LEVELS):
             prior = self.slot_mass.reshape(_WIDTH**level, _WIDTH, -1).sum(axis=2, dtype=np.float32)
             path = slots // _WIDTH ** (_LEVELS - 1 - level)
             given = path // _WIDTH
-            nodes = (given + _WIDTH**level) * _MULTIPLIER
-            observed = row_starts + (path - given * _WIDTH)
-            for start in range(0, len(slots), _MINIBATCH):
-                part = slice(start, start + _MINIBATCH)
-                rows = ((features[:, part] + nodes[part]) >> shift).astype(np.intp)
-                odds = self._odds(rows, prior.take(given[part], axis=0))
-                yield Softmax(part, rows, observed[part], odds, odds @ ones)
-
-    def _features(self, slots: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        hashes = np.empty((len(self.training.features), len(slots)), np.uint32)
+            keys = with_slots + (given + _WIDTH**level) * _MULTIPLIER
+            yield from _softmaxes(self.weights, keys, prior, given, path - given * _WIDTH)
+        if leaves is not None:
+            yield from _tree_softmaxes(self.weights, features, self.forest, leaves)
+
+    def features(
+        self, ids: np.ndarray, positions: np.ndarray, at: slice | np.ndarray = slice(None)
+    ) -> np.ndarray:
+        """Hashes of the earlier words, by feature and token, for the tokens ``at`` some places."""
+        words, positions = ids.astype(np.uint32), positions[at]
+        hashes = np.empty((len(self.training.features), len(positions)), np.uint32)
         for number, distances in enumerate(self.training.features):
             hashes[number] = (number + 1) << 16
             for distance in distances:
-                earlier = np.where(positions >= distance, np.roll(slots, distance), _BEFORE_TEXT)
+                earlier = np.roll(words, distance)[at]
+                earlier[positions < distance] = _BEFORE_TEXT
                 hashes[number] = _mixed(hashes[number], earlier)
         return hashes
 
-    def _odds(self, rows: np.ndarray, prior: np.ndarray) -> np.ndarray:
-        """Scores are added to the log of the unigram ``prior``, so zero weights give just that."""
-        odds = self.weights.take(rows[0], axis=0)
-        for further in rows[1:]:
-            odds += self.weights.take(further, axis=0)
-        np.exp(np.clip(odds, -30, 30, out=odds), out=odds)
-        odds *= prior
-        return odds
-
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``vocabulary`` holds every training ``token`` with its ``count``."""
+    """A trained model. ``vocabulary`` holds every training ``token`` with its ``count``.
+
+    ``buckets`` holds each ``bucket`` of rare ``tokens`` with their ``counts`` and ``weights``.
+    """
 
     slots: SlotModel
+    buckets: DataFrame
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
@@ -171,12 +190,25 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     mass[: len(own)] = own
     np.subtract.at(mass, common["slot"].to_numpy()[:_OWN_SLOTS], own)
 
+    slots = common["slot"].to_numpy().copy()
+    slots[: len(own)] = np.arange(len(own))
+    rare_mass = mass - np.bincount(slots, counts + 0.5, _SLOTS)
+    n_buckets = np.ceil(rare_mass / training.bucket_tokens).astype(np.int64)
+    bucket_slots = np.repeat(np.arange(_SLOTS), n_buckets)
+    forest = Forest.grow(
+        np.concatenate([slots, bucket_slots]),
+        np.concatenate([counts + 0.5, rare_mass[bucket_slots] / n_buckets[bucket_slots]]),
+        _WIDTH,
+    )
+
     weights = np.zeros((2**training.table_bits, _WIDTH), np.float32)
-    model = SlotModel(training, common["token"].combine_chunks(), counts, mass, weights)
+    tokens = common["token"].combine_chunks()
+    model = SlotModel(training, tokens, counts, mass, n_buckets, forest, weights)
     for step in range(training.steps):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), training.steps) == step)
         model = replace(model, weights=model.weights + _mean_update(share.select("text"), model))
-    return LanguageModel(model, vocabulary.select("token", "count"), n_tokens, n_distinct)
+    buckets = write_out(_fit_buckets(docs.select("text"), model))
+    return LanguageModel(model, buckets, vocabulary.select("token", "count"), n_tokens, n_distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,30 +224,29 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         local = slot_model.copy()
         for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
-            yield [chunk["doc_id"], *_score_chunk(_tokens(chunk["text"]), local)]
+            texts, parcels = _score_chunk(chunk, local)
+            yield texts + [[None] * len(chunk)] * len(parcels)
+            yield [[None] * len(parcels[0])] * len(texts) + parcels
 
     partly = write_out(
         map_batches(
-            docs.select("doc_id", "text"),
+            docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"),
             work,
-            "doc_id long, n_tokens long, log_slots double, log_counts double, rare array<string>",
-        ).withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")})
-    )
-    rare = partly.select("row", F.explode("rare").alias("token"))
-    found = (
-        skew_join(rare, model.vocabulary, ["token"])
-        .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 0.5)).alias("log_found"))
+            "row long, doc_id long, n_tokens long, log_paths double, log_counts double, "
+            f"{_PARCEL}, rows array<long>, size long",
+        )
     )
-    n_new = F.col("n_rare") - F.coalesce("n_found", F.lit(0))
-    log_counts = F.col("log_counts") + F.coalesce("log_found", F.lit(0)) + n_new * math.log10(0.5)
+    texts = partly.where(F.col("row").isNotNull())
+    rare = _score_buckets(partly.where(F.col("bucket").isNotNull()), model)
     log_total = math.log10(model.n_tokens + 0.5 * (model.n_distinct + 1))
-    return partly.join(found, "row", "left").select(
+    n_new = F.coalesce("n_new", F.lit(0))
+    log_counts = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0)) + n_new * math.log10(0.5)
+    return texts.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - n_new).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_slots")).alias("score"),
+        (F.col("log_paths") + F.coalesce("rare_paths", F.lit(0))).alias("score"),
     )
 
 
@@ -240,6 +271,44 @@ def _shared_slots(tokens: pa.Array) -> np.ndarray:
     return slots[endings.indices.to_numpy()]
 
 
+def _softmaxes(
+    weights: np.ndarray, keys: np.ndarray, prior: np.ndarray, nodes: np.ndarray, taken: np.ndarray
+) -> Iterator[Softmax]:
+    """One level's minibatches, for tokens that have ``taken`` some branches at some ``nodes``.
+
+    Scores are added to the log of the unigram ``prior``, so zero weights give just that.
+    """
+    shift = np.uint32(33 - len(weights).bit_length())
+    row_starts = np.arange(_MINIBATCH) * _WIDTH
+    ones = np.ones(_WIDTH, np.float32)
+    for start in range(0, len(nodes), _MINIBATCH):
+        part = slice(start, start + _MINIBATCH)
+        rows = (keys[:, part] >> shift).astype(np.intp)
+        odds = weights.take(rows[0], axis=0)
+        for further in rows[1:]:
+            odds += weights.take(further, axis=0)
+        np.exp(np.clip(odds, -30, 30, out=odds), out=odds)
+        odds *= prior.take(nodes[part], axis=0)
+        yield Softmax(part, rows, row_starts[: len(odds)] + taken[part], odds, odds @ ones)
+
+
+def _tree_softmaxes(
+    weights: np.ndarray, features: np.ndarray, forest: Forest, leaves: np.ndarray
+) -> Iterator[Softmax]:
+    for climbing, nodes, branches in forest.climb(leaves):
+        keys = features.take(climbing, axis=1)
+        keys += (nodes.astype(np.uint32) + _SLOTS) * _MULTIPLIER
+        for softmax in _softmaxes(weights, keys, forest.masses, nodes, branches):
+            yield softmax._replace(part=climbing[softmax.part])
+
+
+def _log_chances(predictions: Iterator[Softmax], n_tokens: int) -> np.ndarray:
+    logs = np.zeros(n_tokens)
+    for softmax in predictions:
+        logs[softmax.part] += np.log10(softmax.odds.take(softmax.observed) / softmax.totals)
+    return logs
+
+
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
@@ -267,8 +336,11 @@ def _mean_update(texts: DataFrame, model: SlotModel) -> np.ndarray:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         local = model.copy()
         uses = np.zeros(len(local.weights), np.uint32)
-        for chunk in text_chunks(batches):
-            _learn_chunk(_tokens(chunk["text"]), local, uses)
+        for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
+            tokens = _tokens(chunk["text"])
+            ids, leaves = local.identify(tokens)
+            predictions = local.predictions(ids, tokens.positions(), leaves)
+            _learn(predictions, local.weights, uses, local.training)
         rows = np.flatnonzero(uses)
         change = np.rint((local.weights[rows] - model.weights[rows]) / _UPDATE_UNIT)
         yield [rows, uses[rows], *np.ascontiguousarray(change.T, np.int32)]
@@ -284,23 +356,24 @@ def _mean_update(texts: DataFrame, model: SlotModel) -> np.ndarray:
     return update * np.float32(_UPDATE_UNIT)
 
 
-def _learn_chunk(tokens: Words, model: SlotModel, uses: np.ndarray) -> None:
-    """Descend the gradient of the log loss, changing ``model.weights`` and ``uses`` in place.
+def _learn(
+    predictions: Iterator[Softmax], weights: np.ndarray, uses: np.ndarray, training: Training
+) -> None:
+    """Descend the gradient of the log loss, changing ``weights`` and ``uses`` in place.
 
     A row's step shrinks with the root of its uses so far. It also shrinks with its uses in the
     minibatch, so that a text of one repeated word cannot throw it far.
     """
-    slots = model.slots_of(tokens.distinct)[tokens.codes]
     # Scattering costs by the element. Read as complex numbers, two weights are added at once.
-    columns = model.weights.view(np.complex64).T
-    for _, rows, observed, odds, totals in model.predictions(slots, tokens.positions()):
+    columns = weights.view(np.complex64).T
+    for _, rows, observed, odds, totals in predictions:
         gradient = np.einsum("ij,i->ij", odds, 1 / totals)
         gradient.ravel()[observed] -= 1
         used = rows.ravel()
         earlier = uses.take(used)
         np.add.at(uses, used, np.uint32(1))
         total = uses.take(used)
-        damping = np.sqrt(total, dtype=np.float32) / model.training.learning_rate
+        damping = np.sqrt(total, dtype=np.float32) / training.learning_rate
         damping += (total - earlier).astype(np.float32) / 2
         # Each step stands twice, for the two weights of a pair.
         steps = (np.complex64(-1 - 1j) * (1 / damping)).view(np.float32).reshape(len(rows), -1)
@@ -309,14 +382,109 @@ def _learn_chunk(tokens: Words, model: SlotModel, uses: np.ndarray) -> None:
             np.add.at(column, used, (steps * slope).ravel().view(np.complex64))
 
 
-def _score_chunk(tokens: Words, model: SlotModel) -> list:
-    """Per text: its tokens, the two sums of logarithms, and the tokens whose counts are lacking."""
-    slots, counts = model.slots_of(tokens.distinct), model.counts_of(tokens.distinct)
-    log_slots = -np.log10(model.slot_mass[slots])[tokens.codes]
-    for softmax in model.predictions(slots[tokens.codes], tokens.positions()):
-        log_slots[softmax.part] += np.log10(softmax.odds.take(softmax.observed) / softmax.totals)
-    is_rare = (counts == 0)[tokens.codes]
-    log_counts = np.where(counts > 0, np.log10(counts + 0.5), 0)[tokens.codes]
-    rare = tokens.distinct.take(tokens.codes[is_rare])
-    lacking = lists_of(rare, offsets_of(tokens.totals(is_rare)))
-    return [tokens.lengths, tokens.totals(log_slots), tokens.totals(log_counts), lacking]
+def _score_chunk(chunk: pa.RecordBatch, model: SlotModel) -> tuple[list, list]:
+    """Each text's sums as far as ``model`` knows them, and the parcels that lead to the rest."""
+    tokens = _tokens(chunk["text"])
+    ids, leaves = model.identify(tokens)
+    log_paths = _log_chances(model.predictions(ids, tokens.positions(), leaves), len(ids))
+    log_counts = np.append(np.log10(model.common_counts + 0.5), 0).take(leaves, mode="clip")
+    sums = [tokens.lengths, tokens.totals(log_paths), tokens.totals(log_counts)]
+    parcels, rare, offsets = _pack(tokens, ids, leaves, model)
+    rows = lists_of(chunk["row"].take(tokens.rows()[rare]), offsets)
+    return [chunk["row"], chunk["doc_id"], *sums], [*parcels, rows, np.diff(offsets)]
+
+
+def _pack(
+    tokens: Words, ids: np.ndarray, leaves: np.ndarray, model: SlotModel
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """The parcels of a chunk, the places of the tokens in them, and where each parcel starts."""
+    rare = np.flatnonzero(leaves >= len(model.common_tokens))
+    rare = rare[np.argsort(leaves[rare], kind="stable")]
+    buckets, sizes = np.unique(leaves[rare] - len(model.common_tokens), return_counts=True)
+    offsets = offsets_of(sizes)
+    features = model.features(ids, tokens.positions(), rare).T
+    packed = [features[start:end].tobytes() for start, end in zip(offsets, offsets[1:])]
+    spellings = lists_of(tokens.distinct.take(tokens.codes[rare]), offsets)
+    return [buckets, spellings, packed], rare, offsets
+
+
+def _unpack(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    tokens = pc.list_flatten(parcels["tokens"]).combine_chunks()
+    features = np.frombuffer(b"".join(parcels["features"].to_pylist()), np.uint32)
+    return tokens, np.ascontiguousarray(features.reshape(len(tokens), -1).T)
+
+
+def _bucket_tree(counts: np.ndarray) -> Forest:
+    """A leaf for each token of a bucket, and a last one for new words."""
+    return Forest.grow(np.zeros(len(counts) + 1, np.intp), np.append(counts, 0) + 0.5, _WIDTH)
+
+
+def _fit_buckets(texts: DataFrame, model: SlotModel) -> DataFrame:
+    """Learn to choose among each bucket's tokens. It sees all their uses, so nothing is mixed."""
+    training = model.training
+    unweighted = replace(model, weights=model.weights[:0])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in text_chunks(batches, _LARGE_CHUNK_BYTES):
+            tokens = _tokens(chunk["text"])
+            yield _pack(tokens, *unweighted.identify(tokens), unweighted)[0]
+
+    def fit(parcels: pa.Table) -> pa.Table:
+        # Sorting keeps the order of arrival from changing the weights.
+        tokens, features = _unpack(parcels.sort_by("features"))
+        encoded = tokens.dictionary_encode()
+        leaves = encoded.indices.to_numpy()
+        counts = np.bincount(leaves)
+        weights = np.zeros((2 ** max(10, len(leaves).bit_length() - 2), _WIDTH), np.float32)
+        predictions = _tree_softmaxes(weights, features, _bucket_tree(counts), leaves)
+        _learn(predictions, weights, np.zeros(len(weights), np.uint32), training)
+        whole = np.array([0, len(counts)])
+        return pa.table(
+            {
+                "bucket": parcels["bucket"][:1],
+                "tokens": lists_of(encoded.dictionary, whole),
+                "counts": lists_of(counts, whole),
+                "weights": [weights.astype(np.float16).tobytes()],
+            }
+        )
+
+    schema = "bucket int, tokens array<string>, counts array<long>, weights binary"
+    return map_batches(texts, send, _PARCEL).groupBy("bucket").applyInArrow(fit, schema)
+
+
+def _score_buckets(parcels: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``row`` with rare tokens: how many are new, and their two sums of logarithms."""
+
+    def score(arrived: pa.Table, bucket: pa.Table) -> pa.Table:
+        tokens, features = _unpack(arrived)
+        seen = log_paths = np.zeros(len(tokens))
+        if len(bucket):
+            counts = bucket["counts"][0].values.to_numpy()
+            weights = np.frombuffer(bucket["weights"][0].as_py(), np.float16)
+            weights = weights.astype(np.float32).reshape(-1, _WIDTH)
+            found = pc.index_in(tokens, bucket["tokens"][0].values)
+            leaves = found.fill_null(len(counts)).to_numpy()
+            predictions = _tree_softmaxes(weights, features, _bucket_tree(counts), leaves)
+            seen, log_paths = np.append(counts, 0)[leaves], _log_chances(predictions, len(leaves))
+        return pa.table(
+            {
+                "row": pc.list_flatten(arrived["rows"]).combine_chunks(),
+                "n_new": (seen == 0).astype(np.int32),
+                "rare_counts": np.where(seen > 0, np.log10(seen + 0.5), 0),
+                "rare_paths": log_paths,
+            }
+        )
+
+    # A word that was rare in training may be everywhere now, so busy buckets are shared out.
+    n_parts = F.ceil(F.sum("size") / (2 * model.slots.training.bucket_tokens))
+    parts = F.broadcast(parcels.groupBy("bucket").agg(n_parts.alias("n_parts")))
+    part = F.pmod(F.xxhash64(F.col("rows")[0]), "n_parts").alias("part")
+    arriving = parcels.join(parts, "bucket").select("bucket", part, "tokens", "features", "rows")
+    each_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    copies = model.buckets.join(parts, "bucket").withColumn("part", each_part)
+    scored = (
+        arriving.groupBy("bucket", "part")
+        .cogroup(copies.groupBy("bucket", "part"))
+        .applyInArrow(score, "row long, n_new int, rare_counts double, rare_paths double")
+    )
+    return scored.groupBy("row").agg(*[F.sum(name).alias(name) for name in scored.columns[1:]])

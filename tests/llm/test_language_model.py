@@ -67,6 +67,46 @@ def test_the_outcomes_after_a_history_add_up_to_one(spark, sample_rows):
     assert model.slots.slot_mass.sum() == model.n_tokens + 0.5 * (model.n_distinct + 500)
 
 
+@pytest.fixture(
+    scope="module",
+    params=[
+        Training(),
+        Training(shipped_tokens=500),
+        Training(shipped_tokens=550, bucket_tokens=99),
+    ],
+    ids=["all in tasks", "one bucket a slot", "many buckets"],
+)
+def phrase_model(spark, request):
+    """Two made-up phrases, whose words end alike and are rarer than 600 others."""
+    chance = random.Random(2)
+    commoner = [f"w{number}" for number in range(600)]
+    texts = [" ".join(chance.sample(commoner, 600)) for _ in range(110)]
+    texts += ["railway station", "essay question"] * 100 + [f"w1 {i}on" for i in range(150)]
+    return fit_language_model(documents(spark, enumerate(texts)), request.param)
+
+
+def test_uncommon_words_with_one_ending_are_told_apart_by_context(spark, phrase_model):
+    texts = ["railway station", "essay question", "railway question", "essay station"]
+    scored = score_texts(documents(spark, enumerate(texts)), phrase_model).orderBy("doc_id")
+    scores = [row.score for row in scored.collect()]
+    assert min(scores[:2]) > max(scores[2:]) + 0.2
+
+
+def test_all_words_after_a_history_add_up_to_one(spark):
+    words = [f"w{number}on" for number in range(900)]
+    docs = documents(spark, [(i, f"{word} {word}") for i, word in enumerate(words + words[:700])])
+    model = fit_language_model(docs, Training(features=((2,),), shipped_tokens=600))
+    # The one feature skips a word, so all these texts end with the chance of an empty text.
+    texts = documents(spark, enumerate(["", *words, "unheard-of-notion"]))
+    end, *chances = [10**row.score for row in score_texts(texts, model).orderBy("doc_id").collect()]
+    ids = np.arange(1000)
+    by_slot = np.ones(len(ids))
+    for softmax in model.slots.predictions(ids, np.zeros_like(ids)):
+        by_slot[softmax.part] *= softmax.odds.take(softmax.observed) / softmax.totals
+    new_endings = by_slot[model.slots.slot_mass == 0.5].sum()
+    assert end + sum(chances) / end + new_endings == pytest.approx(1, abs=1e-5)
+
+
 def test_odd_rows_are_learned_and_scored(odd_docs):
     scored = score_texts(odd_docs, fit_language_model(odd_docs, SMALL)).collect()
     assert_has_unigram_scores(scored, odd_documents(), odd_documents())
