@@ -5,7 +5,8 @@ Every search takes linear time, also in texts with very long runs of letters or
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 FORMAT_KINDS = ("email", "ip", "card", "phone")
@@ -22,7 +23,15 @@ _DIGIT = re.compile(r"[0-9]")
 _FROM_FIRST_SIGN = re.compile(r"[0-9@](?:[\w@.%+/-]|(?<=[0-9])\x20(?=[0-9]))*+")
 _LEAD_REVERSED = re.compile(r"[\w.%+/-]*")
 _OUTER_PUNCTUATION = "._%+/-"
-_IDENTIFIER_LENGTHS = range(6, 257)
+
+# What follows a name that is given a value: all within quotes, or else all up to white space.
+_ASSIGNMENT = (
+    r"""["'`]?[^\S\n]*+(?::=|=>|=++|:(?!:))[^\S\n]*+"""
+    r"""(?:(?P<quote>["'`])(?P<quoted>(?:\\.|(?!(?P=quote)).)++)(?P=quote)"""
+    r"""|["'`]*+(?P<bare>(?:\S|(?<=[0-9])\x20(?=[0-9]))++))"""
+)
+_CLOSING_PUNCTUATION = ".,;)]}\"'`"
+_WITHIN_WORD = re.compile(r"(?<=\w)\w")
 
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s\"'`]")
 _CONTEXT_CHARS = 48
@@ -36,17 +45,30 @@ class Mention(NamedTuple):
     kind: str | None
     value: str
     patterns: list[str]
+    assigned: bool
+
 
+def mentions_in(
+    text: str, names: tuple[str, ...] = (), sought: Iterable[str] = ()
+) -> list[Mention]:
+    """Well-formed emails, addresses, cards and phones, then the other candidates.
 
-def mentions_in(text: str) -> list[Mention]:
-    """Well-formed emails, addresses, cards and phones, then the identifiers that touch none."""
+    Those are the identifiers that touch none of the former, the values assigned to ``names``, and
+    the ``sought`` values. All may have any length.
+    """
     formatted = list(_formatted(text))
     taken = bytearray(len(text))
     for start, end, _ in formatted:
         taken[start:end] = b"\1" * (end - start)
-    others = [(start, end, None) for start, end in _identifiers(text) if 1 not in taken[start:end]]
+    assigned = set(_assigned(text, names))
+    named = assigned.union(_occurrences(text, sought))
+    places = {(start, end) for start, end in named if 0 in taken[start:end]}
+    places |= {(start, end) for start, end in _identifiers(text) if 1 not in taken[start:end]}
+    others = [(start, end, None) for start, end in sorted(places)]
     return [
-        Mention(start, end, kind, text[start:end], _patterns(text, start, end))
+        Mention(
+            start, end, kind, text[start:end], _patterns(text, start, end), (start, end) in assigned
+        )
         for start, end, kind in formatted + others
     ]
 
@@ -89,10 +111,32 @@ def _identifiers(text: str) -> Iterator[tuple[int, int]]:
         start = rest.start() - len(lead.rstrip(_OUTER_PUNCTUATION))
         end = rest.start() + len(rest[0].rstrip(_OUTER_PUNCTUATION))
         floor = rest.end()
-        if end - start in _IDENTIFIER_LENGTHS:
+        if text[start:end].strip("@"):
             yield start, end
 
 
+@cache
+def _assignment_to(names: tuple[str, ...]) -> re.Pattern:
+    return re.compile(rf"(?<!\w)(?i:{'|'.join(map(re.escape, names))}){_ASSIGNMENT}")
+
+
+def _assigned(text: str, names: tuple[str, ...]) -> Iterator[tuple[int, int]]:
+    for found in _assignment_to(names).finditer(text) if names else ():
+        if found["quoted"]:
+            yield found.span("quoted")
+        elif value := found["bare"].rstrip(_CLOSING_PUNCTUATION):
+            yield found.start("bare"), found.start("bare") + len(value)
+
+
+def _occurrences(text: str, values: Iterable[str]) -> Iterator[tuple[int, int]]:
+    for value in values:
+        start = -1
+        while (start := text.find(value, start + 1)) >= 0:
+            end = start + len(value)
+            if not (_WITHIN_WORD.match(text, start) or _WITHIN_WORD.match(text, end)):
+                yield start, end
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The two tokens before a place, and those on either side of it, within its line."""
     before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]

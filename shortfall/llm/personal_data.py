@@ -6,8 +6,8 @@ which Spark scores back and forth: a pattern is trusted as far as its identifier
 of one kind, and an identifier as far as trusted patterns find it. What is found in one pass
 induces further patterns in the next.
 
-Texts are read once. The graph holds distinct pairs, so copies of a document add no evidence, and
-it stays a table throughout.
+No pass reads the texts again. The graph holds distinct pairs, so copies of a document add no
+evidence, and it stays a table throughout.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.batches import map_batches, text_chunks
-from shortfall.llm.columns import DOCUMENT_KEY_TYPE, document_key, unused_name
+from shortfall.llm.columns import DOCUMENT_KEY_TYPE, document_key, unused_name, words_of
 from shortfall.llm.identifiers import mentions_in
 from shortfall.operators.joins import skew_join
 from shortfall.storage import write_out
@@ -27,6 +27,10 @@ from shortfall.storage import write_out
 # Credentials have no format to know them by, so their seeds are the values assigned to these names.
 CREDENTIAL_NAMES = ("password", "passwd", "passcode", "token", "secret", "api_key")
 
+# Other values, such as "12" or "sunshine", mean different things in different places.
+_DISTINCTIVE = r"(?s)^(?=.{6}).*?[0-9@]"
+_TOKEN = r"[\p{L}\p{N}_]+|\S"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -50,8 +54,13 @@ def with_personal_data(
     """Add or replace ``spans``: the ``start``, ``end``, ``kind`` and ``by_format`` of each find.
 
     Positions are code points, ends exclusive, in ascending order. Well-formed values are always
-    found, and those of different kinds may overlap. ``seeds`` may give further known entities as
-    ``kind`` and ``value``. An identifier that ties between kinds gets the last in the alphabet.
+    found, and so is any value assigned to a credential's name. ``seeds`` may give further known
+    entities as ``kind`` and ``value``, which are found wherever they do not cut a word. Finds may
+    overlap. An identifier that ties between kinds gets the last in the alphabet.
+
+    Learned patterns find identifiers of any length, but no values without a digit or an at sign:
+    "ring us on Monday" stays. Unless they are in ``seeds``, such values and those under six
+    characters count only where their context gives them away, so "passcode: 12" hides no other 12.
 
     Texts are searched in full; null and empty ones have no spans. Ids may be null or repeat,
     repeated rows get the same spans, and other columns pass unchanged.
@@ -117,22 +126,34 @@ def _reaches(confidence: Column, bootstrap: Bootstrap) -> Column:
 def _with_spans(
     docs: DataFrame, name: str, seeds: DataFrame | None, bootstrap: Bootstrap
 ) -> DataFrame:
-    mentions = write_out(_mentions(docs))
+    mentions = write_out(_mentions(docs, seeds, tuple(bootstrap.credential_names)))
+    by_format, distinctive = F.col("by_format"), F.col("distinctive")
     cues = [f"{each} {sign} _" for each in bootstrap.credential_names for sign in "=:"]
-    assigned = F.when(F.exists("patterns", lambda each: each.isin(cues)), F.lit("credential"))
-    certain = mentions.select("value", F.coalesce("kind", assigned).alias("kind"))
+    is_cued = F.col("assigned") | F.exists("patterns", lambda each: each.isin(cues))
+    assigned = F.when(is_cued, F.lit("credential"))
+    kind = F.coalesce("kind", assigned)
+    certain = mentions.where(distinctive).select("value", kind.alias("kind"))
     if seeds is not None:
         certain = certain.unionByName(seeds.select("value", "kind"))
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    known = discover(edges, certain, bootstrap)
-
-    by_format = F.col("kind").isNotNull()
-    by_context = skew_join(mentions.where(~by_format).drop("kind"), known, ["value"])
-    span = F.struct("start", "end", "kind", F.col("confidence").isNull().alias("by_format"))
+    pattern = F.explode("patterns").alias("pattern")
+    edges = mentions.select(pattern, "value", distinctive).distinct()
+    known = discover(edges.where(distinctive).select("pattern", "value"), certain, bootstrap)
+
+    place = ["document", "start", "end", "by_format"]
+    others = skew_join(mentions.where(~by_format).drop("kind"), known, ["value"], "left")
+    others = others.withColumn("kind", kind)
+    short = others.where(F.col("kind").isNull() & ~distinctive & F.lit(bootstrap.passes > 0))
+    by_place = (
+        skew_join(short.select(*place, pattern), _vouching(edges, known, bootstrap), ["pattern"])
+        .groupBy(*place)
+        .agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+    )
+    span = F.struct("start", "end", "kind", "by_format")
     key, found = unused_name(docs, "document"), unused_name(docs, "found")
     spans = (
         mentions.where(by_format)
-        .unionByName(by_context, allowMissingColumns=True)
+        .unionByName(others.where(F.col("kind").isNotNull()), allowMissingColumns=True)
+        .unionByName(by_place, allowMissingColumns=True)
         .groupBy(F.col("document").alias(key))
         .agg(F.sort_array(F.collect_set(span)).alias(found))
     )
@@ -143,18 +164,62 @@ def _with_spans(
     )
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _vouching(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns that vouch for a short identifier, with their ``kind`` and ``confidence``.
+
+    Distinctive values are weighed apart from the others, with the short one as one more of them.
+    """
+    keys = ["pattern", "distinctive"]
+    evidence = skew_join(edges, known, ["value"]).groupBy(*keys, "kind")
+    evidence = evidence.agg(F.sum("confidence").alias("evidence"))
+    divisor = F.col("count") + F.col("distinctive").cast("int") + bootstrap.doubt
+    return (
+        skew_join(evidence, edges.groupBy(*keys).count(), keys)
+        .select("pattern", "kind", F.round(F.col("evidence") / divisor, 9).alias("confidence"))
+        .where(_reaches(F.col("confidence"), bootstrap))
+    )
+
+
+def _mentions(docs: DataFrame, seeds: DataFrame | None, names: tuple[str, ...]) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(batches):
-            hopeful = chunk.filter(pc.match_substring_regex(chunk["text"], "[0-9@]"))
-            yield [hopeful["document"], list(map(mentions_in, hopeful["text"].to_pylist()))]
-
-    return map_batches(
-        docs.select(document_key().alias("document"), "text"),
+            has_sign = pc.match_substring_regex(chunk["text"], "[0-9@=:]")
+            hopeful = chunk.filter(pc.or_(has_sign, chunk["sought"].is_valid()))
+            pairs = zip(hopeful["text"].to_pylist(), hopeful["sought"].to_pylist())
+            found = [mentions_in(text, names, sought or ()) for text, sought in pairs]
+            yield [hopeful["document"], found]
+
+    mentions = map_batches(
+        _with_sought(docs.select(document_key().alias("document"), "text"), seeds),
         work,
-        f"document {DOCUMENT_KEY_TYPE}, mentions array<struct<"
-        "start: int, end: int, kind: string, value: string, patterns: array<string>>>",
+        f"document {DOCUMENT_KEY_TYPE}, mentions array<struct<start: int, end: int, "
+        "kind: string, value: string, patterns: array<string>, assigned: boolean>>",
     ).select("document", F.inline("mentions"))
+    by_format = F.col("kind").isNotNull()
+    distinctive = by_format | F.col("value").rlike(_DISTINCTIVE)
+    return mentions.withColumns({"by_format": by_format, "distinctive": distinctive})
+
+
+def _with_sought(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Add ``sought``: the seeds whose least shared token stands in the text, or null if none."""
+    if seeds is None:
+        return texts.withColumn("sought", F.lit(None).cast("array<string>"))
+
+    def tokens(column: str) -> Column:
+        return F.explode(F.array_distinct(words_of(column, _TOKEN))).alias("token")
+
+    parts = seeds.select(F.col("value").cast("string")).distinct().select("value", tokens("value"))
+    anchors = (
+        skew_join(parts, parts.groupBy("token").count(), ["token"])
+        .groupBy("value")
+        .agg(F.min_by("token", F.struct("count", -F.length("token"), "token")).alias("token"))
+    )
+    sought = (
+        skew_join(texts.select("document", tokens("text")), anchors, ["token"])
+        .groupBy("document")
+        .agg(F.collect_set("value").alias("sought"))
+    )
+    return skew_join(texts, sought, ["document"], "left")
 
 
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -104,6 +104,37 @@ def test_given_seeds_teach_a_new_kind_but_copies_add_no_evidence(spark):
     assert spans[57] == []
 
 
+def test_credentials_of_any_length_and_spelling_are_masked_whole(spark):
+    # These credentials are made up for the test.
+    expected = {
+        "token = eyJ0." + "aB3_" * 100 + ".c2ln": "token = [CREDENTIAL]",
+        "password = correcthorsebattery": "password = [CREDENTIAL]",
+        "passcode: 4821.": "passcode: [CREDENTIAL].",
+        '{"Secret": "two plain words"}': '{"Secret": "[CREDENTIAL]"}',
+        "passwd=no!t#real$9 and so on": "passwd=[CREDENTIAL] and so on",
+        "secret: the": "secret: [CREDENTIAL]",
+    }
+    expected |= {text: text for text in ("the room 4821", 'password = ""', "password:\nNext")}
+    redacted = redact(documents(spark, enumerate(expected)))
+    assert in_order(redacted.collect()) == list(enumerate(expected.values()))
+
+
+def test_seeds_and_trusted_patterns_find_values_of_any_length(spark):
+    # These names and numbers are made up for the test.
+    expected = {f"ring us on +44 20 7946 {i:04}": "ring us on [PHONE]" for i in range(20)}
+    expected |= {f"locker code {i}7": "locker code [PIN]" for i in range(7)}
+    expected |= {
+        "ring us on 112": "ring us on [PHONE]",
+        "ring us on " + "5" * 300: "ring us on [PHONE]",
+        "see page 112": "see page 112",
+        "Zoë Example met Zoë Examples": "[NAME] met Zoë Examples",
+    }
+    given = [("name", "Zoë Example"), *[("pin", f"{i}7") for i in range(6)]]
+    seeds = table(spark, given, "kind string, value string")
+    redacted = redact(documents(spark, enumerate(expected)), seeds)
+    assert in_order(redacted.collect()) == list(enumerate(expected.values()))
+
+
 def test_odd_rows_change_only_where_they_hold_personal_data(spark):
     private = "😀 +1 555 010 0199@10.0.0.1 or 4111-1111-1111-1111"
     added = [(20, private), (20, private), (None, private), (20, "é" * 50_000 + " a@b.example")]
