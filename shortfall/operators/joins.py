@@ -1,6 +1,6 @@
 """Joins that hold up at any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -54,6 +54,40 @@ def skew_join(
     )
 
 
+def join_within(
+    rows: DataFrame, lookup: DataFrame, groups: Sequence[str], keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join on equal ``groups`` and ``keys``, but partition by ``groups`` alone.
+
+    Spark partitions by every equality, so ``keys`` are compared as ranges. A row is tried against
+    its whole group of ``lookup``, which should be small. ``rows`` are not sorted.
+    """
+    theirs = {name: f"_their_{name}" for name in (*groups, *keys)}
+    conditions = [
+        *[f"{name} = {theirs[name]}" for name in groups],
+        *[f"{name} >= {theirs[name]} AND {name} <= {theirs[name]}" for name in keys],
+    ]
+    renamed = lookup.withColumnsRenamed(theirs).hint("shuffle_hash")
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the ``_month`` of the snapshot date."""
+    return rows.withColumn("_month", F.expr("trunc(snapshot_date, 'month')"))
+
+
+def monthly_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``skew_join`` for ``keys`` that include the snapshot date, but shuffled by month.
+
+    Neighbouring rows that differ only in their day stay neighbours, and so compress well.
+    """
+    groups = ["_month" if key == "snapshot_date" else key for key in keys]
+    joined = join_within(with_month(rows), with_month(lookup), groups, ["snapshot_date"], how)
+    return joined.drop("_month")
+
+
 def having_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``others``. Either side may have hot keys."""
     return skew_join(rows, others.selectExpr(*keys).distinct(), keys, "left_semi")
@@ -89,6 +123,7 @@ def pair_join(
     keys: Sequence[str],
     how: str = "inner",
     crowded: list[Row] | None = None,
+    join: Callable[..., DataFrame] = skew_join,
 ) -> DataFrame:
     """An inner or left join for keys that may have many rows on both sides.
 
@@ -100,7 +135,7 @@ def pair_join(
     keys = list(keys)
     crowded = crowded_keys(partners, keys) if crowded is None else crowded
     if not crowded:
-        return skew_join(rows, partners, keys, how)
+        return join(rows, partners, keys, how)
     schema = partners.selectExpr(*keys, "1 AS _blocks").schema
     blocks = F.broadcast(partners.sparkSession.createDataFrame(crowded, schema))
     visits = rows.join(blocks, keys, "left").selectExpr(
@@ -112,7 +147,7 @@ def pair_join(
     )
     # A crowded key has partners, so a row that finds one of its blocks empty is not unmatched.
     return (
-        skew_join(visits, dealt, [*keys, "_block"], how)
+        join(visits, dealt, [*keys, "_block"], how)
         .where("_met OR _blocks IS NULL")
         .drop("_blocks", "_block", "_met")
     )

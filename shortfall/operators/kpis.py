@@ -10,6 +10,7 @@ from shortfall.functions.quantities import total
 from shortfall.operators.netting import meet_supply, netting_total, weighted
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import STOCK_MATCH
+from shortfall.operators.workload import Workload
 from shortfall.vocabulary import kpi_column, kpi_sources
 
 
@@ -45,7 +46,11 @@ def line_kpis(
 
 
 def horizon_steps(
-    needs: DataFrame, transit: DataFrame, stock: DataFrame, horizons: tuple[int, ...]
+    needs: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    horizons: tuple[int, ...],
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Per snapshot date and line, the ``step`` that its shortage takes at each ``first_horizon``.
 
@@ -63,7 +68,7 @@ def horizon_steps(
     base = f"greatest(-{supply}, 0)"
     # A reserved row is netted alone, so all of a line's are totalled before the window over pools.
     gains = (
-        meet_supply(dated, transit, stock, ["orders_quantity"], split_by=["first_horizon"])
+        meet_supply(dated, transit, stock, ["orders_quantity"], ["first_horizon"], workload)
         .groupBy("snapshot_date", "line", "first_horizon", F.expr(pool))
         .agg(
             netting_total("orders_quantity"),

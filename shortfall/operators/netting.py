@@ -10,11 +10,11 @@ The combinations of an item with many different rows are shared among tasks.
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, shortage, total
-from shortfall.operators.joins import crowded_keys, pair_join
+from shortfall.operators.joins import crowded_keys, monthly_join, pair_join
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
@@ -22,6 +22,7 @@ from shortfall.operators.supply import (
     with_export_site,
     with_stock_holder,
 )
+from shortfall.operators.workload import GATHERED, Workload, in_place, join_gathered
 from shortfall.vocabulary import (
     GENERAL_POSITION,
     GENERAL_STOCK,
@@ -77,14 +78,16 @@ def stack_needs(
     return with_export_site(stacked, departments)
 
 
-def meet_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
+def meet_transit(
+    needs: DataFrame, transit: DataFrame, crowded: list[Row] | None = None
+) -> DataFrame:
     """Repeat each need for every transit row that it can draw on, or keep it once.
 
     Reserved transit meets its order item. Pooled transit shares its order keys with the safety
     target only, so it reaches no material that lacks one. Equal transit rows count as ``copies``.
     """
-    crowded = crowded_keys(_transit_lots(transit.where("reserved")), TRANSIT_MATCH)
-    met = pair_join(needs, _transit_lots(transit), TRANSIT_MATCH, "left", crowded)
+    crowded = _crowded_transit(transit) if crowded is None else crowded
+    met = pair_join(needs, _transit_lots(transit), TRANSIT_MATCH, "left", crowded, monthly_join)
     return met.withColumn("copies", F.expr("coalesce(copies, 1)"))
 
 
@@ -99,7 +102,11 @@ def beside_transit(needs: DataFrame, transit: DataFrame) -> DataFrame:
 
 
 def net(
-    needs: DataFrame, transit: DataFrame, stock: DataFrame, horizons: tuple[int, ...]
+    needs: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    horizons: tuple[int, ...],
+    workload: Workload | None = None,
 ) -> DataFrame:
     """The netting rows, each with its quantities to produce and its number of ``copies``.
 
@@ -113,7 +120,7 @@ def net(
         **{shortage_column(horizon): shortage(due_column(horizon)) for horizon in horizons},
     }
     return (
-        meet_supply(needs, transit, stock, quantities)
+        meet_supply(needs, transit, stock, quantities, workload=workload)
         .selectExpr(
             "department", "copies", *LABELS, *quantities, "transit_quantity", "stock_quantity"
         )
@@ -127,17 +134,36 @@ def meet_supply(
     stock: DataFrame,
     quantities: Sequence[str],
     split_by: Sequence[str] = (),
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Netting rows with the needs' ``quantities``, their transit and their stock; none is null.
 
     With ``split_by`` a pool gives one row per value of those columns, each with the whole stock.
+    Without a ``workload``, the inputs are computed once more to count them.
     """
-    lots = _stock_lots(stock)
+    summed, held = [*quantities, "transit_quantity"], with_stock_holder(stock)
     with ThreadPoolExecutor() as meanwhile:
-        crowded = meanwhile.submit(crowded_keys, lots.where("reserved"), STOCK_MATCH)
-        met = meet_transit(needs, transit)
-        pooled = with_stock_holder(_pool(met, [*quantities, "transit_quantity"], split_by))
-    return pair_join(pooled, lots, STOCK_MATCH, "left", crowded.result()).withColumns(
+        lookup = meanwhile.submit(_crowded_transit, transit)
+        crowded_stock = crowded_keys(_stock_lots(held.where("reserved")), STOCK_MATCH)
+    crowded_transit = lookup.result()
+    workload = (workload or Workload.of(needs, transit, stock)).with_busy(
+        key.mat_number for key in (*crowded_transit, *crowded_stock)
+    )
+
+    def gathered(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
+        met = meet_transit(needs, transit, []).withColumn(
+            "reserved", F.expr(f"({IS_MADE_TO_STOCK}) IS NOT TRUE")
+        )
+        pooled = _pool(workload.gather(with_stock_holder(met)), summed, [*split_by, *GATHERED])
+        lots = _stock_lots(workload.gather(stock), in_place(*STOCK_MATCH))
+        return join_gathered(pooled, lots, STOCK_MATCH).drop("_month")
+
+    def spread(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
+        met = meet_transit(needs, transit, crowded_transit)
+        pooled = with_stock_holder(_pool(met, summed, split_by))
+        return pair_join(pooled, _stock_lots(stock), STOCK_MATCH, "left", crowded_stock)
+
+    return workload.route(gathered, spread, needs, transit, held).withColumns(
         {
             "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
             "copies": F.expr("copies * coalesce(stock_copies, 1)"),
@@ -151,15 +177,8 @@ def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) ->
     One aggregation does both, so the orders are read and joined once: a make-to-order row
     brings all its ``own`` values into the grouping key, and a make-to-stock row brings none.
     """
-    shared = [
-        "mat_number",
-        "snapshot_date",
-        "delivery_plant",
-        "department",
-        "line",
-        "special_stock_indicator",
-        *split_by,
-    ]
+    pool = ["mat_number", "snapshot_date", "delivery_plant", "department", "line"]
+    shared = list(dict.fromkeys([*pool, "special_stock_indicator", *split_by]))
     item = ", ".join([*ORDER_KEYS, "mat_description"])
     own = F.expr(f"if({IS_MADE_TO_STOCK}, NULL, struct({item}, {', '.join(quantities)})) AS own")
     grouped = met.groupBy(*shared, own).agg(
@@ -189,14 +208,17 @@ def _transit_lots(transit: DataFrame) -> DataFrame:
     )
 
 
-def _stock_lots(stock: DataFrame) -> DataFrame:
+def _crowded_transit(transit: DataFrame) -> list[Row]:
+    return crowded_keys(_transit_lots(transit.where("reserved")), TRANSIT_MATCH)
+
+
+def _stock_lots(held: DataFrame, keys: Sequence[str] = STOCK_MATCH) -> DataFrame:
     """Sum unreserved stock per plant, and count the reserved rows of each quantity."""
     return (
-        with_stock_holder(stock)
-        .groupBy(*STOCK_MATCH, F.expr("if(reserved, stock_quantity, NULL) AS own_quantity"))
+        held.groupBy(*keys, F.expr("if(reserved, stock_quantity, NULL) AS own_quantity"))
         .agg(F.expr("sum(stock_quantity) AS summed"), F.expr("count(*) AS stock_rows"))
         .selectExpr(
-            *STOCK_MATCH,
+            *keys,
             "coalesce(own_quantity, summed) AS stock_quantity",
             "if(reserved, stock_rows, 1) AS stock_copies",
         )

@@ -12,6 +12,7 @@ from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.ordered import with_totals_before
 from shortfall.operators.supply import STOCK_MATCH, with_stock_holder
+from shortfall.operators.workload import Workload, in_place, join_gathered
 from shortfall.vocabulary import GENERAL_POSITION, ORDER_KEYS
 
 PLACE = ("snapshot_date", "line", "mat_number", "delivery_plant")
@@ -38,15 +39,10 @@ def with_pool_supply(
 
     Set ``hot_pools`` if a pool can hold any number of ``rows``, so that it can be split.
     """
-
-    def by_holder(keyed: DataFrame) -> DataFrame:
-        return with_stock_holder(keyed.withColumn("reserved", F.expr(f"NOT {IS_GENERAL_POOL}")))
-
     # Transit is keyed like stock, so that one shuffle of the rows serves both joins. Unlike stock,
     # it counts for an order item only at the item's plant; hence the quantity per plant.
-    readers = broadcast_if_small(departments.selectExpr("department", "transit_site export_site"))
     arriving = (
-        by_holder(transit.withColumnRenamed("plant", "delivery_plant").join(readers, "export_site"))
+        _department_transit(transit, departments)
         .groupBy(*STOCK_MATCH, "delivery_plant")
         .agg(total("transit_quantity", "amount"))
         .groupBy(*STOCK_MATCH)
@@ -56,9 +52,9 @@ def with_pool_supply(
 
     keys = list(STOCK_MATCH)
     if hot_pools:
-        supplied = skew_join(by_holder(rows), held.join(arriving, keys, "full"), keys, "left")
+        supplied = skew_join(_by_holder(rows), held.join(arriving, keys, "full"), keys, "left")
     else:
-        supplied = by_holder(rows).join(arriving, keys, "left").join(held, keys, "left")
+        supplied = _by_holder(rows).join(arriving, keys, "left").join(held, keys, "left")
     return supplied.withColumns(
         {
             "transit_quantity": or_zero("per_plant[delivery_plant]"),
@@ -67,21 +63,61 @@ def with_pool_supply(
     )
 
 
+def _by_holder(keyed: DataFrame) -> DataFrame:
+    return with_stock_holder(keyed.withColumn("reserved", F.expr(f"NOT {IS_GENERAL_POOL}")))
+
+
+def _department_transit(transit: DataFrame, departments: DataFrame) -> DataFrame:
+    """Transit rows keyed like stock, once per department that reads their export."""
+    readers = broadcast_if_small(departments.selectExpr("department", "transit_site export_site"))
+    arriving = transit.withColumnRenamed("plant", "delivery_plant")
+    return _by_holder(arriving.join(readers, "export_site"))
+
+
+def _with_gathered_supply(
+    rows: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    departments: DataFrame,
+    workload: Workload,
+) -> DataFrame:
+    """As ``with_pool_supply``, for gathered ``rows``, which stay where they are."""
+    at_plant = (*STOCK_MATCH, "delivery_plant")
+    for quantity, supply, keys in (
+        ("transit_quantity", _department_transit(transit, departments), at_plant),
+        ("stock_quantity", with_stock_holder(stock), STOCK_MATCH),
+    ):
+        summed = workload.gather(supply).groupBy(*in_place(*keys)).agg(total(quantity))
+        rows = join_gathered(rows, summed, keys).withColumn(quantity, or_zero(quantity))
+    return rows
+
+
 def consolidate(
-    needs: DataFrame, transit: DataFrame, stock: DataFrame, departments: DataFrame
+    needs: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    departments: DataFrame,
+    workload: Workload | None = None,
 ) -> DataFrame:
     """One row per pool with its demand, its supply and what is left to produce."""
-    wanted = ["orders_quantity", "safety_stock"]
-    pools = with_pool_keys(needs).groupBy(*POOL, "department").agg(*map(total, wanted))
-    return (
-        with_pool_supply(pools, transit, stock, departments)
-        .selectExpr(*PLACE, *ORDER_KEYS, *wanted, "transit_quantity", "stock_quantity")
-        .withColumns(
-            {
-                "to_be_produced_all": shortage("orders_quantity + safety_stock"),
-                "to_be_produced_gr_c": shortage("orders_quantity"),
-            }
-        )
+    workload = workload or Workload.of(needs, transit, stock)
+    pool, wanted = [*POOL, "department"], ["orders_quantity", "safety_stock"]
+    columns = [*PLACE, *ORDER_KEYS, *wanted, "transit_quantity", "stock_quantity"]
+
+    def gathered(keyed: DataFrame, *supply: DataFrame) -> DataFrame:
+        rows = workload.gather(_by_holder(keyed))
+        pools = rows.groupBy(*in_place(*pool, "reserved")).agg(*map(total, wanted))
+        return _with_gathered_supply(pools, *supply, departments, workload).selectExpr(*columns)
+
+    def spread(keyed: DataFrame, *supply: DataFrame) -> DataFrame:
+        pools = keyed.groupBy(*pool).agg(*map(total, wanted))
+        return with_pool_supply(pools, *supply, departments).selectExpr(*columns)
+
+    return workload.route(gathered, spread, with_pool_keys(needs), transit, stock).withColumns(
+        {
+            "to_be_produced_all": shortage("orders_quantity + safety_stock"),
+            "to_be_produced_gr_c": shortage("orders_quantity"),
+        }
     )
 
 

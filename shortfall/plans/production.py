@@ -23,8 +23,9 @@ from shortfall.operators.orders import (
 from shortfall.operators.pools import allocate, consolidate
 from shortfall.operators.routes import missing_routes
 from shortfall.operators.safety import safety_targets
-from shortfall.operators.snapshots import Calendar, on_dates, snapshot_dates
+from shortfall.operators.snapshots import Calendar, on_dates, on_every_snapshot, snapshot_dates
 from shortfall.operators.supply import department_stock, transit_supply
+from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import write_out
@@ -36,7 +37,7 @@ class ProductionPlan:
 
     Each snapshot date is netted alone and each line independently, but all in one Spark plan:
     more days, lines or horizons add no scans and no joins. Asking for a netting first looks up the
-    calendar, and the items that have very many links or supply rows.
+    calendar, the busiest materials, and the items that have very many links or supply rows.
 
     Args:
         tables: The inputs. A stage scans only those that it needs.
@@ -152,15 +153,22 @@ class ProductionPlan:
         """Stock in each department's finished-goods locations."""
         return department_stock(self.tables.stock, self.tables.departments)
 
+    @cached_property
+    def workload(self) -> Workload:
+        """How the netting is dealt to tasks. This scans the material numbers of the exports."""
+        levels = on_every_snapshot(self.tables.safety_stock, self.calendar)
+        return Workload.of(levels, *[self.tables[name] for name in DAILY_TABLES])
+
     @cached_property
     def detail(self) -> DataFrame:
         """The netting rows with their descriptions; equal rows are counted in ``copies``."""
-        return net(*self._sides(with_descriptions=True), self.horizons)
+        return net(*self._sides(with_descriptions=True), self.horizons, self.workload)
 
     @cached_property
     def netting(self) -> DataFrame:
         """The netting rows for totals: as ``detail``, but no description is shuffled."""
-        return net(*self._sides(with_descriptions=False), self.horizons).drop("mat_description")
+        sides = self._sides(with_descriptions=False)
+        return net(*sides, self.horizons, self.workload).drop("mat_description")
 
     @cached_property
     def kpis(self) -> DataFrame:
@@ -170,13 +178,14 @@ class ProductionPlan:
     @cached_property
     def curve(self) -> DataFrame:
         """The horizon KPIs as one row per horizon. It suits long lists of horizons."""
-        steps = horizon_steps(*self._sides(with_descriptions=False), self.horizons)
+        steps = horizon_steps(*self._sides(with_descriptions=False), self.horizons, self.workload)
         return horizon_curve(steps, self.tables.production_lines, self.calendar, self.horizons)
 
     @cached_property
     def pools(self) -> DataFrame:
         """The netting that sums supply first, so that every need counts exactly once."""
-        return consolidate(self.needs, self.transit, self.stock, self.tables.departments)
+        departments = self.tables.departments
+        return consolidate(self.needs, self.transit, self.stock, departments, self.workload)
 
     @cached_property
     def allocation(self) -> DataFrame:
@@ -199,9 +208,9 @@ class ProductionPlan:
     def prepare(self, orders: DataFrame) -> DataFrame:
         """Prepare any typed order rows with this plan's ERP items, sites and timetable."""
         tables = self.tables
-        return prepare_orders(
-            orders, tables.order_items, tables.controller_sites, tables.route_legs
-        )
+        # A merge join leaves an item's days side by side, so that later shuffles compress well.
+        items = tables.order_items.hint("merge")
+        return prepare_orders(orders, items, tables.controller_sites, tables.route_legs)
 
     def resolve(self, orders: DataFrame) -> DataFrame:
         """As ``prepare``, but rows that cannot be prepared stay and name their ``drop_reason``."""
