@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.operators.netting import LABELS, beside_transit, order_quantities, spell_out
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Inputs, Tables
-from shortfall.storage import write_out
+from shortfall.storage import COMPACT, write_out
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 
@@ -27,7 +27,7 @@ def net_requirements(
 ) -> DataFrame:
     """The quantities still to produce, per pooled material or reserved order item."""
     plan = ProductionPlan.from_folder(spark, data_dir, horizons)
-    return spell_out(write_out(plan.detail)).drop("department")
+    return spell_out(write_out(plan.detail, compression=COMPACT)).drop("department")
 
 
 def order_level_kpis(

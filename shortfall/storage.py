@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shortfall.session import overriding
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The Parquet codec for planning rows, whose keys and descriptions repeat a lot.
+COMPACT = "zstd"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame, *partition_by: str) -> DataFrame:
+def write_out(rows: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that Spark knows the true size of the result.
 
     A checkpoint inherits its plan's size estimate, which multiplies with every join. That rules
@@ -44,7 +46,7 @@ def write_out(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     with overriding(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

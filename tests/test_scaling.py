@@ -44,3 +44,9 @@ def test_tasks_grow_with_the_rows_and_busy_materials_are_set_apart(spark, monkey
 def test_busy_materials_are_consolidated_like_others(spark, awkward_dir):
     pools = with_busy_materials(spark, awkward_dir).pools
     assert_matches_sql(pools, statement("consolidated_requirements"), awkward_dir)
+
+
+def test_the_netting_detail_keeps_days_together_and_is_staged_compactly(spark, example_dir):
+    assert_days_stay_together(ProductionPlan(Tables(spark, example_dir)).detail)
+    staged = queries()["net_requirements"](spark, example_dir).inputFiles()
+    assert staged and all(name.endswith(".zstd.parquet") for name in staged)
