@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortfall.operators.orders import parse_orders
+from shortfall.session import overriding
 from shortfall.sinks.table import StoredTable
 from shortfall.sources.order_exports import export_days, read_order_exports
 from shortfall.sources.schemas import TYPED_ORDERS
@@ -14,6 +15,7 @@ from shortfall.sources.tables import table_path
 from shortfall.sources.workbooks import (
     EXPORT,
     OWNER_COLUMNS,
+    TASK_PER_FILE,
     Export,
     find_workbooks,
     read_workbooks,
@@ -69,7 +71,9 @@ def load_workbook_exports(
         path = table_path(data_dir, kind)
         tables[kind] = StoredTable(spark, path, rows.schema, *columns, rebalance=False)
         if delivered := {_partition_of(export) for export, _ in wanted if export.kind == kind}:
-            _replace(tables[kind], rows, delivered)
+            # Writing partitions sorts a task's rows, so a task takes one workbook's at most.
+            with overriding(spark, TASK_PER_FILE):
+                _replace(tables[kind], rows, delivered)
     return tables
 
 

@@ -53,23 +53,30 @@ def write_workbooks(
         always: Values of ``workbook`` that get a file even without rows.
     """
     folder = make_new_folder(rows.sparkSession, folder)
-    content = rows.select("workbook", "place", F.array(*cells.values()).alias("cells"))
+    content, order = rows.withColumn("_is_row", F.lit(True)), [F.asc("place")]
     if always is not None:
         content = content.unionByName(always.select("workbook"), allowMissingColumns=True)
+        order.insert(0, F.desc_nulls_last("_is_row"))
+    # With a task for each workbook, what a task sorts does not grow with their number.
+    tasks = max(content.select("workbook").distinct().count(), 1)
 
-    below_header = F.row_number().over(
-        Window.partitionBy("workbook").orderBy(F.col("cells").isNull(), "place")
-    )
+    below_header = F.row_number().over(Window.partitionBy("workbook").orderBy(*order))
     rendered = ", ".join(
         f"""concat('<c r="{xlsx.column_name(index)}', number, '" ', cells[{index}], '</c>')"""
         for index in range(len(cells))
     )
     markup = f"""concat('<row r="', number, '">', concat_ws('', {rendered}), '</row>')"""
     pack = partial(xlsx.write_batches, folder=folder, sheet=sheet, headers=list(cells))
+    # Cells are several times the size of their values, so they are rendered after the sort.
     (
-        content.withColumn("row", below_header + 1)
-        .withColumn("number", F.col("row").cast("string"))
-        .sortWithinPartitions("workbook", "row")
+        content.repartition(tasks, "workbook")
+        .withColumn("_row", below_header + 1)
+        .sortWithinPartitions("workbook", *order)
+        .select(
+            "workbook",
+            F.col("_row").cast("string").alias("number"),
+            F.when(F.col("_is_row"), F.array(*cells.values())).alias("cells"),
+        )
         .selectExpr("workbook", f"if(cells IS NULL, '', {markup}) AS markup")
         .mapInArrow(pack, "workbook string")
         .write.format("noop")

@@ -77,7 +77,7 @@ _NAME = (
 )
 
 # Parsing a workbook costs far more than reading it, so each should get a task of its own.
-_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
 
 
 class Export(NamedTuple):
@@ -167,7 +167,7 @@ def read_workbooks(spark: SparkSession, workbooks: Workbooks) -> dict[str, DataF
     headers = F.expr(f"CASE export_kind {headers_by_kind} END")
     kept = (*EXPORT, "export", "part")
     sheets = read_sheets(_described_files(spark, workbooks), EXPORT_SHEET, headers, *kept)
-    with overriding(spark, _TASK_PER_FILE):
+    with overriding(spark, TASK_PER_FILE):
         rows = write_out(sheets, "export_kind")
     is_split = len({export for export, _ in workbooks}) < len(workbooks)
     placed = _number_through_parts(rows) if is_split else rows.selectExpr("*", "row AS source_row")

@@ -23,6 +23,7 @@ from shortfall.sources.workbooks import EXPORT_SHEET, Export, read_workbook_expo
 from tests.builders import RUN_DAY, worked_example, write_tables
 from tests.comparing import tuples
 from tests.export_files import write_example_exports, write_sheet, write_workbook
+from tests.test_plans import plan_of
 
 
 def inline(text: str, address: str = "") -> str:
@@ -230,3 +231,16 @@ def test_packing_a_sheet_does_not_hold_its_markup_in_memory():
         tracemalloc.stop()
     assert peak < 4_000_000
     assert [int(text) for (text,) in xlsx.read_sheet(content, "Sheet", ["H"])] == [*range(20_000)]
+
+
+def test_workbooks_get_a_task_each_and_are_sorted_before_rendering(spark, tmp_path, monkeypatch):
+    rows = spark.range(50).selectExpr("id AS place", "concat(id % 5, '.xlsx') AS workbook")
+    plans, pack = [], type(rows).mapInArrow
+    monkeypatch.setattr(
+        type(rows), "mapInArrow", lambda *given: plans.append(plan_of(given[0])) or pack(*given)
+    )
+    write_workbooks(rows, str(tmp_path / "new"), "Sheet", {"H": text_cell(F.col("place"))})
+    _, below_sort = plans[0].split("- Sort ")
+    assert ", 5), REPARTITION_BY_NUM" in below_sort and "inlineStr" not in below_sort
+    read = xlsx.read_sheet((tmp_path / "new/3.xlsx").read_bytes(), "Sheet", ["H"])
+    assert [int(text) for (text,) in read] == [*range(3, 50, 5)]
