@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import total
-from shortfall.operators.snapshots import beside_previous_snapshot, snapshot_dates
+from shortfall.operators.snapshots import snapshot_dates, with_calendar_place
 from shortfall.operators.timelines import item_rows, item_states, on_first_day, on_last_day
 from shortfall.plans.production import ProductionPlan
 from shortfall.sources.tables import Inputs, Tables
@@ -14,15 +14,25 @@ from shortfall.vocabulary import ORDER_KEYS, ORDER_NUMBER
 def order_book_changes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each day's order export compared with the one before: new, closed and changed items."""
     orders = Tables(spark, data_dir).open_orders
+    over_time = f"OVER (PARTITION BY {', '.join(ORDER_KEYS)} ORDER BY snapshot_date)"
+    # An item has one state a day. It is compared with the day before, and may close the day after.
+    comparisons = """stack(2,
+        if(snapshot_index > 0, snapshot_date, NULL),
+        if(was_open, last_quantity, NULL), orders_quantity,
+        if(was_open, last_date, NULL), requested_date,
+        if(stays_open, NULL, next_snapshot), orders_quantity, NULL, requested_date, NULL
+    ) AS (snapshot_date, old_quantity, new_quantity, old_date, new_date)"""
     return (
-        beside_previous_snapshot(item_states(orders), snapshot_dates(orders))
-        .groupBy("snapshot_date", *ORDER_KEYS)
-        .agg(
-            F.expr("max(orders_quantity) FILTER (WHERE NOT is_later) AS old_quantity"),
-            F.expr("max(orders_quantity) FILTER (WHERE is_later) AS new_quantity"),
-            F.expr("max(requested_date) FILTER (WHERE NOT is_later) AS old_date"),
-            F.expr("max(requested_date) FILTER (WHERE is_later) AS new_date"),
+        with_calendar_place(item_states(orders), snapshot_dates(orders))
+        .selectExpr(
+            "*",
+            f"lag(next_snapshot) {over_time} = snapshot_date AS was_open",
+            f"lead(snapshot_date) {over_time} = next_snapshot AS stays_open",
+            f"lag(orders_quantity) {over_time} AS last_quantity",
+            f"lag(requested_date) {over_time} AS last_date",
         )
+        .selectExpr(*ORDER_KEYS, comparisons)
+        .where("snapshot_date IS NOT NULL")
         .where("old_quantity IS DISTINCT FROM new_quantity OR old_date IS DISTINCT FROM new_date")
         .selectExpr(
             "snapshot_date",

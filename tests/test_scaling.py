@@ -50,3 +50,9 @@ def test_the_netting_detail_keeps_days_together_and_is_staged_compactly(spark, e
     assert_days_stay_together(ProductionPlan(Tables(spark, example_dir)).detail)
     staged = queries()["net_requirements"](spark, example_dir).inputFiles()
     assert staged and all(name.endswith(".zstd.parquet") for name in staged)
+
+
+def test_order_book_changes_double_no_rows_before_a_shuffle(spark, example_dir, as_if_large):
+    plan = plan_of(queries()["order_book_changes"](spark, example_dir))
+    assert len(re.findall(r"Aggregate\(.*partial_", plan)) == 1
+    assert "Exchange" not in plan.partition("Generate stack")[0]
