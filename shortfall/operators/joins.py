@@ -14,7 +14,8 @@ _BLOCKS_PER_TASK = 8
 _CROWDED_KEYS = 10_000
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``; for a plain scan, the size of the files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -24,7 +25,7 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     A larger side, or one of unknown size, is joined by shuffle; adaptive execution may still
     broadcast it once it has been measured.
     """
-    small = _estimated_bytes(settings) <= BROADCAST_LIMIT_BYTES
+    small = estimated_bytes(settings) <= BROADCAST_LIMIT_BYTES
     return settings.hint("broadcast") if small else settings
 
 

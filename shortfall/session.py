@@ -18,6 +18,11 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+TASK_DEFAULTS = {
+    # Spark sizes tasks by compressed bytes, and planning rows take ten times that in memory.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 QUERY_DEFAULTS = {
     **SKEW_DEFAULTS,
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +33,9 @@ QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_STORED_BYTES_PER_PARTITION = 4 * 1024**2
+
 
 def build_session(
     app_name: str = "shortfall", settings: Mapping[str, str] | None = None
@@ -50,6 +58,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def make_room_for(spark: SparkSession, stored_bytes: int) -> None:
+    """Start shuffles with enough partitions for a table of this size, so that tasks do not spill.
+
+    The number is only ever raised. Adaptive execution merges the partitions of smaller shuffles.
+    """
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    needed = stored_bytes // _STORED_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or usual):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType
 
 from shortfall.functions.text import day_first_date
-from shortfall.session import SKEW_DEFAULTS, set_defaults
+from shortfall.operators.joins import estimated_bytes
+from shortfall.session import SKEW_DEFAULTS, TASK_DEFAULTS, make_room_for, set_defaults
 from shortfall.sources.schemas import SCHEMAS
 from shortfall.vocabulary import NOT_STOCKED_PREFIX
 
@@ -47,12 +48,13 @@ class Tables:
     passed by name take the place of the files, so a table can come from any source that Spark
     reads. Other ``Tables`` as ``inputs`` hand on their setup, but stored tables are read anew.
 
-    The session is given the settings that split hot keys, unless it has its own.
+    The session is given the settings that split hot keys and keep tasks small, unless it has its
+    own. Its shuffles start with more partitions if a table's files need them.
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs | None = None, **frames: DataFrame):
         _check_names(frames)
-        set_defaults(spark, SKEW_DEFAULTS)
+        set_defaults(spark, SKEW_DEFAULTS | TASK_DEFAULTS)
         self.spark = spark
         if isinstance(inputs, Tables):
             self.folder, self.rules, self.sources = inputs.folder, inputs.rules, inputs.sources
@@ -117,7 +119,9 @@ class Tables:
     def _load(self, name: str) -> DataFrame:
         if table := self.catalog_name_of(name):
             return self.spark.table(table).to(SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        make_room_for(self.spark, estimated_bytes(rows))
+        return rows
 
     def _with_usual_dates(self, orders: DataFrame) -> DataFrame:
         """Rewrite dates that only a further format can read, so that every job understands them."""

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from shortfall import ProductionPlan, Tables
+from shortfall import ProductionPlan, Tables, session
 from shortfall.catalog import queries
 from shortfall.operators import workload
 from shortfall.statements import statement
@@ -56,3 +56,14 @@ def test_order_book_changes_double_no_rows_before_a_shuffle(spark, example_dir,
     plan = plan_of(queries()["order_book_changes"](spark, example_dir))
     assert len(re.findall(r"Aggregate\(.*partial_", plan)) == 1
     assert "Exchange" not in plan.partition("Generate stack")[0]
+
+
+def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "99m")
+    funnel = queries()["order_intake_funnel"](other, example_dir)
+    assert_matches_sql(funnel, statement("order_intake_funnel"), example_dir)
+    assert int(other.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 20
+    assert other.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert other.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "99m"
