@@ -4,7 +4,7 @@ A pool is what shares supply on one line and day. All make-to-stock demand for a
 plant forms its general pool; each make-to-order item is a pool of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, or_zero, shortage, total
@@ -122,27 +122,46 @@ def consolidate(
 
 
 def allocate(
-    demand: DataFrame, transit: DataFrame, stock: DataFrame, departments: DataFrame
+    demand: DataFrame,
+    transit: DataFrame,
+    stock: DataFrame,
+    departments: DataFrame,
+    workload: Workload | None = None,
 ) -> DataFrame:
     """Hand out each pool's supply to its order items, earliest dispatch date first.
 
     Undated items come last, ties go by order keys, and safety stock holds nothing back. An item
     receives what the items ``ahead`` of it leave, so the queue is a running total.
     """
+    workload = workload or Workload.of(demand, transit, stock)
     item = dict(zip(("item_number", "item_position"), ORDER_KEYS))
     positive = demand.where("orders_quantity > 0").selectExpr(
         "*", *[f"{key} AS {name}" for name, key in item.items()]
     )
-    items = (
-        with_pool_keys(positive)
-        .groupBy(*POOL, "department", *item, "dispatch_date")
-        .agg(total("orders_quantity"))
-    )
+    entry = [*POOL, "department", *item, "dispatch_date"]
+    columns = [*entry, "orders_quantity", "ahead", "transit_quantity", "stock_quantity"]
     order = [F.asc_nulls_last("dispatch_date"), *map(F.asc, item)]
-    queued = with_totals_before(items, POOL, order, {"ahead": "orders_quantity"})
+
+    def gathered(keyed: DataFrame, *supply: DataFrame) -> DataFrame:
+        # As the leading key, a hash of the pool makes the sort cheap.
+        pool = Window.partitionBy(F.hash(*POOL), *in_place(*POOL))
+        earlier = pool.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        queued = (
+            workload.gather(_by_holder(keyed))
+            .groupBy(*in_place(*entry, "reserved"))
+            .agg(total("orders_quantity"))
+            .withColumn("ahead", F.coalesce(F.sum("orders_quantity").over(earlier), F.lit(0)))
+        )
+        return _with_gathered_supply(queued, *supply, departments, workload).selectExpr(*columns)
+
+    def spread(keyed: DataFrame, *supply: DataFrame) -> DataFrame:
+        items = keyed.groupBy(*entry).agg(total("orders_quantity"))
+        queued = with_totals_before(items, POOL, order, {"ahead": "orders_quantity"})
+        return with_pool_supply(queued, *supply, departments, hot_pools=True).selectExpr(*columns)
+
     left_over = "greatest(stock_quantity + transit_quantity - ahead, 0)"
     allocated = f"least(orders_quantity, {left_over})"
-    return with_pool_supply(queued, transit, stock, departments, hot_pools=True).selectExpr(
+    return workload.route(gathered, spread, with_pool_keys(positive), transit, stock).selectExpr(
         *PLACE,
         *[f"{name} AS {key}" for name, key in item.items()],
         "dispatch_date",

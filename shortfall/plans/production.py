@@ -189,8 +189,9 @@ class ProductionPlan:
 
     @cached_property
     def allocation(self) -> DataFrame:
-        """Each pool's supply handed out to its order items. The queue is computed at once."""
-        return allocate(self.demand, self.transit, self.stock, self.tables.departments)
+        """Each pool's supply handed out to its order items. Long queues are computed at once."""
+        departments = self.tables.departments
+        return allocate(self.demand, self.transit, self.stock, departments, self.workload)
 
     def _sides(self, with_descriptions: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Needs, transit and stock. The first two each wait for a lookup, so these overlap."""

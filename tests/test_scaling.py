@@ -67,3 +67,7 @@ def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypa
     assert int(other.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 20
     assert other.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert other.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "99m"
+
+
+def test_order_readiness_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["order_readiness"](spark, example_dir))
