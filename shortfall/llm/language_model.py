@@ -20,6 +20,7 @@ words, and rare tokens travel to it with their features to be learned or scored.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -49,6 +50,8 @@ _LARGE_CHUNK_BYTES = 6 * 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Updates travel as whole multiples of this, so that their sums do not depend on the order.
 _UPDATE_UNIT = 2**-8
+# So many weight rows of a task's update travel as one compressed value.
+_BLOCK_ROWS = 1024
 # The rare tokens of one chunk and bucket travel as one row.
 _PARCEL = "bucket int, tokens array<string>, features binary"
 
@@ -341,21 +344,47 @@ def _mean_update(texts: DataFrame, model: SlotModel) -> np.ndarray:
             ids, leaves = local.identify(tokens)
             predictions = local.predictions(ids, tokens.positions(), leaves)
             _learn(predictions, local.weights, uses, local.training)
-        rows = np.flatnonzero(uses)
-        change = np.rint((local.weights[rows] - model.weights[rows]) / _UPDATE_UNIT)
-        yield [rows, uses[rows], *np.ascontiguousarray(change.T, np.int32)]
-
-    outputs = [f"change_{output}" for output in range(_WIDTH)]
-    schema = ", ".join(["row int", "uses long", *(f"{name} int" for name in outputs)])
-    means = [F.expr(f"float(sum({name} * uses) / sum(uses)) AS {name}") for name in outputs]
-    # A task has each row once, so summing before the shuffle would only cost time.
-    updates = map_batches(texts, descend, schema).repartition("row")
-    averaged = updates.groupBy("row").agg(*means).toArrow()
+        starts, packed = np.unique(np.flatnonzero(uses) // _BLOCK_ROWS) * _BLOCK_ROWS, []
+        for start in starts:
+            block = slice(start, start + _BLOCK_ROWS)
+            change = np.rint((local.weights[block] - model.weights[block]) / _UPDATE_UNIT)
+            packed.append(_pack_update(uses[block], change.astype(np.int32)))
+        yield [starts, packed]
+
+    def average(updates: pa.Table) -> pa.Table:
+        all_uses = weighted = 0
+        for packed in updates["update"]:
+            uses, change = _unpack_update(packed.as_py())
+            all_uses, weighted = all_uses + uses, weighted + change * uses[:, None]
+        means = (weighted / np.maximum(all_uses, 1)[:, None]).astype(np.float32)
+        return pa.table({"start": updates["start"][:1], "means": [means.tobytes()]})
+
+    updates = map_batches(texts, descend, "start int, update binary")
+    averaged = updates.groupBy("start").applyInArrow(average, "start int, means binary")
     update = np.zeros_like(model.weights)
-    update[averaged["row"].to_numpy()] = np.column_stack([averaged[name] for name in outputs])
+    # Writing the means out frees this step's shuffle before the next one begins.
+    for start, means in write_out(averaged).collect():
+        update[start : start + _BLOCK_ROWS] = np.frombuffer(means, np.float32).reshape(-1, _WIDTH)
     return update * np.float32(_UPDATE_UNIT)
 
 
+def _pack_update(uses: np.ndarray, change: np.ndarray) -> bytes:
+    """Compress without loss. With the sign in the lowest bit, most higher bytes are zero."""
+    folded = ((change << 1) ^ (change >> 31)).view(np.uint32)
+    numbers = np.concatenate([uses, folded.ravel()])
+    compressor = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    by_byte = numbers.view(np.uint8).reshape(-1, 4).T
+    return compressor.compress(by_byte.tobytes()) + compressor.flush()
+
+
+def _unpack_update(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each weight row's uses and changes."""
+    by_byte = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    numbers = by_byte.T.ravel().view(np.uint32).astype(np.int64)
+    uses, folded = np.split(numbers, [len(numbers) // (_WIDTH + 1)])
+    return uses, ((folded >> 1) ^ -(folded & 1)).reshape(-1, _WIDTH)
+
+
 def _learn(
     predictions: Iterator[Softmax], weights: np.ndarray, uses: np.ndarray, training: Training
 ) -> None:

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shortfall.llm import language_model
 from shortfall.llm.language_model import Training, fit_language_model, score_texts
 from shortfall.llm.queries import language_model_scores
 from tests.llm.corpora import documents, in_order, lower_ascii, odd_documents, split_words
@@ -117,3 +118,13 @@ def test_a_model_of_an_empty_table_knows_nothing(odd_docs, no_docs):
     model = fit_language_model(no_docs, SMALL)
     assert_has_unigram_scores(score_texts(odd_docs, model).collect(), odd_documents(), [])
     assert score_texts(no_docs, model).collect() == []
+
+
+def test_weight_updates_travel_small_and_unchanged():
+    chance = np.random.default_rng(3)
+    uses = chance.integers(0, 40, 1024).astype(np.uint32)
+    change = chance.integers(-20, 20, (1024, 10)).astype(np.int32)
+    uses[0], change[0, :2] = 2**32 - 1, (-(2**31), 2**31 - 1)
+    packed = language_model._pack_update(uses, change)
+    assert len(packed) < (uses.nbytes + change.nbytes) / 4
+    assert all(map(np.array_equal, language_model._unpack_update(packed), (uses, change)))
