@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shortfall.sources.schemas import no_rows
-from shortfall.storage import count_entries, path_exists
+from shortfall.storage import COMPACT, count_entries, path_exists
 
 
 class StoredTable:
@@ -94,7 +94,7 @@ class StoredTable:
         rows = rows.selectExpr(*self._quoted())
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return rows.write.option("compression", COMPACT).partitionBy(*self.partition_by)
 
     def _check_folder(self) -> None:
         """Refuse a folder that holds anything but partitions, as after a mistyped path."""

@@ -2,12 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shortfall import ProductionPlan, Tables, session
 from shortfall.catalog import queries
 from shortfall.operators import workload
 from shortfall.statements import statement
+from shortfall.streaming.landing import stream_table
+from shortfall.streaming.orders import kpi_history_job
+from tests.builders import EXAMPLE_KPIS
 from tests.comparing import assert_matches_sql, tuples
 from tests.test_plans import plan_of
 
@@ -52,6 +56,14 @@ def test_the_netting_detail_keeps_days_together_and_is_staged_compactly(spark, e
     assert staged and all(name.endswith(".zstd.parquet") for name in staged)
 
 
+def test_the_streamed_order_archive_is_stored_compactly(spark, example_dir, tmp_path):
+    orders = stream_table(spark, example_dir, "open_orders")
+    history = kpi_history_job(orders, example_dir, str(tmp_path)).catch_up()
+    assert [row[2:] for row in tuples(history)] == [EXAMPLE_KPIS]
+    files = [pq.read_metadata(path) for path in (tmp_path / "orders").rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_order_book_changes_double_no_rows_before_a_shuffle(spark, example_dir, as_if_large):
     plan = plan_of(queries()["order_book_changes"](spark, example_dir))
     assert len(re.findall(r"Aggregate\(.*partial_", plan)) == 1
