@@ -56,7 +56,8 @@ def horizon_steps(
 
     An order counts from the first horizon that reaches its dispatch date. Following a netting
     row through just the horizons at which it gains orders costs about the same for any number
-    of horizons. ``base`` is what is short before any order, because supply is negative.
+    of horizons. ``base`` is what is short before any order, because supply is negative. Rows
+    beyond every horizon matter only for their transit or negative stock, or else are left out.
     """
     reached = " ".join(
         f"WHEN dispatch_date <= {working_day_cutoff('snapshot_date', horizon)} THEN {horizon}"
@@ -69,6 +70,7 @@ def horizon_steps(
     # A reserved row is netted alone, so all of a line's are totalled before the window over pools.
     gains = (
         meet_supply(dated, transit, stock, ["orders_quantity"], ["first_horizon"], workload)
+        .where("first_horizon IS NOT NULL OR transit_quantity <> 0 OR stock_quantity < 0")
         .groupBy("snapshot_date", "line", "first_horizon", F.expr(pool))
         .agg(
             netting_total("orders_quantity"),

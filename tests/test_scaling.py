@@ -70,6 +70,10 @@ def test_order_book_changes_double_no_rows_before_a_shuffle(spark, example_dir,
     assert "Exchange" not in plan.partition("Generate stack")[0]
 
 
+def test_the_horizon_curve_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["kpi_horizon_curve"](spark, example_dir))
+
+
 def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
     other = spark.newSession()
