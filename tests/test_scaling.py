@@ -74,6 +74,15 @@ def test_the_horizon_curve_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["kpi_horizon_curve"](spark, example_dir))
 
 
+def test_the_kpi_query_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["order_level_kpis"](spark, example_dir))
+
+
+def test_busy_materials_are_netted_like_others(spark, awkward_dir):
+    kpis = with_busy_materials(spark, awkward_dir).kpis
+    assert_matches_sql(kpis, statement("order_level_kpis"), awkward_dir)
+
+
 def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
     other = spark.newSession()
