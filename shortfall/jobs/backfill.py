@@ -56,7 +56,7 @@ def backfill(
     progress = Progress()
     for start in range(0, len(pending), days_per_step):
         days = pending[start : start + days_per_step]
-        plan = ProductionPlan(tables, horizons, days).with_orders_prepared_once()
+        plan = ProductionPlan(tables, horizons, days).with_orders_prepared_once(totals_only=True)
         if refused := record_refusals(checkpoint(plan.missing_routes), days, refusals_path):
             log.warning("Routes are missing on %s", ", ".join(map(str, refused)))
         if accepted := [day for day in days if day not in refused]:

@@ -28,7 +28,7 @@ from shortfall.operators.supply import department_stock, transit_supply
 from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Inputs, Tables
-from shortfall.storage import write_out
+from shortfall.storage import COMPACT, write_out
 from shortfall.vocabulary import DEFAULT_HORIZONS, ORDER_NUMBER
 
 
@@ -77,21 +77,27 @@ class ProductionPlan:
         )
         return ProductionPlan(tables, self.horizons, self.days)
 
-    def with_orders_prepared_once(self) -> ProductionPlan:
+    def with_orders_prepared_once(self, totals_only: bool = False) -> ProductionPlan:
         """The same plan with its orders prepared now, for a job that checks and then nets them.
 
         The ERP's items include all closed ones and so outweigh a day's orders. Only those of the
         plan's orders are fetched, and only what the check and the plan's lines need is kept.
+        With ``totals_only`` that excludes the end of a description, which only ``detail`` shows.
         """
         tables = self.tables
         items = having_match(tables.order_items, tables.open_orders, [ORDER_NUMBER])
+        description = F.expr("if(size(lines) > 0, mat_description, NULL)")
+        if totals_only:
+            prefixes = tables.production_lines.selectExpr("explode(prefixes) AS prefix")
+            (longest,) = prefixes.selectExpr("coalesce(max(length(prefix)), 0)").first()
+            description = F.substring(description, 1, longest)
         needed = (
             list_lines(self.orders, tables.production_lines)
-            .withColumn("mat_description", F.expr("if(size(lines) > 0, mat_description, NULL)"))
+            .withColumn("mat_description", description)
             .drop("lines", "receiver", "received_at")
         )
         plan = ProductionPlan(tables.replacing(order_items=items), self.horizons, self.days)
-        plan.prepared = write_out(plan.prepare(needed))
+        plan.prepared = write_out(plan.prepare(needed), compression=COMPACT)
         on_lines = assign_lines(plan.prepared, self.tables.production_lines)
         plan.demand = split_by_horizon(on_lines, self.horizons)
         return plan

@@ -83,6 +83,14 @@ def test_busy_materials_are_netted_like_others(spark, awkward_dir):
     assert_matches_sql(kpis, statement("order_level_kpis"), awkward_dir)
 
 
+def test_orders_prepared_for_totals_keep_only_the_start_of_descriptions(spark, awkward_dir):
+    plan = ProductionPlan(Tables(spark, awkward_dir)).with_orders_prepared_once(totals_only=True)
+    prefixes = tuples(plan.tables.production_lines.selectExpr("explode(prefixes)").dropna())
+    (longest,) = plan.prepared.selectExpr("max(length(mat_description))").first()
+    assert longest <= max(len(prefix) for (prefix,) in prefixes)
+    assert_matches_sql(plan.kpis, statement("order_level_kpis"), awkward_dir)
+
+
 def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
     other = spark.newSession()
