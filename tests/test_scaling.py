@@ -91,6 +91,10 @@ def test_orders_prepared_for_totals_keep_only_the_start_of_descriptions(spark, a
     assert_matches_sql(plan.kpis, statement("order_level_kpis"), awkward_dir)
 
 
+def test_the_report_of_shortage_changes_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["shortage_changes"](spark, example_dir))
+
+
 def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
     other = spark.newSession()
