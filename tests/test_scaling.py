@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from shortfall import ProductionPlan, Tables, session
 from shortfall.catalog import queries
+from shortfall.jobs import dry_runs
 from shortfall.operators import workload
 from shortfall.statements import statement
 from shortfall.streaming.landing import stream_table
@@ -95,6 +96,13 @@ def test_the_report_of_shortage_changes_keeps_days_together(spark, example_dir,
     assert_days_stay_together(queries()["shortage_changes"](spark, example_dir))
 
 
+def test_appending_history_keeps_days_together(spark, example_dir, as_if_large, monkeypatch):
+    kpis, checkpoint = [], dry_runs.checkpoint
+    monkeypatch.setattr(dry_runs, "checkpoint", lambda rows: kpis.append(rows) or checkpoint(rows))
+    dry_runs.append_kpi_history(spark, example_dir)
+    assert_days_stay_together(kpis[0].select("*"))
+
+
 def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypatch):
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 100)
     other = spark.newSession()
