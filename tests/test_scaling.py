@@ -114,5 +114,9 @@ def test_shuffles_and_scans_are_sized_by_the_tables(spark, example_dir, monkeypa
     assert other.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "99m"
 
 
+def test_recommending_safety_levels_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["recommend_safety_levels"](spark, example_dir))
+
+
 def test_order_readiness_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["order_readiness"](spark, example_dir))
