@@ -120,3 +120,7 @@ def test_recommending_safety_levels_keeps_days_together(spark, example_dir, as_i
 
 def test_order_readiness_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["order_readiness"](spark, example_dir))
+
+
+def test_the_report_of_shortage_streaks_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["shortage_streaks"](spark, example_dir))
