@@ -124,3 +124,7 @@ def test_order_readiness_keeps_days_together(spark, example_dir, as_if_large):
 
 def test_the_report_of_shortage_streaks_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["shortage_streaks"](spark, example_dir))
+
+
+def test_the_shortage_rollup_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["shortage_rollup"](spark, example_dir))
