@@ -128,3 +128,7 @@ def test_the_report_of_shortage_streaks_keeps_days_together(spark, example_dir,
 
 def test_the_shortage_rollup_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["shortage_rollup"](spark, example_dir))
+
+
+def test_the_kpi_trend_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["kpi_trend"](spark, example_dir))
