@@ -132,3 +132,12 @@ def test_the_shortage_rollup_keeps_days_together(spark, example_dir, as_if_large
 
 def test_the_kpi_trend_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["kpi_trend"](spark, example_dir))
+
+
+def test_the_allocation_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["allocate_supply_to_orders"](spark, example_dir))
+
+
+def test_busy_materials_are_allocated_like_others(spark, awkward_dir):
+    allocation = with_busy_materials(spark, awkward_dir).allocation
+    assert_matches_sql(allocation, statement("allocate_supply_to_orders"), awkward_dir)
