@@ -141,3 +141,7 @@ def test_the_allocation_keeps_days_together(spark, example_dir, as_if_large):
 def test_busy_materials_are_allocated_like_others(spark, awkward_dir):
     allocation = with_busy_materials(spark, awkward_dir).allocation
     assert_matches_sql(allocation, statement("allocate_supply_to_orders"), awkward_dir)
+
+
+def test_the_production_schedule_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["production_schedule"](spark, example_dir))
