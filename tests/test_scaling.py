@@ -145,3 +145,7 @@ def test_busy_materials_are_allocated_like_others(spark, awkward_dir):
 
 def test_the_production_schedule_keeps_days_together(spark, example_dir, as_if_large):
     assert_days_stay_together(queries()["production_schedule"](spark, example_dir))
+
+
+def test_the_list_of_top_shortages_keeps_days_together(spark, example_dir, as_if_large):
+    assert_days_stay_together(queries()["top_shortages"](spark, example_dir))
