@@ -55,6 +55,20 @@ def skew_join(
     )
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left ``skew_join`` for very many narrow ``rows``.
+
+    A hash does not compress. Here it stands only in the condition, so it is not shuffled.
+    """
+    theirs = {key: f"_their_{key}" for key in keys}
+    conditions = [
+        f"hash({', '.join(theirs)}) = hash({', '.join(theirs.values())})",
+        *[f"{key} = {name}" for key, name in theirs.items()],
+    ]
+    renamed = lookup.withColumnsRenamed(theirs)
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*theirs.values())
+
+
 def join_within(
     rows: DataFrame, lookup: DataFrame, groups: Sequence[str], keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from shortfall.functions.dates import working_day_cutoff
 from shortfall.functions.text import day_first_date, if_blank, locale_number
 from shortfall.operators.erp import first_reads
-from shortfall.operators.joins import broadcast_if_small, skew_join
+from shortfall.operators.joins import broadcast_if_small, lookup_join
 from shortfall.operators.routes import schedule_dispatch
 from shortfall.vocabulary import GENERAL_STOCK, ORDER_KEYS, due_column
 
@@ -73,7 +73,7 @@ def _locate(
     indicator = "special_stock_indicator"
     sited = orders.join(broadcast_if_small(controller_sites), "mrp_controller", how)
     return (
-        skew_join(sited, first_reads(order_items, "delivery_plant", indicator), ORDER_KEYS, how)
+        lookup_join(sited, first_reads(order_items, "delivery_plant", indicator), ORDER_KEYS, how)
         .selectExpr(*orders.columns, "production_site", "delivery_plant", indicator)
         .withColumn(indicator, if_blank(indicator, GENERAL_STOCK))
     )
