@@ -7,7 +7,7 @@ combinations multiply when rows repeat, so equal rows travel as one row with a n
 The combinations of an item with many different rows are shared among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Row
@@ -47,6 +47,10 @@ IS_MADE_TO_STOCK = f"special_stock_indicator = '{GENERAL_STOCK}'"
 
 _COPIES_PER_BLOCK = 10_000
 
+# Work on a part of the netting where it is computed. Beside the rows it is given the columns to
+# add to a grouping so that it needs no shuffle; there are none for the part of busy materials.
+type Step = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def order_quantities(horizons: tuple[int, ...]) -> list[str]:
     """Names of the whole order quantity and of its part within each horizon."""
@@ -107,11 +111,12 @@ def net(
     stock: DataFrame,
     horizons: tuple[int, ...],
     workload: Workload | None = None,
+    condense: Step | None = None,
 ) -> DataFrame:
     """The netting rows, each with its quantities to produce and its number of ``copies``.
 
     A surplus on one row never covers a shortage on another, and every horizon is netted against
-    the whole supply.
+    the whole supply. With ``condense`` the result is what that step leaves of the rows.
     """
     quantities = [*order_quantities(horizons), "safety_stock"]
     to_produce = {
@@ -119,13 +124,13 @@ def net(
         "to_be_produced_gr_c": shortage("orders_quantity"),
         **{shortage_column(horizon): shortage(due_column(horizon)) for horizon in horizons},
     }
-    return (
-        meet_supply(needs, transit, stock, quantities, workload=workload)
-        .selectExpr(
-            "department", "copies", *LABELS, *quantities, "transit_quantity", "stock_quantity"
-        )
-        .withColumns(to_produce)
-    )
+    columns = ["department", "copies", *LABELS, *quantities, "transit_quantity", "stock_quantity"]
+
+    def finish(supplied: DataFrame, place: Sequence[str]) -> DataFrame:
+        rows = supplied.withColumns(to_produce)
+        return condense(rows, place) if condense else rows.selectExpr(*columns, *to_produce)
+
+    return meet_supply(needs, transit, stock, quantities, workload=workload, finish=finish)
 
 
 def meet_supply(
@@ -135,6 +140,7 @@ def meet_supply(
     quantities: Sequence[str],
     split_by: Sequence[str] = (),
     workload: Workload | None = None,
+    finish: Step | None = None,
 ) -> DataFrame:
     """Netting rows with the needs' ``quantities``, their transit and their stock; none is null.
 
@@ -150,25 +156,29 @@ def meet_supply(
         key.mat_number for key in (*crowded_transit, *crowded_stock)
     )
 
+    def settle(joined: DataFrame, place: Sequence[str] = ()) -> DataFrame:
+        rows = joined.withColumns(
+            {
+                "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
+                "copies": F.expr("copies * coalesce(stock_copies, 1)"),
+            }
+        )
+        return finish(rows, place) if finish else rows.drop("_month")
+
     def gathered(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
         met = meet_transit(needs, transit, []).withColumn(
             "reserved", F.expr(f"({IS_MADE_TO_STOCK}) IS NOT TRUE")
         )
         pooled = _pool(workload.gather(with_stock_holder(met)), summed, [*split_by, *GATHERED])
         lots = _stock_lots(workload.gather(stock), in_place(*STOCK_MATCH))
-        return join_gathered(pooled, lots, STOCK_MATCH).drop("_month")
+        return settle(join_gathered(pooled, lots, STOCK_MATCH), GATHERED)
 
     def spread(needs: DataFrame, transit: DataFrame, stock: DataFrame) -> DataFrame:
         met = meet_transit(needs, transit, crowded_transit)
         pooled = with_stock_holder(_pool(met, summed, split_by))
-        return pair_join(pooled, _stock_lots(stock), STOCK_MATCH, "left", crowded_stock)
+        return settle(pair_join(pooled, _stock_lots(stock), STOCK_MATCH, "left", crowded_stock))
 
-    return workload.route(gathered, spread, needs, transit, held).withColumns(
-        {
-            "stock_quantity": F.expr("coalesce(stock_quantity, 0)"),
-            "copies": F.expr("copies * coalesce(stock_copies, 1)"),
-        }
-    )
+    return workload.route(gathered, spread, needs, transit, held)
 
 
 def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shortfall.operators.joins import having_match
 from shortfall.operators.kpis import horizon_curve, horizon_steps, line_kpis
 from shortfall.operators.lines import assign_lines, list_lines
-from shortfall.operators.netting import net, stack_needs
+from shortfall.operators.netting import Step, net, stack_needs
 from shortfall.operators.orders import (
     parse_orders,
     prepare_orders,
@@ -199,6 +199,10 @@ class ProductionPlan:
         departments = self.tables.departments
         return allocate(self.demand, self.transit, self.stock, departments, self.workload)
 
+    def condensed_netting(self, condense: Step) -> DataFrame:
+        """What ``condense`` leaves of the ``netting`` rows, before they are shuffled again."""
+        return net(*self._sides(with_descriptions=False), self.horizons, self.workload, condense)
+
     def _sides(self, with_descriptions: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Needs, transit and stock. The first two each wait for a lookup, so these overlap."""
         with ThreadPoolExecutor() as meanwhile:

@@ -1,5 +1,7 @@
 """Break the KPIs down and follow them over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,15 +98,25 @@ def shortage_changes(spark: SparkSession, data_dir: Inputs) -> DataFrame:
         "stock_change": "stock_quantity",
         "transit_change": "transit_quantity",
     }
-    amounts = plan.netting.selectExpr(
-        "snapshot_date",
-        *_PRODUCT,
-        *[f"{weighted(column)} AS {name}" for name, column in changes.items()],
-    )
+
+    def moves(netting: DataFrame, place: Sequence[str]) -> DataFrame:
+        """A stock holder that is the same on both days adds nothing to its product's changes."""
+        keys = list(dict.fromkeys(["snapshot_date", *_PRODUCT, *place]))
+        amounts = netting.selectExpr(
+            *keys, *[f"{weighted(column)} AS {name}" for name, column in changes.items()]
+        )
+        return (
+            beside_previous_snapshot(amounts, plan.calendar)
+            .groupBy(*keys)
+            .agg(*[total(f"if(is_later, {name}, -{name})", name) for name in changes])
+            .where(" OR ".join(f"{name} <> 0" for name in changes))
+            .select("snapshot_date", *_PRODUCT, *changes)
+        )
+
     return (
-        beside_previous_snapshot(amounts, plan.calendar)
+        plan.condensed_netting(moves)
         .groupBy("snapshot_date", *_PRODUCT)
-        .agg(*[total(f"if(is_later, {name}, -{name})", name) for name in changes])
+        .agg(*map(total, changes))
         .where("shortage_change <> 0")
     )
 

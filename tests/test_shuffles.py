@@ -7,9 +7,13 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame
 
+from shortfall import ProductionPlan
 from shortfall.catalog import queries
+from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
+from shortfall.statements import statement
 from tests.builders import order_row, worked_example, write_tables
+from tests.comparing import assert_matches_sql
 
 DAYS = [date(2026, 6, day) for day in range(1, 11)]
 
@@ -59,3 +63,16 @@ def test_orders_reach_their_items_without_a_hash_column(spark, steady_dir, as_if
     shuffles = shuffles_of(queries()["order_level_kpis"](spark, steady_dir))
     (orders,) = [each for each in shuffles if "dispatch_date_original" in each.columns]
     assert not [column for column in orders.columns if "hash" in column]
+
+
+def test_unchanged_products_stay_out_of_the_last_shuffle(spark, steady_dir, as_if_large):
+    changes = queries()["shortage_changes"](spark, steady_dir)
+    last, before_it, *_ = shuffles_of(changes)
+    assert last.rows == 1 and "snapshot_date" not in before_it.keys
+    assert changes.collect() == [(DAYS[-1], "CAB1", "800001", "2750", 7, 7, 0, 0, 0)]
+
+
+def test_changes_of_busy_materials_equal_those_of_others(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(ProductionPlan, "workload", Workload(4, frozenset({"800001"})))
+    changes = queries()["shortage_changes"](spark, awkward_dir)
+    assert_matches_sql(changes, statement("shortage_changes"), awkward_dir)
