@@ -19,6 +19,7 @@ from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
     TRANSIT_MATCH,
+    per_department,
     with_export_site,
     with_stock_holder,
 )
@@ -225,7 +226,8 @@ def _crowded_transit(transit: DataFrame) -> list[Row]:
 def _stock_lots(held: DataFrame, keys: Sequence[str] = STOCK_MATCH) -> DataFrame:
     """Sum unreserved stock per plant, and count the reserved rows of each quantity."""
     return (
-        held.groupBy(*keys, F.expr("if(reserved, stock_quantity, NULL) AS own_quantity"))
+        per_department(held)
+        .groupBy(*keys, F.expr("if(reserved, stock_quantity, NULL) AS own_quantity"))
         .agg(F.expr("sum(stock_quantity) AS summed"), F.expr("count(*) AS stock_rows"))
         .selectExpr(
             *keys,

@@ -77,15 +77,42 @@ def department_stock(stock: DataFrame, departments: DataFrame) -> DataFrame:
 
     The warehouse export leaves order keys unpadded, so they are padded to match the orders.
     """
-    locations = departments.selectExpr(
+    return _stock_in(stock, _counted_locations(departments), "department")
+
+
+def shared_stock(stock: DataFrame, departments: DataFrame) -> DataFrame:
+    """As ``department_stock``, but each row comes once and lists its ``departments``.
+
+    Departments may share locations, so this is the smaller form to shuffle.
+    """
+    locations = (
+        _counted_locations(departments)
+        .groupBy("storage_location")
+        .agg(F.expr("sort_array(collect_list(department)) AS departments"))
+    )
+    return _stock_in(stock, locations, "departments")
+
+
+def per_department(rows: DataFrame) -> DataFrame:
+    """Repeat each row for its ``departments``. Rows that name their one department pass as is."""
+    if "department" in rows.columns:
+        return rows
+    return rows.selectExpr("*", "explode(departments) AS department").drop("departments")
+
+
+def _counted_locations(departments: DataFrame) -> DataFrame:
+    return departments.selectExpr(
         "department", "explode(array_distinct(storage_locations)) AS storage_location"
     )
+
+
+def _stock_in(stock: DataFrame, locations: DataFrame, counted_by: str) -> DataFrame:
     return (
         stock.where("mat_number IS NOT NULL")
         .withColumns(padded_order_keys())
         .join(broadcast_if_small(locations), "storage_location")
         .selectExpr(
-            "department",
+            counted_by,
             "source_row",
             "snapshot_date",
             "mat_number",

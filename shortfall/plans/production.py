@@ -24,7 +24,7 @@ from shortfall.operators.pools import allocate, consolidate
 from shortfall.operators.routes import missing_routes
 from shortfall.operators.safety import safety_targets
 from shortfall.operators.snapshots import Calendar, on_dates, on_every_snapshot, snapshot_dates
-from shortfall.operators.supply import department_stock, transit_supply
+from shortfall.operators.supply import department_stock, shared_stock, transit_supply
 from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Inputs, Tables
@@ -159,6 +159,11 @@ class ProductionPlan:
         """Stock in each department's finished-goods locations."""
         return department_stock(self.tables.stock, self.tables.departments)
 
+    @cached_property
+    def shared_stock(self) -> DataFrame:
+        """The same stock with each row once, listing the departments that count it."""
+        return shared_stock(self.tables.stock, self.tables.departments)
+
     @cached_property
     def workload(self) -> Workload:
         """How the netting is dealt to tasks. This scans the material numbers of the exports."""
@@ -207,7 +212,7 @@ class ProductionPlan:
         """Needs, transit and stock. The first two each wait for a lookup, so these overlap."""
         with ThreadPoolExecutor() as meanwhile:
             transit = meanwhile.submit(lambda: self.transit)
-            needs, stock = self.needs, self.stock
+            needs, stock = self.needs, self.shared_stock
         if not with_descriptions:
             needs = needs.withColumn("mat_description", F.expr("string(NULL)"))
         return needs, transit.result(), stock

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shortfall import ProductionPlan
 from shortfall.catalog import queries
+from shortfall.jobs import dry_runs
 from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.statements import statement
@@ -76,3 +77,13 @@ def test_changes_of_busy_materials_equal_those_of_others(spark, awkward_dir, mon
     monkeypatch.setattr(ProductionPlan, "workload", Workload(4, frozenset({"800001"})))
     changes = queries()["shortage_changes"](spark, awkward_dir)
     assert_matches_sql(changes, statement("shortage_changes"), awkward_dir)
+
+
+def test_the_history_shuffles_stock_once_for_all_departments(
+    spark, steady_dir, as_if_large, monkeypatch
+):
+    kpis, checkpoint = [], dry_runs.checkpoint
+    monkeypatch.setattr(dry_runs, "checkpoint", lambda rows: kpis.append(rows) or checkpoint(rows))
+    dry_runs.append_kpi_history(spark, steady_dir)
+    (stock,) = by_month(kpis[0].select("*"), "stock_quantity")
+    assert stock.rows == 5 * len(DAYS)
