@@ -80,13 +80,7 @@ def _daily_demand(plan: ProductionPlan) -> DataFrame:
     Items are taken to arrive independently. A single plant sees too few of them, so their sizes
     are learned over all plants of a material.
     """
-    daily = (
-        plan.prepared.where(f"{IS_MADE_TO_STOCK} AND orders_quantity > 0 AND delivery_plant <> ''")
-        .where(~F.startswith("mat_number", F.lit(plan.tables.rules.not_stocked_prefix)))
-        .groupBy(*ORDER_KEYS, "mat_number", *ROUTE, "snapshot_date")
-        .agg(total("orders_quantity"))
-    )
-    arrivals = first_arrivals(daily, "mat_number", *ROUTE)
+    arrivals = _stocked_arrivals(plan)
     ordered = arrivals.groupBy(*_PLACE).agg(
         F.expr("count(*) AS order_items"),
         F.mode("production_site", deterministic=True).alias("production_site"),
@@ -117,6 +111,24 @@ def _daily_demand(plan: ProductionPlan) -> DataFrame:
     )
 
 
+def _stocked_arrivals(plan: ProductionPlan) -> DataFrame:
+    """The make-to-stock order items, each with the day it was new and its quantity then."""
+    item = [*ORDER_KEYS, "mat_number"]
+    stocked = plan.prepared.where(
+        f"{IS_MADE_TO_STOCK} AND orders_quantity > 0 AND delivery_plant <> ''"
+    ).where(~F.startswith("mat_number", F.lit(plan.tables.rules.not_stocked_prefix)))
+
+    def arrivals(orders: DataFrame) -> DataFrame:
+        daily = orders.groupBy(*item, *ROUTE, "snapshot_date").agg(total("orders_quantity"))
+        return first_arrivals(daily, "mat_number", *ROUTE)
+
+    def gathered(orders: DataFrame) -> DataFrame:
+        # One shuffle serves both groupings, and an item's days compress well side by side.
+        return arrivals(orders.repartition(plan.workload.tasks, *item))
+
+    return plan.workload.route(gathered, arrivals, stocked)
+
+
 def _size_moment(power: int) -> str:
     """SQL for the mean of a material's item size raised to ``power``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from shortfall import ProductionPlan
 from shortfall.catalog import queries
 from shortfall.jobs import dry_runs
+from shortfall.models import arrivals
 from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.statements import statement
@@ -87,3 +88,13 @@ def test_the_history_shuffles_stock_once_for_all_departments(
     dry_runs.append_kpi_history(spark, steady_dir)
     (stock,) = by_month(kpis[0].select("*"), "stock_quantity")
     assert stock.rows == 5 * len(DAYS)
+
+
+def test_an_order_items_first_day_is_found_in_one_shuffle(
+    spark, steady_dir, as_if_large, monkeypatch
+):
+    new, checkpoint = [], arrivals.checkpoint
+    monkeypatch.setattr(arrivals, "checkpoint", lambda rows: new.append(rows) or checkpoint(rows))
+    queries()["recommend_safety_levels"](spark, steady_dir)
+    (by_item,) = [each for each in shuffles_of(new[0].select("*")) if "mat_number" in each.keys]
+    assert "snapshot_date" not in by_item.keys
