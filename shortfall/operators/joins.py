@@ -132,6 +132,17 @@ def crowded_keys(partners: DataFrame, keys: Sequence[str]) -> list[Row]:
     )
 
 
+def maybe_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows among which to look for ``crowded_keys``, found by counting only hashes of keys.
+
+    Keys that share a hash can bring in further rows, which the exact count then rules out.
+    """
+    key_hash = f"hash({', '.join(keys)})"
+    frequent = crowded_keys(rows.selectExpr(f"{key_hash} AS key_hash"), ["key_hash"])
+    listed = ", ".join(str(row.key_hash) for row in frequent)
+    return rows.where(f"{key_hash} IN ({listed})" if frequent else "false")
+
+
 def pair_join(
     rows: DataFrame,
     partners: DataFrame,

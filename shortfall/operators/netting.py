@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortfall.functions.quantities import as_total, shortage, total
-from shortfall.operators.joins import crowded_keys, monthly_join, pair_join
+from shortfall.operators.joins import crowded_keys, maybe_crowded, monthly_join, pair_join
 from shortfall.operators.snapshots import Calendar, on_every_snapshot
 from shortfall.operators.supply import (
     STOCK_MATCH,
@@ -151,7 +151,7 @@ def meet_supply(
     summed, held = [*quantities, "transit_quantity"], with_stock_holder(stock)
     with ThreadPoolExecutor() as meanwhile:
         lookup = meanwhile.submit(_crowded_transit, transit)
-        crowded_stock = crowded_keys(_stock_lots(held.where("reserved")), STOCK_MATCH)
+        crowded_stock = _crowded_stock(held)
     crowded_transit = lookup.result()
     workload = (workload or Workload.of(needs, transit, stock)).with_busy(
         key.mat_number for key in (*crowded_transit, *crowded_stock)
@@ -223,6 +223,11 @@ def _crowded_transit(transit: DataFrame) -> list[Row]:
     return crowded_keys(_transit_lots(transit.where("reserved")), TRANSIT_MATCH)
 
 
+def _crowded_stock(held: DataFrame) -> list[Row]:
+    suspects = maybe_crowded(held.where("reserved"), ["mat_number", "snapshot_date", *ORDER_KEYS])
+    return crowded_keys(_stock_lots(suspects), STOCK_MATCH)
+
+
 def _stock_lots(held: DataFrame, keys: Sequence[str] = STOCK_MATCH) -> DataFrame:
     """Sum unreserved stock per plant, and count the reserved rows of each quantity."""
     return (

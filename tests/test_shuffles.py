@@ -98,3 +98,18 @@ def test_an_order_items_first_day_is_found_in_one_shuffle(
     queries()["recommend_safety_levels"](spark, steady_dir)
     (by_item,) = [each for each in shuffles_of(new[0].select("*")) if "mat_number" in each.keys]
     assert "snapshot_date" not in by_item.keys
+
+
+@pytest.fixture
+def lookups(spark, monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is collected during the test."""
+    seen, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: seen.append(rows) or collect(rows))
+    return seen
+
+
+def test_uncrowded_stock_is_not_shuffled_to_look_for_crowds(spark, steady_dir, lookups):
+    queries()["shortage_streaks"](spark, steady_dir)
+    shuffles = [each for lookup in lookups for each in shuffles_of(lookup)]
+    assert shuffles and not [each for each in shuffles if "holder" in each.columns]
