@@ -23,6 +23,8 @@ GATHERED = ("mat_number", "holder", "holder_position", "_month")
 
 _ROWS_PER_TASK = 500_000
 _BUSY_MATERIALS = 1_000
+_BUCKETS_PER_TASK = 4
+_MOST_BUCKETS = 65_536
 
 type Route = Callable[..., DataFrame]
 
@@ -44,15 +46,16 @@ class Workload:
         At most a thousand materials are set apart. Any other has under a thousandth of the rows.
         """
         rows = reduce(DataFrame.union, [table.select("mat_number") for table in tables])
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
         busiest = (
-            rows.groupBy("mat_number")
+            _in_full_buckets(rows, min(_BUCKETS_PER_TASK * tasks, _MOST_BUCKETS))
+            .groupBy("mat_number")
             .count()
             .where(f"count > {_ROWS_PER_TASK} AND mat_number IS NOT NULL")
             .orderBy(F.desc("count"))
             .take(_BUSY_MATERIALS)
         )
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
         return cls(tasks, frozenset(row.mat_number for row in busiest))
 
     def with_busy(self, materials: Iterable[str]) -> Workload:
@@ -76,6 +79,18 @@ class Workload:
         return with_month(rows).repartition(self.tasks, *GATHERED)
 
 
+def _in_full_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows of those hash buckets of materials that hold more rows than a task should.
+
+    No other bucket can hold a busy material. Counting every material would shuffle ever more of
+    the rows as the range of materials grows, since a task then seldom sees one twice.
+    """
+    bucket = f"pmod(hash(mat_number), {buckets})"
+    full = rows.groupBy(F.expr(f"{bucket} AS bucket")).count().where(f"count > {_ROWS_PER_TASK}")
+    listed = ", ".join(str(row.bucket) for row in full.collect())
+    return rows.where(f"{bucket} IN ({listed})" if listed else "false")
+
+
 def in_place(*keys: str) -> list[str]:
     """``keys``, completed so that grouping gathered rows by them needs no shuffle."""
     return list(dict.fromkeys([*keys, *GATHERED]))

@@ -11,6 +11,7 @@ from shortfall import ProductionPlan
 from shortfall.catalog import queries
 from shortfall.jobs import dry_runs
 from shortfall.models import arrivals
+from shortfall.operators import workload
 from shortfall.operators.workload import Workload
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.statements import statement
@@ -113,3 +114,13 @@ def test_uncrowded_stock_is_not_shuffled_to_look_for_crowds(spark, steady_dir, l
     queries()["shortage_streaks"](spark, steady_dir)
     shuffles = [each for lookup in lookups for each in shuffles_of(lookup)]
     assert shuffles and not [each for each in shuffles if "holder" in each.columns]
+
+
+def test_a_busy_material_is_found_without_shuffling_most_others(spark, monkeypatch, lookups):
+    monkeypatch.setattr(workload, "_ROWS_PER_TASK", 1_000)
+    rows = spark.range(20_000, numPartitions=4).selectExpr(
+        "if(id <= 1000, 'busy', string(id)) AS mat_number"
+    )
+    assert Workload.of(rows).busy == {"busy"}
+    shuffles = [each for lookup in lookups for each in shuffles_of(lookup.select("*"))]
+    assert 0 < sum(each.rows for each in shuffles) < 2_000
