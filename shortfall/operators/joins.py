@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from shortfall.storage import write_out
 
@@ -87,8 +88,14 @@ def join_within(
 
 
 def with_month(rows: DataFrame) -> DataFrame:
-    """Add the ``_month`` of the snapshot date."""
-    return rows.withColumn("_month", F.expr("trunc(snapshot_date, 'month')"))
+    """Add the ``_month`` of the snapshot date, for a shuffle that keeps days side by side.
+
+    What changes from day to day, the quantities and the date, is moved to the front. The rest of
+    a row then repeats its neighbour in one piece, which compresses best.
+    """
+    quantities = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    columns = dict.fromkeys([*quantities, "snapshot_date", *rows.columns])
+    return rows.select(*columns).withColumn("_month", F.expr("trunc(snapshot_date, 'month')"))
 
 
 def monthly_join(

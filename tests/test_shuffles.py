@@ -124,3 +124,12 @@ def test_a_busy_material_is_found_without_shuffling_most_others(spark, monkeypat
     assert Workload.of(rows).busy == {"busy"}
     shuffles = [each for lookup in lookups for each in shuffles_of(lookup.select("*"))]
     assert 0 < sum(each.rows for each in shuffles) < 2_000
+
+
+def test_what_changes_daily_leads_a_shuffled_row(spark, steady_dir, as_if_large):
+    shuffles = by_month(queries()["kpi_trend"](spark, steady_dir), "orders_quantity")
+    assert len(shuffles) == 2
+    for shuffle in shuffles:
+        leading = shuffle.columns[: shuffle.columns.index("snapshot_date")]
+        amounts = [name for name in shuffle.columns if "quantity" in name or "safety" in name]
+        assert leading == amounts
