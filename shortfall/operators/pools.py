@@ -11,7 +11,7 @@ from shortfall.functions.quantities import as_total, or_zero, shortage, total
 from shortfall.operators.joins import broadcast_if_small, skew_join
 from shortfall.operators.netting import IS_MADE_TO_STOCK
 from shortfall.operators.ordered import with_totals_before
-from shortfall.operators.supply import STOCK_MATCH, with_stock_holder
+from shortfall.operators.supply import STOCK_MATCH, per_department, with_stock_holder
 from shortfall.operators.workload import Workload, in_place, join_gathered
 from shortfall.vocabulary import GENERAL_POSITION, ORDER_KEYS
 
@@ -48,7 +48,8 @@ def with_pool_supply(
         .groupBy(*STOCK_MATCH)
         .agg(F.expr("map_from_entries(collect_list(struct(delivery_plant, amount))) AS per_plant"))
     )
-    held = with_stock_holder(stock).groupBy(*STOCK_MATCH).agg(total("stock_quantity"))
+    counted = with_stock_holder(per_department(stock))
+    held = counted.groupBy(*STOCK_MATCH).agg(total("stock_quantity"))
 
     keys = list(STOCK_MATCH)
     if hot_pools:
@@ -87,7 +88,8 @@ def _with_gathered_supply(
         ("transit_quantity", _department_transit(transit, departments), at_plant),
         ("stock_quantity", with_stock_holder(stock), STOCK_MATCH),
     ):
-        summed = workload.gather(supply).groupBy(*in_place(*keys)).agg(total(quantity))
+        counted = per_department(workload.gather(supply))
+        summed = counted.groupBy(*in_place(*keys)).agg(total(quantity))
         rows = join_gathered(rows, summed, keys).withColumn(quantity, or_zero(quantity))
     return rows
 

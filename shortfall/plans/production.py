@@ -196,13 +196,13 @@ class ProductionPlan:
     def pools(self) -> DataFrame:
         """The netting that sums supply first, so that every need counts exactly once."""
         departments = self.tables.departments
-        return consolidate(self.needs, self.transit, self.stock, departments, self.workload)
+        return consolidate(self.needs, self.transit, self.shared_stock, departments, self.workload)
 
     @cached_property
     def allocation(self) -> DataFrame:
         """Each pool's supply handed out to its order items. Long queues are computed at once."""
         departments = self.tables.departments
-        return allocate(self.demand, self.transit, self.stock, departments, self.workload)
+        return allocate(self.demand, self.transit, self.shared_stock, departments, self.workload)
 
     def condensed_netting(self, condense: Step) -> DataFrame:
         """What ``condense`` leaves of the ``netting`` rows, before they are shuffled again."""

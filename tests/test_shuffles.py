@@ -133,3 +133,9 @@ def test_what_changes_daily_leads_a_shuffled_row(spark, steady_dir, as_if_large)
         leading = shuffle.columns[: shuffle.columns.index("snapshot_date")]
         amounts = [name for name in shuffle.columns if "quantity" in name or "safety" in name]
         assert leading == amounts
+
+
+@pytest.mark.parametrize("name", ["allocate_supply_to_orders", "consolidated_requirements"])
+def test_pools_shuffle_stock_once_for_all_departments(spark, steady_dir, as_if_large, name):
+    (stock,) = by_month(queries()[name](spark, steady_dir), "stock_quantity")
+    assert stock.rows == 5 * len(DAYS)
