@@ -42,7 +42,7 @@ def with_pool_supply(
     # Transit is keyed like stock, so that one shuffle of the rows serves both joins. Unlike stock,
     # it counts for an order item only at the item's plant; hence the quantity per plant.
     arriving = (
-        _department_transit(transit, departments)
+        per_department(_shared_transit(transit, departments))
         .groupBy(*STOCK_MATCH, "delivery_plant")
         .agg(total("transit_quantity", "amount"))
         .groupBy(*STOCK_MATCH)
@@ -68,11 +68,13 @@ def _by_holder(keyed: DataFrame) -> DataFrame:
     return with_stock_holder(keyed.withColumn("reserved", F.expr(f"NOT {IS_GENERAL_POOL}")))
 
 
-def _department_transit(transit: DataFrame, departments: DataFrame) -> DataFrame:
-    """Transit rows keyed like stock, once per department that reads their export."""
-    readers = broadcast_if_small(departments.selectExpr("department", "transit_site export_site"))
+def _shared_transit(transit: DataFrame, departments: DataFrame) -> DataFrame:
+    """Transit rows keyed like stock, listing the ``departments`` that read their export."""
+    readers = departments.groupBy(F.expr("transit_site AS export_site")).agg(
+        F.expr("sort_array(collect_list(department)) AS departments")
+    )
     arriving = transit.withColumnRenamed("plant", "delivery_plant")
-    return _by_holder(arriving.join(readers, "export_site"))
+    return _by_holder(arriving.join(broadcast_if_small(readers), "export_site"))
 
 
 def _with_gathered_supply(
@@ -85,7 +87,7 @@ def _with_gathered_supply(
     """As ``with_pool_supply``, for gathered ``rows``, which stay where they are."""
     at_plant = (*STOCK_MATCH, "delivery_plant")
     for quantity, supply, keys in (
-        ("transit_quantity", _department_transit(transit, departments), at_plant),
+        ("transit_quantity", _shared_transit(transit, departments), at_plant),
         ("stock_quantity", with_stock_holder(stock), STOCK_MATCH),
     ):
         counted = per_department(workload.gather(supply))
@@ -148,8 +150,10 @@ def allocate(
         # As the leading key, a hash of the pool makes the sort cheap.
         pool = Window.partitionBy(F.hash(*POOL), *in_place(*POOL))
         earlier = pool.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        # The pool's keys follow from the item's, so only those are shuffled.
+        rows = workload.gather(_by_holder(keyed).drop(*ORDER_KEYS))
         queued = (
-            workload.gather(_by_holder(keyed))
+            with_pool_keys(rows.withColumns({key: F.col(name) for name, key in item.items()}))
             .groupBy(*in_place(*entry, "reserved"))
             .agg(total("orders_quantity"))
             .withColumn("ahead", F.coalesce(F.sum("orders_quantity").over(earlier), F.lit(0)))

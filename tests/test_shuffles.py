@@ -139,3 +139,11 @@ def test_what_changes_daily_leads_a_shuffled_row(spark, steady_dir, as_if_large)
 def test_pools_shuffle_stock_once_for_all_departments(spark, steady_dir, as_if_large, name):
     (stock,) = by_month(queries()[name](spark, steady_dir), "stock_quantity")
     assert stock.rows == 5 * len(DAYS)
+
+
+def test_the_schedule_shuffles_transit_and_order_keys_once(spark, steady_dir, as_if_large):
+    schedule = queries()["production_schedule"](spark, steady_dir)
+    (transit,) = by_month(schedule, "transit_quantity")
+    (orders,) = by_month(schedule, "item_number")
+    assert transit.rows == 2 * len(DAYS)
+    assert "customer_order_number" not in orders.columns
