@@ -212,11 +212,11 @@ def _pool(met: DataFrame, quantities: Sequence[str], split_by: Sequence[str]) ->
 
 
 def _transit_lots(transit: DataFrame) -> DataFrame:
-    return (
-        transit.withColumnRenamed("plant", "delivery_plant")
-        .groupBy(*TRANSIT_MATCH, "transit_quantity")
-        .agg(F.expr("count(*) AS copies"))
-    )
+    """Count the reserved rows of each quantity. Pooled rows are sums and need no shuffle."""
+    rows = transit.withColumnRenamed("plant", "delivery_plant")
+    lot = [*TRANSIT_MATCH, "transit_quantity"]
+    reserved = rows.where("reserved").groupBy(*lot).agg(F.expr("count(*) AS copies"))
+    return reserved.union(rows.where("NOT reserved").selectExpr(*lot, "1L AS copies"))
 
 
 def _crowded_transit(transit: DataFrame) -> list[Row]:

@@ -147,3 +147,9 @@ def test_the_schedule_shuffles_transit_and_order_keys_once(spark, steady_dir, as
     (orders,) = by_month(schedule, "item_number")
     assert transit.rows == 2 * len(DAYS)
     assert "customer_order_number" not in orders.columns
+
+
+def test_only_reserved_transit_is_shuffled_to_count_copies(spark, steady_dir, as_if_large):
+    shuffles = shuffles_of(queries()["top_shortages"](spark, steady_dir, horizon=30))
+    (lots,) = [each for each in shuffles if "transit_quantity" in each.keys]
+    assert lots.rows == len(DAYS)
