@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shortfall.operators.joins import join_within, with_month
@@ -24,6 +24,8 @@ GATHERED = ("mat_number", "holder", "holder_position", "_month")
 _ROWS_PER_TASK = 500_000
 _BUSY_MATERIALS = 1_000
 _BUCKETS_PER_TASK = 4
+# Partitions go by compressed bytes and say less about rows than tasks do, so they get a margin.
+_BUCKETS_PER_PARTITION = 16
 _MOST_BUCKETS = 65_536
 
 type Route = Callable[..., DataFrame]
@@ -40,16 +42,25 @@ class Workload:
     busy: frozenset[str] = frozenset()
 
     @classmethod
-    def of(cls, *tables: DataFrame) -> Workload:
+    def of(cls, *tables: DataFrame, partitions: int | None = None) -> Workload:
         """Count the rows of tables that have a ``mat_number``.
 
         At most a thousand materials are set apart. Any other has under a thousandth of the rows.
+        The rows are counted in all, to choose a number of buckets, and then per bucket. Given the
+        shuffle ``partitions`` that suit the tables, the buckets follow from those, and one pass
+        gives both counts. The result is the same.
         """
         rows = reduce(DataFrame.union, [table.select("mat_number") for table in tables])
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+        if partitions is None:
+            tasks = max(cores, math.ceil(rows.count() / _ROWS_PER_TASK))
+            buckets, sizes = min(_BUCKETS_PER_TASK * tasks, _MOST_BUCKETS), None
+        else:
+            buckets = min(_BUCKETS_PER_PARTITION * partitions, _MOST_BUCKETS)
+            sizes = _bucket_sizes(rows, buckets).collect()
+            tasks = max(cores, math.ceil(sum(size for _, size in sizes) / _ROWS_PER_TASK))
         busiest = (
-            _in_full_buckets(rows, min(_BUCKETS_PER_TASK * tasks, _MOST_BUCKETS))
+            _in_full_buckets(rows, buckets, sizes)
             .groupBy("mat_number")
             .count()
             .where(f"count > {_ROWS_PER_TASK} AND mat_number IS NOT NULL")
@@ -79,16 +90,25 @@ class Workload:
         return with_month(rows).repartition(self.tasks, *GATHERED)
 
 
-def _in_full_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+def _bucket(buckets: int) -> str:
+    return f"pmod(hash(mat_number), {buckets})"
+
+
+def _bucket_sizes(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.groupBy(F.expr(f"{_bucket(buckets)} AS bucket")).count()
+
+
+def _in_full_buckets(rows: DataFrame, buckets: int, sizes: list[Row] | None = None) -> DataFrame:
     """The rows of those hash buckets of materials that hold more rows than a task should.
 
     No other bucket can hold a busy material. Counting every material would shuffle ever more of
     the rows as the range of materials grows, since a task then seldom sees one twice.
+    ``sizes`` are the buckets with their counts, if those have been fetched already.
     """
-    bucket = f"pmod(hash(mat_number), {buckets})"
-    full = rows.groupBy(F.expr(f"{bucket} AS bucket")).count().where(f"count > {_ROWS_PER_TASK}")
-    listed = ", ".join(str(row.bucket) for row in full.collect())
-    return rows.where(f"{bucket} IN ({listed})" if listed else "false")
+    if sizes is None:
+        sizes = _bucket_sizes(rows, buckets).where(f"count > {_ROWS_PER_TASK}").collect()
+    listed = ", ".join(str(bucket) for bucket, size in sizes if size > _ROWS_PER_TASK)
+    return rows.where(f"{_bucket(buckets)} IN ({listed})" if listed else "false")
 
 
 def in_place(*keys: str) -> list[str]:

@@ -26,6 +26,7 @@ from shortfall.operators.safety import safety_targets
 from shortfall.operators.snapshots import Calendar, on_dates, on_every_snapshot, snapshot_dates
 from shortfall.operators.supply import department_stock, shared_stock, transit_supply
 from shortfall.operators.workload import Workload
+from shortfall.session import starting_partitions
 from shortfall.sources.schemas import DAILY_TABLES
 from shortfall.sources.tables import Inputs, Tables
 from shortfall.storage import COMPACT, write_out
@@ -204,6 +205,13 @@ class ProductionPlan:
         departments = self.tables.departments
         return allocate(self.demand, self.transit, self.shared_stock, departments, self.workload)
 
+    def workload_in_one_pass(self, orders: DataFrame) -> Workload:
+        """The ``workload`` of ``orders`` and the other exports, with no pass just for the total."""
+        tables = self.tables
+        levels = on_every_snapshot(tables.safety_stock, self.calendar)
+        counted = [levels, orders, tables.stock, tables.in_transit]
+        return Workload.of(*counted, partitions=starting_partitions(tables.spark))
+
     def condensed_netting(self, condense: Step) -> DataFrame:
         """What ``condense`` leaves of the ``netting`` rows, before they are shuffled again."""
         return net(*self._sides(with_descriptions=False), self.horizons, self.workload, condense)

@@ -69,6 +69,12 @@ def make_room_for(spark: SparkSession, stored_bytes: int) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
+def starting_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, given the tables that room was made for."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or usual)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

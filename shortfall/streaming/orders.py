@@ -107,6 +107,7 @@ def kpi_history_job(
         if days := snapshot_dates(archive.read_batch(batch_id)):
             tables = Tables(spark, data_dir, open_orders=archive.read())
             plan = ProductionPlan(tables, horizons, days)
+            plan.workload = plan.workload_in_one_pass(plan.tables.open_orders)
             history.replace_partitions(as_history_rows(plan.kpis, history))
 
     return StreamJob(needed.writeStream.foreachBatch(take), folder, history)
