@@ -16,7 +16,7 @@ from shortfall.sinks.refusals import record_refusals
 from shortfall.sources.order_exports import read_order_exports
 from shortfall.sources.tables import Tables
 from shortfall.sources.workbooks import Export, read_workbook_exports
-from shortfall.storage import checkpoint
+from shortfall.storage import COMPACT, checkpoint, write_out
 from shortfall.vocabulary import DEFAULT_HORIZONS
 
 log = logging.getLogger(__name__)
@@ -117,6 +117,10 @@ def run_department(
     plan = ProductionPlan(inputs, horizons, [run_date]).for_department(department)
     plan = plan.with_orders_prepared_once()
     check_routes(plan, outputs.refusals)
+    # The netting looks its inputs over before it reads them. On stored rows, that neither parses
+    # the order file again nor joins the day's transit to all purchase order links again.
+    plan.transit = write_out(plan.transit, compression=COMPACT)
+    plan.workload = plan.workload_in_one_pass(plan.prepared)
     return _publish(plan, outputs)
 
 

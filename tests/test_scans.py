@@ -1,13 +1,19 @@
 """How often the jobs read their inputs before they net them."""
 
+from pathlib import Path
+
 import pytest
 
+from shortfall import Tables
+from shortfall.jobs.daily import Outputs, run_department
 from shortfall.operators import workload
 from shortfall.operators.workload import Workload
+from shortfall.sinks.history import create_history, history_schema
 from shortfall.streaming.landing import stream_table
 from shortfall.streaming.orders import kpi_history_job
-from tests.builders import EXAMPLE_KPIS
+from tests.builders import EXAMPLE_KPIS, RUN_DAY, Rows, order_row, worked_example, write_tables
 from tests.comparing import tuples
+from tests.export_files import write_example_exports
 
 
 @pytest.fixture
@@ -43,3 +49,27 @@ def test_one_pass_counts_null_and_repeated_materials_as_two_do(spark, monkeypatc
 def test_one_pass_over_no_rows_still_gives_tasks(spark):
     rows = spark.range(0).selectExpr("string(id) AS mat_number")
     assert Workload.of(rows, partitions=8) == Workload(spark.sparkContext.defaultParallelism)
+
+
+def test_a_department_run_looks_over_stored_rows(spark, tmp_path, lookups):
+    example = worked_example()
+    example["open_orders"] += [order_row(RUN_DAY, None), order_row(RUN_DAY, 1, mat_number=None)]
+    example["in_transit"].append(example["in_transit"][-1] | {"mat_number": None})
+    example["po_assignments"] *= 2
+    assert history_after_a_run(spark, tmp_path, example) == [EXAMPLE_KPIS]
+    assert not [plan for plan in lookups if "MapInArrow" in plan]
+    assert sum("po_assignments.parquet" in plan for plan in lookups) == 1
+
+
+def test_a_department_run_takes_exports_without_supply(spark, tmp_path):
+    example = worked_example() | {"stock": [], "in_transit": []}
+    assert history_after_a_run(spark, tmp_path, example) == [(1096, 1052, 18, 48, 1048)]
+
+
+def history_after_a_run(spark, folder: Path, example: Rows) -> list[tuple]:
+    tables = Tables(spark, write_tables(folder / "tables", example))
+    exports = write_example_exports(folder / "exports", example)
+    outputs = Outputs(detail=str(folder / "detail"), history=str(folder / "history"))
+    history = create_history(spark, outputs.history, history_schema())
+    run_department(tables, "casework", RUN_DAY, exports, outputs)
+    return [row[2:] for row in tuples(history.read())]
