kpi_horizon_curve: follow each pool in the task that netted it

Symptom: The curve shuffled its netting rows twice more, to total them by pool and horizon and for the running totals, although a pool's rows were in one task already.
Evidence: At ten times sf0.1 those two shuffles had written 133 and 87 MB, of 730 MB in all, when the disk limit ended the run.
Fix: Both steps run where the rows are gathered, in four times as many tasks to make room. Busy materials keep the route that splits them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1807 -> 2056 s, shuffle 7.92 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 457 -> 303 MB; at 6 GB of input CPU 9386 -> 9190 s, shuffle 50.51 -> 34.73 GB, spill 0.00 -> 0.00 GB, read 13.58 -> 13.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 493 -> 369 MB; with hot keys, at 1 GB of input CPU 2205 -> 1707 s, shuffle 6.94 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 340 -> 303 MB.

@@ -1,6 +1,7 @@
 """Total the netting into each line's order-level KPIs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +65,25 @@ def horizon_steps(
         for horizon in sorted(horizons)
     )
     dated = needs.selectExpr("*", f"CASE {reached} END AS first_horizon")
+    workload = workload or Workload.of(needs, transit, stock)
+    # A task also totals and sorts its netting rows here, so it is given a quarter as many.
+    workload = replace(workload, tasks=4 * workload.tasks)
+    return (
+        meet_supply(dated, transit, stock, ["orders_quantity"], ["first_horizon"], workload, _steps)
+        .groupBy("snapshot_date", "line", "first_horizon")
+        .agg(total("step"), total("base"))
+    )
+
+
+def _steps(supplied: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each pool's ``step`` and ``base`` per horizon. Rows with a ``place`` are not shuffled."""
     pool = f"if(reserved, NULL, struct({', '.join(STOCK_MATCH)}, stock_quantity)) AS pool"
     supply = "(transit_quantity + stock_quantity)"
     base = f"greatest(-{supply}, 0)"
-    # A reserved row is netted alone, so all of a line's are totalled before the window over pools.
+    # A reserved row is netted alone, so such rows are totalled before the window over pools.
     gains = (
-        meet_supply(dated, transit, stock, ["orders_quantity"], ["first_horizon"], workload)
-        .where("first_horizon IS NOT NULL OR transit_quantity <> 0 OR stock_quantity < 0")
-        .groupBy("snapshot_date", "line", "first_horizon", F.expr(pool))
+        supplied.where("first_horizon IS NOT NULL OR transit_quantity <> 0 OR stock_quantity < 0")
+        .groupBy("snapshot_date", "line", "first_horizon", F.expr(pool), *place)
         .agg(
             netting_total("orders_quantity"),
             netting_total("transit_quantity"),
@@ -79,22 +91,22 @@ def horizon_steps(
             netting_total(base, "own_base"),
         )
     )
-    in_pool = "PARTITION BY snapshot_date, line, pool ORDER BY first_horizon NULLS LAST"
+    keys = ", ".join([*place, "snapshot_date", "line", "pool"])
+    in_pool = f"PARTITION BY {keys} ORDER BY first_horizon NULLS LAST"
     so_far = f"{in_pool} ROWS UNBOUNDED PRECEDING"
     whole = f"{in_pool} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     pool_step = "greatest(due - supply, 0) - greatest(due - orders_quantity - supply, 0)"
-    return (
-        gains.selectExpr(
-            "*",
-            f"sum(orders_quantity) OVER ({so_far}) AS due",
-            f"sum(transit_quantity) OVER ({whole}) + pool.stock_quantity AS supply",
-            f"row_number() OVER ({in_pool}) = 1 AS opens",
-        )
-        .groupBy("snapshot_date", "line", "first_horizon")
-        .agg(
-            total(f"if(pool IS NULL, own_step, {pool_step})", "step"),
-            total("if(pool IS NULL, own_base, if(opens, greatest(-supply, 0), 0))", "base"),
-        )
+    return gains.selectExpr(
+        "*",
+        f"sum(orders_quantity) OVER ({so_far}) AS due",
+        f"sum(transit_quantity) OVER ({whole}) + pool.stock_quantity AS supply",
+        f"row_number() OVER ({in_pool}) = 1 AS opens",
+    ).selectExpr(
+        "snapshot_date",
+        "line",
+        "first_horizon",
+        f"if(pool IS NULL, own_step, {pool_step}) AS step",
+        "if(pool IS NULL, own_base, if(opens, greatest(-supply, 0), 0)) AS base",
     )
 
 

@@ -149,6 +149,22 @@ def test_the_schedule_shuffles_transit_and_order_keys_once(spark, steady_dir, as
     assert "customer_order_number" not in orders.columns
 
 
+def test_the_curve_follows_pools_where_they_are_gathered(spark, steady_dir, as_if_large):
+    shuffles = shuffles_of(queries()["kpi_horizon_curve"](spark, steady_dir))
+    (totals,) = [each for each in shuffles if "first_horizon" in each.keys]
+    assert totals.keys.count("#") == len(["snapshot_date", "line", "first_horizon"])
+    assert not [each for each in shuffles if "pool" in each.columns]
+
+
+@pytest.mark.parametrize("busy", [[], ["800001"]])
+def test_the_curve_of_awkward_rows_is_the_same_on_either_route(
+    spark, awkward_dir, monkeypatch, busy
+):
+    monkeypatch.setattr(ProductionPlan, "workload", Workload(4, frozenset(busy)))
+    curve = queries()["kpi_horizon_curve"](spark, awkward_dir)
+    assert_matches_sql(curve, statement("kpi_horizon_curve"), awkward_dir)
+
+
 def test_only_reserved_transit_is_shuffled_to_count_copies(spark, steady_dir, as_if_large):
     shuffles = shuffles_of(queries()["top_shortages"](spark, steady_dir, horizon=30))
     (lots,) = [each for each in shuffles if "transit_quantity" in each.keys]
